@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashcast.forecasting.fit import BEND_SCALE, OK, fit_models
-from crashcast.forecasting.predict import packed, with_forecast
+from crashcast.forecasting.fit import BEND_SCALE, OK, day_summaries, fit_models, fit_summaries
+from crashcast.forecasting.predict import packed, with_forecast, with_point_forecast
 from crashcast.functions.dates import day_range
-from crashcast.functions.model_form import point_forecast
 from crashcast.operators.partitioning import spread_by
 from crashcast.schedule import DayLike, as_day
 
@@ -24,10 +23,15 @@ def fit_each_cutoff(series: DataFrame, first: DayLike, last: DayLike) -> DataFra
     return fit_models(spread_by(series.withColumn("cutoff", F.explode(cutoffs)), "cutoff"), ["cutoff"])
 
 
-def _with_age(observations: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add last_day, the last day of the row's series, and age, the days from ds to it."""
-    ends = observations.withColumn("last_day", F.max("ds").over(Window.partitionBy(*keys)))
-    return ends.withColumn("age", F.datediff("last_day", "ds"))
+def _days_with_end(observations: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `day_summaries` of each series, with its last day."""
+    return day_summaries(observations, keys).withColumn("last_day", F.max("ds").over(Window.partitionBy(*keys)))
+
+
+def _fit_to_cutoff(days: DataFrame, trial: Sequence[str], bend_scale: Column) -> DataFrame:
+    """The packed models of those trials that have enough days up to their column cutoff."""
+    models = fit_summaries(days.where(F.col("ds") <= F.col("cutoff")), trial, bend_scale, MIN_TRAINING_DAYS)
+    return packed(models.where(F.col("status") == OK), *trial)
 
 
 def rolling_forecasts(observations: DataFrame, keys: Sequence[str], folds: int = 4, fold_days: int = 7) -> DataFrame:
@@ -35,17 +39,10 @@ def rolling_forecasts(observations: DataFrame, keys: Sequence[str], folds: int =
 
     The result has the tested observations with their cutoff and forecast.
     """
-    aged = _with_age(observations, keys)
-    training = (
-        aged.withColumn("days_back", F.explode(F.lit([fold_days * fold for fold in range(1, folds + 1)])))
-        .where(F.col("age") >= F.col("days_back"))
-        .withColumn("cutoff", F.date_sub("last_day", "days_back"))
-    )
-    models = fit_models(training, [*keys, "cutoff"], min_days=MIN_TRAINING_DAYS).where(F.col("status") == OK)
-    tested = aged.where(F.col("age") < folds * fold_days).select(
-        *observations.columns, F.date_sub("ds", fold_days - F.col("age") % fold_days).alias("cutoff")
-    )
-    return with_forecast(tested.join(packed(models, *keys, "cutoff"), [*keys, "cutoff"]))
+    cutoffs = F.array(*[F.date_sub("last_day", fold_days * fold) for fold in range(1, folds + 1)])
+    days = _days_with_end(observations, keys).withColumn("cutoff", F.explode(cutoffs))
+    models = _fit_to_cutoff(days, [*keys, "cutoff"], F.lit(BEND_SCALE))
+    return with_forecast(observations.join(models, list(keys)).where(F.datediff("ds", "cutoff").between(1, fold_days)))
 
 
 def compare_flexibilities(
@@ -55,17 +52,14 @@ def compare_flexibilities(
     held_out_days: int = 28,
 ) -> DataFrame:
     """Per series and prior scale of its bends, the error on its last days, and which scale did best."""
-    aged = _with_age(observations, keys)
-    listed = [F.struct(F.lit(name).alias("candidate"), F.lit(scale).alias("scale")) for name, scale in candidates.items()]
-    training = aged.where(F.col("age") >= held_out_days).select(*keys, "ds", "y", F.inline(F.array(*listed)))
-    trial = [*keys, "candidate", "scale"]
-    models = fit_models(training, trial, F.col("scale"), MIN_TRAINING_DAYS).where(F.col("status") == OK)
-    error = F.abs(point_forecast(F.col("model"), F.col("ds")) - F.col("y"))
-    graded = (
-        aged.where(F.col("age") < held_out_days)
-        .join(packed(models, *trial), list(keys))
-        .groupBy(*trial)
-        .agg(F.count("*").alias("held_out"), F.avg(error).alias("mae"))
+    scales = F.map_from_arrays(F.lit(list(candidates)), F.lit(list(candidates.values())))
+    days = _days_with_end(observations, keys).select(
+        "*", F.date_sub("last_day", held_out_days).alias("cutoff"), F.explode(scales).alias("candidate", "scale")
     )
+    trial = [*keys, "candidate", "scale"]
+    models = _fit_to_cutoff(days, [*trial, "cutoff"], F.col("scale"))
+    tested = observations.join(models, list(keys)).where(F.col("ds") > F.col("cutoff"))
+    error = F.abs(F.col("yhat") - F.col("y"))
+    graded = with_point_forecast(tested).groupBy(*trial).agg(F.count("*").alias("held_out"), F.avg(error).alias("mae"))
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy("mae", "scale"))
     return graded.withColumn("chosen", rank == 1).drop("scale")

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from crashcast.forecasting.posterior import most_probable
-from crashcast.functions.model_form import WEEK_DAYS, YEAR_DAYS
+from crashcast.functions.model_form import MAX_BENDS, WEEK_DAYS, WEEKLY_PAIRS, YEAR_DAYS, YEARLY_PAIRS
 from crashcast.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -26,13 +26,12 @@ LINE_SCALE = 5.0
 SEASON_SCALE = 10.0
 BEND_SCALE = 0.05
 
-# The trend may bend at up to 25 evenly spaced observations in the first 80% of the history.
-MAX_BENDS = 25
+# The trend may bend at evenly spaced observations in this first part of the history.
 BEND_RANGE_PERCENT = 80
 
 # A season is fitted once the history spans two of its periods.
-WEEKLY_PAIRS, WEEKLY_MIN_SPAN = 3, 14
-YEARLY_PAIRS, YEARLY_MIN_SPAN = 10, 730
+WEEKLY_MIN_SPAN = 14
+YEARLY_MIN_SPAN = 730
 
 OK, TOO_SHORT = "ok", "too_short"
 
@@ -42,17 +41,19 @@ MODEL_SCHEMA = """
     beta_weekly ARRAY<DOUBLE>, beta_yearly ARRAY<DOUBLE>, history_dates ARRAY<DATE>"""
 
 
-def fit_models(
-    series: DataFrame, keys: Sequence[str] = (), bend_scale: Column | float = BEND_SCALE, min_days: int = 2
-) -> DataFrame:
+def fit_models(series: DataFrame, keys: Sequence[str] = (), bend_scale: float = BEND_SCALE) -> DataFrame:
     """Fit rows of (keys, ds, y) and return one row of `MODEL_SCHEMA` per series.
 
     Days may repeat or be missing, and rows with a null ds or y are skipped. A series with fewer
-    than `min_days` distinct days gets the status too_short and null coefficients, so that it
-    cannot fail the job. `bend_scale` may be a column that is constant within each series.
+    than two distinct days gets the status too_short and null coefficients, so it cannot fail the job.
     """
+    return fit_summaries(day_summaries(series, keys), keys, F.lit(bend_scale))
+
+
+def day_summaries(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per series and day, all that a fit needs to know about its observations."""
     y = F.col("y").cast("double")
-    days = (
+    return (
         series.where(F.col("ds").isNotNull() & y.isNotNull() & ~F.isnan(y))
         .groupBy(*keys, "ds")
         .agg(
@@ -60,10 +61,13 @@ def fit_models(
             F.avg(y).alias("mean"),
             F.var_pop(y).alias("variance"),
             F.max(F.abs(y)).alias("peak"),
-            F.max(F.lit(bend_scale)).alias("bend_scale"),
         )
     )
-    key_fields = [StructField(key, series.schema[key].dataType) for key in keys]
+
+
+def fit_summaries(days: DataFrame, keys: Sequence[str], bend_scale: Column, min_days: int = 2) -> DataFrame:
+    """Like `fit_models`, from `day_summaries`. The scale of the bends may differ between series."""
+    key_fields = [StructField(key, days.schema[key].dataType) for key in keys]
     schema = StructType([*key_fields, *StructType.fromDDL(MODEL_SCHEMA)])
     arrow_schema = to_arrow_schema(schema)
 
@@ -74,7 +78,8 @@ def fit_models(
             model.update(_fit_days(group.sort_by("ds")), status=OK)
         return pa.Table.from_pylist([model], arrow_schema)
 
-    return days.groupBy(*keys).applyInArrow(fit, schema)
+    needed = days.select(*keys, "ds", "count", "mean", "variance", "peak", bend_scale.alias("bend_scale"))
+    return needed.groupBy(*keys).applyInArrow(fit, schema)
 
 
 def _fit_days(days: pa.Table) -> dict:

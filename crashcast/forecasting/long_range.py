@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashcast.functions.model_form import BOUND_Z, mean_bend, point_forecast, time_ahead
+from crashcast.forecasting.predict import with_forecast
+from crashcast.functions.model_form import BOUND_Z, mean_bend, time_ahead
 from crashcast.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -35,15 +36,10 @@ def long_range_forecasts(models: DataFrame, keys: Sequence[str], horizons: Seque
     def half_width(sigma: pa.Array, rate: pa.Array, size: pa.Array, ahead: pa.Array) -> pa.Array:
         return pa.array(_half_widths(*(values.to_numpy(zero_copy_only=False) for values in (sigma, rate, size, ahead))))
 
-    model, ds = F.col("model"), F.col("ds")
-    margin = model["y_scale"] * half_width(model["sigma"], F.size(model["delta"]), mean_bend(model), time_ahead(model, ds))
-    return (
-        models.withColumn("horizon", F.explode(F.lit(list(horizons))))
-        .withColumn("ds", F.date_add("last_day", "horizon"))
-        .select(*keys, "horizon", "ds", point_forecast(model, ds).alias("yhat"), margin.alias("margin"))
-        .withColumns({"yhat_lower": F.col("yhat") - F.col("margin"), "yhat_upper": F.col("yhat") + F.col("margin")})
-        .drop("margin")
-    )
+    days = models.withColumn("horizon", F.explode(F.lit(list(horizons))))
+    days = days.select(*keys, "horizon", F.date_add("last_day", "horizon").alias("ds"), "model")
+    width = half_width(F.col("model.sigma"), F.size("model.delta"), mean_bend(), time_ahead())
+    return with_forecast(days, F.col("model.y_scale") * width)
 
 
 def _half_widths(sigma: np.ndarray, rate: np.ndarray, size: np.ndarray, ahead: np.ndarray) -> np.ndarray:

@@ -30,23 +30,26 @@ def latest_saves(saves: DataFrame, keys: Sequence[str], *columns: str | Column)
     return latest_rows(packed(saves, *keys, *SAVE_ORDER, *columns), keys, SAVE_ORDER).drop("saved_at")
 
 
-def with_forecast(rows: DataFrame) -> DataFrame:
-    """Replace `model` by its forecast for `ds` and the 80% bounds; null where there is no model."""
-    model, ds = F.col("model"), F.col("ds")
-    centred = rows.withColumns({"yhat": model_form.point_forecast(model, ds), "margin": model_form.half_width(model, ds)})
-    bounds = {"yhat_lower": F.col("yhat") - F.col("margin"), "yhat_upper": F.col("yhat") + F.col("margin")}
-    return centred.withColumns(bounds).drop("model", "margin")
-
-
 def with_components(rows: DataFrame) -> DataFrame:
     """Replace `model` by the trend, weekly and yearly terms for `ds`, and their sum yhat."""
-    model, ds = F.col("model"), F.col("ds")
-    terms = {
-        "trend": model_form.trend(model, ds),
-        "weekly": model_form.weekly(model, ds),
-        "yearly": model_form.yearly(model, ds),
-    }
-    return rows.withColumns(terms).withColumn("yhat", F.col("trend") + F.col("weekly") + F.col("yearly")).drop("model")
+    clock = model_form.clock()
+    terms = {"trend": model_form.trend(), "weekly": model_form.weekly(), "yearly": model_form.yearly()}
+    yhat = F.col("trend") + F.col("weekly") + F.col("yearly")
+    return rows.withColumns(clock).withColumns(terms).select(*rows.drop("model").columns, *terms, yhat.alias("yhat"))
+
+
+def with_point_forecast(rows: DataFrame) -> DataFrame:
+    """Replace `model` by yhat for `ds`. It is not clipped, so a falling trend can take it below zero."""
+    return with_components(rows).drop("trend", "weekly", "yearly")
+
+
+def with_forecast(rows: DataFrame, half_width: Column | None = None) -> DataFrame:
+    """Replace `model` by yhat for `ds` and its bounds, by default the model's 80% ones; null without a model."""
+    half_width = model_form.half_width() if half_width is None else half_width
+    yhat, margin = F.col("yhat"), F.col("margin")
+    return with_components(rows.withColumn("margin", half_width)).select(
+        *rows.drop("model").columns, yhat, (yhat - margin).alias("yhat_lower"), (yhat + margin).alias("yhat_upper")
+    )
 
 
 def history_and_future(models: DataFrame, periods: int = 1) -> DataFrame:

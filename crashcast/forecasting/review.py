@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashcast.forecasting.predict import FORECAST_COLUMNS, history_and_future, with_forecast
-from crashcast.functions.model_form import point_forecast
-from crashcast.functions.numbers import array_total, residual
+from crashcast.forecasting.predict import FORECAST_COLUMNS, history_and_future, with_forecast, with_point_forecast
+from crashcast.functions.dates import day_range
+from crashcast.functions.numbers import residual
 from crashcast.operators.series import last_days
 
 
@@ -27,37 +27,34 @@ def residuals(models: DataFrame, series: DataFrame, keys: Sequence[str], days: i
 def drift(models: DataFrame, keys: Sequence[str], days: int = 28) -> DataFrame:
     """How far each packed model's forecast lies from that of the cutoff before, over the next days."""
     by_cutoff = Window.partitionBy(*keys).orderBy("cutoff")
-    pairs = models.withColumns(
-        {"previous_cutoff": F.lag("cutoff").over(by_cutoff), "previous": F.lag("model").over(by_cutoff)}
-    ).where(F.col("previous_cutoff").isNotNull())
-
-    def change(days_ahead: Column) -> Column:
-        ds = F.date_add("cutoff", days_ahead)
-        return F.abs(point_forecast(F.col("model"), ds) - point_forecast(F.col("previous"), ds))
-
-    return pairs.withColumn("changes", F.transform(F.sequence(F.lit(1), F.lit(days)), change)).select(
-        *keys,
-        "cutoff",
-        "previous_cutoff",
-        (array_total(F.col("changes")) / days).alias("mean_abs_change"),
-        F.array_max("changes").alias("max_abs_change"),
+    pair = [*keys, "cutoff", "previous_cutoff"]
+    both_models = (
+        models.withColumn("previous_cutoff", F.lag("cutoff").over(by_cutoff))
+        .withColumn("previous", F.lag("model").over(by_cutoff))
+        .where(F.col("previous_cutoff").isNotNull())
+        .select(*pair, F.explode(F.array("model", "previous")).alias("model"))
+        .withColumn("ds", F.explode(day_range(F.date_add("cutoff", 1), F.date_add("cutoff", days))))
+    )
+    return (
+        with_point_forecast(both_models)
+        .groupBy(*pair, "ds")
+        .agg((F.max("yhat") - F.min("yhat")).alias("change"))
+        .groupBy(*pair)
+        .agg(F.avg("change").alias("mean_abs_change"), F.max("change").alias("max_abs_change"))
     )
 
 
 def best_models(models: DataFrame, test_series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series, the packed model with the least mean absolute error; ties go to the latest cutoff."""
-    # Errors are added in date order, so that equal models get exactly equal errors.
+    # Each model meets its test days as one array in date order, so equal models get equal errors.
     tests = test_series.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("ds", "y"))).alias("days"))
-    errors = F.transform("days", lambda day: F.abs(point_forecast(F.col("model"), day["ds"]) - day["y"]))
-    graded = models.join(tests, list(keys)).select(
-        *keys,
-        F.size("days").cast("long").alias("test_days"),
-        F.struct(
-            (array_total(errors) / F.size("days")).alias("mae"), -F.unix_date("cutoff"), "cutoff", "model_id"
-        ).alias("grade"),
-    )
+    tried = models.join(tests, list(keys)).select(*models.columns, F.inline("days"))
+    grade = F.struct("mae", -F.unix_date("cutoff"), "cutoff", "model_id", "test_days")
     return (
-        graded.groupBy(*keys, "test_days")
-        .agg(F.min("grade").alias("best"), F.count("*").alias("candidates"))
-        .select(*keys, "best.model_id", "best.cutoff", "best.mae", "candidates", "test_days")
+        with_point_forecast(tried)
+        .groupBy(*keys, "cutoff", "model_id")
+        .agg(F.avg(F.abs(F.col("yhat") - F.col("y"))).alias("mae"), F.count("*").alias("test_days"))
+        .groupBy(*keys)
+        .agg(F.min(grade).alias("best"), F.count("*").alias("candidates"))
+        .select(*keys, "best.model_id", "best.cutoff", "best.mae", "candidates", "best.test_days")
     )

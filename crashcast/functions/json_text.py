@@ -42,13 +42,18 @@ def is_json_array(text: Column) -> Column:
 
 
 def json_string_member(text: Column, key: str) -> Column:
-    """The string under `key` if the whole text is a JSON object with one there; otherwise null."""
+    """The string under `key` if the whole text is a JSON object with one there; otherwise null.
+
+    An object with only that key and no escapes is read by a pattern, at a fraction of a parse's cost.
+    """
 
     def member(values: Column) -> Column:
         value, end = F.get(values, 0)[key], F.get(values, 1)[key]
         return F.when((end.try_cast("string") == _END) & (F.schema_of_variant(value) == "STRING"), value.cast("string"))
 
-    return _bind(_followed_by(text, {key: _END}, StructType([StructField(key, VariantType())])), member)
+    is_plain = text.rlike(rf'\A\{{"\Q{key}\E": ?"[^"\\\x00-\x1f]*+"\}}\z')
+    parsed = _bind(_followed_by(text, {key: _END}, StructType([StructField(key, VariantType())])), member)
+    return F.when(is_plain, F.substring_index(F.substring_index(text, '"', -2), '"', 1)).otherwise(parsed)
 
 
 def json_elements(array_text: Column) -> Column:

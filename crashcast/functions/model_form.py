@@ -1,22 +1,25 @@
 """The trend-and-seasonality model as column expressions.
 
 A forecast is a piecewise-linear trend plus weekly and yearly Fourier terms (Taylor and Letham,
-"Forecasting at Scale", 2018). Every function takes the model as a struct of `COEFFICIENTS`.
+"Forecasting at Scale", 2018). The expressions read the columns `model`, a struct of COEFFICIENTS,
+and `ds`. The three terms also read the columns of `clock`, which are computed once per row.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crashcast.functions.numbers import array_total
-
 COEFFICIENTS = ("t0", "span_days", "y_scale", "k", "m", "sigma", "changepoints", "delta", "beta_weekly", "beta_yearly")
 
-WEEK_DAYS = 7.0
-YEAR_DAYS = 365.25
+# The size of a full model: bends of the trend, and sine and cosine pairs for each period.
+MAX_BENDS = 25
+WEEK_DAYS, WEEKLY_PAIRS = 7.0, 3
+YEAR_DAYS, YEARLY_PAIRS = 365.25, 10
+
 # The 90th percentile of the standard normal distribution, which makes the bounds an 80% interval.
 BOUND_Z = 1.2815515655446004
 
@@ -26,55 +29,68 @@ def coefficients() -> Column:
     return F.struct(*COEFFICIENTS)
 
 
-def model_time(model: Column, ds: Column) -> Column:
+def model_time() -> Column:
     """Time on the model's scale: 0 on the first day of its history and 1 on the last."""
-    return F.datediff(ds, model["t0"]) / model["span_days"]
+    return F.datediff("ds", "model.t0") / F.col("model.span_days")
 
 
-def time_ahead(model: Column, ds: Column) -> Column:
+def time_ahead() -> Column:
     """Model time since the end of the history; 0 up to then."""
-    return F.greatest(model_time(model, ds) - 1, F.lit(0.0))
+    return F.greatest(model_time() - 1, F.lit(0.0))
+
+
+def clock() -> dict[str, Column]:
+    """Model time, and how far the week and the year have turned, in radians."""
+    week, year = (F.pmod(F.unix_date("ds"), F.lit(days)) * (2 * math.pi / days) for days in (WEEK_DAYS, YEAR_DAYS))
+    return {"model_time": model_time(), "week_angle": week, "year_angle": year}
 
 
-def trend(model: Column, ds: Column) -> Column:
+def trend() -> Column:
     """A line whose slope changes by `delta` at each of the `changepoints`."""
-    t = model_time(model, ds)
-    bends = F.zip_with(model["changepoints"], model["delta"], lambda at, by: by * F.greatest(t - at, F.lit(0.0)))
-    return model["y_scale"] * (model["m"] + model["k"] * t + array_total(bends))
+    bends = _sum(
+        lambda j: f"get(model.delta, {j}) * greatest(model_time - get(model.changepoints, {j}), 0D)",
+        "size(model.delta)",
+        MAX_BENDS,
+    )
+    return F.expr(f"model.y_scale * (model.m + model.k * model_time + {bends})")
 
 
-def weekly(model: Column, ds: Column) -> Column:
+def weekly() -> Column:
     """The weekly term; 0 for a model without one."""
-    return model["y_scale"] * _harmonics(model["beta_weekly"], ds, WEEK_DAYS)
+    return _season("model.beta_weekly", "week_angle", WEEKLY_PAIRS)
 
 
-def yearly(model: Column, ds: Column) -> Column:
+def yearly() -> Column:
     """The yearly term; 0 for a model without one."""
-    return model["y_scale"] * _harmonics(model["beta_yearly"], ds, YEAR_DAYS)
+    return _season("model.beta_yearly", "year_angle", YEARLY_PAIRS)
 
 
-def _harmonics(betas: Column, ds: Column, period: float) -> Column:
-    """The Fourier sum whose coefficients are listed as sine, cosine, sine, cosine and so on."""
-    phase = F.pmod(F.unix_date(ds), F.lit(period)) * (2 * math.pi / period)
+def mean_bend() -> Column:
+    """The mean absolute change of slope; 0 for a trend without changepoints."""
+    total = _sum(lambda j: f"abs(get(model.delta, {j}))", "size(model.delta)", MAX_BENDS)
+    return F.expr(f"{total} / greatest(size(model.delta), 1)")
 
-    def term(beta: Column, index: Column) -> Column:
-        angle = (F.shiftright(index, 1) + 1) * phase
-        return beta * F.when(index % 2 == 0, F.sin(angle)).otherwise(F.cos(angle))
 
-    return array_total(F.transform(betas, term))
+def half_width() -> Column:
+    """Half the 80% interval: daily noise, plus the variance of future bends like the past ones."""
+    bend_variance = 2 * F.size("model.delta") * mean_bend() ** 2 * time_ahead() ** 3 / 3
+    return BOUND_Z * F.col("model.y_scale") * F.sqrt(F.col("model.sigma") ** 2 + bend_variance)
 
 
-def point_forecast(model: Column, ds: Column) -> Column:
-    """The expected count. It is not clipped, so a falling trend can take it below zero."""
-    return trend(model, ds) + weekly(model, ds) + yearly(model, ds)
+def _season(betas: str, angle: str, pairs: int) -> Column:
+    def wave(i: int | str) -> str:
+        turned = f"({i} + 1) * {angle}"
+        return f"get({betas}, 2 * {i}) * sin({turned}) + get({betas}, 2 * {i} + 1) * cos({turned})"
 
+    return F.expr(f"model.y_scale * {_sum(wave, f'shiftright(size({betas}), 1)', pairs)}")
 
-def mean_bend(model: Column) -> Column:
-    """The mean absolute change of slope; 0 for a trend without changepoints."""
-    return array_total(F.transform(model["delta"], lambda by: F.abs(by))) / F.greatest(F.size(model["delta"]), F.lit(1))
 
+def _sum(term: Callable[[int | str], str], length: str, usual_length: int) -> str:
+    """SQL for the sum of `term` over the indices below `length`.
 
-def half_width(model: Column, ds: Column) -> Column:
-    """Half the 80% interval: daily noise, plus the variance of future bends like the past ones."""
-    bend_variance = 2 * F.size(model["delta"]) * mean_bend(model) ** 2 * time_ahead(model, ds) ** 3 / 3
-    return BOUND_Z * model["y_scale"] * F.sqrt(model["sigma"] ** 2 + bend_variance)
+    Spark interprets lambda functions, which is ten times slower than compiled code. So the terms
+    of a full model are written out, and only those of a longer one go through `aggregate`.
+    """
+    written = " + ".join(f"coalesce({term(index)}, 0D)" for index in range(usual_length))
+    rest = f"aggregate(sequence({usual_length}, {length} - 1), 0D, (total, i) -> total + {term('i')})"
+    return f"({written} + IF({length} > {usual_length}, {rest}, 0D))"

@@ -19,8 +19,3 @@ def count_delta(actual: Column, yhat: Column) -> Column:
 def residual(actual: Column, yhat: Column) -> Column:
     """How far the fit lies above what was observed; the opposite sign of `count_delta`."""
     return yhat - actual
-
-
-def array_total(values: Column) -> Column:
-    """The sum of an array of numbers, 0 if it is empty."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

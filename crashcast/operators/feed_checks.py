@@ -74,7 +74,7 @@ def table_differences(pages: DataFrame, crashes: DataFrame) -> DataFrame:
     """On the days that have a slice, the collisions that the feed and the table disagree about."""
     days = materialize(feed.fetched_days(pages).where(F.col("fetched_at").isNotNull()))
     conformed = feed.conform(feed.records(feed.slice_pages(pages, days)), crashes.schema)
-    from_feed = feed.accepted(feed.refuse_other_days(conformed)).where(F.col("collision_id").isNotNull())
+    from_feed = materialize(feed.accepted(feed.refuse_other_days(conformed))).dropna(subset="collision_id")
     slice_days = days.select(F.col("slice_date").alias("crash_date"))
     from_table = current_collisions(crashes).join(slice_days, "crash_date", "left_semi")
 

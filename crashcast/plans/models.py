@@ -55,8 +55,8 @@ def long_range_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer per scoring request, from the newest model of its zip code."""
-    requests = scoring.parse_requests(read_table(spark, data_dir, "score_requests").drop("received_at")).distinct()
-    return scoring.answer(requests, _newest_models(spark, data_dir))
+    requests = scoring.parse_requests(read_table(spark, data_dir, "score_requests").drop("received_at"))
+    return scoring.answer(requests.distinct(), _newest_models(spark, data_dir))
 
 
 def score_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from crashcast.functions.dates import is_on_days
 from crashcast.functions.json_text import is_json_array, is_json_object, json_elements, json_member_texts
@@ -87,22 +87,19 @@ def conform(raw: DataFrame, schema: StructType) -> DataFrame:
 
     The destination decides the shape: unknown keys are dropped and absent ones are null.
     """
-    texts = _with_texts(raw, [field.name for field in wire_fields(schema)])
-    values = {field.name: wire_value(F.col("texts")[field.name], field.dataType) for field in wire_fields(schema)}
+    fields = wire_fields(schema)
+    values = _values(fields)
     row = F.struct(*[values.get(name, F.col("fetched_at")).alias(name) for name in schema.names])
-    typed = with_column_once(texts, "row", row)
-    return typed.withColumn("bad_columns", _bad_columns(schema, F.col("row"))).drop("texts")
+    typed = with_column_once(_with_texts(raw, fields), "row", row)
+    return _with_bad_columns(typed, _blame(fields, F.col("row")))
 
 
 def check(raw: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
     """Add only bad_columns to the `records` of several feeds, given each feed's destination."""
-    names = dict.fromkeys(field.name for schema in schemas.values() for field in wire_fields(schema))
-    verdicts = []
-    for feed, schema in schemas.items():
-        values = {field.name: wire_value(F.col("texts")[field.name], field.dataType) for field in wire_fields(schema)}
-        verdicts.append(F.when(F.col("feed") == feed, _bad_columns(schema, values)))
-    texts = _with_texts(raw.where(F.col("feed").isin(*schemas)), list(names))
-    return with_column_once(texts, "bad_columns", F.coalesce(*verdicts)).drop("texts")
+    fields = {feed: _refusable(wire_fields(schema)) for feed, schema in schemas.items()}
+    blames = [F.when(F.col("feed") == feed, _blame(own, _values(own))) for feed, own in fields.items()]
+    texts = _with_texts(raw.where(F.col("feed").isin(*schemas)), [field for own in fields.values() for field in own])
+    return _with_bad_columns(texts, F.coalesce(*blames))
 
 
 def refuse_unless(conformed: DataFrame, acceptable: Column, column: str) -> DataFrame:
@@ -131,13 +128,26 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("bad_columns").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def _with_texts(raw: DataFrame, names: list[str]) -> DataFrame:
-    record = F.col("record")
+def _with_texts(raw: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    record, names = F.col("record"), list(dict.fromkeys(field.name for field in fields))
     return with_column_once(raw, "texts", F.when(is_json_object(record), json_member_texts(record, names)))
 
 
-def _bad_columns(schema: StructType, values: Column | Mapping[str, Column]) -> Column:
-    fields = sorted(wire_fields(schema), key=lambda field: field.name)
-    blamed = [F.when(is_refused(F.col("texts")[f.name], values[f.name], f.dataType), f.name) for f in fields]
-    listed = F.nullif(F.concat_ws(",", *blamed), F.lit(""))
-    return F.when(is_json_object(F.col("record")), listed).otherwise(NOT_AN_OBJECT)
+def _values(fields: Sequence[StructField]) -> dict[str, Column]:
+    return {field.name: wire_value(F.col("texts")[field.name], field.dataType) for field in fields}
+
+
+def _refusable(fields: Sequence[StructField]) -> list[StructField]:
+    """The fields that do not take just any text, in order of name."""
+    return sorted((field for field in fields if not isinstance(field.dataType, StringType)), key=lambda f: f.name)
+
+
+def _blame(fields: Sequence[StructField], values: Column | Mapping[str, Column]) -> Column:
+    texts = F.col("texts")
+    names = [F.when(is_refused(texts[f.name], values[f.name], f.dataType), f.name) for f in _refusable(fields)]
+    return F.concat_ws(",", *names)
+
+
+def _with_bad_columns(texts: DataFrame, blame: Column) -> DataFrame:
+    blamed = with_column_once(texts, "blamed", F.when(is_json_object(F.col("record")), blame).otherwise(NOT_AN_OBJECT))
+    return blamed.withColumn("bad_columns", F.nullif("blamed", F.lit(""))).drop("texts", "blamed")
