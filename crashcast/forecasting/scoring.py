@@ -15,9 +15,6 @@ from crashcast.session import materialize
 # The key of a request's body that holds the date to forecast.
 DATE_KEY = "feature_1"
 
-ANSWER_SCHEMA = """
-    request_id BIGINT, status STRING, ds DATE, model_id BIGINT, yhat DOUBLE, yhat_lower DOUBLE, yhat_upper DOUBLE"""
-
 
 def parse_requests(deliveries: DataFrame) -> DataFrame:
     """Replace each body by has_text, whether it fits the request schema, and ds, its date if valid."""

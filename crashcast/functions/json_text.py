@@ -1,8 +1,8 @@
 """Strict JSON reading.
 
 Left alone, from_json accepts single quotes and NaN, ignores whatever follows the first value,
-rewrites 1.50 as 1.5 and cannot tell the string "7" from the number 7. These functions close
-those gaps, since each of them would let a broken page or request pass as a good one.
+rewrites 1.50 as 1.5, cannot tell the string "7" from the number 7 and gives up on very long
+strings. These functions close those gaps, so that exactly the well-formed text is read, and whole.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 _END = "end of the JSON text"
 
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
@@ -26,7 +26,7 @@ _AMBIGUOUS = r'"(?:\{|\\u007[bB]|\s*+:\s*+(?:-0|-?\d++[.eE]))'
 def _followed_by(text: Column, end_value: object, value_type: DataType) -> Column:
     """Parse `[text, end_value]`. Only if text is exactly one value does the end value come second."""
     wrapped = F.concat(F.lit("["), text, F.lit(f",{json.dumps(end_value)}]"))
-    return F.from_json(wrapped, ArrayType(value_type), _STRICT)
+    return F.from_json(wrapped, ArrayType(value_type), _OPTIONS)
 
 
 def _bind(value: Column, use) -> Column:
@@ -66,7 +66,7 @@ def json_elements(array_text: Column) -> Column:
         ordinary = F.forall(elements, is_json_object) & ~array_text.rlike(_AMBIGUOUS)
         return F.when(ordinary, elements).otherwise(_exact_elements(array_text))
 
-    return _bind(F.from_json(array_text, "array<string>"), checked)
+    return _bind(F.from_json(array_text, "array<string>", _OPTIONS), checked)
 
 
 def _exact_elements(array_text: Column) -> Column:
@@ -82,7 +82,7 @@ def _exact_elements(array_text: Column) -> Column:
             .otherwise(F.regexp_replace(element, rf'"({_NUMBER})\|"|(")\|({_STRING_CONTENT}")', "$1$2$3"))
         )
 
-    return F.transform(F.from_json(marked, "array<string>"), unmarked)
+    return F.transform(F.from_json(marked, "array<string>", _OPTIONS), unmarked)
 
 
 def is_json_object(element: Column) -> Column:
@@ -95,7 +95,7 @@ def json_member_texts(object_text: Column, keys: Sequence[str]) -> Column:
     any_key = "|".join(rf"\Q{key}\E" for key in keys)
     numbers_quoted = F.regexp_replace(object_text, rf'("(?:{any_key})"\s*+:\s*+)({_NUMBER})', '$1"$2"')
     text = F.when(object_text.rlike(r'"\s*+:\s*+[-\d]'), numbers_quoted).otherwise(object_text)
-    return F.from_json(text, StructType([StructField(key, StringType()) for key in keys]))
+    return F.from_json(text, StructType([StructField(key, StringType()) for key in keys]), _OPTIONS)
 
 
 def json_keys(element: Column) -> Column:

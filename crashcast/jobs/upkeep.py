@@ -1,9 +1,13 @@
-"""Upkeep of stored tables: deleting a day, compacting, and rebuilding derived tables."""
+"""Upkeep of stored tables: creating them, deleting a day, compacting, and rebuilding derived tables."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crashcast.jobs.ledger import Ledger
 from crashcast.operators.dashboard import map_points
@@ -12,10 +16,39 @@ from crashcast.operators.latest import current_rows
 from crashcast.operators.sketches import daily_sketches
 from crashcast.schedule import DayLike, as_day
 from crashcast.session import side_by_side
+from crashcast.sources import folders
 from crashcast.sources.stored_table import StoredTable
+from crashcast.sources.tables import FEEDS, SCHEMAS, table_path
 from crashcast.sources.warehouse import Warehouse
 
 
+def import_tables(warehouse: Warehouse, data_dir: str, names: Sequence[str]) -> None:
+    """Copy any of crashes, person and predictions into the warehouse.
+
+    A table that it already has is left alone, unless it is what remains of a copy that was stopped.
+    """
+    spark = warehouse.spark
+
+    def copy(name: str) -> None:
+        table = warehouse.predictions() if name == "predictions" else warehouse.table(name)
+        started, done = (warehouse.progress(f"import/{name}/{mark}") for mark in ("started", "done"))
+        if not table.exists() or (folders.exists(spark, started) and not folders.exists(spark, done)):
+            rows = spark.read.parquet(table_path(data_dir, name))
+            folders.touch(spark, started)
+            table.overwrite(rows)
+            folders.touch(spark, done)
+
+    side_by_side(spark, *[partial(copy, name) for name in names])
+
+
+def create_tables(warehouse: Warehouse, copy_from: str | None = None) -> None:
+    """Create the destinations of the loads, from a folder of input tables or else empty."""
+    if copy_from:
+        import_tables(warehouse, copy_from, [*FEEDS, "predictions"])
+    for table, like in {"crashes": "crashes", "person": "person", "collisions": "person"}.items():
+        warehouse.table(table).create(StructType.fromDDL(SCHEMAS[like]))
+
+
 def delete_day(warehouse: Warehouse, table: str, day: DayLike) -> None:
     """Remove one day's rows from a table, after which a backfill will load that day again."""
     days = [as_day(day)]

@@ -44,29 +44,33 @@ def tiles(forecasts: DataFrame, actuals: DataFrame, keys: Sequence[str] = ()) ->
     )
 
 
+def as_chart_columns(predictions: DataFrame) -> DataFrame:
+    """Forecasts under the names that the chart gives their columns."""
+    return predictions.withColumnsRenamed({"ds": "crash_date", "yhat_lower": "lower_bound", "yhat_upper": "upper_bound"})
+
+
 def chart(days: DataFrame, predictions: DataFrame) -> DataFrame:
     """Each row of `daily_people` beside every forecast of its day, or beside zeros if there is none."""
-    return days.join(predictions, F.col("crash_date") == F.col("ds"), "left").select(
-        "crash_date",
-        "people_involved",
-        "crashes",
-        F.zeroifnull(round_whole(F.col("yhat"))).alias("yhat"),
-        F.zeroifnull("yhat_lower").alias("lower_bound"),
-        F.zeroifnull("yhat_upper").alias("upper_bound"),
-    )
+    joined = days.join(as_chart_columns(predictions), "crash_date", "left").withColumn("yhat", round_whole(F.col("yhat")))
+    return joined.select(*days.columns, *[F.zeroifnull(n).alias(n) for n in ("yhat", "lower_bound", "upper_bound")])
 
 
-def map_points(crashes: DataFrame, person: DataFrame) -> DataFrame:
-    """Every located crashes row with its severity and the person rows of the same id and day."""
+def with_people(crashes: DataFrame, person: DataFrame) -> DataFrame:
+    """Add people_involved, the number of person rows with each row's collision_id and crash_date."""
     keys = ["crash_date", "collision_id"]
-    people = person.groupBy(*keys).agg(F.count("*").alias("people"))
-    located = crashes.where(F.col("crash_date").isNotNull() & is_located())
-    return lookup(located, people, keys).select(
-        *keys,
+    people = person.groupBy(*keys).agg(F.count("*").alias("people_involved"))
+    return lookup(crashes, people, keys).fillna(0, ["people_involved"])
+
+
+def map_points(crashes: DataFrame, person: DataFrame) -> DataFrame:
+    """Every dated and located crashes row with its people and its severity."""
+    return with_people(crashes.where(F.col("crash_date").isNotNull() & is_located()), person).select(
+        "crash_date",
+        "collision_id",
         "crash_time",
         "latitude",
         "longitude",
-        F.zeroifnull("people").alias("people_involved"),
+        "people_involved",
         INJURED,
         KILLED,
         severity().alias("person_injury"),

@@ -8,13 +8,11 @@ from crashcast.forecasting import accuracy
 from crashcast.forecasting.predict import FORECAST_COLUMNS
 from crashcast.jobs.training import merge_published
 from crashcast.operators.latest import current_forecasts, latest_rows
-from crashcast.plans.defaults import CALIBRATION_END
+from crashcast.plans.defaults import CALIBRATION_END, ZIP
 from crashcast.plans.workspace import new_warehouse
 from crashcast.schedule import DayLike
 from crashcast.sources.tables import read_table
 
-ZIP = ["zip_code"]
-
 
 def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_forecasts(read_table(spark, data_dir, "zip_predictions"))

@@ -1,9 +1,12 @@
-"""The dates that the ready-made queries use unless they are given others."""
+"""The dates that the ready-made queries use unless they are given others, and their series keys."""
 
 from datetime import date
 
 from crashcast.schedule import cutoff_day, load_day
 
+ZIP = ["zip_code"]
+FILE = ["file_id"]
+
 RUN_DATE = date(2025, 8, 1)
 LOAD_DAY = load_day(RUN_DATE)
 CUTOFF = cutoff_day(RUN_DATE)

@@ -17,7 +17,8 @@ from crashcast.sources import feed
 from crashcast.sources.tables import FEEDS, read_table, stored_schema
 
 
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def received_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages of both feeds, in enough partitions to parse them on every core."""
     return spread_small_scan(read_table(spark, data_dir, "feed_responses"))
 
 
@@ -27,7 +28,7 @@ def _destinations(spark: SparkSession, data_dir: str) -> dict[str, StructType]:
 
 def read_day_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record of each day's latest complete fetch, with its number of keys."""
-    records = feed.records(feed.slice_pages(_pages(spark, data_dir)))
+    records = feed.records(feed.slice_pages(received_pages(spark, data_dir)))
     key_count = F.array_size(json_keys(F.col("record")))
     return records.select("response_id", "position", *feed.DAY, key_count.alias("key_count"), "record")
 
@@ -35,25 +36,25 @@ def read_day_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the records that their destination refuses, with the columns at fault."""
     warehouse = new_warehouse(spark, data_dir, "feed_responses")
-    records = feed.records(feed.slice_pages(_pages(spark, data_dir)))
+    records = feed.records(feed.slice_pages(received_pages(spark, data_dir)))
     set_aside(warehouse, "feed", feed.check(records, _destinations(spark, data_dir)))
     return warehouse.rejects("feed").read()
 
 
 def load_audit(spark: SparkSession, data_dir: str, start: DayLike = FEED_START, end: DayLike = FEED_END) -> DataFrame:
     """For every feed and calendar day: fetches tried and failed, records received, accepted and refused."""
-    return feed_checks.audit_pages(_pages(spark, data_dir), start, end)
+    return feed_checks.audit_pages(received_pages(spark, data_dir), start, end)
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the loader keeps or silently drops, and the columns that the feed never fills."""
-    records = feed.records(feed.slice_pages(_pages(spark, data_dir)))
+    records = feed.records(feed.slice_pages(received_pages(spark, data_dir)))
     return feed_checks.schema_drift(records, _destinations(spark, data_dir))
 
 
 def feed_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collisions that only the feed or only the crashes table has, or that differ between them."""
-    pages = _pages(spark, data_dir).where(F.col("feed") == "crashes")
+    pages = received_pages(spark, data_dir).where(F.col("feed") == "crashes")
     return feed_checks.table_differences(pages, read_table(spark, data_dir, "crashes"))
 
 

@@ -12,15 +12,14 @@ from crashcast.jobs import training
 from crashcast.operators.days import in_range, on_day, up_to
 from crashcast.operators.latest import latest_rows
 from crashcast.operators.series import daily_series
-from crashcast.plans.defaults import CUTOFF, MODEL_CUTOFF
+from crashcast.plans.defaults import CUTOFF, MODEL_CUTOFF, ZIP
 from crashcast.plans.workspace import new_warehouse
 from crashcast.schedule import DayLike, as_day
 from crashcast.sources.tables import read_table
 
-ZIP = ["zip_code"]
 
-
-def _newest_models(spark: SparkSession, data_dir: str, *columns: str | Column) -> DataFrame:
+def newest_models(spark: SparkSession, data_dir: str, *columns: str | Column) -> DataFrame:
+    """Each zip code's last saved model, packed for forecasting, with any further columns."""
     return predict.latest_saves(read_table(spark, data_dir, "saved_models"), ZIP, *columns)
 
 
@@ -38,25 +37,25 @@ def publish_saved_forecasts(spark: SparkSession, data_dir: str, cutoff: DayLike
 
 def forecast_with_history(spark: SparkSession, data_dir: str, periods: int = 1) -> DataFrame:
     """Each zip code's newest model applied to all its history days and the next, with bounds."""
-    days = predict.history_and_future(_newest_models(spark, data_dir, "history_dates"), periods)
+    days = predict.history_and_future(newest_models(spark, data_dir, "history_dates"), periods)
     return predict.with_forecast(days.drop("model_id"))
 
 
 def forecast_components(spark: SparkSession, data_dir: str, periods: int = 1) -> DataFrame:
     """The same days as `forecast_with_history`, split into trend, weekly and yearly terms."""
-    days = predict.history_and_future(_newest_models(spark, data_dir, "history_dates"), periods)
+    days = predict.history_and_future(newest_models(spark, data_dir, "history_dates"), periods)
     return predict.with_components(days.drop("model_id", "is_future"))
 
 
 def long_range_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts up to two years ahead, with bounds that allow for future bends of the trend."""
-    return long_range_forecasts(_newest_models(spark, data_dir, predict.last_history_day()), ZIP)
+    return long_range_forecasts(newest_models(spark, data_dir, predict.last_history_day()), ZIP)
 
 
 def score_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer per scoring request, from the newest model of its zip code."""
     requests = scoring.parse_requests(read_table(spark, data_dir, "score_requests").drop("received_at"))
-    return scoring.answer(requests.distinct(), _newest_models(spark, data_dir))
+    return scoring.answer(requests.distinct(), newest_models(spark, data_dir))
 
 
 def score_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +67,7 @@ def score_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_residuals(spark: SparkSession, data_dir: str, days: int = 60) -> DataFrame:
     """Each zip code's newest model beside its observed counts, on the last days that they share."""
     series = daily_series(read_table(spark, data_dir, "crashes"), keys=ZIP)
-    return review.residuals(_newest_models(spark, data_dir, "history_dates"), series, ZIP, days)
+    return review.residuals(newest_models(spark, data_dir, "history_dates"), series, ZIP, days)
 
 
 def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ def _season(betas: str, period: float) -> str:
     return f"y_scale * coalesce(list_sum({terms}), 0)"
 
 
-def _scored(rows: str) -> str:
+def scored(rows: str) -> str:
     """A subquery that adds the forecast and its parts to rows of model columns and ds."""
     return f"""(
         SELECT *, trend + weekly + yearly AS yhat,
@@ -30,8 +30,8 @@ def _scored(rows: str) -> str:
             FROM (SELECT *, (ds - t0) / span_days AS t FROM ({rows}))))"""
 
 
-_NEWEST, _STANDING = _winners("zip_code"), _winners("zip_code, cutoff")
-_MODEL_DAYS = f"SELECT *, unnest(list_append(history_dates, history_dates[-1] + 1)) AS ds FROM {_NEWEST}"
+NEWEST_MODELS, STANDING_MODELS = _winners("zip_code"), _winners("zip_code, cutoff")
+MODEL_DAYS = f"SELECT *, unnest(list_append(history_dates, history_dates[-1] + 1)) AS ds FROM {NEWEST_MODELS}"
 
 PARSED_REQUESTS = f"""(
     SELECT *, {date_text("text")} AS ds FROM (
@@ -39,27 +39,27 @@ PARSED_REQUESTS = f"""(
                CASE WHEN json_type(doc, '$.feature_1') = 'VARCHAR' THEN json_extract_string(doc, '$.feature_1') END AS text
         FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM score_requests)))"""
 
-STORED_MODELS = f"SELECT * FROM {_STANDING} WHERE cutoff = DATE '{MODEL_CUTOFF}'"
+STORED_MODELS = f"SELECT * FROM {STANDING_MODELS} WHERE cutoff = DATE '{MODEL_CUTOFF}'"
 
 PUBLISHED_FORECASTS = f"""
     SELECT zip_code, cutoff, ds, yhat, yhat_lower, yhat_upper
-    FROM {_scored(f"SELECT *, history_dates[-1] + 1 AS ds FROM ({STORED_MODELS})")}"""
+    FROM {scored(f"SELECT *, history_dates[-1] + 1 AS ds FROM ({STORED_MODELS})")}"""
 
 HISTORY_FORECASTS = f"""
-    SELECT zip_code, ds, ds > history_dates[-1] AS is_future, yhat, yhat_lower, yhat_upper FROM {_scored(_MODEL_DAYS)}"""
+    SELECT zip_code, ds, ds > history_dates[-1] AS is_future, yhat, yhat_lower, yhat_upper FROM {scored(MODEL_DAYS)}"""
 
-FORECAST_COMPONENTS = f"SELECT zip_code, ds, trend, weekly, yearly, yhat FROM {_scored(_MODEL_DAYS)}"
+FORECAST_COMPONENTS = f"SELECT zip_code, ds, trend, weekly, yearly, yhat FROM {scored(MODEL_DAYS)}"
 
 _REQUESTS_WITH_NEWEST = f"""
     SELECT request_id, text, ds, newest.* FROM (SELECT DISTINCT * FROM {PARSED_REQUESTS}) r
-    LEFT JOIN {_NEWEST} newest ON newest.zip_code = r.zip_code AND ds IS NOT NULL"""
+    LEFT JOIN {NEWEST_MODELS} newest ON newest.zip_code = r.zip_code AND ds IS NOT NULL"""
 
 ANSWERS = f"""
     SELECT request_id,
            CASE WHEN text IS NULL THEN 'bad_request' WHEN ds IS NULL THEN 'bad_date'
                 WHEN model_id IS NULL THEN 'no_model' ELSE 'ok' END AS status,
            ds, model_id, yhat, yhat_lower, yhat_upper
-    FROM {_scored(_REQUESTS_WITH_NEWEST)}"""
+    FROM {scored(_REQUESTS_WITH_NEWEST)}"""
 
 _REQUESTS_WITH_MODEL_IN_FORCE = f"""
     SELECT request_id, ds, saved_models.* FROM (
@@ -69,34 +69,34 @@ _REQUESTS_WITH_MODEL_IN_FORCE = f"""
     LEFT JOIN saved_models ON saved_models.model_id = chosen.model_id"""
 
 ANSWERS_AS_OF_ARRIVAL = f"""
-    SELECT request_id, ds, model_id, yhat, yhat_lower, yhat_upper FROM {_scored(_REQUESTS_WITH_MODEL_IN_FORCE)}"""
+    SELECT request_id, ds, model_id, yhat, yhat_lower, yhat_upper FROM {scored(_REQUESTS_WITH_MODEL_IN_FORCE)}"""
 
 _LAST_SHARED_DAYS = f"""
-    SELECT * FROM ({_MODEL_DAYS}) JOIN {ZIP_SERIES} USING (zip_code, ds)
+    SELECT * FROM ({MODEL_DAYS}) JOIN {ZIP_SERIES} USING (zip_code, ds)
     QUALIFY row_number() OVER (PARTITION BY zip_code ORDER BY ds DESC) <= 60"""
 
 MODEL_RESIDUALS = f"""
-    SELECT zip_code, ds, y, yhat, yhat_lower, yhat_upper, yhat - y AS diff FROM {_scored(_LAST_SHARED_DAYS)}"""
+    SELECT zip_code, ds, y, yhat, yhat_lower, yhat_upper, yhat - y AS diff FROM {scored(_LAST_SHARED_DAYS)}"""
 
 MODEL_DRIFT = f"""
     WITH pairs AS (
         SELECT zip_code AS zip, cutoff AS later, lag(cutoff) OVER (PARTITION BY zip_code ORDER BY cutoff) AS earlier
-        FROM {_STANDING}),
+        FROM {STANDING_MODELS}),
     days AS (SELECT *, later + unnest(range(1, 29))::INT AS ds FROM pairs WHERE earlier IS NOT NULL),
     changes AS (
         SELECT zip, later, earlier, ds, max(yhat) - min(yhat) AS change
-        FROM {_scored(f"SELECT * FROM days JOIN {_STANDING} ON zip_code = zip AND cutoff IN (earlier, later)")}
+        FROM {scored(f"SELECT * FROM days JOIN {STANDING_MODELS} ON zip_code = zip AND cutoff IN (earlier, later)")}
         GROUP BY ALL)
     SELECT zip AS zip_code, later AS cutoff, earlier AS previous_cutoff,
            avg(change) AS mean_abs_change, max(change) AS max_abs_change
     FROM changes GROUP BY ALL"""
 
 _CANDIDATE_DAYS = f"""
-    SELECT * FROM {_STANDING} JOIN {ZIP_SERIES} USING (zip_code)
+    SELECT * FROM {STANDING_MODELS} JOIN {ZIP_SERIES} USING (zip_code)
     WHERE cutoff <= DATE '{MODEL_CUTOFF}' AND ds > DATE '{MODEL_CUTOFF}' AND ds <= DATE '{CUTOFF}'"""
 
 BEST_MODELS = f"""
     SELECT zip_code, model_id, cutoff, avg(abs(yhat - y) ORDER BY ds) AS mae,
            count(*) OVER (PARTITION BY zip_code) AS candidates, count(*) AS test_days
-    FROM {_scored(_CANDIDATE_DAYS)} GROUP BY zip_code, model_id, cutoff
+    FROM {scored(_CANDIDATE_DAYS)} GROUP BY zip_code, model_id, cutoff
     QUALIFY row_number() OVER (PARTITION BY zip_code ORDER BY mae, cutoff DESC) = 1"""

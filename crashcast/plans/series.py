@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashcast.operators import screening, series
 from crashcast.operators.partitioning import spread_small_scan
-from crashcast.plans.defaults import CUTOFF
+from crashcast.plans.defaults import CUTOFF, FILE, ZIP
 from crashcast.schedule import DayLike
 from crashcast.sources import series_csv
 from crashcast.sources.tables import read_table
 
-ZIP = ["zip_code"]
-FILE = ["file_id"]
-
 
 def training_series(spark: SparkSession, data_dir: str, cutoff: DayLike = CUTOFF) -> DataFrame:
     """The citywide daily series that the forecast trains on, in date order."""

@@ -11,7 +11,7 @@ from crashcast.forecasting.pooled import pooled_forecasts
 from crashcast.forecasting.predict import FORECAST_COLUMNS, next_day_forecasts, packed
 from crashcast.jobs import training
 from crashcast.operators.series import daily_series
-from crashcast.plans.defaults import CUTOFF, FIRST_PAST_CUTOFF, LAST_PAST_CUTOFF, RUN_DATE
+from crashcast.plans.defaults import CUTOFF, FILE, FIRST_PAST_CUTOFF, LAST_PAST_CUTOFF, RUN_DATE, ZIP
 from crashcast.plans.workspace import new_warehouse
 from crashcast.schedule import DayLike, as_day, cutoff_day
 from crashcast.session import materialize
@@ -19,9 +19,6 @@ from crashcast.sources.series_csv import observations
 from crashcast.sources.tables import read_table
 from crashcast.sources.warehouse import Warehouse
 
-ZIP = ["zip_code"]
-FILE = ["file_id"]
-
 
 def train_and_publish(
     spark: SparkSession, data_dir: str, run_date: DayLike = RUN_DATE, base_folder: str | None = None

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import SparkSession
 
-from crashcast.session import new_folder, side_by_side
+from crashcast.jobs.upkeep import import_tables
+from crashcast.session import new_folder
 from crashcast.sources import folders
 from crashcast.sources.tables import table_path
 from crashcast.sources.warehouse import Warehouse
@@ -22,13 +22,3 @@ def new_warehouse(spark: SparkSession, data_dir: str, sized_for: str, copies: Se
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"), "day" if large else "month")
     import_tables(warehouse, data_dir, copies)
     return warehouse
-
-
-def import_tables(warehouse: Warehouse, data_dir: str, names: Sequence[str]) -> None:
-    """Copy any of crashes, person and predictions into a warehouse, in place of what it holds of them."""
-
-    def copy(name: str) -> None:
-        table = warehouse.predictions() if name == "predictions" else warehouse.table(name)
-        table.overwrite(warehouse.spark.read.parquet(table_path(data_dir, name)))
-
-    side_by_side(warehouse.spark, *[partial(copy, name) for name in names])

@@ -45,8 +45,11 @@ class ForecastFiles:
         """The forecasts of all cutoffs or of some, with the cutoff taken from the folder's name."""
         schema = ", ".join([*(f"{key} STRING" for key in self.keys), SCHEMAS["predictions"], "cutoff DATE"])
         paths = [f"{self.path}/cutoff={cutoff}" for cutoff in self._published(cutoffs)]
-        reader = self.spark.read.schema(schema).option("basePath", self.path if paths else None)
-        rows = reader.csv(paths, multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT)
+        if paths:
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            rows = reader.csv(paths, multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT)
+        else:
+            rows = self.spark.createDataFrame([], schema)
         return rows.select(*[F.coalesce(key, F.lit("")).alias(key) for key in self.keys], "cutoff", *_VALUES)
 
     def _published(self, cutoffs: Collection[date] | None) -> set[date]:

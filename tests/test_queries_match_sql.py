@@ -23,6 +23,8 @@ from crashcast.plans import (
     quality_sql,
     series,
     series_sql,
+    steps,
+    steps_sql,
     streams,
     streams_sql,
 )
@@ -96,6 +98,40 @@ STATEMENTS = {
     streams.severity_totals_stream: streams_sql.SEVERITY_TOTALS,
     streams.collision_people_stream: streams_sql.MATCHED_PEOPLE,
     streams.forecast_alert_stream: streams_sql.ALERTS,
+    steps.crash_rows: steps_sql.CRASH_ROWS,
+    steps.uploaded_observations: steps_sql.UPLOADED_OBSERVATIONS,
+    steps.appended_crashes: steps_sql.CRASH_ROWS,
+    steps.stored_models: steps_sql.ALL_STORED_MODELS,
+    steps.backfill_report: steps_sql.BACKFILL_REPORT,
+    steps.typed_crash_records: steps_sql.TYPED_CRASH_RECORDS,
+    steps.forecast_bounds: steps_sql.FORECAST_BOUNDS,
+    steps.crashes_on_day: steps_sql.CRASHES_ON_DAY,
+    steps.people_in_range: steps_sql.PEOPLE_IN_RANGE,
+    steps.crashes_up_to_cutoff: steps_sql.CRASHES_UP_TO_CUTOFF,
+    steps.located_crashes: steps_sql.LOCATED_CRASHES,
+    steps.crash_severities: steps_sql.CRASH_SEVERITIES,
+    steps.tiles_of_all_days: steps_sql.TILES_OF_ALL_DAYS,
+    steps.chart_of_all_days: dashboard_sql.CHART_OF_ALL_DAYS,
+    steps.crashes_with_people: steps_sql.CRASHES_WITH_PEOPLE,
+    steps.fitted_and_observed: steps_sql.FITTED_AND_OBSERVED,
+    steps.zip_series: steps_sql.DAILY_ZIP_COUNTS,
+    steps.daily_collisions: steps_sql.DAILY_COLLISIONS,
+    steps.daily_people: steps_sql.DAILY_PEOPLE,
+    steps.zip_series_lengths: steps_sql.SERIES_LENGTHS,
+    steps.zip_series_by_date: steps_sql.DAILY_ZIP_COUNTS,
+    steps.latest_days: steps_sql.LATEST_DAYS,
+    steps.earliest_days: steps_sql.EARLIEST_DAYS,
+    steps.feed_dates: steps_sql.FEED_DATES,
+    steps.call_dates: steps_sql.CALL_DATES,
+    steps.load_windows: steps_sql.LOAD_WINDOWS,
+    steps.gap_free_series: steps_sql.GAP_FREE_SERIES,
+    steps.crash_and_load_times: steps_sql.CRASH_AND_LOAD_TIMES,
+    steps.rounded_forecasts: steps_sql.ROUNDED_FORECASTS,
+    steps.casualty_counts: steps_sql.CASUALTY_COUNTS,
+    steps.forecast_errors: steps_sql.FORECAST_ERRORS,
+    steps.model_days: steps_sql.HISTORY_AND_NEXT_DAY,
+    steps.point_forecasts: steps_sql.POINT_FORECASTS,
+    steps.next_day_intervals: steps_sql.NEXT_DAY_INTERVALS,
 }
 
 each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
