@@ -1,13 +1,13 @@
-"""Out-of-sample tests. Every refit is a series of its own, so all of them run side by side."""
+"""Refits at past cutoffs, and tests of models on days that they have not seen."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashcast.forecasting.fit import BEND_SCALE, OK, day_summaries, fit_models, fit_summaries
+from crashcast.forecasting.fit import BEND_SCALE, OK, Trial, fit_models, fit_trials
 from crashcast.forecasting.predict import packed, with_forecast, with_point_forecast
 from crashcast.functions.dates import day_range
 from crashcast.operators.partitioning import spread_by
@@ -23,15 +23,12 @@ def fit_each_cutoff(series: DataFrame, first: DayLike, last: DayLike) -> DataFra
     return fit_models(spread_by(series.withColumn("cutoff", F.explode(cutoffs)), "cutoff"), ["cutoff"])
 
 
-def _days_with_end(observations: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `day_summaries` of each series, with its last day."""
-    return day_summaries(observations, keys).withColumn("last_day", F.max("ds").over(Window.partitionBy(*keys)))
-
-
-def _fit_to_cutoff(days: DataFrame, trial: Sequence[str], bend_scale: Column) -> DataFrame:
-    """The packed models of those trials that have enough days up to their column cutoff."""
-    models = fit_summaries(days.where(F.col("ds") <= F.col("cutoff")), trial, bend_scale, MIN_TRAINING_DAYS)
-    return packed(models.where(F.col("status") == OK), *trial)
+def _held_out(observations: DataFrame, keys: Sequence[str], trials: Sequence[Trial]) -> DataFrame:
+    """Each observation beside the packed model of every trial that has not seen it and had enough days."""
+    fitted = fit_trials(observations, keys, trials, MIN_TRAINING_DAYS).where(F.col("status") == OK)
+    models = packed(fitted, *keys, "trial", F.col("trained_to").alias("cutoff"))
+    # The planner cannot tell how many observations a file unfolds to, so neither side may be broadcast.
+    return observations.join(models.hint("merge"), list(keys)).where(F.col("ds") > F.col("cutoff"))
 
 
 def rolling_forecasts(observations: DataFrame, keys: Sequence[str], folds: int = 4, fold_days: int = 7) -> DataFrame:
@@ -39,10 +36,8 @@ def rolling_forecasts(observations: DataFrame, keys: Sequence[str], folds: int =
 
     The result has the tested observations with their cutoff and forecast.
     """
-    cutoffs = F.array(*[F.date_sub("last_day", fold_days * fold) for fold in range(1, folds + 1)])
-    days = _days_with_end(observations, keys).withColumn("cutoff", F.explode(cutoffs))
-    models = _fit_to_cutoff(days, [*keys, "cutoff"], F.lit(BEND_SCALE))
-    return with_forecast(observations.join(models, list(keys)).where(F.datediff("ds", "cutoff").between(1, fold_days)))
+    unseen = _held_out(observations, keys, [Trial(fold_days * fold) for fold in range(1, folds + 1)])
+    return with_forecast(unseen.where(F.datediff("ds", "cutoff") <= fold_days).drop("trial"))
 
 
 def compare_flexibilities(
@@ -51,15 +46,16 @@ def compare_flexibilities(
     candidates: Mapping[str, float] = FLEXIBILITIES,
     held_out_days: int = 28,
 ) -> DataFrame:
-    """Per series and prior scale of its bends, the error on its last days, and which scale did best."""
-    scales = F.map_from_arrays(F.lit(list(candidates)), F.lit(list(candidates.values())))
-    days = _days_with_end(observations, keys).select(
-        "*", F.date_sub("last_day", held_out_days).alias("cutoff"), F.explode(scales).alias("candidate", "scale")
+    """Per series and prior scale of its bends, the error on its last days, and which scale did best.
+
+    A tie goes to the smaller scale.
+    """
+    names = sorted(candidates, key=candidates.get)
+    unseen = _held_out(observations, keys, [Trial(held_out_days, candidates[name]) for name in names])
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("mae", "trial"))
+    return (
+        with_point_forecast(unseen)
+        .groupBy(*keys, "trial")
+        .agg(F.count("*").alias("held_out"), F.avg(F.abs(F.col("yhat") - F.col("y"))).alias("mae"))
+        .select(*keys, F.get(F.lit(names), "trial").alias("candidate"), "held_out", "mae", (rank == 1).alias("chosen"))
     )
-    trial = [*keys, "candidate", "scale"]
-    models = _fit_to_cutoff(days, [*trial, "cutoff"], F.col("scale"))
-    tested = observations.join(models, list(keys)).where(F.col("ds") > F.col("cutoff"))
-    error = F.abs(F.col("yhat") - F.col("y"))
-    graded = with_point_forecast(tested).groupBy(*trial).agg(F.count("*").alias("held_out"), F.avg(error).alias("mae"))
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("mae", "scale"))
-    return graded.withColumn("chosen", rank == 1).drop("scale")

@@ -7,10 +7,11 @@ needs. The group that reaches a task is therefore bounded by the calendar and no
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -41,16 +42,37 @@ MODEL_SCHEMA = """
     beta_weekly ARRAY<DOUBLE>, beta_yearly ARRAY<DOUBLE>, history_dates ARRAY<DATE>"""
 
 
+class Trial(NamedTuple):
+    """One way to fit a series: without its last days, and with a prior scale for the bends of its trend."""
+
+    held_out_days: int = 0
+    bend_scale: float = BEND_SCALE
+
+
 def fit_models(series: DataFrame, keys: Sequence[str] = (), bend_scale: float = BEND_SCALE) -> DataFrame:
     """Fit rows of (keys, ds, y) and return one row of `MODEL_SCHEMA` per series.
 
     Days may repeat or be missing, and rows with a null ds or y are skipped. A series with fewer
     than two distinct days gets the status too_short and null coefficients, so it cannot fail the job.
     """
-    return fit_summaries(day_summaries(series, keys), keys, F.lit(bend_scale))
+    return fit_trials(series, keys, [Trial(bend_scale=bend_scale)]).drop("trial", "trained_to")
+
 
+def fit_trials(series: DataFrame, keys: Sequence[str], trials: Sequence[Trial], min_days: int = 2) -> DataFrame:
+    """Like `fit_models` for each trial, with the trial's index and trained_to, the last day open to it."""
+    key_fields = [StructField(key, series.schema[key].dataType) for key in keys]
+    schema = StructType([*key_fields, *StructType.fromDDL(f"trial INT, trained_to DATE, {MODEL_SCHEMA}")])
+    arrow_schema = to_arrow_schema(schema)
+
+    def fit(group):
+        days, name = group.sort_by("ds"), {key: group[key][0].as_py() for key in keys}
+        models = [{**name, "trial": index, **_fit_trial(days, trial, min_days)} for index, trial in enumerate(trials)]
+        return pa.Table.from_pylist(models, arrow_schema)
 
-def day_summaries(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _day_summaries(series, keys).groupBy(*keys).applyInArrow(fit, schema)
+
+
+def _day_summaries(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series and day, all that a fit needs to know about its observations."""
     y = F.col("y").cast("double")
     return (
@@ -65,24 +87,17 @@ def day_summaries(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def fit_summaries(days: DataFrame, keys: Sequence[str], bend_scale: Column, min_days: int = 2) -> DataFrame:
-    """Like `fit_models`, from `day_summaries`. The scale of the bends may differ between series."""
-    key_fields = [StructField(key, days.schema[key].dataType) for key in keys]
-    schema = StructType([*key_fields, *StructType.fromDDL(MODEL_SCHEMA)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def fit(group):
-        model = {key: group[key][0].as_py() for key in keys}
-        model.update(observations=group["count"].to_numpy().sum(), observed_days=len(group), status=TOO_SHORT)
-        if len(group) >= max(min_days, 2):
-            model.update(_fit_days(group.sort_by("ds")), status=OK)
-        return pa.Table.from_pylist([model], arrow_schema)
-
-    needed = days.select(*keys, "ds", "count", "mean", "variance", "peak", bend_scale.alias("bend_scale"))
-    return needed.groupBy(*keys).applyInArrow(fit, schema)
+def _fit_trial(days: pa.Table, trial: Trial, min_days: int) -> dict:
+    numbers = days["ds"].to_numpy().astype("int64")
+    trained_to = int(numbers[-1]) - trial.held_out_days
+    seen = days.slice(0, np.searchsorted(numbers, trained_to, side="right"))
+    size = {"trained_to": trained_to, "observations": seen["count"].to_numpy().sum(), "observed_days": len(seen)}
+    if len(seen) < max(min_days, 2):
+        return {**size, "status": TOO_SHORT}
+    return {**size, "status": OK, **_fit_days(seen, trial.bend_scale)}
 
 
-def _fit_days(days: pa.Table) -> dict:
+def _fit_days(days: pa.Table, bend_scale: float) -> dict:
     dates, counts, means, variances = (days[name].to_numpy() for name in ("ds", "count", "mean", "variance"))
     day = dates.astype("int64")
     span = int(day[-1] - day[0])
@@ -104,9 +119,9 @@ def _fit_days(days: pa.Table) -> dict:
         weights, sigma = np.zeros(sum(widths)), 0.0
         weights[1] = means[0] / y_scale
     else:
-        scales = np.repeat([LINE_SCALE, days["bend_scale"][0].as_py(), SEASON_SCALE, SEASON_SCALE], widths)
+        scales = np.repeat([LINE_SCALE, bend_scale, SEASON_SCALE, SEASON_SCALE], widths)
         laplace = np.repeat([False, True, False, False], widths)
-        weights, sigma = most_probable(np.hstack(blocks), means / y_scale, counts * 1.0, scatter, scales, laplace)
+        weights, sigma = most_probable(np.hstack(blocks), means / y_scale, counts, scatter, scales, laplace)
     (k, m), delta, beta_weekly, beta_yearly = np.split(weights, np.cumsum(widths)[:-1])
     return {
         "t0": days["ds"][0],
@@ -132,5 +147,7 @@ def _bend_days(counts: np.ndarray) -> np.ndarray:
 
 
 def _fourier(day: np.ndarray, period: float, pairs: int) -> np.ndarray:
-    angles = np.outer(day % period, np.arange(1, pairs + 1)) * (2 * np.pi / period)
-    return np.stack([np.sin(angles), np.cos(angles)], axis=2).reshape(len(day), 2 * pairs)
+    """The columns sin, cos, sin, cos and so on. Higher harmonics are powers of the first, which is cheaper."""
+    first = np.exp(2j * np.pi / period * (day % period))
+    waves = np.cumprod(np.broadcast_to(first, (pairs, len(day))), axis=0)
+    return np.stack([waves.imag, waves.real], axis=1).reshape(2 * pairs, len(day)).T

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from crashcast.forecasting.predict import with_forecast
 from crashcast.functions.model_form import BOUND_Z, mean_bend, time_ahead
+from crashcast.operators.partitioning import spread_by
 from crashcast.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -36,7 +37,7 @@ def long_range_forecasts(models: DataFrame, keys: Sequence[str], horizons: Seque
     def half_width(sigma: pa.Array, rate: pa.Array, size: pa.Array, ahead: pa.Array) -> pa.Array:
         return pa.array(_half_widths(*(values.to_numpy(zero_copy_only=False) for values in (sigma, rate, size, ahead))))
 
-    days = models.withColumn("horizon", F.explode(F.lit(list(horizons))))
+    days = spread_by(models).withColumn("horizon", F.explode(F.lit(list(horizons))))
     days = days.select(*keys, "horizon", F.date_add("last_day", "horizon").alias("ds"), "model")
     width = half_width(F.col("model.sigma"), F.size("model.delta"), mean_bend(), time_ahead())
     return with_forecast(days, F.col("model.y_scale") * width)

@@ -10,6 +10,8 @@ that is a lasso problem, and for fixed w the best v has a closed form, so the tw
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 from crashcast.session import ship_with_tasks
@@ -22,6 +24,9 @@ NOISE_SCALE = 0.5
 _MIN_VARIANCE = 1e-13
 _JITTER = 1e-14
 _MAX_STEPS = 1000
+# Variances with a smaller relative difference have converged, or belong to the same optimum.
+_CONVERGED, _SAME_OPTIMUM = 1e-7, 1e-2
+_EXTRA_STARTS = 6
 
 
 def most_probable(
@@ -32,32 +37,42 @@ def most_probable(
     Row i stands for counts[i] observations with mean y[i], and `scatter` is the squared deviation
     of all observations from those means. `scales` and `laplace` give each column's prior.
     """
-    n = counts.sum()
-    gram, moments = design.T @ (design * counts[:, None]), design.T @ (y * counts)
+    n, root_counts = float(counts.sum()), np.sqrt(counts)
+    design, y = design * root_counts[:, None], y * root_counts
+    gram, moments = design.T @ design, design.T @ y
     ridge, lasso = np.where(laplace, 0.0, scales**-2.0), np.where(laplace, 1 / scales, 0.0)
+    optima: list[tuple[float, float, np.ndarray]] = []
+
+    def rss_of(weights: np.ndarray) -> float:
+        residuals = y - design @ weights
+        return float(residuals @ residuals) + scatter
 
-    def settle(variance: float, weights: np.ndarray) -> tuple[float, float, np.ndarray]:
+    def settle(variance: float) -> None:
+        """Alternate from a starting variance, and note the optimum unless it turns out to be a known one."""
+        weights = optima[0][2] if optima else np.zeros(len(scales))
         for _ in range(_MAX_STEPS):
             held = max(variance, _MIN_VARIANCE)
+            if any(math.isclose(held, max(known, _MIN_VARIANCE), rel_tol=_SAME_OPTIMUM) for _, known, _ in optima):
+                return
             weights = _lasso(gram + np.diag(held * ridge + _JITTER * n), moments, held * lasso, weights)
-            rss = counts @ (y - design @ weights) ** 2 + scatter
-            variance = 2 * rss / (n + np.sqrt(n * n + 4 * rss / NOISE_SCALE**2))
-            if abs(max(variance, _MIN_VARIANCE) - held) <= 1e-7 * held:
+            rss = rss_of(weights)
+            variance = 2 * rss / (n + math.sqrt(n * n + 4 * rss / NOISE_SCALE**2))
+            if math.isclose(max(variance, _MIN_VARIANCE), held, rel_tol=_CONVERGED):
                 break
         priors = held / (2 * NOISE_SCALE**2) + ridge @ weights**2 / 2 + lasso @ np.abs(weights)
-        return n / 2 * np.log(held) + rss / (2 * held) + priors, variance, weights
+        optima.append((n / 2 * math.log(held) + rss / (2 * held) + priors, variance, weights))
 
     # A series can read as a straight line with much noise or as a bent one with little. Starting
     # from each end finds both readings. With no more rows than columns the second is meaningless.
-    optima = [settle(1.0, np.zeros(len(scales)))]
+    settle(1.0)
     if len(y) > len(scales):
-        unbent = np.linalg.solve(gram + np.eye(len(scales)) * (100 * _JITTER * n), moments)
-        optima.append(settle((counts @ (y - design @ unbent) ** 2 + scatter) / (n + 4), optima[0][2]))
+        settle(rss_of(np.linalg.solve(gram + np.eye(len(scales)) * (100 * _JITTER * n), moments)) / (n + 4))
+    if len(optima) > 1:
         high, low = (max(variance, _MIN_VARIANCE) for _, variance, _ in optima)
-        if high > 1.01 * low:
-            optima += [settle(start, optima[0][2]) for start in np.geomspace(low, high, 8)[1:-1]]
+        for start in np.geomspace(low, high, _EXTRA_STARTS + 2)[1:-1]:
+            settle(start)
     _, variance, weights = min(optima, key=lambda optimum: optimum[0])
-    return weights, float(np.sqrt(variance))
+    return weights, math.sqrt(variance)
 
 
 def _lasso(gram: np.ndarray, moments: np.ndarray, penalty: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -65,25 +80,27 @@ def _lasso(gram: np.ndarray, moments: np.ndarray, penalty: np.ndarray, start: np
 
     Neighbouring bends of a trend are almost collinear, which would stall coordinate descent.
     """
-    weights, free = start.copy(), penalty == 0
+    weights, free, threshold = start.copy(), penalty == 0, penalty * (1 + 1e-8)
     sign = np.where(free, 0.0, np.sign(weights))
     for _ in range(_MAX_STEPS):
-        active = np.flatnonzero(free | (sign != 0))
-        goal = np.zeros_like(weights)
-        goal[active] = np.linalg.solve(gram[np.ix_(active, active)], (moments - penalty * sign)[active])
-        crossing = np.flatnonzero(goal * sign < 0)
+        (active,) = (free | (sign != 0)).nonzero()
+        goal = np.zeros(len(weights))
+        goal[active] = np.linalg.solve(gram.take(active, 0).take(active, 1), (moments - penalty * sign)[active])
+        (crossing,) = (goal * sign < 0).nonzero()
         if len(crossing):
             steps = weights[crossing] / (weights - goal)[crossing]
-            if steps.min() == 0:
+            first = steps.argmin()
+            if steps[first] == 0:
                 break
-            weights += steps.min() * (goal - weights)
-            weights[crossing[steps.argmin()]] = sign[crossing[steps.argmin()]] = 0.0
+            weights += steps[first] * (goal - weights)
+            weights[crossing[first]] = sign[crossing[first]] = 0.0
             continue
         weights = goal
         pull = moments - gram @ weights
-        excess = np.abs(pull) - penalty * (1 + 1e-8)
+        excess = np.abs(pull) - threshold
         excess[active] = 0.0
-        if excess.max() <= 0:
+        strongest = excess.argmax()
+        if excess[strongest] <= 0:
             break
-        sign[excess.argmax()] = np.sign(pull[excess.argmax()])
+        sign[strongest] = np.sign(pull[strongest])
     return weights

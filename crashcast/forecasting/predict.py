@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crashcast.functions import model_form
 from crashcast.functions.dates import day_range
 from crashcast.operators.latest import latest_rows
+from crashcast.operators.partitioning import spread_by
 
 FORECAST_COLUMNS = ("yhat", "yhat_lower", "yhat_upper")
 SAVE_ORDER = ("saved_at", "model_id")
@@ -56,7 +57,8 @@ def history_and_future(models: DataFrame, periods: int = 1) -> DataFrame:
     """Repeat each row for its history_dates and the `periods` days after them, as ds and is_future."""
     last = F.try_element_at("history_dates", F.lit(-1))
     future = F.coalesce(day_range(F.date_add(last, 1), F.date_add(last, periods)), F.array().cast("array<date>"))
-    dated = models.withColumns({"history_days": F.size("history_dates"), "dates": F.concat("history_dates", future)})
+    listed = {"history_days": F.size("history_dates"), "dates": F.concat("history_dates", future)}
+    dated = spread_by(models).withColumns(listed)
     others = models.drop("history_dates").columns
     days = dated.select(*others, "history_days", F.posexplode("dates").alias("index", "ds"))
     return days.select(*others, "ds", (F.col("index") >= F.col("history_days")).alias("is_future"))

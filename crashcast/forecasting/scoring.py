@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from crashcast.forecasting.predict import FORECAST_COLUMNS, packed, with_forecast
 from crashcast.functions.dates import date_from_text
 from crashcast.functions.json_text import json_string_member
-from crashcast.operators.joins import as_of_join, lookup
+from crashcast.operators.as_of import as_of_join
+from crashcast.operators.joins import lookup
 from crashcast.operators.partitioning import with_column_once
-from crashcast.session import materialize
 
 # The key of a request's body that holds the date to forecast.
 DATE_KEY = "feature_1"
@@ -38,7 +38,7 @@ def answer(requests: DataFrame, models: DataFrame) -> DataFrame:
 
 def answer_as_of_arrival(requests: DataFrame, saves: DataFrame) -> DataFrame:
     """Answer valid parsed requests from the model that had last been saved when each was received."""
-    valid = materialize(requests.where(F.col("ds").isNotNull()))
+    valid = requests.where(F.col("ds").isNotNull())
     matched = as_of_join(valid, saves, "zip_code", at="received_at", since="saved_at", value="model_id")
     answers = with_forecast(lookup(matched, packed(saves, "model_id"), ["model_id"]))
     return answers.select("request_id", "ds", "model_id", *FORECAST_COLUMNS)

@@ -8,7 +8,7 @@ strings. These functions close those gaps, so that exactly the well-formed text
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,8 +19,8 @@ _END = "end of the JSON text"
 
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?\d[\d.eE+-]*+"
-# A string that looks like an object, or a bare number whose spelling from_json would change.
-_AMBIGUOUS = r'"(?:\{|\\u007[bB]|\s*+:\s*+(?:-0|-?\d++[.eE]))'
+# A member that is a bare number whose spelling from_json would change.
+_RESPELLED_NUMBER = r":\s*+(?:-0|-?\d++[.eE][\d.eE+-]*+)\s*+[,}]"
 
 
 def _followed_by(text: Column, end_value: object, value_type: DataType) -> Column:
@@ -29,7 +29,7 @@ def _followed_by(text: Column, end_value: object, value_type: DataType) -> Colum
     return F.from_json(wrapped, ArrayType(value_type), _OPTIONS)
 
 
-def _bind(value: Column, use) -> Column:
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once for an expression that needs it several times."""
     return F.transform(F.array(value), use)[0]
 
@@ -63,7 +63,8 @@ def json_elements(array_text: Column) -> Column:
     """
 
     def checked(elements: Column) -> Column:
-        ordinary = F.forall(elements, is_json_object) & ~array_text.rlike(_AMBIGUOUS)
+        has_lookalike = array_text.contains('"{') | array_text.contains('"\\u007')
+        ordinary = F.forall(elements, is_json_object) & ~has_lookalike & ~array_text.rlike(_RESPELLED_NUMBER)
         return F.when(ordinary, elements).otherwise(_exact_elements(array_text))
 
     return _bind(F.from_json(array_text, "array<string>", _OPTIONS), checked)
@@ -95,7 +96,30 @@ def json_member_texts(object_text: Column, keys: Sequence[str]) -> Column:
     any_key = "|".join(rf"\Q{key}\E" for key in keys)
     numbers_quoted = F.regexp_replace(object_text, rf'("(?:{any_key})"\s*+:\s*+)({_NUMBER})', '$1"$2"')
     text = F.when(object_text.rlike(r'"\s*+:\s*+[-\d]'), numbers_quoted).otherwise(object_text)
-    return F.from_json(text, StructType([StructField(key, StringType()) for key in keys]), _OPTIONS)
+    return F.from_json(text, _texts_of(keys), _OPTIONS)
+
+
+def json_elements_with_members(array_text: Column, keys: Sequence[str]) -> Column:
+    """Each of the `json_elements` paired with its `json_member_texts`, which are null unless it is an object.
+
+    An ordinary array of objects is parsed at once, which is three times faster than one by one.
+    """
+
+    def with_members(element: Column) -> Column:
+        members = F.when(is_json_object(element), json_member_texts(element, keys))
+        return F.struct(element.alias("element"), members.alias("members"))
+
+    def paired(members: Column) -> Column:
+        ordinary = F.forall(members, F.isnotnull) & ~array_text.rlike(_RESPELLED_NUMBER)
+        elements = F.from_json(array_text, "array<string>", _OPTIONS)
+        at_once = F.arrays_zip(elements.alias("element"), members.alias("members"))
+        return F.when(ordinary, at_once).otherwise(F.transform(_exact_elements(array_text), with_members))
+
+    return _bind(F.from_json(array_text, ArrayType(_texts_of(keys)), _OPTIONS), paired)
+
+
+def _texts_of(keys: Sequence[str]) -> StructType:
+    return StructType([StructField(key, StringType()) for key in keys])
 
 
 def json_keys(element: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashcast.jobs.ledger import Ledger
-from crashcast.operators.days import day_list
+from crashcast.operators.days import day_list, distinct_days
 from crashcast.operators.feed_checks import audit
 from crashcast.operators.latest import load_order
 from crashcast.schedule import DayLike, days_between, load_day
@@ -76,7 +76,7 @@ def catch_up(warehouse: Warehouse, source: PageSource, table: str, start: DayLik
     """Load only those days of a range on which the table has no row."""
     days = _checked_days(table, start, end)
     load = _Load(warehouse, table, table)
-    present = {day for (day,) in load.target.read(days).select("crash_date").distinct().collect()}
+    present = distinct_days(load.target.read(days), "crash_date")
     load.fetch(source, sorted(set(days) - present), own_day_only=True)
     return load.finish(load.append)
 
@@ -84,7 +84,7 @@ def catch_up(warehouse: Warehouse, source: PageSource, table: str, start: DayLik
 def merge_fetches(warehouse: Warehouse, pages: DataFrame, table: str, key: str) -> None:
     """Merge all good fetches of one feed into a table that keeps only the current row of each key."""
     target = warehouse.table(table)
-    conformed = feed.conform(feed.records(feed.good_pages(pages)), target.schema)
+    conformed = feed.conform(feed.good_pages(pages), target.schema)
     records = feed.staged(feed.refuse_unless(conformed, F.col("row")[key].isNotNull(), key))
     rows = feed.accepted(records)
     side_by_side(
@@ -120,7 +120,7 @@ class _Load:
         pages = source(self.feed_name, days)
         self.asked = day_list(self.warehouse.spark, days, "slice_date").withColumn("feed", F.lit(self.feed_name))
         self.fetched = materialize(feed.fetched_days(pages))
-        conformed = feed.conform(feed.records(feed.slice_pages(pages, self.fetched)), self.schema)
+        conformed = feed.conform(feed.slice_pages(pages, self.fetched), self.schema)
         self.records = feed.staged(feed.refuse_other_days(conformed) if own_day_only else conformed)
 
     def append(self, days: Sequence[date]) -> None:

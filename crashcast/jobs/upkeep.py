@@ -35,7 +35,7 @@ def import_tables(warehouse: Warehouse, data_dir: str, names: Sequence[str]) ->
         if not table.exists() or (folders.exists(spark, started) and not folders.exists(spark, done)):
             rows = spark.read.parquet(table_path(data_dir, name))
             folders.touch(spark, started)
-            table.overwrite(rows)
+            table.overwrite(rows, in_date_order=True)
             folders.touch(spark, done)
 
     side_by_side(spark, *[partial(copy, name) for name in names])

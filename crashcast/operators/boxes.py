@@ -1,10 +1,10 @@
-"""A grid that gets finer where points crowd, for exact distance searches without all pairs.
+"""Grids that get finer where points crowd, for exact distance searches without all pairs.
 
-A cell with few points lists them one by one. A crowded cell lists one bounding box per sub-cell
-instead. Either way a search meets a bounded number of entries per cell, settles most boxes by
-their bounds, and looks inside only those that could still change its answer.
+A cell with few points is searched point by point. A crowded cell is summarised by one bounding box
+per sub-cell instead. Either way a search meets a bounded number of entries per cell, settles most
+boxes by their bounds, and looks inside only those that could still change its answer.
 
-A grid is given as a mapping from coordinate columns to the cell's size along each.
+A point is a struct of coordinates, and a grid maps each coordinate to the cell's size along it.
 """
 
 from __future__ import annotations
@@ -14,11 +14,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashcast.operators.joins import lookup
 from crashcast.session import materialize
 
 Grid = Mapping[str, float]
 
+# A cell that is just crowded shows this many rows in the sample that looks for it.
+_SAMPLED_ROWS = 16
+
 
 def scaled(grid: Grid, factor: float) -> Grid:
     """The grid with cells `factor` times as large. A power of two keeps cells exactly nested."""
@@ -26,17 +28,32 @@ def scaled(grid: Grid, factor: float) -> Grid:
 
 
 def cell_of(point: Column, grid: Grid) -> Column:
-    """The cell that holds a struct of coordinates."""
+    """The indices of the cell that holds a point."""
     return F.struct(*[F.floor(point[axis] / size).alias(axis) for axis, size in grid.items()])
 
 
+def cell_key(point: Column, grid: Grid) -> Column:
+    """A hash of that cell, which joins much faster. Use it where a chance meeting of two cells does no harm."""
+    return F.xxhash64(*[F.floor(point[axis] / size) for axis, size in grid.items()])
+
+
 def with_cells_in_reach(rows: DataFrame, low: Column, high: Column, reach: Grid, grid: Grid) -> DataFrame:
-    """Repeat each row for every cell that its box touches when it is widened by `reach`."""
+    """Repeat each row with the `cell_key` of every cell that its box touches when widened by `reach`."""
+    indices = {axis: f"cell_{axis}" for axis in grid}
     for axis, size in grid.items():
         span = F.sequence(F.floor((low[axis] - reach[axis]) / size), F.floor((high[axis] + reach[axis]) / size))
-        rows = rows.withColumn(f"cell_{axis}", F.explode(span))
-    cell = F.struct(*[F.col(f"cell_{axis}").alias(axis) for axis in grid])
-    return rows.withColumn("cell", cell).drop(*[f"cell_{axis}" for axis in grid])
+        rows = rows.withColumn(indices[axis], F.explode(span))
+    return rows.withColumn("cell", F.xxhash64(*indices.values())).drop(*indices.values())
+
+
+def crowded_cells(placed: DataFrame, crowd: int) -> DataFrame:
+    """The values of the column cell that more than about `crowd` rows have.
+
+    A sample is enough to tell, since the answer decides only how a cell is searched.
+    """
+    share = min(_SAMPLED_ROWS / crowd, 1.0)
+    counts = placed.select("cell").sample(share, seed=0).groupBy("cell").count()
+    return materialize(counts.where(F.col("count") > share * crowd).select("cell"))
 
 
 def bounding_box(grid: Grid) -> list[Column]:
@@ -46,27 +63,16 @@ def bounding_box(grid: Grid) -> list[Column]:
     return [low.alias("low"), high.alias("high"), first["point"].alias("point"), first["label"].alias("label")]
 
 
-def cell_entries(points: DataFrame, grid: Grid, split: int, crowd: int) -> DataFrame:
-    """The entries of each cell for rows of (point, label), as cell, part and the `bounding_box` columns.
-
-    A cell is divided `split` ways along each axis, and `part` is the entry's sub-cell. Cells with
-    more than `crowd` points get one entry per part; the others get one per point.
-    """
-    point = F.col("point")
-    placed = points.withColumns({"cell": cell_of(point, grid), "part": cell_of(point, scaled(grid, 1 / split))})
-    crowded = materialize(placed.groupBy("cell").count().where(F.col("count") > crowd).select("cell"))
-    singles = lookup(placed, crowded, ["cell"], "left_anti").withColumns({"low": point, "high": point})
-    parts = lookup(placed, crowded, ["cell"], "left_semi").groupBy("cell", "part").agg(*bounding_box(grid))
-    return parts.unionByName(singles)
+def distance(point: Column, other: Column, axes: Sequence[str]) -> Column:
+    """The length of the straight line between two points."""
+    return _length([point[axis] - other[axis] for axis in axes])
 
 
-def points_in(points: DataFrame, cells: DataFrame, grid: Grid) -> DataFrame:
-    """The points that lie in the given cells."""
-    placed = points.withColumn("cell", cell_of(F.col("point"), grid))
-    return lookup(placed, cells.select("cell").distinct(), ["cell"], "left_semi").drop("cell")
+def gap(low: Column, high: Column, other_low: Column, other_high: Column, axes: Sequence[str]) -> Column:
+    """The length of the shortest straight line between two boxes. A point is a box with equal corners."""
+    zero = F.lit(0.0)
+    return _length([F.greatest(low[axis] - other_high[axis], other_low[axis] - high[axis], zero) for axis in axes])
 
 
-def gap(low: Column, high: Column, other_low: Column, other_high: Column, axes: Sequence[str]) -> Column:
-    """The shortest straight line between two boxes. A point is a box with equal corners."""
-    apart = [F.greatest(low[axis] - other_high[axis], other_low[axis] - high[axis], F.lit(0.0)) for axis in axes]
-    return F.sqrt(sum(side * side for side in apart))
+def _length(sides: Sequence[Column]) -> Column:
+    return F.sqrt(sum(side * side for side in sides))

@@ -20,7 +20,7 @@ from crashcast.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-CHUNK_EDGES = 2_000_000
+CHUNK_EDGES = 1_000_000
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
@@ -31,7 +31,11 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     """
     links = edges.toDF("node", "root")
     while True:
-        links = materialize(_collapse_chunks(links, chunk_edges))
+        links = materialize(links)
+        chunks = links.count() // chunk_edges + 1
+        links = materialize(_collapse_chunks(links.coalesce(chunks), chunk_edges))
+        if chunks == 1:
+            return links
         roots = links.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("rival"))
         if roots.where(F.col("root") != F.col("rival")).isEmpty():
             return roots.drop("rival")

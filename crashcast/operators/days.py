@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from datetime import date
 
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crashcast.functions.dates import day_range
 from crashcast.schedule import DayLike, as_day
+from crashcast.session import literal_rows
 
 
 def on_day(rows: DataFrame, day: DayLike, column: str = "crash_date") -> DataFrame:
@@ -40,8 +40,12 @@ def day_spine(spark: SparkSession, start: DayLike, end: DayLike, column: str = "
 
 def day_list(spark: SparkSession, days: Sequence[date], column: str = "ds") -> DataFrame:
     """One row for each of the given days."""
-    listed = F.from_json(F.lit(json.dumps([day.isoformat() for day in days])), "array<date>")
-    return spark.range(1, numPartitions=1).select(F.explode(listed).alias(column))
+    return literal_rows(spark, [(day,) for day in days], f"{column} DATE")
+
+
+def distinct_days(rows: DataFrame, column: str) -> set[date]:
+    """The dates that occur in a column, to choose partitions by. The calendar bounds their number."""
+    return {day for (day,) in rows.select(F.col(column).cast("date")).dropna().distinct().collect()}
 
 
 def missing_ranges(days: DataFrame, keys: Sequence[str], column: str, last_day: DayLike) -> DataFrame:

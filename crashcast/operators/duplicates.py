@@ -1,9 +1,12 @@
 """Collisions that were probably reported more than once under different ids.
 
-Reports are linked if they are close in both place and time. Space and time are cut into cells so
-small that all reports in one are linked, so a cell is one node however many reports it holds.
-Two cells are joined if any report of one is linked to any of the other. Their bounding boxes and
-one sample from each usually decide that; otherwise both are halved until they do.
+Reports are linked if they are close in both place and time, so space and time are cut into blocks.
+The reports of a block that has few are compared directly.
+
+A crowded block is cut into cells so small that all reports in one are linked, so a cell is one node
+however many reports it holds. Two cells are joined if any report of one is linked to any of the
+other. Their bounding boxes and one sample from each usually decide that; otherwise both are halved
+until they do.
 """
 
 from __future__ import annotations
@@ -21,18 +24,20 @@ from crashcast.operators import boxes
 from crashcast.operators.components import connected_components
 from crashcast.operators.joins import lookup
 from crashcast.operators.latest import current_collisions
+from crashcast.operators.partitioning import with_column_once
 from crashcast.session import materialize
 
-CROWDED_CELL = 16
+# Up to about this many reports of a block or a cell are compared one by one.
+CROWD = 128
 # Days lie this many minutes apart on the time axis, so that no link reaches across midnight.
 _DAY_STRIDE = 3 * 24 * 60
-# Cells meet their neighbours in blocks of this many cells along each axis.
-_BLOCK = 8
+# The sides of the blocks in which reports meet, and of those in which cells do, counted in cells.
+_REPORT_BLOCK, _CELL_BLOCK = 32, 8
 _NODES = ["node", "other_node"]
 
 
 def duplicate_groups(
-    crashes: DataFrame, within_m: float = 50.0, within_minutes: int = 10, crowd: int = CROWDED_CELL
+    crashes: DataFrame, within_m: float = 50.0, within_minutes: int = 10, crowd: int = CROWD
 ) -> DataFrame:
     """Each collision that is chained to others, with the group's smallest id and its size."""
     if within_m <= 0 or not 0 <= within_minutes <= 24 * 60:
@@ -41,38 +46,60 @@ def duplicate_groups(
     reach = {**dict.fromkeys(SPACE_AXES, chord), "t": within_minutes}
     grid = {**dict.fromkeys(SPACE_AXES, 0.99 * chord / math.sqrt(3)), "t": within_minutes + 1}
 
-    reports = materialize(_reports(crashes))
-    homed = reports.withColumn("part", boxes.cell_of(F.col("point"), grid))
-    cells = materialize(homed.groupBy("part").agg(*boxes.bounding_box(grid), F.count("*").alias("reports")))
-    roots = connected_components(_links(cells, reports, reach, grid, crowd))
+    # Widened by just over half the reach, two linked reports both touch the block of their midpoint.
+    point, halfway, blocks = F.col("point"), boxes.scaled(reach, 0.501), boxes.scaled(grid, _REPORT_BLOCK)
+    placed = boxes.with_cells_in_reach(materialize(_reports(crashes)), point, point, halfway, blocks)
+    crowded = boxes.crowded_cells(placed, crowd)
+    if crowded.isEmpty():
+        members = connected_components(_linked_reports(placed, reach))
+    else:
+        links = materialize(_linked_reports(lookup(placed, crowded, ["cell"], "left_anti"), reach))
+        in_crowds = materialize(lookup(placed, crowded, ["cell"], "left_semi").drop("cell").distinct())
+        members = _components_with_crowds(links, in_crowds, reach, grid, crowd)
 
-    members = (
-        cells.join(roots, F.col("label") == F.col("node"), "left")
-        .where(F.col("root").isNotNull() | (F.col("reports") > 1))
-        .select("part", "reports", F.coalesce("root", "label").alias("group_id"))
-    )
-    sizes = members.groupBy("group_id").agg(F.sum("reports").alias("group_size"))
-    grouped = lookup(homed, lookup(members, sizes, ["group_id"], "inner"), ["part"], "inner")
-    return grouped.select(F.col("label").alias("collision_id"), "group_id", "group_size")
+    sizes = members.groupBy("root").count().where(F.col("count") > 1)
+    return lookup(members, sizes, ["root"], "inner").toDF("collision_id", "group_id", "group_size")
 
 
 def _reports(crashes: DataFrame) -> DataFrame:
     """Each collision with a day, a time and a place, as a point labelled with its id."""
     collisions = current_collisions(crashes, "crash_date", "crash_time", "latitude", "longitude")
     t = F.unix_date("crash_date").cast("double") * _DAY_STRIDE + minute_of_day(F.col("crash_time"))
-    return collisions.where(has_valid_position() & t.isNotNull()).select(
-        F.struct(*position_in_space(), t.alias("t")).alias("point"), F.col("collision_id").alias("label")
-    )
+    timed = with_column_once(collisions.where(has_valid_position()), "t", t).where(F.col("t").isNotNull())
+    return timed.select(F.struct(*position_in_space(), "t").alias("point"), F.col("collision_id").alias("label"))
+
+
+def _are_linked(point: Column, other: Column, reach: boxes.Grid) -> Column:
+    return (F.abs(point["t"] - other["t"]) <= reach["t"]) & (boxes.distance(point, other, SPACE_AXES) <= reach["x"])
+
+
+def _linked_reports(placed: DataFrame, reach: boxes.Grid) -> DataFrame:
+    """The linked pairs of ids within blocks of bounded size."""
+    others = placed.select("cell", F.col("point").alias("other_point"), F.col("label").alias("other_node"))
+    pairs = placed.withColumnRenamed("label", "node").join(others, "cell").where(F.col("node") < F.col("other_node"))
+    return pairs.where(_are_linked(F.col("point"), F.col("other_point"), reach)).select(*_NODES)
 
 
-def _links(cells: DataFrame, points: DataFrame, reach: boxes.Grid, grid: boxes.Grid, crowd: int) -> DataFrame:
+def _components_with_crowds(
+    links: DataFrame, reports: DataFrame, reach: boxes.Grid, grid: boxes.Grid, crowd: int
+) -> DataFrame:
+    """The `connected_components` of the given links and of all links among the reports of crowded blocks."""
+    homed = reports.withColumn("part", boxes.cell_of(F.col("point"), grid))
+    cells = materialize(homed.groupBy("part").agg(*boxes.bounding_box(grid)))
+    homes = lookup(homed, cells.select("part", F.col("label").alias("node")), ["part"], "inner").select("label", "node")
+    bridges = homes.join(links.select(F.explode(F.array(*_NODES)).alias("label")), "label", "left_semi")
+    roots = connected_components(links.union(bridges).union(_linked_cells(cells, reports, reach, grid, crowd)))
+    return roots.union(lookup(homes, roots, ["node"]).select("label", F.coalesce("root", "node"))).distinct()
+
+
+def _linked_cells(cells: DataFrame, points: DataFrame, reach: boxes.Grid, grid: boxes.Grid, crowd: int) -> DataFrame:
     """The pairs of cells, each named by its smallest label, between which some reports are linked."""
-    blocks = boxes.scaled(grid, _BLOCK)
+    point, blocks = F.col("point"), boxes.scaled(grid, _CELL_BLOCK)
     seekers = boxes.with_cells_in_reach(cells, F.col("low"), F.col("high"), reach, blocks)
+    sought = cells.withColumn("cell", boxes.cell_key(point, blocks))
     pairs = (
         seekers.select("cell", F.col("label").alias("node"), _entry("one"))
-        .join(cells.select(boxes.cell_of(F.col("point"), blocks).alias("cell"), "label", _entry("other")), "cell")
-        .withColumnRenamed("label", "other_node")
+        .join(sought.select("cell", F.col("label").alias("other_node"), _entry("other")), "cell")
         .where(F.col("node") < F.col("other_node"))
     )
     found = []
@@ -81,15 +108,23 @@ def _links(cells: DataFrame, points: DataFrame, reach: boxes.Grid, grid: boxes.G
         found.append(judged.where("linked").select(*_NODES).distinct())
         undecided = judged.where(~F.col("linked")).join(found[-1], _NODES, "left_anti").distinct()
         if undecided.isEmpty():
-            return reduce(DataFrame.union, found).repartition("node")
-        wanted = undecided.select(F.explode(F.array("cell", "other_cell")).alias("cell"))
-        inside = boxes.points_in(points, wanted, grid)
-        points = materialize(inside.groupBy("point").agg(F.min("label").alias("label")))
-        entries = boxes.cell_entries(points, grid, 2, crowd)
-        pairs = undecided.join(entries.select("cell", _entry("one")), "cell").join(
-            entries.select(F.col("cell").alias("other_cell"), _entry("other")), "other_cell"
-        )
+            return reduce(DataFrame.union, found)
+        wanted = undecided.select(F.explode(F.array("cell", "other_cell")).alias("cell")).distinct()
+        inside = lookup(points.withColumn("cell", boxes.cell_of(point, grid)), wanted, ["cell"], "left_semi")
+        points = materialize(inside.groupBy("cell", "point").agg(F.min("label").alias("label")))
         grid = boxes.scaled(grid, 1 / 2)
+        entries = _entries(points, grid, crowd)
+        others = entries.select(F.col("cell").alias("other_cell"), _entry("other"))
+        pairs = undecided.join(entries.select("cell", _entry("one")), "cell").join(others, "other_cell")
+
+
+def _entries(placed: DataFrame, finer: boxes.Grid, crowd: int) -> DataFrame:
+    """One box per sub-cell of a crowded cell, and one per point of the other cells."""
+    point, crowded = F.col("point"), boxes.crowded_cells(placed, crowd)
+    parted = placed.withColumn("part", boxes.cell_of(point, finer))
+    singles = lookup(parted, crowded, ["cell"], "left_anti").withColumns({"low": point, "high": point})
+    parts = lookup(parted, crowded, ["cell"], "left_semi").groupBy("cell", "part").agg(*boxes.bounding_box(finer))
+    return parts.unionByName(singles)
 
 
 def _entry(name: str) -> Column:
@@ -98,14 +133,11 @@ def _entry(name: str) -> Column:
 
 def _judge(pairs: DataFrame, reach: boxes.Grid) -> DataFrame:
     """Keep the pairs of entries whose boxes are in reach; they are linked if their samples are."""
-
-    def in_reach(low: str, high: str) -> Column:
-        corners = [F.col(side)[corner] for side in ("one", "other") for corner in (low, high)]
-        return (boxes.gap(*corners, ["t"]) <= reach["t"]) & (boxes.gap(*corners, SPACE_AXES) <= reach["x"])
-
-    return pairs.where(in_reach("low", "high")).select(
+    corners = [F.col(side)[corner] for side in ("one", "other") for corner in ("low", "high")]
+    in_reach = (boxes.gap(*corners, ["t"]) <= reach["t"]) & (boxes.gap(*corners, SPACE_AXES) <= reach["x"])
+    return pairs.where(in_reach).select(
         *_NODES,
         F.col("one.part").alias("cell"),
         F.col("other.part").alias("other_cell"),
-        in_reach("point", "point").alias("linked"),
+        _are_linked(F.col("one.point"), F.col("other.point"), reach).alias("linked"),
     )

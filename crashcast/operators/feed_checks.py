@@ -23,7 +23,7 @@ def audit_pages(pages: DataFrame, start: DayLike, end: DayLike) -> DataFrame:
     days = materialize(feed.fetched_days(pages))
     schemas = {name: StructType.fromDDL(SCHEMAS[name]) for name in FEEDS}
     expected = day_spine(pages.sparkSession, start, end, "slice_date").withColumn("feed", F.explode(F.lit(list(FEEDS))))
-    return audit(expected, days, feed.check(feed.records(feed.slice_pages(pages, days)), schemas))
+    return audit(expected, days, feed.check(feed.slice_pages(pages, days), schemas))
 
 
 def audit(expected: DataFrame, days: DataFrame, checked: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def schema_drift(records: DataFrame, schemas: Mapping[str, StructType]) -> DataF
 def table_differences(pages: DataFrame, crashes: DataFrame) -> DataFrame:
     """On the days that have a slice, the collisions that the feed and the table disagree about."""
     days = materialize(feed.fetched_days(pages).where(F.col("fetched_at").isNotNull()))
-    conformed = feed.conform(feed.records(feed.slice_pages(pages, days)), crashes.schema)
+    conformed = feed.conform(feed.slice_pages(pages, days), crashes.schema)
     from_feed = materialize(feed.accepted(feed.refuse_other_days(conformed))).dropna(subset="collision_id")
     slice_days = days.select(F.col("slice_date").alias("crash_date"))
     from_table = current_collisions(crashes).join(slice_days, "crash_date", "left_semi")

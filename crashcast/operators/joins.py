@@ -1,10 +1,10 @@
-"""Joins that hold up when one key carries a large share of the rows."""
+"""A join that holds up when one key carries a large share of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,25 +22,3 @@ def lookup(facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
         keyed = keyed.where(F.col(alias).isNotNull())
     same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return facts.join(keyed, same_keys, how).drop(*aliases.values())
-
-
-def as_of_join(events: DataFrame, changes: DataFrame, key: str, at: str, since: str, value: str) -> DataFrame:
-    """Give each event the `value` of its key's latest change with `since` <= `at`, or null.
-
-    Among simultaneous changes the greatest value wins. Events are never sorted and never meet a
-    key's whole history: a window over the key's calendar days carries the value into each day,
-    and an event then looks only at the changes of its own day.
-    """
-    instants = changes.groupBy(key, since).agg(F.max(value).alias(value))
-    change_days = instants.select(key, F.col(since).cast("date").alias("day"), F.struct(since, value).alias("change"))
-    event_days = events.select(key, F.col(at).cast("date").alias("day")).distinct()
-    earlier_days = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = (
-        change_days.unionByName(event_days, allowMissingColumns=True)
-        .groupBy(key, "day")
-        .agg(F.collect_list("change").alias("changes"))
-        .withColumn("carried", F.max(F.array_max("changes")).over(earlier_days))
-    )
-    same_day = F.array_max(F.filter("changes", lambda change: change[since] <= F.col(at)))
-    joined = lookup(events.withColumn("day", F.col(at).cast("date")), days, [key, "day"])
-    return joined.select(*events.columns, F.coalesce(same_day, "carried")[value].alias(value))

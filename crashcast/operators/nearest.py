@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,65 +12,79 @@ from crashcast.operators.joins import lookup
 from crashcast.operators.latest import current_collisions
 from crashcast.session import materialize
 
-CROWDED_CELL = 256
-_SPLIT = 4
+CROWDED_CELL = 512
+# A crowded cell is divided this many ways along each axis.
+_SPLIT = 16
 
 
 def fill_zip_codes(crashes: DataFrame, within_m: int = 100, crowd: int = CROWDED_CELL) -> DataFrame:
     """Per located collision without a zip code, that of the nearest one within reach, and the distance."""
     collisions = current_collisions(crashes, "zip_code", "latitude", "longitude").where(has_valid_position())
-    label = F.when(~lacks_zip_code(), F.col("zip_code"))
-    placed = materialize(
-        collisions.select("collision_id", F.struct(*position_in_space()).alias("point"), label.alias("label"))
+    # Donors lose their id, so those that share a place and a zip code become one row.
+    sites = collisions.select(
+        "latitude",
+        "longitude",
+        F.when(lacks_zip_code(), F.col("collision_id")).alias("id"),
+        F.when(~lacks_zip_code(), F.col("zip_code")).alias("label"),
     )
-    lacking = placed.where(F.col("label").isNull()).select("collision_id", F.col("point").alias("target"))
-    donors = placed.where(F.col("label").isNotNull()).groupBy("point").agg(F.min("label").alias("label"))
-    found = nearest_labels(lacking.select("target").distinct(), materialize(donors), within_m, crowd)
-    return lookup(lacking, found, ["target"]).select("collision_id", F.col("label").alias("zip_code"), "distance_m")
+    placed = materialize(sites.distinct().select("id", "label", F.struct(*position_in_space()).alias("point")))
+    targets = placed.where(F.col("id").isNotNull()).select("id", F.col("point").alias("target"))
+    donors = placed.where(F.col("label").isNotNull()).select("point", "label")
+    return nearest_labels(targets, donors, within_m, crowd).toDF("collision_id", "zip_code", "distance_m")
 
 
 def nearest_labels(targets: DataFrame, points: DataFrame, within_m: int, crowd: int = CROWDED_CELL) -> DataFrame:
-    """For each target with a (point, label) row in reach: the nearest one's label and distance_m.
+    """For each (id, target), the label and distance_m of the nearest (point, label); null if none is in reach.
 
     Distances are compared in whole metres, and among equally near points the smallest label wins.
-    Each pass takes the best point that a target can see, and goes on into those crowded sub-cells
-    whose box could hold a better one.
+    In each pass a target sees all points of its sparse cells and one point from each part of its
+    crowded ones. It then goes on into those parts whose box could hold a better point.
     """
-    target = F.col("target")
+    point, target = F.col("point"), F.col("target")
     reach = dict.fromkeys(SPACE_AXES, within_m + 1.0)
     grid = boxes.scaled(reach, 2)
-    searches = boxes.with_cells_in_reach(targets, target, target, reach, grid)
-    searches = searches.withColumn("best", _match(F.lit(within_m + 1), F.lit(None).cast("string")))
-    passes = []
-    while True:
-        outcome = materialize(_search(searches, boxes.cell_entries(points, grid, _SPLIT, crowd)))
-        passes.append(outcome.select("target", "best"))
-        searches = outcome.select("target", "best", F.inline("promising")).where(F.col("hope") < F.col("best"))
-        if searches.isEmpty():
-            break
-        grid = boxes.scaled(grid, 1 / _SPLIT)
-        points = materialize(boxes.points_in(points, searches, grid))
-    best = reduce(DataFrame.union, passes).groupBy("target").agg(F.min("best").alias("best"))
-    return best.select("target", "best.*").where(F.col("distance_m") <= within_m)
-
-
-def _match(distance_m: Column, label: Column) -> Column:
-    return F.struct(distance_m.alias("distance_m"), label.alias("label"))
+    out_of_reach = _match(F.lit(within_m + 1.0), F.lit(None).cast("string"))
+    best = targets.select("id", out_of_reach.alias("best"))
+    searches = boxes.with_cells_in_reach(targets, target, target, reach, grid).withColumn("limit", F.lit(within_m + 1))
+    placed = points.withColumn("cell", boxes.cell_key(point, grid))
 
+    while not (crowded := boxes.crowded_cells(placed, crowd)).isEmpty():
+        grid = boxes.scaled(grid, 1 / _SPLIT)
+        in_crowds = lookup(placed, crowded, ["cell"], "left_semi").withColumn("part", boxes.cell_key(point, grid))
+        parts = materialize(in_crowds.groupBy("cell", "part").agg(*boxes.bounding_box(grid)))
+        visible = lookup(placed, crowded, ["cell"], "left_anti").unionByName(parts.select(*placed.columns))
+        best = materialize(_improved(best, searches, visible))
+        searches = materialize(_promising_parts(best, lookup(searches, crowded, ["cell"], "left_semi"), parts))
+        finer = in_crowds.select("point", "label", F.col("part").alias("cell"))
+        placed = materialize(lookup(finer, searches.select("cell").distinct(), ["cell"], "left_semi"))
+
+    found = F.when(F.col("best.distance_m") <= within_m, F.col("best"))
+    return _improved(best, searches, placed).select("id", *[found[n].alias(n) for n in ("label", "distance_m")])
+
+
+def _match(chord_m: Column, label: Column) -> Column:
+    """A struct that is smaller the better the match is."""
+    return F.struct(F.floor(arc_of_chord(chord_m) + 0.5).cast("int").alias("distance_m"), label.alias("label"))
+
+
+def _improved(best: DataFrame, searches: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each target's best match once it has seen the points in the cells that it searches."""
+    matches = (
+        lookup(searches, placed, ["cell"], "inner")
+        .withColumn("chord_m", boxes.distance(F.col("target"), F.col("point"), SPACE_AXES))
+        .where(F.col("chord_m") < F.col("limit"))
+        .groupBy("id", "label")
+        .agg(_match(F.min("chord_m"), F.col("label")).alias("best"))
+    )
+    return best.union(matches.drop("label")).groupBy("id").agg(F.min("best").alias("best"))
 
-def _search(searches: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per target, its best match so far and the sub-cells that might beat their own sample point."""
-
-    def match_with(low: str, high: str) -> Column:
-        chord = boxes.gap(F.col("target"), F.col("target"), F.col(low), F.col(high), SPACE_AXES)
-        return _match(F.floor(arc_of_chord(chord) + 0.5).cast("int"), F.col("label"))
 
-    met = (
-        lookup(searches, entries, ["cell"], "inner")
-        .withColumn("hope", match_with("low", "high"))
-        .where(F.col("hope") < F.col("best"))
-        .withColumn("found", match_with("point", "point"))
+def _promising_parts(best: DataFrame, searches: DataFrame, parts: DataFrame) -> DataFrame:
+    """The searches of the next pass: one for each part that may beat its target's best match."""
+    target = F.col("target")
+    hope = _match(boxes.gap(target, target, F.col("low"), F.col("high"), SPACE_AXES), F.col("label"))
+    return (
+        lookup(searches.join(best, "id"), parts, ["cell"], "inner")
+        .where(hope < F.col("best"))
+        .select("id", "target", F.col("part").alias("cell"), (F.col("best.distance_m") + 1).alias("limit"))
     )
-    promising = F.when(F.col("hope") < F.col("found"), F.struct("hope", F.col("part").alias("cell")))
-    narrowed = met.select("target", F.least("found", "best").alias("best"), promising.alias("promising"))
-    return narrowed.groupBy("target").agg(F.min("best").alias("best"), F.collect_list("promising").alias("promising"))

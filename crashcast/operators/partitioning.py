@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by keys with a fixed task count, which adaptive execution does not merge again."""
+    """Partition by keys, or evenly without any, to a task count that adaptive execution does not merge again."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def fills_all_cores(scan: DataFrame) -> bool:
+    """Whether a file scan has at least as many splits as there are cores."""
+    return scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism
+
+
 def spread_small_scan(scan: DataFrame) -> DataFrame:
     """Deal a file scan out to all cores if it has fewer splits than that. A large scan is left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan if fills_all_cores(scan) else scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

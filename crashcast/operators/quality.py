@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashcast.functions.collisions import INJURED, KILLED, has_valid_position, is_located, lacks_zip_code
 from crashcast.functions.dates import minute_of_day
 from crashcast.operators.latest import current_collisions, current_people, latest_rows
+from crashcast.operators.timelines import Timeline, over_timelines
 
 # A reload that differs in one of these columns is a new version of the collision.
 VERSIONED_COLUMNS = ("crash_date", "latitude", "longitude", INJURED, KILLED)
@@ -80,19 +81,16 @@ def contradictions(crashes: DataFrame, person: DataFrame) -> DataFrame:
 
 
 def revision_history(crashes: DataFrame) -> DataFrame:
-    """The versions of each collision, with the period in which each was valid.
-
-    Copies are reduced to one row per load before the window, so it sees at most as many rows for
-    a collision as the table has had loads.
-    """
-    loads = latest_rows(crashes.where(F.col("collision_id").isNotNull()), ["collision_id", "loaded_at"], [])
+    """The versions of each collision, with the period in which each was valid."""
+    identified = crashes.where(F.col("collision_id").isNotNull())
+    loads = latest_rows(identified, ["collision_id", "loaded_at"], [])
     states = loads.select("collision_id", "loaded_at", F.struct(*VERSIONED_COLUMNS).alias("state"))
-    in_order = Window.partitionBy("collision_id").orderBy("loaded_at")
-    changes = states.withColumn("unchanged", F.col("state").eqNullSafe(F.lag("state").over(in_order)))
-    return changes.where(~F.col("unchanged")).select(
-        "collision_id",
-        F.row_number().over(in_order).alias("version"),
-        "state.*",
-        F.col("loaded_at").alias("valid_from"),
-        F.lead("loaded_at").over(in_order).alias("valid_to"),
+    return over_timelines(states, ["collision_id"], "loaded_at", _versions, identified)
+
+
+def _versions(timeline: Timeline, states: DataFrame) -> DataFrame:
+    changes = timeline.previous(states, "before", F.col("state")).where(~F.col("state").eqNullSafe(F.col("before")))
+    numbered = timeline.so_far(changes.drop("before"), "version", F.sum, F.lit(1))
+    return timeline.following(numbered, "valid_to", F.col("loaded_at")).select(
+        "collision_id", F.col("version").cast("int"), "state.*", F.col("loaded_at").alias("valid_from"), "valid_to"
     )

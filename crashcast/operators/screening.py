@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashcast.session import ship_with_tasks
+from crashcast.operators.joins import lookup
+from crashcast.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -86,7 +87,7 @@ def outliers(observations: DataFrame, keys: Sequence[str], deviations: int = 3)
         .agg(F.sort_array(F.collect_list(F.struct("y", "count"))).alias("histogram"))
     )
     removed = histograms.select(*group, F.inline(clipped(F.col("histogram.y"), F.col("histogram.count"))))
-    return rows.join(removed, [*group, "y"]).select(*observations.columns, "removed_in")
+    return lookup(rows, materialize(removed), [*group, "y"], "inner").select(*observations.columns, "removed_in")
 
 
 def _clip(values: list[int], counts: list[int], deviations: int) -> Iterator[tuple[int, int]]:

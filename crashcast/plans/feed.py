@@ -36,8 +36,8 @@ def read_day_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the records that their destination refuses, with the columns at fault."""
     warehouse = new_warehouse(spark, data_dir, "feed_responses")
-    records = feed.records(feed.slice_pages(received_pages(spark, data_dir)))
-    set_aside(warehouse, "feed", feed.check(records, _destinations(spark, data_dir)))
+    pages = feed.slice_pages(received_pages(spark, data_dir))
+    set_aside(warehouse, "feed", feed.check(pages, _destinations(spark, data_dir)))
     return warehouse.rejects("feed").read()
 
 

@@ -6,13 +6,16 @@ import re
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -63,6 +66,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A few rows as part of the plan. Going through Arrow keeps Python workers out of their scan."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps as concurrent Spark jobs. All of them end before a failure is raised."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from crashcast.functions.dates import is_on_days
-from crashcast.functions.json_text import is_json_array, is_json_object, json_elements, json_member_texts
+from crashcast.functions.json_text import is_json_array, is_json_object, json_elements, json_elements_with_members
 from crashcast.functions.wire import is_refused, wire_value
 from crashcast.operators.joins import lookup
 from crashcast.operators.latest import LOADED_AT
@@ -36,7 +36,11 @@ PageSource = Callable[[str, Sequence[date]], DataFrame]
 
 def recorded_pages(responses: DataFrame) -> PageSource:
     """A page source over a table of pages that were received earlier."""
-    return lambda feed, days: spread_small_scan(responses.where((F.col("feed") == feed) & is_on_days("slice_date", days)))
+
+    def fetch(feed: str, days: Sequence[date]) -> DataFrame:
+        return spread_small_scan(responses.where((F.col("feed") == feed) & is_on_days("slice_date", days)))
+
+    return fetch
 
 
 def fetches(pages: DataFrame) -> DataFrame:
@@ -73,8 +77,7 @@ def good_pages(pages: DataFrame) -> DataFrame:
 
 def records(pages: DataFrame) -> DataFrame:
     """One row per array element of good pages, with its position from 1 and its JSON text."""
-    elements = F.posexplode(json_elements(F.col("body"))).alias("position", "record")
-    return pages.select("response_id", *FETCH, elements).withColumn("position", F.col("position") + 1)
+    return _numbered(pages, json_elements(F.col("body")), "record")
 
 
 def wire_fields(schema: StructType) -> list[StructField]:
@@ -82,23 +85,24 @@ def wire_fields(schema: StructType) -> list[StructField]:
     return [field for field in schema if field.name != LOADED_AT]
 
 
-def conform(raw: DataFrame, schema: StructType) -> DataFrame:
-    """Add to `records` their typed values as the struct `row`, and bad_columns, null if valid.
+def conform(pages: DataFrame, schema: StructType) -> DataFrame:
+    """The `records` of good pages with their typed values as the struct `row`, and bad_columns, null if valid.
 
     The destination decides the shape: unknown keys are dropped and absent ones are null.
     """
     fields = wire_fields(schema)
     values = _values(fields)
     row = F.struct(*[values.get(name, F.col("fetched_at")).alias(name) for name in schema.names])
-    typed = with_column_once(_with_texts(raw, fields), "row", row)
+    typed = with_column_once(_records_with_texts(pages, fields), "row", row)
     return _with_bad_columns(typed, _blame(fields, F.col("row")))
 
 
-def check(raw: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
-    """Add only bad_columns to the `records` of several feeds, given each feed's destination."""
+def check(pages: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
+    """Like `conform` without the typed values, for the pages of several feeds and each one's destination."""
     fields = {feed: _refusable(wire_fields(schema)) for feed, schema in schemas.items()}
     blames = [F.when(F.col("feed") == feed, _blame(own, _values(own))) for feed, own in fields.items()]
-    texts = _with_texts(raw.where(F.col("feed").isin(*schemas)), [field for own in fields.values() for field in own])
+    all_fields = [field for own in fields.values() for field in own]
+    texts = _records_with_texts(pages.where(F.col("feed").isin(*schemas)), all_fields)
     return _with_bad_columns(texts, F.coalesce(*blames))
 
 
@@ -128,9 +132,15 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("bad_columns").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def _with_texts(raw: DataFrame, fields: Sequence[StructField]) -> DataFrame:
-    record, names = F.col("record"), list(dict.fromkeys(field.name for field in fields))
-    return with_column_once(raw, "texts", F.when(is_json_object(record), json_member_texts(record, names)))
+def _numbered(pages: DataFrame, elements: Column, name: str) -> DataFrame:
+    exploded = pages.select("response_id", *FETCH, F.posexplode(elements).alias("position", name))
+    return exploded.withColumn("position", F.col("position") + 1)
+
+
+def _records_with_texts(pages: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    names = list(dict.fromkeys(field.name for field in fields))
+    pairs = _numbered(pages, json_elements_with_members(F.col("body"), names), "pair")
+    return pairs.withColumns({"record": F.col("pair.element"), "texts": F.col("pair.members")}).drop("pair")
 
 
 def _values(fields: Sequence[StructField]) -> dict[str, Column]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -18,11 +19,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+def matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The paths below a folder that match a glob pattern."""
     literal_folder = re.sub(r"[][{}*?]", r"\\\g<0>", folder)
     file_system, location = _resolve(spark, f"{literal_folder}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+    return (status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -35,3 +36,18 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless the path exists."""
     file_system, location = _resolve(spark, path)
     file_system.createNewFile(location)
+
+
+def set_flag(spark: SparkSession, path: str, value: bool) -> None:
+    """Store a flag as a file of one byte or none. A write that is cut off leaves it unset."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.writeBytes("1" if value else "")
+    finally:
+        stream.close()
+
+
+def flag_is_set(spark: SparkSession, path: str) -> bool:
+    """Whether `set_flag` last stored true at the path."""
+    return exists(spark, path) and size_in_bytes(spark, path) > 0

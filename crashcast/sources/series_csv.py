@@ -14,8 +14,10 @@ from crashcast.operators.partitioning import spread_by, with_column_once
 
 SERIES_SCHEMA = StructType([StructField("ds", DateType()), StructField("y", LongType())])
 
+_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+_COUNT = r"(?:-?\d++)?"
 # A date and a whole number or nothing, each with or without double quotes.
-_LINE = r'\A("?)(?!0000)\d{4}-\d\d-\d\d\1,("?)(?:-?\d+)?\2\z'
+_LINE = rf'\A(?:{_DAY}|"{_DAY}"),(?:{_COUNT}|"{_COUNT}")\z'
 
 
 def read_series_files(spark: SparkSession, path: str) -> DataFrame:
@@ -27,15 +29,21 @@ def read_series_files(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_lines(files: DataFrame) -> DataFrame:
     """One row per line after the header that is not empty: file_id, line_no, well_formed, ds and y."""
-    lines = files.select("file_id", F.posexplode(F.split("content", r"\r?\n")).alias("index", "line"))
-    line = F.col("line")
-    fields = F.when(line.rlike(_LINE), F.split(F.replace(line, F.lit('"')), ","))
-    split = with_column_once(lines.where((F.col("index") > 0) & (line != "")), "fields", fields)
-    ds, y = (F.col("fields")[place].try_cast(field.dataType) for place, field in enumerate(SERIES_SCHEMA))
-    well_formed = ds.isNotNull() & (y.isNotNull() | (F.col("fields")[1] == ""))
-    return split.select(
+    split = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
+    lines = files.select("file_id", F.posexplode(split).alias("index", "line"))
+    line, unquoted = F.col("line"), F.col("unquoted")
+    matched = lines.where((F.col("index") > 0) & (line != "")).select(
         "file_id",
         (F.col("index") + 1).alias("line_no"),
+        F.when(line.rlike(_LINE), F.replace(line, F.lit('"'))).alias("unquoted"),
+    )
+    texts = {"ds": F.substring_index(unquoted, ",", 1), "y": F.substring_index(unquoted, ",", -1)}
+    values = F.struct(*[texts[field.name].try_cast(field.dataType).alias(field.name) for field in SERIES_SCHEMA])
+    ds, y = F.col("values.ds"), F.col("values.y")
+    well_formed = ds.isNotNull() & (y.isNotNull() | unquoted.endswith(","))
+    return with_column_once(matched, "values", values).select(
+        "file_id",
+        "line_no",
         well_formed.alias("well_formed"),
         F.when(well_formed, ds).alias("ds"),
         F.when(well_formed, y).alias("y"),

@@ -1,6 +1,6 @@
 """A date-partitioned Parquet table whose writes can all be repeated safely.
 
-The layout is `by_month=2025-06/load_no=3/`, or `by_day=2025-06-01/load_no=3/` for large tables.
+The layout is `by_month=2025-06-01/load_no=3/`, or `by_day=2025-06-17/load_no=3/` for large tables.
 Every write is a dynamic partition overwrite, so it touches only the periods concerned:
 
 * An append fills the partitions of its load number. Repeating it replaces them and adds nothing.
@@ -19,32 +19,40 @@ from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crashcast.functions.dates import is_on_days
 from crashcast.operators.joins import lookup
 from crashcast.operators.latest import latest_rows
-from crashcast.session import materialize
+from crashcast.operators.partitioning import fills_all_cores
+from crashcast.session import literal_rows, materialize
 from crashcast.sources import folders
 
-# For each grain, how many leading characters of an ISO date name its period.
-GRAINS = {"month": 7, "day": 10}
+GRAINS = ("month", "day")
 LOAD = "load_no"
 MARKER = "is_marker"
 BASE_LOAD = 0
 
-_UNDATED = "undated"
-_PARTITION_PATH = re.compile(rf"/by_(\w+)=([^/]+)/{LOAD}=(\d+)\Z")
+_PARTITION_PATH = re.compile(rf"/by_(\w+)=(?:([\d-]+)|__HIVE_DEFAULT_PARTITION__)/{LOAD}=(\d+)\Z")
+
+# A period is named by its first day. Rows without a date lie in the period None.
+Period = date | None
 
 
 class Partition(NamedTuple):
+    path: str
     grain: str
-    period: str
+    period: Period
     load: int
 
 
+def _partition_at(path: str) -> Partition:
+    grain, first_day, load = _PARTITION_PATH.search(path).groups()
+    return Partition(path, grain, first_day and date.fromisoformat(first_day), int(load))
+
+
 class StoredTable:
     """The table at `path`, partitioned by the date of column `day` if one is named.
 
@@ -60,27 +68,29 @@ class StoredTable:
         schema: StructType | str | None = None,
     ):
         if grain not in GRAINS:
-            raise ValueError(f"grain must be one of {sorted(GRAINS)}, got {grain!r}")
+            raise ValueError(f"grain must be one of {GRAINS}, got {grain!r}")
         self.spark, self.path, self.day = spark, path, day
-        stored = self._partitions()
-        self.grain = stored[0].grain if stored else grain
+        stored = self._any_partition()
+        self.grain = stored.grain if stored else grain
         self._period = f"by_{self.grain}"
         self._staging = f"{path}/_staged"
-        self._schema = None if stored else StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._swap_flag = f"{self._staging}/swapping"
+        self._schema = None if stored else schema
 
     def exists(self) -> bool:
         """Whether the table was created or written to."""
-        return bool(self._partitions())
+        return self._any_partition() is not None
 
     @property
     def schema(self) -> StructType:
         """The table's own columns, without those of the layout."""
+        if isinstance(self._schema, str):
+            self._schema = StructType.fromDDL(self._schema)
         if self._schema is None:
-            stored = self._partitions()
-            if not stored:
+            stored = self._any_partition()
+            if stored is None:
                 raise FileNotFoundError(f"there is no table at {self.path}")
-            any_folder = f"{self.path}/{self._period}={stored[0].period}/{LOAD}={stored[0].load}"
-            self._schema = self.spark.read.parquet(any_folder).drop(MARKER).schema
+            self._schema = self.spark.read.parquet(stored.path).drop(MARKER).schema
         return self._schema
 
     def last_load(self) -> int:
@@ -89,9 +99,7 @@ class StoredTable:
 
     def read(self, days: Collection[date] | None = None, load: int | None = None) -> DataFrame:
         """All rows, or those of some days or of one load. Other partitions are not scanned."""
-        rows = self._scan()
-        if days is not None:
-            rows = rows.where(F.col(self._period).isin(*self._periods_of(days)) & self._is_on(days))
+        rows = self._scan() if days is None else self._scan(self._periods_of(days)).where(is_on_days(self.day, days))
         if load is not None:
             rows = rows.where(F.col(LOAD) == load)
         return rows.select(*self.schema.names)
@@ -106,36 +114,39 @@ class StoredTable:
         """Store an empty table with this schema, unless the table exists."""
         if not self.exists():
             self._schema = schema
-            self._write(self._scan())
+            self._write(self._with_markers(self._no_rows(), [(None, BASE_LOAD)]), shuffle=False)
         return self
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, in_date_order: bool = False) -> None:
         """Make the table hold exactly these rows, which must not be read from it."""
         self._prepare(rows)
-        self._write(self._laid_out(rows), self._partitions())
+        self._write(self._replacing(self._partitions(), self._laid_out(rows)), self._needs_shuffle(rows, in_date_order))
+        self.create(self.schema)
 
-    def append(self, rows: DataFrame, load: int) -> None:
+    def append(self, rows: DataFrame, load: int, in_date_order: bool = False) -> None:
         """Add rows as the load of this number, in place of any earlier attempt at that load."""
         self._prepare(rows)
-        self._write(self._laid_out(rows, load), [p for p in self._partitions() if p.load == load])
+        attempt = self._replacing(self._partitions(load=load), self._laid_out(rows, load))
+        self._write(attempt, self._needs_shuffle(rows, in_date_order))
+        self.create(self.schema)
 
     def discard(self, load: int) -> None:
         """Take back whatever was appended under this load number."""
-        self._finish_staged()
-        written = [p for p in self._partitions() if p.load == load]
+        self._prepare()
+        written = self._partitions(load=load)
         if written:
-            self._write(self._markers(written))
+            self._write(self._replacing(written, self._no_rows()))
 
     def replace_days(self, days: Collection[date], rows: DataFrame | None = None) -> None:
         """Remove all rows of these days and add `rows`, which must be dated on them."""
         self._prepare(rows)
-        periods = self._periods_of(days)
-        kept = self._scan(periods).where(~self._is_on(days) | F.col(self.day).isNull())
-        fresh = kept.limit(0) if rows is None else self._laid_out(rows, allowed=self._is_on(days))
+        periods, is_replaced = self._periods_of(days), is_on_days(self.day, days)
+        fresh = self._no_rows() if rows is None else self._laid_out(rows, allowed=is_replaced)
         if self.grain == "day":
-            self._write(fresh, self._partitions(periods))
+            self._write(self._replacing(self._partitions(periods), fresh))
         else:
-            self._rewrite(kept.unionByName(fresh), self._partitions(periods))
+            self._rewrite(periods, self._scan(periods).where(~is_replaced.eqNullSafe(True)).union(fresh))
+        self.create(self.schema)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = ()) -> None:
         """Merge rows in by their non-null keys, rewriting only the periods that hold one of them.
@@ -145,95 +156,99 @@ class StoredTable:
         """
         self._prepare(rows)
         rows = rows.select(*self.schema.names)
-        periods = set()
-        if self.exists():
-            rows = materialize(rows)
-            moving = self.day is not None and self.day not in keys
-            touched = self._laid_out(rows.union(self.read_keys(rows, keys)) if moving else rows)
-            periods = {period for (period,) in touched.select(self._period).distinct().collect()}
+        if not self.exists():
+            self.append(latest_rows(rows, keys, order) if order else rows, BASE_LOAD)
+            return
+        rows = materialize(rows)
+        keys_can_move = self.day is not None and self.day not in keys
+        touched = rows.union(self.read_keys(rows, keys)) if keys_can_move else rows
+        periods = {period for (period,) in touched.select(self._period_of_row()).distinct().collect()}
         stored = self._scan(periods).select(*self.schema.names)
         if order:
             both = stored.withColumn("is_new", F.lit(False)).union(rows.withColumn("is_new", F.lit(True)))
             merged = latest_rows(both, keys, [*order, "is_new"])
         else:
-            merged = stored.join(rows, list(keys), "left_anti").unionByName(rows)
-        self._rewrite(self._laid_out(merged), self._partitions(periods))
+            merged = lookup(stored, rows.select(*keys).distinct(), keys, "left_anti").union(rows)
+        self._rewrite(periods, self._laid_out(merged))
 
-    def _prepare(self, rows: DataFrame | None) -> None:
-        self._finish_staged()
+    def _prepare(self, rows: DataFrame | None = None) -> None:
+        """Finish an interrupted swap, and give a new table the schema of its first rows."""
+        if folders.flag_is_set(self.spark, self._swap_flag):
+            self._swap()
         if self._schema is None and rows is not None and not self.exists():
             self._schema = rows.schema
 
-    def _partitions(self, periods: Collection[str] | None = None) -> list[Partition]:
-        paths = folders.matching(self.spark, self.path, f"by_*=*/{LOAD}=*")
-        found = (_PARTITION_PATH.search(path).groups() for path in paths)
-        return [Partition(g, period, int(load)) for g, period, load in found if periods is None or period in periods]
+    def _partitions(self, periods: Collection[Period] | None = None, load: int | str = "*") -> list[Partition]:
+        found = map(_partition_at, folders.matching(self.spark, self.path, f"by_*=*/{LOAD}={load}"))
+        return [partition for partition in found if periods is None or partition.period in periods]
+
+    def _any_partition(self) -> Partition | None:
+        return next(map(_partition_at, folders.matching(self.spark, self.path, f"by_*=*/{LOAD}=*")), None)
 
-    def _periods_of(self, days: Iterable[date]) -> set[str]:
-        return {day.isoformat()[: GRAINS[self.grain]] for day in days}
+    def _periods_of(self, days: Iterable[date]) -> set[date]:
+        return {day if self.grain == "day" else day.replace(day=1) for day in days}
 
-    def _is_on(self, days: Iterable[date]) -> Column:
-        return is_on_days(self.day, days)
+    def _period_of_row(self) -> Column:
+        day = (F.col(self.day) if self.day else F.lit(None)).cast("date")
+        return day if self.grain == "day" else F.trunc(day, "month")
 
     def _stored_schema(self) -> StructType:
-        return StructType(list(self.schema)).add(MARKER, "boolean").add(self._period, "string").add(LOAD, "long")
+        return self.schema.toNullable().add(MARKER, "boolean").add(self._period, "date").add(LOAD, "long")
 
-    def _scan(self, periods: Collection[str] | None = None) -> DataFrame:
-        if not folders.exists(self.spark, self.path):
-            return self._markers([]).limit(0)
-        rows = self.spark.read.schema(self._stored_schema()).parquet(self.path).where(~F.col(MARKER))
-        return rows if periods is None else rows.where(F.col(self._period).isin(*periods))
+    def _no_rows(self) -> DataFrame:
+        return literal_rows(self.spark, [], self._stored_schema())
+
+    def _scan(self, periods: Collection[Period] | None = None) -> DataFrame:
+        paths = [partition.path for partition in self._partitions(periods)]
+        if not paths:
+            return self._no_rows()
+        reader = self.spark.read.schema(self._stored_schema()).option("basePath", self.path)
+        return reader.parquet(*paths).where(~F.col(MARKER))
 
     def _laid_out(self, rows: DataFrame, load: int = BASE_LOAD, allowed: Column | None = None) -> DataFrame:
-        period = F.lit(_UNDATED)
-        if self.day:
-            period = F.coalesce(F.col(self.day).cast("date").cast("string").substr(1, GRAINS[self.grain]), period)
+        period = self._period_of_row()
         if allowed is not None:
             period = F.when(allowed, period).otherwise(F.raise_error("a row is dated outside the days to replace"))
-        columns = [F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema]
-        layout = [F.lit(False).alias(MARKER), period.alias(self._period), F.lit(load).cast("long").alias(LOAD)]
-        return rows.select(*columns, *layout)
-
-    def _markers(self, partitions: Sequence[Partition]) -> DataFrame:
-        listed = F.split(F.lit(" ".join(f"{p.period}/{p.load}" for p in partitions)), " ")
-        names = self.spark.range(1, numPartitions=1).select(F.explode(listed).alias("name"))
-        return names.select(
-            *[F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema],
-            F.lit(True).alias(MARKER),
-            F.substring_index("name", "/", 1).alias(self._period),
-            F.substring_index("name", "/", -1).try_cast("long").alias(LOAD),
-        )
-
-    def _write(self, rows: DataFrame, replaced: Sequence[Partition] = ()) -> None:
-        if not self.exists():
-            replaced = [Partition(self.grain, _UNDATED, BASE_LOAD)]
-        if replaced:
-            rows = rows.unionByName(self._markers(replaced))
+        columns = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema]
+        layout = {MARKER: F.lit(False), self._period: period, LOAD: F.lit(load).cast("long")}
+        return rows.selectExpr(*columns).withColumns(layout)
+
+    def _replacing(self, partitions: Iterable[Partition], rows: DataFrame) -> DataFrame:
+        return self._with_markers(rows, [(partition.period, partition.load) for partition in partitions])
+
+    def _with_markers(self, rows: DataFrame, places: Sequence[tuple[Period, int]]) -> DataFrame:
+        if not places:
+            return rows
+        markers = literal_rows(self.spark, places, f"{self._period} DATE, {LOAD} BIGINT")
+        return rows.unionByName(markers.withColumn(MARKER, F.lit(True)), allowMissingColumns=True)
+
+    def _needs_shuffle(self, rows: DataFrame, in_date_order: bool) -> bool:
+        """A scan that is roughly in date order brings few months to each task, and so makes few files."""
+        return not (in_date_order and self.grain == "month" and fills_all_cores(rows))
+
+    def _write(self, rows: DataFrame, shuffle: bool = True) -> None:
         # Rebalancing gives a small period one file and splits a heavy one over many tasks.
-        order = [self._period, LOAD, self.day] if self.day else [self._period, LOAD]
-        arranged = rows.hint("rebalance", self._period).sortWithinPartitions(*order)
+        arranged = rows.hint("rebalance", self._period) if shuffle and self.day else rows
         overwrite_partitions(arranged, self._period, LOAD).parquet(self.path)
 
-    def _rewrite(self, rows: DataFrame, replaced: Sequence[Partition]) -> None:
-        if replaced:
-            self._stage(rows.unionByName(self._markers(replaced)))
-            self._finish_staged()
-        else:
+    def _rewrite(self, periods: Collection[Period], rows: DataFrame) -> None:
+        replaced = self._partitions(periods)
+        if not replaced:
             self._write(rows)
+            return
+        self._stage(self._replacing(replaced, rows))
+        folders.set_flag(self.spark, self._swap_flag, True)
+        self._swap()
 
     def _stage(self, rows: DataFrame) -> None:
         overwrite_partitions(rows.withColumn("slot", F.lit(0)), "slot").parquet(self._staging)
 
-    def _finish_staged(self) -> None:
-        slot = f"{self._staging}/slot=0"
-        if not folders.exists(self.spark, slot):
-            return
-        staged = self.spark.read.parquet(slot).where(F.col(LOAD).isNotNull())
-        if not staged.isEmpty():
-            self._write(staged)
-            self._stage(self._markers([]))
+    def _swap(self) -> None:
+        self._write(self.spark.read.parquet(f"{self._staging}/slot=0"))
+        folders.set_flag(self.spark, self._swap_flag, False)
+        self._stage(self._with_markers(self._no_rows(), [(None, BASE_LOAD)]))
 
 
-def overwrite_partitions(rows: DataFrame, *columns: str):
+def overwrite_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
     """A writer that replaces the partitions for which it has rows and leaves all others alone."""
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crashcast.operators.days import distinct_days
 from crashcast.operators.joins import lookup
 from crashcast.operators.latest import current_forecasts
+from crashcast.operators.timelines import Timeline, over_timelines
 from crashcast.session import materialize
 from crashcast.sources.warehouse import Warehouse
 from crashcast.streaming.runner import start_stream
@@ -33,26 +35,23 @@ def start_alerts(
     def apply(batch: DataFrame, load: int) -> None:
         log.append(batch.join(forecast_days, "ds", "left_semi"), load)
         touched = log.read(load=load).select(*_ZIP_DAY).distinct()
-        days = [day for (day,) in touched.select("ds").distinct().collect()]
-        alerts.upsert(crossings(lookup(log.read(days), touched, _ZIP_DAY, "left_semi"), bounds), _ZIP_DAY)
+        relevant = lookup(log.read(distinct_days(touched, "ds")), touched, _ZIP_DAY, "left_semi")
+        alerts.upsert(crossings(relevant, bounds), _ZIP_DAY)
 
     return start_stream(warehouse, ALERTS_TABLE, sightings, apply, every)
 
 
 def crossings(sightings: DataFrame, bounds: DataFrame) -> DataFrame:
-    """The zip codes and days with more distinct collisions than yhat_upper, and since when.
+    """The zip codes and days with more distinct collisions than yhat_upper, and since when."""
 
-    The running count is taken over one row per load, not one per collision.
-    """
-    arrivals = (
-        sightings.groupBy(*_ZIP_DAY, "collision_id")
-        .agg(F.min("loaded_at").alias("loaded_at"))
-        .groupBy(*_ZIP_DAY, "loaded_at")
-        .count()
-    )
+    def count_up(timeline: Timeline, loads: DataFrame) -> DataFrame:
+        return timeline.so_far(loads, "so_far", F.sum, F.col("count"))
+
+    first_sightings = sightings.groupBy(*_ZIP_DAY, "collision_id").agg(F.min("loaded_at").alias("loaded_at"))
+    new_per_load = first_sightings.groupBy(*_ZIP_DAY, "loaded_at").count()
+    counted = over_timelines(new_per_load, _ZIP_DAY, "loaded_at", count_up, sightings)
     return (
-        arrivals.join(bounds, _ZIP_DAY)
-        .withColumn("so_far", F.sum("count").over(Window.partitionBy(*_ZIP_DAY).orderBy("loaded_at")))
+        lookup(counted, bounds, _ZIP_DAY, "inner")
         .where(F.col("so_far") > F.col("yhat_upper"))
         .groupBy(*_ZIP_DAY)
         .agg(

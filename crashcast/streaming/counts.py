@@ -6,9 +6,7 @@ beside the plain one. State does the de-duplicating, and a micro-batch costs onl
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +16,7 @@ from crashcast.operators.dashboard import chart
 from crashcast.schedule import REPORT_LAG_DAYS
 from crashcast.session import materialize
 from crashcast.sources.warehouse import Warehouse
+from crashcast.streaming.repeats import first_copies
 from crashcast.streaming.runner import start_stream
 
 CHART_TABLE = "daily_chart"
@@ -28,10 +27,10 @@ TRAFFIC_TABLE = "hourly_traffic"
 FAR_AHEAD_DAYS = 365
 
 
-def _rows_and_firsts(rows: DataFrame, keys: Sequence[str], counts: Column) -> DataFrame:
-    """All rows with is_first false, plus one with is_first true for each key among those that count."""
-    firsts = rows.where(counts).dropDuplicates(list(keys))
-    return rows.withColumn("is_first", F.lit(False)).unionByName(firsts.withColumn("is_first", F.lit(True)))
+def _rows_and_firsts(rows: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Both branches as one stream, told apart by is_first."""
+    flagged = firsts.withColumn("is_first", F.lit(True))
+    return rows.withColumn("is_first", F.lit(False)).unionByName(flagged, allowMissingColumns=True)
 
 
 def start_chart(
@@ -41,7 +40,7 @@ def start_chart(
     keys, is_first = ["crash_date", "collision_id"], F.col("is_first")
     dated = person.where(F.col("crash_date").isNotNull()).select(*keys)
     days = (
-        _rows_and_firsts(dated, keys, F.col("collision_id").isNotNull())
+        _rows_and_firsts(dated, first_copies(dated.dropna(), keys))
         .groupBy("crash_date")
         .agg(F.count_if(~is_first).alias("people_involved"), F.count_if(is_first).alias("crashes"))
     )
@@ -60,9 +59,13 @@ def start_settled_counts(warehouse: Warehouse, crashes: DataFrame, every: str |
     usable = crashes.where(F.col("collision_id").isNotNull() & F.col("crash_date").isNotNull())
     is_late = F.datediff(loaded_on, "crash_date") > REPORT_LAG_DAYS
     days = (
-        _rows_and_firsts(usable.select(*keys, "loaded_at"), keys, ~is_late)
+        _rows_and_firsts(usable, first_copies(usable.where(~is_late).select(*keys), keys))
         .groupBy(F.col("crash_date").alias("ds"))
-        .agg(F.count_if("is_first").alias("y"), F.count_if(is_late).alias("late_rows"), F.max(loaded_on).alias("newest"))
+        .agg(
+            F.count_if("is_first").alias("y"),
+            F.count_if(is_late).alias("late_rows"),
+            F.max(loaded_on).alias("newest"),
+        )
     )
     series, late = warehouse.table(SETTLED_TABLE, day=None), warehouse.table(LATE_TABLE, day=None)
 
@@ -79,14 +82,11 @@ def start_settled_counts(warehouse: Warehouse, crashes: DataFrame, every: str |
 
 def start_traffic(warehouse: Warehouse, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep TRAFFIC_TABLE up to date: per hour the deliveries, and the requests in all, invalid and far ahead."""
-    is_first = F.col("is_first")
-    requests = parse_requests(deliveries).select(
-        "request_id",
-        hour_start(F.col("received_at")).alias("hour_start"),
-        F.datediff("ds", F.col("received_at").cast("date")).alias("days_ahead"),
-    )
+    is_first, hour = F.col("is_first"), hour_start(F.col("received_at")).alias("hour_start")
+    days_ahead = F.datediff("ds", F.col("received_at").cast("date")).alias("days_ahead")
+    requests = parse_requests(deliveries).select("request_id", hour, days_ahead)
     hours = (
-        _rows_and_firsts(requests, ["request_id"], F.lit(True))
+        _rows_and_firsts(deliveries.select(hour), first_copies(requests, ["request_id"]))
         .groupBy("hour_start")
         .agg(
             F.count_if(~is_first).alias("deliveries"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from crashcast.operators.days import distinct_days
 from crashcast.schedule import DayLike, load_day
 from crashcast.session import materialize, side_by_side
 from crashcast.sources import feed
@@ -56,7 +57,7 @@ class FeedIngest:
         if not self.held.exists():
             return
         due = self._newer_than_loaded(self.held.read().where(F.col("slice_date") <= newest))
-        days = [day for (day,) in due.select("slice_date").distinct().collect()]
+        days = distinct_days(due, "slice_date")
         if days:
             self._load(self.held.read(days))
 
@@ -69,10 +70,10 @@ class FeedIngest:
     def _load(self, pages: DataFrame) -> None:
         """Replace the days for which these pages hold a newer slice, and only then record that."""
         slices = materialize(self._newer_than_loaded(feed.fetched_days(pages).where(F.col("fetched_at").isNotNull())))
-        days = [day for (day,) in slices.select("slice_date").collect()]
+        days = distinct_days(slices, "slice_date")
         if not days:
             return
-        records = feed.staged(feed.conform(feed.records(feed.slice_pages(pages, slices)), self.schema))
+        records = feed.staged(feed.conform(feed.slice_pages(pages, slices), self.schema))
         side_by_side(
             self.warehouse.spark,
             lambda: self.target.replace_days(days, feed.accepted(records, "slice_date")),

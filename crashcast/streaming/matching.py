@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crashcast.operators.days import distinct_days
 from crashcast.operators.joins import lookup
 from crashcast.sources.warehouse import Warehouse
 from crashcast.streaming.runner import start_stream
@@ -35,9 +36,9 @@ def start_matching(
     earliest_wins = [F.lit("1970-01-01").cast("timestamp_ntz") - F.col("matched_at")]
 
     def apply(batch: DataFrame, load: int) -> None:
-        log.append(batch.withColumn("batch", F.lit(load)), load)
-        days = log.read(load=load).select(F.col("loaded_at").cast("date")).distinct().collect()
-        in_reach = {day + timedelta(days=step) for (day,) in days for step in range(-MATCH_DAYS, MATCH_DAYS + 1)}
+        log.append(batch.withColumn("batch", F.lit(load)), load, in_date_order=True)
+        days = distinct_days(log.read(load=load), "loaded_at")
+        in_reach = {day + timedelta(days=step) for day in days for step in range(-MATCH_DAYS, MATCH_DAYS + 1)}
         nearby = log.read(in_reach).withColumn("is_new", F.col("batch") == load)
         matches.upsert(_new_matches(nearby), ["unique_id", "collision_id"], earliest_wins)
 

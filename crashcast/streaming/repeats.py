@@ -1,0 +1,22 @@
+"""Removing repeated rows from a stream, however many copies there are and however late they come."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def first_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key, for rows that are equal whenever their keys are.
+
+    In a stream, dropDuplicates sends every copy to the one task that holds its key's state. So each
+    task first thins out the copies among its own rows.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema.toNullable()).dropDuplicates(list(keys))

@@ -19,7 +19,7 @@ def applied(spark, function, texts: list) -> list:
 
 def conformed(spark, schema: str, records: list[str]) -> list:
     pages = frame(spark, "feed_responses", [page("crashes", "2024-01-05", f"[{','.join(records)}]")])
-    rows = feed.conform(feed.records(pages), schema_of(schema)).orderBy("position").collect()
+    rows = feed.conform(pages, schema_of(schema)).orderBy("position").collect()
     return [row.bad_columns or tuple(row.row) for row in rows]
 
 
