@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashcast.forecasting.predict import next_day_forecasts
-from crashcast.jobs import daily, loading, training, upkeep
-from crashcast.schedule import as_day
-from crashcast.session import build_session
+from crashcast.jobs import daily, loading, reports, training, upkeep
+from crashcast.schedule import as_day, cutoff_day
+from crashcast.session import build_session, scratch_space
 from crashcast.sources.feed import PageSource, recorded_pages
-from crashcast.sources.live_feed import live_pages
+from crashcast.sources.live_feed import FeedService, fetch_pages
 from crashcast.sources.series_csv import read_series_files
 from crashcast.sources.stored_table import GRAINS
-from crashcast.sources.tables import FEEDS, SCHEMAS
+from crashcast.sources.tables import FEED_KEYS, FEEDS, SCHEMAS
 from crashcast.sources.warehouse import Warehouse
+from crashcast.streaming.follow import STREAMS, follow
 
 SHOWN_ROWS = 100
 
@@ -57,17 +58,22 @@ def _delete_day(warehouse: Warehouse, args: argparse.Namespace) -> None:
     upkeep.delete_day(warehouse, args.table, args.day)
 
 
+def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Write the current row of each of a table's records to the table current_NAME."""
+    upkeep.compact(warehouse, warehouse.table(args.table).read(), f"current_{args.table}", FEED_KEYS[args.table])
+
+
 def _train(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Fit, save and publish the next day's forecast, and merge it into the predictions."""
     published = training.train_and_publish(warehouse, warehouse.table("crashes").read(), args.run_date, args.by)
-    training.merge_published(warehouse, args.by)
+    training.merge_published(warehouse, args.by, [cutoff_day(args.run_date)])
     return published
 
 
 def _train_files(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Fit and save a model for each ds,y CSV file below a path."""
     files = read_series_files(warehouse.spark, args.path)
-    models = training.train_uploads(warehouse, files).read().join(files.drop("content"), "file_id")
+    models = training.train_uploads(warehouse, files).read().join(files, "file_id", "left_semi")
     return next_day_forecasts(models, "file_name", "status")
 
 
@@ -76,6 +82,36 @@ def _daily_run(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return daily.run_day(warehouse, _source(warehouse, args), args.run_date)
 
 
+def _score(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Forecast any dates with the models that were trained on the run date."""
+    return reports.forecasts(warehouse, cutoff_day(args.run_date), args.dates, args.by)
+
+
+def _score_files(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Forecast any dates with the models of the CSV files."""
+    return reports.upload_forecasts(warehouse, args.dates)
+
+
+def _tiles(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Show a day's collisions, its forecast and their difference."""
+    return reports.tiles(warehouse, args.day)
+
+
+def _chart(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Show people and collisions per day beside the forecasts, from a start up to a day."""
+    return reports.chart(warehouse, args.start, args.day)
+
+
+def _map(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Show a day's located collisions with their people and severity."""
+    return reports.map_points(warehouse, args.day)
+
+
+def _follow(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Keep a table up to date with the files that arrive in a folder of input tables."""
+    follow(warehouse, args.data_dir, args.table, args.every)
+
+
 def _source(warehouse: Warehouse, args: argparse.Namespace) -> PageSource:
     """The pages that the arguments name. They are opened on first use, since a dry run needs none."""
 
@@ -85,26 +121,31 @@ def _source(warehouse: Warehouse, args: argparse.Namespace) -> PageSource:
             return recorded_pages(spark.read.schema(SCHEMAS["feed_responses"]).parquet(args.pages))(feed, days)
         if not args.url or not resources.get(feed):
             raise SystemExit(f"give either --pages, or --url and --resource {feed}=ID")
-        return live_pages(spark, args.url, resources)(feed, days)
+        service = FeedService(args.url, resources, lanes=args.lanes, connections=args.connections)
+        return fetch_pages(spark, service, [feed], days)
 
     return fetch
 
 
 def _parser() -> argparse.ArgumentParser:
-    source = argparse.ArgumentParser(add_help=False)
+    source, days, run, level, day, dates = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     source.add_argument("--url", help="where the open-data service keeps its resources")
     source.add_argument("--resource", action="append", default=[], metavar="FEED=ID", help="the resource of a feed")
+    source.add_argument("--connections", type=int, default=FeedService.connections, help="the most requests at once")
+    source.add_argument("--lanes", type=int, default=FeedService.lanes, help="tasks that share the pages of a day")
     source.add_argument("--pages", help="a Parquet table of recorded pages to read instead of the service")
-    days = argparse.ArgumentParser(add_help=False)
     days.add_argument("table", choices=FEEDS)
     days.add_argument("start", type=as_day, help="the first day, as YYYY-MM-DD")
     days.add_argument("end", type=as_day, help="the last day")
-    run = argparse.ArgumentParser(add_help=False)
     run.add_argument("--run-date", type=as_day, default=date.today(), help="today by default")
+    level.add_argument("--by", action="append", default=[], choices=["borough", "zip_code"], help="one series each")
+    day.add_argument("--day", type=as_day, default=cutoff_day(date.today()), help="the newest settled day by default")
+    dates.add_argument("dates", type=as_day, nargs="+", metavar="DATE")
 
     parser = argparse.ArgumentParser(prog="crashcast", description="Load and forecast traffic collisions.")
     parser.add_argument("--warehouse", required=True, help="the folder of tables, models and forecasts")
     parser.add_argument("--grain", choices=GRAINS, default="month", help="how new tables are partitioned")
+    parser.add_argument("--output", help="a new folder to write the whole result to, as Parquet")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, action: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -122,21 +163,39 @@ def _parser() -> argparse.ArgumentParser:
     delete = command("delete-day", _delete_day)
     delete.add_argument("table")
     delete.add_argument("day", type=as_day)
-    command("train", _train, run).add_argument("--by", action="append", default=[], choices=["borough", "zip_code"])
+    command("compact", _compact).add_argument("table", choices=FEEDS)
+    command("train", _train, run, level)
     command("train-files", _train_files).add_argument("path")
     command("daily-run", _daily_run, run, source)
+    command("score", _score, dates, run, level)
+    command("score-files", _score_files, dates)
+    command("tiles", _tiles, day)
+    command("chart", _chart, day).add_argument("start", type=as_day)
+    command("map", _map, day)
+    stream = command("follow", _follow)
+    stream.add_argument("table", choices=STREAMS)
+    stream.add_argument("data_dir", help="the folder of input tables")
+    stream.add_argument("--every", help='keep running, with a batch every "5 minutes" for example')
     return parser
 
 
+def _report(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.orderBy(*result.columns).show(SHOWN_ROWS, truncate=False)
+    failed = result.where(F.col("status") == "failed").count() if "failed_fetches" in result.columns else 0
+    if failed:
+        raise SystemExit(f"{failed} day(s) could not be fetched; run the command again to retry them")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command and show the start of its result. A load with a failed day exits with an error."""
+    """Run one command and show or store its result. A load with a failed day exits with an error."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("crashcast").setLevel(logging.INFO)
-    result = args.action(Warehouse(build_session(), args.warehouse, args.grain), args)
-    if result is None:
-        return
-    result.orderBy(result.columns[0]).show(SHOWN_ROWS, truncate=False)
-    failed = result.where(F.col("status") == "failed").count() if "status" in result.columns else 0
-    if failed:
-        raise SystemExit(f"{failed} day(s) could not be fetched; run the command again to retry them")
+    spark = build_session()
+    with scratch_space(spark):
+        result = args.action(Warehouse(spark, args.warehouse, args.grain), args)
+        if result is not None:
+            _report(result, args.output)

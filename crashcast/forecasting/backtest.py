@@ -40,6 +40,22 @@ def rolling_forecasts(observations: DataFrame, keys: Sequence[str], folds: int =
     return with_forecast(unseen.where(F.datediff("ds", "cutoff") <= fold_days).drop("trial"))
 
 
+def accuracy_by_horizon(tested: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum up `rolling_forecasts` by days ahead: errors, and the share of days within the bounds.
+
+    Each series counts once however many observations it has, so a large one cannot drown the rest.
+    """
+    error = F.col("yhat") - F.col("y")
+    is_covered = F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper"))
+    measures = {"bias": error, "mae": F.abs(error), "coverage": is_covered.cast("int")}
+    return (
+        tested.groupBy(*keys, F.datediff("ds", "cutoff").alias("days_ahead"))
+        .agg(*[F.avg(measure).alias(name) for name, measure in measures.items()])
+        .groupBy("days_ahead")
+        .agg(F.count("*").alias("series"), *[F.avg(name).alias(name) for name in measures])
+    )
+
+
 def compare_flexibilities(
     observations: DataFrame,
     keys: Sequence[str],

@@ -11,6 +11,7 @@ from crashcast.functions.json_text import json_string_member
 from crashcast.operators.as_of import as_of_join
 from crashcast.operators.joins import lookup
 from crashcast.operators.partitioning import with_column_once
+from crashcast.schedule import DayLike, as_day
 
 # The key of a request's body that holds the date to forecast.
 DATE_KEY = "feature_1"
@@ -42,3 +43,19 @@ def answer_as_of_arrival(requests: DataFrame, saves: DataFrame) -> DataFrame:
     matched = as_of_join(valid, saves, "zip_code", at="received_at", since="saved_at", value="model_id")
     answers = with_forecast(lookup(matched, packed(saves, "model_id"), ["model_id"]))
     return answers.select("request_id", "ds", "model_id", *FORECAST_COLUMNS)
+
+
+def demand(requests: DataFrame, models: DataFrame, cutoff: DayLike, fresh_days: int = 31) -> DataFrame:
+    """Per zip code with valid parsed requests: how many, and how far its model's last_day lags the cutoff.
+
+    The status is no_model, stale if the lag exceeds `fresh_days`, or else fresh.
+    """
+    asked = (
+        requests.dropna(subset=["zip_code", "ds"])
+        .groupBy("zip_code")
+        .agg(F.count("*").alias("requests"), F.max("received_at").alias("last_received_at"))
+    )
+    days_behind = F.datediff(F.lit(as_day(cutoff)), "last_day")
+    status = F.when(F.col("model_id").isNull(), "no_model").when(days_behind > fresh_days, "stale").otherwise("fresh")
+    joined = asked.join(models.select("zip_code", "model_id", "last_day"), "zip_code", "left")
+    return joined.withColumns({"days_behind": days_behind, "status": status}).drop("last_day")

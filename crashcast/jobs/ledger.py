@@ -26,11 +26,14 @@ class Ledger:
         self.target = warehouse.table(table)
         self.entries = warehouse.table(f"{table}_loads", day=None, schema=REPORT_SCHEMA)
 
+    def roll_back(self) -> None:
+        """Take back the rows of a load that was stopped before its entry was made."""
+        self.target.discard(self.entries.last_load() + 1)
+
     def begin(self) -> int:
-        """Take back any unfinished load and return the number of the next."""
-        number = self.entries.last_load() + 1
-        self.target.discard(number)
-        return number
+        """Clear the way for the next load and return its number."""
+        self.roll_back()
+        return self.entries.last_load() + 1
 
     def commit(self, number: int, report: DataFrame) -> DataFrame:
         """Finish a load by storing its report of one row per slice_date, and return that."""

@@ -8,8 +8,9 @@ return their report: per slice_date a status and the numbers of fetches and reco
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,26 +60,21 @@ def append_days(
     warehouse: Warehouse, source: PageSource, feed_name: str, table: str, days: Sequence[date], again: bool = False
 ) -> DataFrame:
     """Append every valid record of the days' slices, repeats and records dated otherwise included."""
-    load = _Load(warehouse, feed_name, table)
-    load.fetch(source, days if again else sorted(set(days) - load.ledger.loaded_days()))
-    return load.finish(load.append)
+    loaded = set() if again else Ledger(warehouse, table).loaded_days()
+    return _load(warehouse, source, feed_name, table, sorted(set(days) - loaded))
 
 
 def reload_days(warehouse: Warehouse, source: PageSource, table: str, start: DayLike, end: DayLike) -> DataFrame:
     """Replace each day that has a slice by the slice's records of that day. An empty slice empties it."""
-    days = _checked_days(table, start, end)
-    load = _Load(warehouse, table, table)
-    load.fetch(source, days, own_day_only=True)
-    return load.finish(load.replace)
+    return _load(warehouse, source, table, table, _checked_days(table, start, end), own_day_only=True, replace=True)
 
 
 def catch_up(warehouse: Warehouse, source: PageSource, table: str, start: DayLike, end: DayLike) -> DataFrame:
     """Load only those days of a range on which the table has no row."""
     days = _checked_days(table, start, end)
-    load = _Load(warehouse, table, table)
-    present = distinct_days(load.target.read(days), "crash_date")
-    load.fetch(source, sorted(set(days) - present), own_day_only=True)
-    return load.finish(load.append)
+    Ledger(warehouse, table).roll_back()
+    present = distinct_days(warehouse.table(table).read(days), "crash_date")
+    return _load(warehouse, source, table, table, sorted(set(days) - present), own_day_only=True)
 
 
 def merge_fetches(warehouse: Warehouse, pages: DataFrame, table: str, key: str) -> None:
@@ -106,39 +102,35 @@ def _checked_days(table: str, start: DayLike, end: DayLike) -> list[date]:
     return days
 
 
-class _Load:
-    """One numbered load of a feed into a table: `fetch`, then `finish` by appending or replacing."""
-
-    def __init__(self, warehouse: Warehouse, feed_name: str, table: str):
-        self.warehouse, self.feed_name, self.table = warehouse, feed_name, table
-        self.ledger = Ledger(warehouse, table)
-        self.target = self.ledger.target
-        self.schema = self.target.schema
-        self.number = self.ledger.begin()
-
-    def fetch(self, source: PageSource, days: Sequence[date], own_day_only: bool = False) -> None:
-        pages = source(self.feed_name, days)
-        self.asked = day_list(self.warehouse.spark, days, "slice_date").withColumn("feed", F.lit(self.feed_name))
-        self.fetched = materialize(feed.fetched_days(pages))
-        conformed = feed.conform(feed.slice_pages(pages, self.fetched), self.schema)
-        self.records = feed.staged(feed.refuse_other_days(conformed) if own_day_only else conformed)
-
-    def append(self, days: Sequence[date]) -> None:
-        self.target.append(feed.accepted(self.records), self.number)
-
-    def replace(self, days: Sequence[date]) -> None:
-        self.target.replace_days(days, feed.accepted(self.records))
-
-    def finish(self, store: Callable[[Sequence[date]], None]) -> DataFrame:
-        sliced = [row.slice_date for row in self.fetched.where(F.col("fetched_at").isNotNull()).collect()]
-        if sliced:
-            side_by_side(
-                self.warehouse.spark, lambda: store(sliced), lambda: set_aside(self.warehouse, self.table, self.records)
-            )
-        report = self.ledger.commit(self.number, audit(self.asked, self.fetched, self.records))
-        for day in sorted(report.collect()):
-            if day.slice_date in sliced:
-                log.info("%s %s: %d rows loaded, %d refused", self.table, day.slice_date, day.accepted, day.rejected)
-            else:
-                log.warning("%s %s: no good fetch among %d, day left as it was", self.table, day.slice_date, day.fetches)
-        return report
+def _load(
+    warehouse: Warehouse,
+    source: PageSource,
+    feed_name: str,
+    table: str,
+    days: Sequence[date],
+    own_day_only: bool = False,
+    replace: bool = False,
+) -> DataFrame:
+    """One numbered load: fetch and parse once, store rows and rejects, and only then commit the report."""
+    spark, ledger = warehouse.spark, Ledger(warehouse, table)
+    target, schema, number = ledger.target, ledger.target.schema, ledger.begin()
+
+    pages = source(feed_name, days)
+    fetched = materialize(feed.fetched_days(pages))
+    conformed = feed.conform(feed.slice_pages(pages, fetched), schema)
+    records = feed.staged(feed.refuse_other_days(conformed) if own_day_only else conformed)
+
+    sliced_days = distinct_days(fetched.where(F.col("fetched_at").isNotNull()), "slice_date")
+    if sliced_days:
+        rows = feed.accepted(records)
+        store = partial(target.replace_days, sliced_days, rows) if replace else partial(target.append, rows, number)
+        side_by_side(spark, store, partial(set_aside, warehouse, table, records))
+
+    asked = day_list(spark, days, "slice_date").withColumn("feed", F.lit(feed_name))
+    report = ledger.commit(number, audit(asked, fetched, records))
+    for day in sorted(report.collect()):
+        if day.slice_date in sliced_days:
+            log.info("%s %s: %d rows loaded, %d refused", table, day.slice_date, day.accepted, day.rejected)
+        else:
+            log.warning("%s %s: no good fetch among %d, day left as it was", table, day.slice_date, day.fetches)
+    return report

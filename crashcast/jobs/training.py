@@ -37,14 +37,18 @@ def publish(warehouse: Warehouse, cutoffs: Collection[date], keys: Sequence[str]
     return publish_models(warehouse, warehouse.models(keys).read(cutoffs), cutoffs, keys)
 
 
-def publish_models(warehouse: Warehouse, models: DataFrame, cutoffs: Collection[date], keys: Sequence[str]) -> DataFrame:
+def publish_models(
+    warehouse: Warehouse, models: DataFrame, cutoffs: Collection[date], keys: Sequence[str]
+) -> DataFrame:
     """Like `publish`, for one model per series and cutoff from anywhere. Unfitted series give no row."""
     files = warehouse.forecasts(keys)
     files.publish(next_day_forecasts(models.where(F.col("t0").isNotNull()), *keys, "cutoff"), cutoffs)
     return files.read(cutoffs)
 
 
-def train_and_publish(warehouse: Warehouse, crashes: DataFrame, run_date: DayLike, keys: Sequence[str] = ()) -> DataFrame:
+def train_and_publish(
+    warehouse: Warehouse, crashes: DataFrame, run_date: DayLike, keys: Sequence[str] = ()
+) -> DataFrame:
     """The daily training job. It returns the published rows."""
     cutoff = cutoff_day(run_date)
     train(warehouse, crashes, cutoff, keys)
@@ -85,6 +89,6 @@ def train_uploads(warehouse: Warehouse, files: DataFrame) -> StoredTable:
     """Fit each uploaded file and save its model in place of an earlier one for the same file_id."""
     fitted = fit_models(observations(files), ["file_id"])
     unfitted = {"observations": 0, "observed_days": 0, "status": TOO_SHORT}
-    store = warehouse.table("upload_models", day=None)
-    store.upsert(files.select("file_id").join(fitted, "file_id", "left").fillna(unfitted), ["file_id"])
+    store = warehouse.upload_models()
+    store.upsert(files.select("file_id", "file_name").join(fitted, "file_id", "left").fillna(unfitted), ["file_id"])
     return store

@@ -42,11 +42,12 @@ def import_tables(warehouse: Warehouse, data_dir: str, names: Sequence[str]) ->
 
 
 def create_tables(warehouse: Warehouse, copy_from: str | None = None) -> None:
-    """Create the destinations of the loads, from a folder of input tables or else empty."""
+    """Create the destinations of loads and forecasts, from a folder of input tables or else empty."""
     if copy_from:
         import_tables(warehouse, copy_from, [*FEEDS, "predictions"])
     for table, like in {"crashes": "crashes", "person": "person", "collisions": "person"}.items():
         warehouse.table(table).create(StructType.fromDDL(SCHEMAS[like]))
+    warehouse.predictions().create(StructType.fromDDL(SCHEMAS["predictions"]))
 
 
 def delete_day(warehouse: Warehouse, table: str, day: DayLike) -> None:

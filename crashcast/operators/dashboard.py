@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from crashcast.functions.collisions import INJURED, KILLED, is_located, severity
 from crashcast.functions.numbers import count_delta, round_whole
+from crashcast.operators.days import in_range, on_day
 from crashcast.operators.joins import lookup
+from crashcast.schedule import DayLike
 
 
 def daily_collisions(crashes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -46,13 +48,15 @@ def tiles(forecasts: DataFrame, actuals: DataFrame, keys: Sequence[str] = ()) ->
 
 def as_chart_columns(predictions: DataFrame) -> DataFrame:
     """Forecasts under the names that the chart gives their columns."""
-    return predictions.withColumnsRenamed({"ds": "crash_date", "yhat_lower": "lower_bound", "yhat_upper": "upper_bound"})
+    names = {"ds": "crash_date", "yhat_lower": "lower_bound", "yhat_upper": "upper_bound"}
+    return predictions.withColumnsRenamed(names)
 
 
 def chart(days: DataFrame, predictions: DataFrame) -> DataFrame:
     """Each row of `daily_people` beside every forecast of its day, or beside zeros if there is none."""
-    joined = days.join(as_chart_columns(predictions), "crash_date", "left").withColumn("yhat", round_whole(F.col("yhat")))
-    return joined.select(*days.columns, *[F.zeroifnull(n).alias(n) for n in ("yhat", "lower_bound", "upper_bound")])
+    forecasts = as_chart_columns(predictions).withColumn("yhat", round_whole(F.col("yhat")))
+    shown = [F.zeroifnull(name).alias(name) for name in ("yhat", "lower_bound", "upper_bound")]
+    return days.join(forecasts, "crash_date", "left").select(*days.columns, *shown)
 
 
 def with_people(crashes: DataFrame, person: DataFrame) -> DataFrame:
@@ -75,3 +79,18 @@ def map_points(crashes: DataFrame, person: DataFrame) -> DataFrame:
         KILLED,
         severity().alias("person_injury"),
     )
+
+
+def day_tiles(crashes: DataFrame, predictions: DataFrame, day: DayLike) -> DataFrame:
+    """The citywide `tiles` of one day."""
+    return tiles(on_day(predictions, day, "ds"), daily_collisions(on_day(crashes, day))).drop("ds")
+
+
+def range_chart(person: DataFrame, predictions: DataFrame, start: DayLike, end: DayLike) -> DataFrame:
+    """The `chart` from start to end, in date order. A start after the end is a ValueError."""
+    return chart(daily_people(in_range(person, start, end)), predictions).orderBy("crash_date")
+
+
+def day_map(crashes: DataFrame, person: DataFrame, day: DayLike) -> DataFrame:
+    """The `map_points` of one day."""
+    return map_points(on_day(crashes, day), on_day(person, day)).drop("crash_date")

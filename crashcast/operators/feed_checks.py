@@ -1,8 +1,8 @@
-"""Checks of the feed: what each day delivered, which keys it sends, and where the table differs."""
+"""Checks of the feed: what each day delivered, which keys it sends, and how it differs from the table and itself."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,9 @@ from pyspark.sql.types import StructType
 
 from crashcast.functions.json_text import json_keys
 from crashcast.operators.days import day_spine, in_range
+from crashcast.operators.joins import lookup
 from crashcast.operators.latest import LOADED_AT, current_collisions
+from crashcast.operators.timelines import Timeline, over_timelines
 from crashcast.schedule import DayLike
 from crashcast.session import materialize
 from crashcast.sources import feed
@@ -78,13 +80,41 @@ def table_differences(pages: DataFrame, crashes: DataFrame) -> DataFrame:
     slice_days = days.select(F.col("slice_date").alias("crash_date"))
     from_table = current_collisions(crashes).join(slice_days, "crash_date", "left_semi")
 
-    sides = from_feed.withColumn("is_feed", F.lit(True)).unionByName(from_table.withColumn("is_feed", F.lit(False)))
-    variants = sides.groupBy(*crashes.drop(LOADED_AT).columns).agg(
-        F.bool_or("is_feed").alias("in_feed"), F.bool_or(~F.col("is_feed")).alias("in_table")
-    )
-    difference = (
-        F.when(~F.bool_or("in_table"), "only_in_feed")
-        .when(~F.bool_or("in_feed"), "only_in_table")
-        .when(~F.bool_or(F.col("in_feed") & F.col("in_table")), "changed")
-    )
-    return variants.groupBy("crash_date", "collision_id").agg(difference.alias("difference")).dropna(subset="difference")
+    compared = _compare(from_table.drop(LOADED_AT), from_feed.drop(LOADED_AT), ["crash_date", "collision_id"])
+    difference = F.when(~F.col("in_old"), "only_in_feed").when(~F.col("in_new"), "only_in_table").otherwise("changed")
+    return compared.where(~F.col("agree")).select("crash_date", "collision_id", difference.alias("difference"))
+
+
+def fetch_changes(pages: DataFrame, schema: StructType, key: str) -> DataFrame:
+    """How each good fetch of one feed differs from the good fetch before it of the same day.
+
+    Valid records are told apart by `key`. One is amended if both fetches have it, but in no equal form.
+    """
+
+    def with_previous(timeline: Timeline, rows: DataFrame) -> DataFrame:
+        return timeline.previous(rows, "previous_fetched_at", F.col("fetched_at"))
+
+    good = materialize(feed.fetches(pages).where("good").drop("good"))
+    pairs = materialize(over_timelines(good, feed.DAY, "fetched_at", with_previous).dropna())
+    refetched = lookup(good, pairs.select(*feed.DAY).distinct(), feed.DAY, "left_semi")
+    conformed = feed.conform(lookup(pages, materialize(refetched), feed.FETCH, "left_semi"), schema)
+    rows = materialize(feed.accepted(conformed, *feed.FETCH).drop(LOADED_AT).dropna(subset=key))
+
+    earlier = rows.withColumnRenamed("fetched_at", "previous_fetched_at")
+    old = lookup(earlier, pairs, [*feed.DAY, "previous_fetched_at"], "inner").drop("previous_fetched_at")
+    in_old, in_new, agree = F.col("in_old"), F.col("in_new"), F.col("agree")
+    kinds = {"added": ~in_old, "withdrawn": ~in_new, "amended": in_old & in_new & ~agree, "unchanged": agree}
+    counts = [F.count_if(applies).alias(kind) for kind, applies in kinds.items()]
+    changes = _compare(old, rows, [*feed.FETCH, key]).groupBy(*feed.FETCH).agg(*counts)
+    return pairs.join(changes, feed.FETCH, "left").fillna(0)
+
+
+def _compare(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, whether it is in_old and in_new, and whether the sides agree on at least one whole row.
+
+    Grouping does this without a join, so many copies of a key on both sides do not multiply.
+    """
+    sides = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    presence = [F.bool_or(~F.col("is_new")).alias("in_old"), F.bool_or("is_new").alias("in_new")]
+    forms = sides.groupBy(*old.columns).agg(*presence).withColumn("agree", F.col("in_old") & F.col("in_new"))
+    return forms.groupBy(*keys).agg(*[F.bool_or(name).alias(name) for name in ("in_old", "in_new", "agree")])

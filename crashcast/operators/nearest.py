@@ -10,11 +10,12 @@ from crashcast.functions.geo import SPACE_AXES, arc_of_chord, position_in_space
 from crashcast.operators import boxes
 from crashcast.operators.joins import lookup
 from crashcast.operators.latest import current_collisions
+from crashcast.operators.partitioning import spread_by
 from crashcast.session import materialize
 
 CROWDED_CELL = 512
 # A crowded cell is divided this many ways along each axis.
-_SPLIT = 16
+_SPLIT = 8
 
 
 def fill_zip_codes(crashes: DataFrame, within_m: int = 100, crowd: int = CROWDED_CELL) -> DataFrame:
@@ -52,7 +53,7 @@ def nearest_labels(targets: DataFrame, points: DataFrame, within_m: int, crowd:
         grid = boxes.scaled(grid, 1 / _SPLIT)
         in_crowds = lookup(placed, crowded, ["cell"], "left_semi").withColumn("part", boxes.cell_key(point, grid))
         parts = materialize(in_crowds.groupBy("cell", "part").agg(*boxes.bounding_box(grid)))
-        visible = lookup(placed, crowded, ["cell"], "left_anti").unionByName(parts.select(*placed.columns))
+        visible = lookup(placed, crowded, ["cell"], "left_anti").union(spread_by(parts.select(*placed.columns)))
         best = materialize(_improved(best, searches, visible))
         searches = materialize(_promising_parts(best, lookup(searches, crowded, ["cell"], "left_semi"), parts))
         finer = in_crowds.select("point", "label", F.col("part").alias("cell"))
@@ -82,9 +83,10 @@ def _improved(best: DataFrame, searches: DataFrame, placed: DataFrame) -> DataFr
 def _promising_parts(best: DataFrame, searches: DataFrame, parts: DataFrame) -> DataFrame:
     """The searches of the next pass: one for each part that may beat its target's best match."""
     target = F.col("target")
-    hope = _match(boxes.gap(target, target, F.col("low"), F.col("high"), SPACE_AXES), F.col("label"))
+    gap = boxes.gap(target, target, F.col("low"), F.col("high"), SPACE_AXES)
+    narrowed = searches.join(best, "id").withColumn("limit", F.col("best.distance_m") + 1)
     return (
-        lookup(searches.join(best, "id"), parts, ["cell"], "inner")
-        .where(hope < F.col("best"))
-        .select("id", "target", F.col("part").alias("cell"), (F.col("best.distance_m") + 1).alias("limit"))
+        lookup(narrowed, parts, ["cell"], "inner")
+        .where((gap < F.col("limit")) & (_match(gap, F.col("label")) < F.col("best")))
+        .select("id", "target", F.col("part").alias("cell"), "limit")
     )

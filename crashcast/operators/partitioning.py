@@ -11,14 +11,14 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def fills_all_cores(scan: DataFrame) -> bool:
-    """Whether a file scan has at least as many splits as there are cores."""
-    return scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism
+def is_small_scan(scan: DataFrame) -> bool:
+    """Whether a file scan has so few splits that it leaves at least half of the cores idle."""
+    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
 
 
 def spread_small_scan(scan: DataFrame) -> DataFrame:
-    """Deal a file scan out to all cores if it has fewer splits than that. A large scan is left alone."""
-    return scan if fills_all_cores(scan) else scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)
+    """Deal a small file scan out to all cores. A large one is left alone."""
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if is_small_scan(scan) else scan
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

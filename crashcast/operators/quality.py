@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crashcast.functions.collisions import INJURED, KILLED, has_valid_position, is_located, lacks_zip_code
 from crashcast.functions.dates import minute_of_day
-from crashcast.operators.latest import current_collisions, current_people, latest_rows
+from crashcast.operators.latest import LOADED_AT, current_collisions, current_people, latest_rows
 from crashcast.operators.timelines import Timeline, over_timelines
 
 # A reload that differs in one of these columns is a new version of the collision.
@@ -30,6 +30,17 @@ def monthly_faults(crashes: DataFrame) -> DataFrame:
     )
 
 
+def repeats_per_day(rows: DataFrame) -> DataFrame:
+    """The days that have rows which differ from another one in nothing but loaded_at, and how many."""
+    copies = rows.where(F.col("crash_date").isNotNull()).groupBy(*rows.drop(LOADED_AT).columns).count()
+    return (
+        copies.groupBy("crash_date")
+        .agg(F.sum("count").alias("total_rows"), F.sum(F.col("count") - 1).alias("repeated_rows"))
+        .where(F.col("repeated_rows") > 0)
+        .withColumn("repeated_share", F.col("repeated_rows") / F.col("total_rows"))
+    )
+
+
 def reconcile_daily_counts(crashes: DataFrame, person: DataFrame) -> DataFrame:
     """Per day, the three meanings of "collisions" that training, tiles and chart use, side by side."""
     keys = ["crash_date", "collision_id"]

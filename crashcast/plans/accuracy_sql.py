@@ -4,7 +4,8 @@ from crashcast.plans.common_sql import CURRENT_FORECASTS, ZIP_ACTUALS
 from crashcast.plans.defaults import CALIBRATION_END
 
 FORECASTS_WITH_ACTUALS = f"""
-    SELECT f.*, coalesce(a.crashes, 0) AS actual FROM {CURRENT_FORECASTS} f LEFT JOIN {ZIP_ACTUALS} a USING (zip_code, ds)"""
+    SELECT f.*, coalesce(a.crashes, 0) AS actual
+    FROM {CURRENT_FORECASTS} f LEFT JOIN {ZIP_ACTUALS} a USING (zip_code, ds)"""
 
 MERGED_FORECASTS = """
     SELECT zip_code, ds, cutoff, yhat, yhat_lower, yhat_upper FROM (

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from crashcast.forecasting.accuracy import actuals_for
 from crashcast.jobs import upkeep
 from crashcast.operators import dashboard, sketches
-from crashcast.operators.days import in_range, on_day
 from crashcast.operators.latest import current_forecasts
 from crashcast.plans.defaults import CHART_START, CUTOFF
 from crashcast.plans.workspace import new_warehouse
@@ -17,9 +16,7 @@ from crashcast.sources.tables import read_table
 
 def day_kpi(spark: SparkSession, data_dir: str, day: DayLike = CUTOFF) -> DataFrame:
     """The tiles: one day's collisions, its forecast and their difference."""
-    forecasts = on_day(read_table(spark, data_dir, "predictions"), day, "ds")
-    actuals = dashboard.daily_collisions(on_day(read_table(spark, data_dir, "crashes"), day))
-    return dashboard.tiles(forecasts, actuals).drop("ds")
+    return dashboard.day_tiles(read_table(spark, data_dir, "crashes"), read_table(spark, data_dir, "predictions"), day)
 
 
 def zip_day_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,14 +29,13 @@ def actual_vs_forecast(
     spark: SparkSession, data_dir: str, start: DayLike = CHART_START, end: DayLike = CUTOFF
 ) -> DataFrame:
     """The chart: people and collisions per day beside the forecast and its bounds, in date order."""
-    days = dashboard.daily_people(in_range(read_table(spark, data_dir, "person"), start, end))
-    return dashboard.chart(days, read_table(spark, data_dir, "predictions")).orderBy("crash_date")
+    person, predictions = (read_table(spark, data_dir, name) for name in ("person", "predictions"))
+    return dashboard.range_chart(person, predictions, start, end)
 
 
 def collision_points(spark: SparkSession, data_dir: str, day: DayLike = CUTOFF) -> DataFrame:
     """The map: one day's located collisions with the people involved and a severity class."""
-    crashes, person = (on_day(read_table(spark, data_dir, name), day) for name in ("crashes", "person"))
-    return dashboard.map_points(crashes, person).drop("crash_date")
+    return dashboard.day_map(read_table(spark, data_dir, "crashes"), read_table(spark, data_dir, "person"), day)
 
 
 def collision_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,8 +15,9 @@ from crashcast.operators.partitioning import spread_small_scan
 from crashcast.plans.defaults import FEED_END, FEED_START
 from crashcast.plans.workspace import new_warehouse
 from crashcast.schedule import DayLike
+from crashcast.session import side_by_side
 from crashcast.sources import feed
-from crashcast.sources.tables import FEEDS, read_table, stored_schema
+from crashcast.sources.tables import FEED_KEYS, FEEDS, read_table, stored_schema
 
 
 def received_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +61,16 @@ def feed_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_checks.table_differences(pages, read_table(spark, data_dir, "crashes"))
 
 
+def feed_fetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loading a day only once would miss: records added, withdrawn and amended between its fetches."""
+    pages, schemas = received_pages(spark, data_dir), _destinations(spark, data_dir)
+
+    def changes(name: str) -> DataFrame:
+        return feed_checks.fetch_changes(pages.where(F.col("feed") == name), schemas[name], FEED_KEYS[name])
+
+    return reduce(DataFrame.union, side_by_side(spark, *[partial(changes, name) for name in FEEDS]))
+
+
 def backfill_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each queued backfill call is valid, and how many days it would load."""
     return backfill_calls.check_calls(read_table(spark, data_dir, "backfill_requests"))

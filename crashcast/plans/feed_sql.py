@@ -46,7 +46,8 @@ FEED_RECORDS = f"""
 SLICE_RECORDS = f"""
     WITH {FEED_RECORDS}
     SELECT response_id, position, feed, slice_date,
-           CASE WHEN json_type(record) = 'OBJECT' THEN len(list_distinct(json_keys(record))) END::INT AS key_count, record
+           CASE WHEN json_type(record) = 'OBJECT' THEN len(list_distinct(json_keys(record))) END::INT AS key_count,
+           record
     FROM records WHERE in_slice"""
 
 REJECTED_RECORDS = f"""
@@ -93,7 +94,30 @@ FEED_TABLE_DIFFERENCES = f"""
     FROM sent FULL JOIN kept USING (crash_date, collision_id)
     EXCEPT SELECT crash_date, collision_id, 'changed' FROM (FROM sent INTERSECT FROM kept)"""
 
-_CALLS = f"(SELECT *, {date_text('start_date')} AS start_day, {date_text('end_date')} AS end_day FROM backfill_requests)"
+FETCH_CHANGES = f"""
+    WITH {FEED_RECORDS},
+    pairs AS (
+        SELECT feed, slice_date, fetched_at,
+               lag(fetched_at) OVER (PARTITION BY feed, slice_date ORDER BY fetched_at) AS previous_fetched_at
+        FROM fetches WHERE good QUALIFY previous_fetched_at IS NOT NULL),
+    sent AS (
+        SELECT feed, slice_date, fetched_at, collision_id AS id, to_json(({", ".join(CRASH_COLUMNS)})) AS form
+        FROM crash_records WHERE bad_columns IS NULL
+        UNION ALL SELECT feed, slice_date, fetched_at, unique_id, to_json(({", ".join(PERSON_COLUMNS)}))
+        FROM person_records WHERE bad_columns IS NULL),
+    forms AS (
+        SELECT p.*, id, list(form) FILTER (s.fetched_at = previous_fetched_at) AS earlier,
+               list(form) FILTER (s.fetched_at = p.fetched_at) AS later
+        FROM pairs p LEFT JOIN sent s ON s.feed = p.feed AND s.slice_date = p.slice_date AND id IS NOT NULL
+        GROUP BY ALL)
+    SELECT feed, slice_date, fetched_at, previous_fetched_at,
+           count(later) FILTER (earlier IS NULL) AS added, count(earlier) FILTER (later IS NULL) AS withdrawn,
+           count(*) FILTER (NOT list_has_any(earlier, later)) AS amended,
+           count(*) FILTER (list_has_any(earlier, later)) AS unchanged
+    FROM forms GROUP BY ALL"""
+
+_CALLS = f"""(
+    SELECT *, {date_text("start_date")} AS start_day, {date_text("end_date")} AS end_day FROM backfill_requests)"""
 
 CHECKED_CALLS = f"""
     SELECT backfill_id,

@@ -8,7 +8,8 @@ _IN_RANGE = f"slice_date BETWEEN DATE '{FEED_START}' AND DATE '{LOAD_DAY}'"
 _VALID_CRASHES = f"SELECT {', '.join(CRASH_COLUMNS)}, loaded_at FROM crash_records WHERE bad_columns IS NULL"
 _VALID_PEOPLE = f"SELECT {', '.join(PERSON_COLUMNS)}, loaded_at FROM person_records WHERE bad_columns IS NULL"
 
-BACKFILLED_CRASHES = f"WITH {FEED_RECORDS} SELECT * FROM crashes UNION ALL {_VALID_CRASHES} AND in_slice AND {_IN_RANGE}"
+BACKFILLED_CRASHES = f"""
+    WITH {FEED_RECORDS} SELECT * FROM crashes UNION ALL {_VALID_CRASHES} AND in_slice AND {_IN_RANGE}"""
 
 BACKFILLED_PEOPLE = f"WITH {FEED_RECORDS} {_VALID_PEOPLE} AND in_slice AND {_IN_RANGE}"
 
@@ -27,7 +28,8 @@ MERGED_CRASHES = f"""
     SELECT * FROM {current("versions", CRASH_COLUMNS)}"""
 
 COMPACTED_PEOPLE = f"""
-    SELECT * FROM {CURRENT_PERSON} JOIN (SELECT unique_id, count(*) AS copies FROM person GROUP BY ALL) USING (unique_id)"""
+    SELECT * FROM {CURRENT_PERSON}
+    JOIN (SELECT unique_id, count(*) AS copies FROM person GROUP BY ALL) USING (unique_id)"""
 
 CAUGHT_UP_DAYS = f"""
     WITH {FEED_RECORDS},

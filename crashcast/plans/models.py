@@ -54,16 +54,22 @@ def long_range_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer per scoring request, from the newest model of its zip code."""
-    requests = scoring.parse_requests(read_table(spark, data_dir, "score_requests").drop("received_at"))
-    return scoring.answer(requests.distinct(), newest_models(spark, data_dir))
+    requests = scoring.parse_requests(read_table(spark, data_dir, "score_requests").drop("received_at").distinct())
+    return scoring.answer(requests, newest_models(spark, data_dir))
 
 
 def score_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request replayed against the model that was in force when it arrived."""
-    requests = scoring.parse_requests(read_table(spark, data_dir, "score_requests")).distinct()
+    requests = scoring.parse_requests(read_table(spark, data_dir, "score_requests").distinct())
     return scoring.answer_as_of_arrival(requests, read_table(spark, data_dir, "saved_models"))
 
 
+def retraining_queue(spark: SparkSession, data_dir: str, cutoff: DayLike = CUTOFF) -> DataFrame:
+    """Which zip codes to train next: how often each is asked about, and whether its model is missing or stale."""
+    requests = scoring.parse_requests(read_table(spark, data_dir, "score_requests").distinct())
+    return scoring.demand(requests, newest_models(spark, data_dir, predict.last_history_day()), cutoff)
+
+
 def saved_model_residuals(spark: SparkSession, data_dir: str, days: int = 60) -> DataFrame:
     """Each zip code's newest model beside its observed counts, on the last days that they share."""
     series = daily_series(read_table(spark, data_dir, "crashes"), keys=ZIP)

@@ -11,8 +11,8 @@ def _winners(keys: str) -> str:
 
 def _season(betas: str, period: float) -> str:
     angle = f"2 * pi() * i * (ds - DATE '1970-01-01') / {period}"
-    terms = f"[{betas}[2 * i - 1] * sin({angle}) + {betas}[2 * i] * cos({angle}) FOR i IN range(1, len({betas}) // 2 + 1)]"
-    return f"y_scale * coalesce(list_sum({terms}), 0)"
+    term = f"{betas}[2 * i - 1] * sin({angle}) + {betas}[2 * i] * cos({angle})"
+    return f"y_scale * coalesce(list_sum([{term} FOR i IN range(1, len({betas}) // 2 + 1)]), 0)"
 
 
 def scored(rows: str) -> str:
@@ -36,7 +36,8 @@ MODEL_DAYS = f"SELECT *, unnest(list_append(history_dates, history_dates[-1] + 1
 PARSED_REQUESTS = f"""(
     SELECT *, {date_text("text")} AS ds FROM (
         SELECT request_id, received_at, zip_code,
-               CASE WHEN json_type(doc, '$.feature_1') = 'VARCHAR' THEN json_extract_string(doc, '$.feature_1') END AS text
+               CASE WHEN json_type(doc, '$.feature_1') = 'VARCHAR'
+                    THEN json_extract_string(doc, '$.feature_1') END AS text
         FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM score_requests)))"""
 
 STORED_MODELS = f"SELECT * FROM {STANDING_MODELS} WHERE cutoff = DATE '{MODEL_CUTOFF}'"
@@ -71,6 +72,13 @@ _REQUESTS_WITH_MODEL_IN_FORCE = f"""
 ANSWERS_AS_OF_ARRIVAL = f"""
     SELECT request_id, ds, model_id, yhat, yhat_lower, yhat_upper FROM {scored(_REQUESTS_WITH_MODEL_IN_FORCE)}"""
 
+RETRAINING_QUEUE = f"""
+    SELECT zip_code, count(DISTINCT request_id) AS requests, max(received_at) AS last_received_at, model_id,
+           DATE '{CUTOFF}' - max(history_dates[-1]) AS days_behind,
+           CASE WHEN model_id IS NULL THEN 'no_model' WHEN days_behind > 31 THEN 'stale' ELSE 'fresh' END AS status
+    FROM {PARSED_REQUESTS} LEFT JOIN {NEWEST_MODELS} USING (zip_code)
+    WHERE zip_code IS NOT NULL AND ds IS NOT NULL GROUP BY zip_code, model_id"""
+
 _LAST_SHARED_DAYS = f"""
     SELECT * FROM ({MODEL_DAYS}) JOIN {ZIP_SERIES} USING (zip_code, ds)
     QUALIFY row_number() OVER (PARTITION BY zip_code ORDER BY ds DESC) <= 60"""

@@ -41,6 +41,13 @@ def missing_day_ranges(spark: SparkSession, data_dir: str, last_day: DayLike = L
     return missing_ranges(reduce(DataFrame.union, days), ["table_name"], "crash_date", last_day)
 
 
+def repeated_load_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days whose counts repeated loads have inflated. A share near one half means a day was loaded twice."""
+    repeats = {name: quality.repeats_per_day(read_table(spark, data_dir, name)) for name in FEEDS}
+    named = [days.select(F.lit(name).alias("table_name"), "*") for name, days in repeats.items()]
+    return reduce(DataFrame.union, named)
+
+
 def reporting_lag_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each month's collisions that had arrived after 6, 14, 30, 61 and 120 days."""
     return lateness.lag_curve(read_table(spark, data_dir, "crashes"))

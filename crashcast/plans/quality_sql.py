@@ -1,6 +1,13 @@
 """DuckDB statements of the results in `quality`."""
 
-from crashcast.plans.common_sql import CRASH_COLUMNS, CURRENT_CRASHES, CURRENT_PERSON, MINUTE_OF_DAY, VALID_POSITION
+from crashcast.plans.common_sql import (
+    CRASH_COLUMNS,
+    CURRENT_CRASHES,
+    CURRENT_PERSON,
+    MINUTE_OF_DAY,
+    PERSON_COLUMNS,
+    VALID_POSITION,
+)
 from crashcast.plans.defaults import CUTOFF, LOAD_DAY, PAST_RUN_DATES, RUN_DATE
 
 MONTHLY_FAULTS = f"""
@@ -56,7 +63,8 @@ REVISION_HISTORY = f"""
     FROM changes WINDOW w AS (PARTITION BY collision_id ORDER BY loaded_at)"""
 
 MISSING_RANGES = f"""
-    WITH present AS (SELECT 'crashes' AS table_name, crash_date FROM crashes UNION SELECT 'person', crash_date FROM person),
+    WITH present AS (
+        SELECT 'crashes' AS table_name, crash_date FROM crashes UNION SELECT 'person', crash_date FROM person),
     missing AS (
         SELECT table_name, unnest(generate_series(min(crash_date), DATE '{LOAD_DAY}', INTERVAL 1 DAY))::DATE AS d
         FROM present GROUP BY table_name EXCEPT SELECT * FROM present)
@@ -68,6 +76,15 @@ _FIRST_REPORTS = """
     SELECT min(crash_date) AS ds, min(loaded_at)::DATE - min(crash_date) AS lag_days
     FROM crashes WHERE collision_id IS NOT NULL AND crash_date IS NOT NULL"""
 
+REPEATED_DAYS = f"""
+    SELECT *, repeated_rows / total_rows AS repeated_share FROM (
+        SELECT 'crashes' AS table_name, crash_date, count(*) AS total_rows,
+               count(*) - count(DISTINCT ({", ".join(CRASH_COLUMNS)})) AS repeated_rows
+        FROM crashes GROUP BY crash_date
+        UNION ALL SELECT 'person', crash_date, count(*), count(*) - count(DISTINCT ({", ".join(PERSON_COLUMNS)}))
+        FROM person GROUP BY crash_date)
+    WHERE crash_date IS NOT NULL AND repeated_rows > 0"""
+
 LAG_CURVE = f"""
     SELECT date_trunc('month', ds)::DATE AS month, wait_days, count(*) AS collisions,
            count(*) FILTER (lag_days <= wait_days) AS arrived, arrived / collisions AS arrived_share

@@ -27,7 +27,8 @@ ROLLING_TREND = f"""
     WITH days AS (
         SELECT zip_code, unnest(generate_series(min(ds), DATE '{CUTOFF}', INTERVAL 1 DAY))::DATE AS ds
         FROM {_TRAINING} GROUP BY zip_code),
-    filled AS (SELECT zip_code, ds, coalesce(a.crashes, 0) AS n FROM days LEFT JOIN {ZIP_ACTUALS} a USING (zip_code, ds)),
+    filled AS (
+        SELECT zip_code, ds, coalesce(a.crashes, 0) AS n FROM days LEFT JOIN {ZIP_ACTUALS} a USING (zip_code, ds)),
     summed AS (
         SELECT zip_code, ds, n AS crashes,
                CASE WHEN count(*) OVER short = 7 THEN sum(n) OVER short END::BIGINT AS sum_7,
@@ -47,7 +48,8 @@ SERIES_LINES = rf"""
         SELECT *, [regexp_replace(field, '^"(.*)"$', '\1') FOR field IN string_split(line, ',')] AS f
         FROM lines WHERE line_no > 1 AND line <> ''),
     typed AS (
-        SELECT *, {date_text("f[1]")} AS d, CASE WHEN regexp_full_match(f[2], '-?\d+') THEN TRY_CAST(f[2] AS BIGINT) END AS n
+        SELECT *, {date_text("f[1]")} AS d,
+               CASE WHEN regexp_full_match(f[2], '-?\d+') THEN TRY_CAST(f[2] AS BIGINT) END AS n
         FROM fields)
     SELECT file_id, line_no,
            len(f) = 2 AND length(f[1]) = 10 AND d IS NOT NULL AND (f[2] = '' OR n IS NOT NULL) AS well_formed,

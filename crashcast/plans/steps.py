@@ -75,7 +75,9 @@ def crashes_on_day(spark: SparkSession, data_dir: str, day: DayLike = CUTOFF) ->
     return days.on_day(crash_rows(spark, data_dir), day)
 
 
-def people_in_range(spark: SparkSession, data_dir: str, start: DayLike = CHART_START, end: DayLike = CUTOFF) -> DataFrame:
+def people_in_range(
+    spark: SparkSession, data_dir: str, start: DayLike = CHART_START, end: DayLike = CUTOFF
+) -> DataFrame:
     """The rows behind the chart."""
     return days.in_range(read_table(spark, data_dir, "person"), start, end)
 
@@ -91,8 +93,9 @@ def located_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The citywide forecasts under the names that the chart gives them."""
-    return dashboard.as_chart_columns(read_table(spark, data_dir, "predictions"))
+    """The published zip-code forecasts under the names that the chart gives their columns."""
+    forecasts = read_table(spark, data_dir, "zip_predictions")
+    return dashboard.as_chart_columns(forecasts.select(*ZIP, "ds", *predict.FORECAST_COLUMNS))
 
 
 # Values
@@ -127,8 +130,9 @@ def load_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crash_and_load_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's day as a zoneless timestamp and its load time as a date, so either can be compared."""
-    day_start, loaded_on = F.col("crash_date").cast("timestamp_ntz"), F.col("loaded_at").cast("date")
-    return crash_rows(spark, data_dir).select("collision_id", day_start.alias("day_start"), loaded_on.alias("loaded_on"))
+    day_start = F.col("crash_date").cast("timestamp_ntz").alias("day_start")
+    loaded_on = F.col("loaded_at").cast("date").alias("loaded_on")
+    return crash_rows(spark, data_dir).select("collision_id", day_start, loaded_on)
 
 
 def rounded_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,10 +148,10 @@ def casualty_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current forecast's error as the tiles give it (delta) and as the model review does (diff)."""
-    forecasts = with_actual(current_forecasts(read_table(spark, data_dir, "zip_predictions")), crash_rows(spark, data_dir))
+    forecasts = current_forecasts(read_table(spark, data_dir, "zip_predictions"))
     actual, yhat = F.col("actual"), F.col("yhat")
     errors = {"delta": count_delta(actual, yhat), "diff": residual(actual, yhat)}
-    return forecasts.select(*ZIP, "ds", actual, yhat).withColumns(errors)
+    return with_actual(forecasts, crash_rows(spark, data_dir)).select(*ZIP, "ds", actual, yhat).withColumns(errors)
 
 
 # Counting and joining

@@ -13,9 +13,11 @@ UPLOADED_OBSERVATIONS = f"SELECT file_id, line_no, ds, y FROM ({SERIES_LINES}) W
 
 TYPED_CRASH_RECORDS = f"""
     WITH {FEED_RECORDS}
-    SELECT response_id, position, {", ".join(CRASH_COLUMNS)}, loaded_at, bad_columns FROM crash_records WHERE in_slice"""
+    SELECT response_id, position, {", ".join(CRASH_COLUMNS)}, loaded_at, bad_columns
+    FROM crash_records WHERE in_slice"""
 
-BACKFILL_REPORT = f"SELECT * EXCLUDE (feed) FROM ({LOAD_AUDIT}) WHERE feed = 'crashes' AND slice_date <= DATE '{LOAD_DAY}'"
+BACKFILL_REPORT = f"""
+    SELECT * EXCLUDE (feed) FROM ({LOAD_AUDIT}) WHERE feed = 'crashes' AND slice_date <= DATE '{LOAD_DAY}'"""
 
 ALL_STORED_MODELS = f"SELECT * FROM {STANDING_MODELS}"
 
@@ -27,10 +29,13 @@ CRASHES_UP_TO_CUTOFF = f"SELECT * FROM crashes WHERE crash_date <= DATE '{CUTOFF
 
 LOCATED_CRASHES = "SELECT * FROM crashes WHERE latitude <> 0"
 
-FORECAST_BOUNDS = "SELECT ds AS crash_date, yhat, yhat_lower AS lower_bound, yhat_upper AS upper_bound FROM predictions"
+FORECAST_BOUNDS = """
+    SELECT zip_code, ds AS crash_date, yhat, yhat_lower AS lower_bound, yhat_upper AS upper_bound
+    FROM zip_predictions"""
 
 CRASH_SEVERITIES = f"""
-    SELECT collision_id, number_of_persons_injured, number_of_persons_killed, {SEVERITY} AS person_injury FROM crashes"""
+    SELECT collision_id, number_of_persons_injured, number_of_persons_killed, {SEVERITY} AS person_injury
+    FROM crashes"""
 
 FEED_DATES = f"""
     WITH {FEED_RECORDS}
@@ -44,7 +49,8 @@ LOAD_WINDOWS = """
     SELECT run_date, count(*) AS rows_loaded, run_date - 6 AS load_day, run_date - 61 AS cutoff
     FROM (SELECT loaded_at::DATE AS run_date FROM crashes) GROUP BY run_date"""
 
-CRASH_AND_LOAD_TIMES = "SELECT collision_id, crash_date::TIMESTAMP AS day_start, loaded_at::DATE AS loaded_on FROM crashes"
+CRASH_AND_LOAD_TIMES = """
+    SELECT collision_id, crash_date::TIMESTAMP AS day_start, loaded_at::DATE AS loaded_on FROM crashes"""
 
 ROUNDED_FORECASTS = "SELECT publish_id, yhat, round(yhat) + 0.0 AS shown FROM zip_predictions"
 

@@ -7,68 +7,45 @@ from pyspark.sql import DataFrame, SparkSession
 from crashcast.plans.defaults import RUN_DATE
 from crashcast.plans.workspace import new_warehouse
 from crashcast.schedule import DayLike
-from crashcast.sources.tables import read_table, stored_schema, stream_table
-from crashcast.streaming import alerts, counts, matching, scoring, severity
-from crashcast.streaming.ingest import FeedIngest
-from crashcast.streaming.runner import await_all
+from crashcast.streaming import alerts, counts, ingest, matching, scoring, severity
+from crashcast.streaming.follow import follow
 
 
 def ingest_stream(spark: SparkSession, data_dir: str, run_date: DayLike = RUN_DATE) -> DataFrame:
     """The person feed's latest slices of all days that are old enough to load."""
-    warehouse = new_warehouse(spark, data_dir, "feed_responses")
-    ingest = FeedIngest(warehouse, "person", "person_slices", stored_schema(spark, data_dir, "person"), run_date)
-    await_all(ingest.start(stream_table(spark, data_dir, "feed_responses")))
-    return ingest.target.read()
+    return follow(new_warehouse(spark, data_dir, "feed_responses"), data_dir, ingest.PERSON_TABLE, run_date=run_date)
 
 
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer per scoring request, from models loaded once."""
-    warehouse = new_warehouse(spark, data_dir, "score_requests")
-    requests, saves = stream_table(spark, data_dir, "score_requests"), read_table(spark, data_dir, "saved_models")
-    await_all(scoring.start_scoring(warehouse, requests, saves))
-    return warehouse.table(scoring.ANSWERS_TABLE).read()
+    return follow(new_warehouse(spark, data_dir, "score_requests"), data_dir, scoring.ANSWERS_TABLE)
 
 
 def request_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring service hour by hour: deliveries, requests, invalid ones and those far ahead."""
-    warehouse = new_warehouse(spark, data_dir, "score_requests")
-    await_all(counts.start_traffic(warehouse, stream_table(spark, data_dir, "score_requests")))
-    return warehouse.table(counts.TRAFFIC_TABLE).read()
+    return follow(new_warehouse(spark, data_dir, "score_requests"), data_dir, counts.TRAFFIC_TABLE)
 
 
 def actual_vs_forecast_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """People and collisions of every day beside the forecasts."""
-    warehouse = new_warehouse(spark, data_dir, "person")
-    person, predictions = stream_table(spark, data_dir, "person"), read_table(spark, data_dir, "predictions")
-    await_all(counts.start_chart(warehouse, person, predictions))
-    return warehouse.table(counts.CHART_TABLE).read()
+    return follow(new_warehouse(spark, data_dir, "person"), data_dir, counts.CHART_TABLE)
 
 
 def settled_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct collisions per day that came in time, the late rows, and whether the day has closed."""
-    warehouse = new_warehouse(spark, data_dir, "crashes")
-    await_all(*counts.start_settled_counts(warehouse, stream_table(spark, data_dir, "crashes")))
-    return warehouse.table(counts.SETTLED_TABLE).read()
+    return follow(new_warehouse(spark, data_dir, "crashes"), data_dir, counts.SETTLED_TABLE)
 
 
 def severity_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collisions and casualties per day and severity, counting each collision as last amended."""
-    warehouse = new_warehouse(spark, data_dir, "crashes")
-    await_all(severity.start_severity_totals(warehouse, stream_table(spark, data_dir, "crashes")))
-    return warehouse.table(severity.TOTALS_TABLE).read()
+    return follow(new_warehouse(spark, data_dir, "crashes"), data_dir, severity.TOTALS_TABLE)
 
 
 def collision_people_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person matched with their collision, and when both had first been loaded."""
-    warehouse = new_warehouse(spark, data_dir, "person")
-    crashes, person = stream_table(spark, data_dir, "crashes"), stream_table(spark, data_dir, "person")
-    await_all(matching.start_matching(warehouse, crashes, person))
-    return warehouse.table(matching.MATCHES_TABLE).read()
+    return follow(new_warehouse(spark, data_dir, "person"), data_dir, matching.MATCHES_TABLE)
 
 
 def forecast_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zip codes and days whose collisions passed the upper forecast bound, and when."""
-    warehouse = new_warehouse(spark, data_dir, "crashes")
-    crashes, forecasts = stream_table(spark, data_dir, "crashes"), read_table(spark, data_dir, "zip_predictions")
-    await_all(alerts.start_alerts(warehouse, crashes, forecasts))
-    return warehouse.table(alerts.ALERTS_TABLE).read()
+    return follow(new_warehouse(spark, data_dir, "crashes"), data_dir, alerts.ALERTS_TABLE)

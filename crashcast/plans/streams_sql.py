@@ -11,7 +11,8 @@ PERSON_SLICES = f"""
     WHERE in_slice AND bad_columns IS NULL AND slice_date <= DATE '{LOAD_DAY}'"""
 
 HOURLY_TRAFFIC = f"""
-    SELECT date_trunc('hour', received_at) AS hour_start, count(*) AS deliveries, count(DISTINCT request_id) AS requests,
+    SELECT date_trunc('hour', received_at) AS hour_start, count(*) AS deliveries,
+           count(DISTINCT request_id) AS requests,
            count(DISTINCT request_id) FILTER (ds IS NULL) AS invalid,
            count(DISTINCT request_id) FILTER (ds - received_at::DATE > 365) AS far_ahead
     FROM {PARSED_REQUESTS} GROUP BY 1"""

@@ -66,6 +66,11 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return tested.select(*FILE, "line_no", "cutoff", "ds", "y", *FORECAST_COLUMNS)
 
 
+def backtest_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the error grows, and whether the 80% bounds hold, from one to seven days ahead."""
+    return backtest.accuracy_by_horizon(rolling_backtest(spark, data_dir), FILE)
+
+
 def tune_trend_flexibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a stiff, the default or a loose trend forecasts each uploaded series best."""
     return backtest.compare_flexibilities(observations(read_table(spark, data_dir, "series_files")), FILE)

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from crashcast.sources import folders
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -30,6 +33,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit is used."""
@@ -54,6 +59,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep what a block materializes in a new folder, and remove that folder when the block ends.
+
+    No DataFrame built in the block may be used after it. Results materialized outside any such
+    block stay in the shared folder, since it is not known when their last reader is done.
+    """
+    folder = new_folder(spark, "scratch")
+    token = _scratch.set(folder)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        file_system, location = folders.resolve(spark, folder)
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared folder, and read from there.
 
@@ -61,7 +83,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     true size, so that the result is broadcast in a join only when it really is small.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "step")
+    path = f"{_scratch.get() or shared_folder(spark)}/step-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -76,7 +98,7 @@ def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps as concurrent Spark jobs. All of them end before a failure is raised."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 
 

@@ -1,46 +1,48 @@
-"""Questions about folders, answered by whichever file system Spark uses for the path."""
+"""Folders and small marker files, on whichever file system Spark uses for the path."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and Path of a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The paths below a folder that match a glob pattern."""
     literal_folder = re.sub(r"[][{}*?]", r"\\\g<0>", folder)
-    file_system, location = _resolve(spark, f"{literal_folder}/{pattern}")
+    file_system, location = resolve(spark, f"{literal_folder}/{pattern}")
     return (status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless the path exists."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.createNewFile(location)
 
 
 def set_flag(spark: SparkSession, path: str, value: bool) -> None:
     """Store a flag as a file of one byte or none. A write that is cut off leaves it unset."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.create(location)
     try:
         stream.writeBytes("1" if value else "")

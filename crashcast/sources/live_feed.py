@@ -1,20 +1,8 @@
-"""The open-data service as a Spark data source, for batch and streaming reads.
+"""Fetching day slices from the open-data service, in batch or as a stream.
 
 Executors fetch days in parallel and return one row per page, in the form of the feed_responses
 table. A page that keeps failing is returned with its status, so that it spoils only its own day.
 
-Options:
-
-    url            where the resources lie, such as https://data.example.org/resource
-    resources      feed=resource pairs, joined by commas
-    days           the days to fetch, joined by commas; or else
-    start, end     a range of days. A stream runs from start to the newest day old enough to load
-    run_date       the date from which a stream counts that age; today by default
-    page_size      records per page
-    lanes          tasks that share the pages of one day, for days too large for one task
-    connections    the greatest number of tasks, which limits the load on the service
-    attempts, backoff_seconds, timeout_seconds   how hard to try for one page
-
 Credentials come from the executors' environment, so they appear in no plan, option or log.
 """
 
@@ -34,8 +22,11 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from crashcast import schedule
 from crashcast.session import materialize, ship_with_tasks
@@ -65,39 +56,55 @@ def send(request: urllib.request.Request, timeout_seconds: float) -> tuple[int,
 
 
 @dataclass
-class _Share(InputPartition):
+class Share(InputPartition):
     """The (feed, day, lane) triples of one task. All tasks of a read have the same fetched_at."""
 
     work: list[tuple[str, date, int]]
     fetched_at: datetime
 
 
-class _Fetcher:
-    def __init__(self, options: Mapping[str, str], transport: Transport):
-        missing = [name for name in ("url", "resources") if name not in options]
-        if missing:
-            raise ValueError(f"the feed source needs the options {missing}")
-        if not options["url"].startswith("https://"):
+@dataclass(frozen=True)
+class FeedService:
+    """The service, and how to ask it.
+
+    `url` is where its resources lie, such as https://data.example.org/resource, and `resources`
+    names the one of each feed. `lanes` tasks share the pages of a day, for days too large for one.
+    `connections` limits the number of tasks, and with it the load on the service. `transport`
+    sends a request and may be replaced, for instance to go through a proxy.
+    """
+
+    url: str
+    resources: Mapping[str, str]
+    page_size: int = 50_000
+    lanes: int = 1
+    connections: int = 16
+    attempts: int = 4
+    backoff_seconds: float = 1.0
+    timeout_seconds: float = 120.0
+    transport: Transport = send
+
+    def __post_init__(self) -> None:
+        if not self.url.startswith("https://"):
             raise ValueError("the feed's url must use https, since credentials are sent to it")
-        self.options, self.transport = options, transport
-        self.resources = dict(pair.split("=", 1) for pair in options["resources"].split(","))
-        self.page_size, self.lanes = int(options.get("page_size", 50_000)), int(options.get("lanes", 1))
-        self.connections, self.attempts = int(options.get("connections", 16)), int(options.get("attempts", 4))
         if min(self.page_size, self.lanes, self.connections, self.attempts) < 1:
             raise ValueError("page_size, lanes, connections and attempts must be at least 1")
 
-    def shares(self, days: Sequence[date]) -> list[_Share]:
-        work = list(itertools.product(self.resources, days, range(self.lanes)))
-        tasks = max(min(self.connections, len(work)), 1)
-        now = datetime.now(UTC).replace(tzinfo=None)
-        return [_Share(work[task::tasks], now) for task in range(tasks)]
-
-    def read(self, partition: _Share) -> Iterator[tuple]:
-        for feed, day, lane in partition.work:
+    def shares(self, feeds: Sequence[str], days: Sequence[date]) -> list[Share]:
+        """The work of fetching these feeds and days now, dealt out to tasks."""
+        slices, now = list(itertools.product(feeds, days)), datetime.now(UTC).replace(tzinfo=None)
+        shares = [Share([], now) for _ in range(min(self.connections, len(slices) * self.lanes) or 1)]
+        for lane, (index, (feed, day)) in itertools.product(range(self.lanes), enumerate(slices)):
+            # Every task gets first lanes, which are the busiest, and the lanes of one day lie far apart.
+            shares[(index + lane * len(shares) // self.lanes) % len(shares)].work.append((feed, day, lane))
+        return shares
+
+    def pages(self, share: Share) -> Iterator[tuple]:
+        """Fetch one task's pages. A lane ends with its first short or failed page."""
+        for feed, day, lane in share.work:
             for page in itertools.count(lane, self.lanes):
                 status, body, length = self._page(feed, day, page)
-                identity = hashlib.blake2b(f"{feed} {day} {partition.fetched_at} {page}".encode(), digest_size=8)
-                yield int.from_bytes(identity.digest(), signed=True), feed, day, partition.fetched_at, status, body
+                identity = hashlib.blake2b(f"{feed} {day} {share.fetched_at} {page}".encode(), digest_size=8)
+                yield int.from_bytes(identity.digest(), signed=True), feed, day, share.fetched_at, status, body
                 if length is None or length < self.page_size:
                     break
 
@@ -105,8 +112,8 @@ class _Fetcher:
         """The status, the body and the number of records, which is None if every attempt failed."""
         for attempt in range(self.attempts):
             if attempt:
-                time.sleep(float(self.options.get("backoff_seconds", 1)) * 2 ** (attempt - 1))
-            status, body = self.transport(self._request(feed, day, page), float(self.options.get("timeout_seconds", 120)))
+                time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
+            status, body = self.transport(self._request(feed, day, page), self.timeout_seconds)
             length = _array_length(body) if status == HTTP_OK else None
             if length is not None or status not in _WORTH_RETRYING:
                 break
@@ -120,7 +127,7 @@ class _Fetcher:
             "$limit": self.page_size,
             "$offset": page * self.page_size,
         }
-        url = f"{self.options['url'].rstrip('/')}/{self.resources[feed]}.json?{urllib.parse.urlencode(query)}"
+        url = f"{self.url.rstrip('/')}/{self.resources[feed]}.json?{urllib.parse.urlencode(query)}"
         request = urllib.request.Request(url, headers={"Accept": "application/json"})
         if KEY_VARIABLE in os.environ:
             token = base64.b64encode(f"{os.environ[KEY_VARIABLE]}:{os.environ[SECRET_VARIABLE]}".encode())
@@ -136,31 +143,35 @@ def _array_length(body: str) -> int | None:
     return len(parsed) if isinstance(parsed, list) else None
 
 
-class _BatchReader(_Fetcher, DataSourceReader):
-    def partitions(self) -> list[_Share]:
-        if "days" in self.options:
-            return self.shares([schedule.as_day(day) for day in self.options["days"].split(",") if day])
-        return self.shares(schedule.days_between(self.options["start"], self.options["end"]))
+def fetch_pages(spark: SparkSession, service: FeedService, feeds: Sequence[str], days: Sequence[date]) -> DataFrame:
+    """The pages of these feeds and days. They are stored as they come, so no later step fetches again."""
+    shares, schema = service.shares(feeds, days), StructType.fromDDL(SCHEMAS["feed_responses"])
+    arrow_schema = to_arrow_schema(schema)
 
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in itertools.chain.from_iterable(batch["id"].to_pylist() for batch in batches):
+            for page in service.pages(shares[number]):
+                yield pa.record_batch([[value] for value in page], schema=arrow_schema)
 
-class _StreamReader(_Fetcher, DataSourceStreamReader):
-    """Its offset is the first day that has not been fetched."""
+    return materialize(spark.range(len(shares), numPartitions=len(shares)).mapInArrow(fetch, schema))
 
-    def initialOffset(self) -> dict:
-        return {"next_day": str(schedule.as_day(self.options["start"]))}
-
-    def latestOffset(self) -> dict:
-        too_young = schedule.load_day(self.options.get("run_date") or date.today()) + timedelta(days=1)
-        return {"next_day": max(str(too_young), self.initialOffset()["next_day"])}
 
-    def partitions(self, start: dict, end: dict) -> list[_Share]:
-        return self.shares(schedule.days_between(start["next_day"], end["next_day"])[:-1])
+def live_pages(spark: SparkSession, service: FeedService) -> PageSource:
+    """The service as a page source for the loading jobs."""
+    return lambda feed, days: fetch_pages(spark, service, [feed], days)
 
 
 class LiveFeed(DataSource):
-    """Register it with `spark.dataSource.register(LiveFeed)` and read the format collision_feed.
+    """A stream of pages that fetches each day once it is old enough to load.
 
-    A subclass may replace `transport`, for instance to go through a proxy.
+    Register it with `spark.dataSource.register(LiveFeed)` and read the format collision_feed. Options:
+
+        url          as in FeedService
+        resources    feed=resource pairs, joined by commas
+        start        the first day
+        run_date     the date from which a day's age counts; today by default
+
+    The numeric fields of FeedService are options too, and a subclass may replace `transport`.
     """
 
     transport = staticmethod(send)
@@ -172,21 +183,33 @@ class LiveFeed(DataSource):
     def schema(self) -> str:
         return SCHEMAS["feed_responses"]
 
-    def reader(self, schema) -> DataSourceReader:
-        return _BatchReader(self.options, self.transport)
-
     def streamReader(self, schema) -> DataSourceStreamReader:
-        return _StreamReader(self.options, self.transport)
+        options = dict(self.options)
+        url, pairs, start = (options.pop(name) for name in ("url", "resources", "start"))
+        resources, run_date = dict(pair.split("=", 1) for pair in pairs.split(",")), options.pop("run_date", None)
+        numbers = {name: json.loads(text) for name, text in options.items()}
+        service = FeedService(url, resources, transport=self.transport, **numbers)
+        return _DayReader(service, schedule.as_day(start), run_date)
+
+
+@dataclass
+class _DayReader(DataSourceStreamReader):
+    """Its offset is the first day that has not been fetched."""
 
+    service: FeedService
+    first_day: date
+    run_date: str | None
 
-def live_pages(
-    spark: SparkSession, url: str, resources: Mapping[str, str], source: type[LiveFeed] = LiveFeed, **options
-) -> PageSource:
-    """A page source for the loading jobs. Pages are stored as they come, so no later step fetches again."""
-    spark.dataSource.register(source)
+    def initialOffset(self) -> dict:
+        return {"next_day": str(self.first_day)}
+
+    def latestOffset(self) -> dict:
+        too_young = schedule.load_day(self.run_date or date.today()) + timedelta(days=1)
+        return {"next_day": str(max(too_young, self.first_day))}
 
-    def fetch(feed: str, days: Sequence[date]) -> DataFrame:
-        reader = spark.read.format(source.name()).options(**options)
-        return materialize(reader.load(url=url, resources=f"{feed}={resources[feed]}", days=",".join(map(str, days))))
+    def partitions(self, start: dict, end: dict) -> list[Share]:
+        days = schedule.days_between(start["next_day"], end["next_day"])[:-1]
+        return self.service.shares(list(self.service.resources), days)
 
-    return fetch
+    def read(self, partition: Share) -> Iterator[tuple]:
+        return self.service.pages(partition)

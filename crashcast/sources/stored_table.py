@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from crashcast.functions.dates import is_on_days
 from crashcast.operators.joins import lookup
 from crashcast.operators.latest import latest_rows
-from crashcast.operators.partitioning import fills_all_cores
+from crashcast.operators.partitioning import is_small_scan
 from crashcast.session import literal_rows, materialize
 from crashcast.sources import folders
 
@@ -224,7 +224,7 @@ class StoredTable:
 
     def _needs_shuffle(self, rows: DataFrame, in_date_order: bool) -> bool:
         """A scan that is roughly in date order brings few months to each task, and so makes few files."""
-        return not (in_date_order and self.grain == "month" and fills_all_cores(rows))
+        return not in_date_order or self.grain == "day" or is_small_scan(rows)
 
     def _write(self, rows: DataFrame, shuffle: bool = True) -> None:
         # Rebalancing gives a small period one file and splits a heavy one over many tasks.

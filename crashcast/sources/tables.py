@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-FEEDS = ("crashes", "person")
+# Each feed fills the table of the same name, whose records this column identifies.
+FEED_KEYS = {"crashes": "collision_id", "person": "unique_id"}
+FEEDS = tuple(FEED_KEYS)
 
 SCHEMAS = {
     "crashes": """
@@ -32,7 +34,7 @@ SCHEMAS = {
     "score_requests": "request_id BIGINT, received_at TIMESTAMP_NTZ, zip_code STRING, body STRING",
 }
 
-# A backlog is worked off in micro-batches of this size, which also bounds what one key can bring to a task.
+# A backlog is worked off in micro-batches of this size, so that a restart repeats little.
 MICRO_BATCH_BYTES = 32 * 2**30
 
 
@@ -47,10 +49,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
-    """Read a table as a stream of the files that it has and that are added to it."""
+    """Read a table as a stream of the files that it has and that are added to it.
+
+    Pages of the feed come in batches of any size, since a cut could fall within a fetch.
+    """
+    limit = {} if name == "feed_responses" else {"maxBytesPerTrigger": batch_bytes}
     # A stream refuses the plain path of a single file, but takes a pattern that matches it.
     pattern = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(pattern)
 
 
 def stored_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:

@@ -38,6 +38,10 @@ class Warehouse:
         """The models of the series that these keys name, with one partition per cutoff."""
         return StoredTable(self.spark, f"{self.root}/models/{_level(keys)}", "cutoff", "day")
 
+    def upload_models(self) -> StoredTable:
+        """The model of each uploaded file."""
+        return StoredTable(self.spark, f"{self.root}/models/uploads")
+
     def forecasts(self, keys: Sequence[str] = ()) -> ForecastFiles:
         """The published forecast files of the series that these keys name."""
         return ForecastFiles(self.spark, f"{self.root}/forecasts/{_level(keys)}", tuple(keys))

@@ -6,7 +6,7 @@ beside the plain one. State does the de-duplicating, and a micro-batch costs onl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,6 +25,7 @@ LATE_TABLE = "late_crashes"
 TRAFFIC_TABLE = "hourly_traffic"
 
 FAR_AHEAD_DAYS = 365
+_DAY_AND_ID = ["crash_date", "collision_id"]
 
 
 def _rows_and_firsts(rows: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -37,10 +38,9 @@ def start_chart(
     warehouse: Warehouse, person: DataFrame, predictions: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep CHART_TABLE up to date: people and collisions per day beside the static forecasts."""
-    keys, is_first = ["crash_date", "collision_id"], F.col("is_first")
-    dated = person.where(F.col("crash_date").isNotNull()).select(*keys)
+    dated, is_first = person.where(F.col("crash_date").isNotNull()).select(*_DAY_AND_ID), F.col("is_first")
     days = (
-        _rows_and_firsts(dated, first_copies(dated.dropna(), keys))
+        _rows_and_firsts(dated, first_copies(dated.dropna(), _DAY_AND_ID))
         .groupBy("crash_date")
         .agg(F.count_if(~is_first).alias("people_involved"), F.count_if(is_first).alias("crashes"))
     )
@@ -50,43 +50,46 @@ def start_chart(
     )
 
 
-def start_settled_counts(warehouse: Warehouse, crashes: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-    """Keep SETTLED_TABLE up to date, and divert to LATE_TABLE the rows loaded after their day closed.
+def _is_late() -> Column:
+    """Lateness is read from loaded_at and not from a watermark, so arrival order cannot change it."""
+    return F.datediff(F.col("loaded_at").cast("date"), "crash_date") > REPORT_LAG_DAYS
 
-    Lateness is read from loaded_at and not from a watermark, so arrival order cannot change it.
-    """
-    keys, loaded_on = ["crash_date", "collision_id"], F.col("loaded_at").cast("date")
-    usable = crashes.where(F.col("collision_id").isNotNull() & F.col("crash_date").isNotNull())
-    is_late = F.datediff(loaded_on, "crash_date") > REPORT_LAG_DAYS
+
+def start_settled_counts(warehouse: Warehouse, crashes: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep SETTLED_TABLE up to date: per day the collisions loaded in time, the late rows, and if it has closed."""
+    usable = crashes.dropna(subset=_DAY_AND_ID)
     days = (
-        _rows_and_firsts(usable, first_copies(usable.where(~is_late).select(*keys), keys))
+        _rows_and_firsts(usable, first_copies(usable.where(~_is_late()).select(*_DAY_AND_ID), _DAY_AND_ID))
         .groupBy(F.col("crash_date").alias("ds"))
         .agg(
             F.count_if("is_first").alias("y"),
-            F.count_if(is_late).alias("late_rows"),
-            F.max(loaded_on).alias("newest"),
+            F.count_if(_is_late()).alias("late_rows"),
+            F.max("loaded_at").cast("date").alias("newest"),
         )
     )
-    series, late = warehouse.table(SETTLED_TABLE, day=None), warehouse.table(LATE_TABLE, day=None)
+    series = warehouse.table(SETTLED_TABLE, day=None)
 
     def store(batch: DataFrame, _: int) -> None:
         totals = materialize(batch)
         settled = F.datediff(totals.agg(F.max("newest")).scalar(), "ds") > REPORT_LAG_DAYS
         series.overwrite(totals.select("ds", "y", "late_rows", settled.alias("settled")))
 
-    return [
-        start_stream(warehouse, SETTLED_TABLE, days, store, every, "complete"),
-        start_stream(warehouse, LATE_TABLE, usable.where(is_late), late.append, every),
-    ]
+    return start_stream(warehouse, SETTLED_TABLE, days, store, every, "complete")
+
+
+def start_late_rows(warehouse: Warehouse, crashes: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Divert to LATE_TABLE the rows that were loaded after their day had closed."""
+    late = crashes.dropna(subset=_DAY_AND_ID).where(_is_late())
+    return start_stream(warehouse, LATE_TABLE, late, warehouse.table(LATE_TABLE, day=None).append, every)
 
 
 def start_traffic(warehouse: Warehouse, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep TRAFFIC_TABLE up to date: per hour the deliveries, and the requests in all, invalid and far ahead."""
     is_first, hour = F.col("is_first"), hour_start(F.col("received_at")).alias("hour_start")
     days_ahead = F.datediff("ds", F.col("received_at").cast("date")).alias("days_ahead")
-    requests = parse_requests(deliveries).select("request_id", hour, days_ahead)
+    requests = parse_requests(first_copies(deliveries, ["request_id"])).select(hour, days_ahead)
     hours = (
-        _rows_and_firsts(deliveries.select(hour), first_copies(requests, ["request_id"]))
+        _rows_and_firsts(deliveries.select(hour), requests)
         .groupBy("hour_start")
         .agg(
             F.count_if(~is_first).alias("deliveries"),

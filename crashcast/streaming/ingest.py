@@ -16,6 +16,15 @@ from crashcast.sources import feed
 from crashcast.sources.warehouse import Warehouse
 from crashcast.streaming.runner import start_stream
 
+PERSON_TABLE = "person_slices"
+
+
+def start_person_slices(
+    warehouse: Warehouse, pages: DataFrame, person: DataFrame, every: str | None = None, run_date: DayLike | None = None
+) -> StreamingQuery:
+    """Keep PERSON_TABLE equal to the slices of the person feed. `person` only lends its schema."""
+    return FeedIngest(warehouse, "person", PERSON_TABLE, person.schema, run_date).start(pages, every)
+
 
 class FeedIngest:
     """Keeps `table` equal to the slices of one feed, with the destination's columns and slice_date.

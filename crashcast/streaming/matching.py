@@ -59,13 +59,11 @@ def _new_matches(arrivals: DataFrame) -> DataFrame:
         .agg(F.min(loaded_at).alias("first"), F.max(loaded_at).alias("last"), F.bool_or("is_new").alias("has_new"))
         .withColumn("span", F.explode(F.sequence(F.col("span") - 1, F.col("span") + 1)))
     )
-    times = [
-        F.when(F.col(end).between(loaded_at - reach, loaded_at + reach), F.greatest(end, loaded_at))
-        for end in ("first", "last")
-    ]
+    times = [F.when(F.abs(F.col(end) - loaded_at) <= reach, F.greatest(end, loaded_at)) for end in ("first", "last")]
     return (
         lookup(spanned.where(F.col("unique_id").isNotNull()), collision_loads, ["collision_id", "span"], "inner")
         .where(F.col("is_new") | F.col("has_new"))
-        .select("collision_id", "unique_id", F.least(*times).alias("matched_at"))
+        .groupBy("collision_id", "unique_id")
+        .agg(F.min(F.least(*times)).alias("matched_at"))
         .where(F.col("matched_at").isNotNull())
     )

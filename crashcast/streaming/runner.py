@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from crashcast.session import session_settings
+from crashcast.session import scratch_space, session_settings
 from crashcast.sources.warehouse import Warehouse
 
 # No row is ever too late for these streams, so their state only grows and must not live on the heap.
@@ -36,8 +36,9 @@ def start_stream(
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         # Stateful streams turn adaptive execution off, but the batch work needs it to split hot keys.
-        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with session_settings(session, {"spark.sql.adaptive.enabled": "true"}), scratch_space(session):
             apply(batch, batch_id + 1)
 
     spark = rows.sparkSession

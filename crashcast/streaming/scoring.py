@@ -23,7 +23,7 @@ def start_scoring(
     Each zip code's newest model is picked once, at the start. Restart the stream to use newer ones.
     """
     models = materialize(latest_saves(saves, ["zip_code"]))
-    requests = first_copies(parse_requests(deliveries.drop("received_at")), ["request_id"])
+    requests = parse_requests(first_copies(deliveries.drop("received_at"), ["request_id"]))
     answers = warehouse.table(ANSWERS_TABLE, day=None)
     return start_stream(
         warehouse, ANSWERS_TABLE, requests, lambda batch, load: answers.append(answer(batch, models), load), every

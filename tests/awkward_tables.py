@@ -147,10 +147,12 @@ def _zip_predictions(pick) -> list[dict]:
 
 
 def _files() -> list[dict]:
-    lines = ["2025-01-01,5", '"2025-01-02","-6"', "2025-01-03,", '2025-01-04,""', "", "ds,y", "2025-1-5,1", "2025-02-30,1"]
+    lines = ["2025-01-01,5", '"2025-01-02","-6"', "2025-01-03,", '2025-01-04,""', "", "ds,y"]
+    lines += ["2025-1-5,1", "2025-02-30,1"]
     lines += [" 2025-01-06,1", "2025-01-07,1 ", '"2025-01-08,1', "2025-01-09,1,2", "2025-01-10,1.0", "2025-01-11,+1"]
     lines += [f"2025-01-12,{2**63 - 1}", f"2025-01-13,{2**63}", f"2025-01-14,{-(2**63)}", "0000-01-01,1", "2025-01-15"]
-    contents = ["ds,y", "ds,y\n", "ds,y\n2025-01-01,1\r", "ds,y\n" + "\n".join(lines), "ds,y\r\n" + "\r\n".join(lines) + "\r\n"]
+    contents = ["ds,y", "ds,y\n", "ds,y\n2025-01-01,1\r"]
+    contents += ["ds,y\n" + "\n".join(lines), "ds,y\r\n" + "\r\n".join(lines) + "\r\n"]
     return [{"file_id": number, "file_name": "a.csv", "content": content} for number, content in enumerate(contents)]
 
 

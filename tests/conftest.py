@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import contextlib
 import os
 
 import pytest
@@ -18,7 +19,11 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    return build_session("local[4]", settings)
+    # Started elsewhere, the workers cannot import the package, just as on a cluster without it.
+    with contextlib.chdir(tmp_path_factory.mktemp("start")):
+        session = build_session("local[4]", settings)
+    yield session
+    session.stop()
 
 
 @pytest.fixture(scope="session")

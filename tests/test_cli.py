@@ -1,10 +1,16 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from crashcast.cli import main
+from crashcast.plans.dashboard_sql import CHART, DAY_TILES, MAP_POINTS
+from crashcast.plans.defaults import CHART_START, CUTOFF
+from crashcast.session import shared_folder
 from crashcast.sources.tables import table_path
 from tests.builders import add_file, crash, page, record
+from tests.comparison import assert_same_rows, rows_of, run_sql
 
 
 @pytest.fixture
@@ -12,7 +18,17 @@ def run(warehouse):
     return lambda line: main(["--warehouse", warehouse.root, *line.split()])
 
 
-def test_a_warehouse_from_creation_to_forecast(warehouse, run, tmp_path, capsys):
+@pytest.fixture
+def result(spark, run, tmp_path_factory):
+    def rows(line: str) -> list[tuple]:
+        output = tmp_path_factory.mktemp("output") / "rows"
+        run(f"--output {output} {line}")
+        return rows_of(spark.read.parquet(str(output)))
+
+    return rows
+
+
+def test_a_warehouse_from_creation_to_forecast(warehouse, run, result, tmp_path, capsys):
     pages = [page("crashes", f"2025-05-0{n}", [record(n, f"2025-05-0{n}")] * n) for n in (1, 2)]
     add_file(tmp_path, "feed_responses", [*pages, page("crashes", "2025-05-03", "", status=500)])
     for table, rows in {"crashes": [crash(9, "2025-04-01")], "person": [], "predictions": []}.items():
@@ -28,6 +44,26 @@ def test_a_warehouse_from_creation_to_forecast(warehouse, run, tmp_path, capsys)
     assert warehouse.table("crashes").read().count() == 3
     assert [str(row.ds) for row in warehouse.predictions().read().collect()] == ["2025-05-03"]
     assert "yhat_upper" in capsys.readouterr().out
+    (published,) = warehouse.predictions().read().collect()
+    assert sorted(result("score 2025-05-03 2030-1-1 --run-date 2025-08-01"))[0] == published
+    assert not result("score 2025-05-03 --run-date 2025-08-02")
+    run("compact crashes")
+    assert warehouse.table("current_crashes").read().count() == 2
+
+
+def test_reports_read_the_warehouse(run, result, sample_dir):
+    run(f"init --copy-from {sample_dir}")
+    for command, statement in {"tiles": DAY_TILES, f"chart {CHART_START}": CHART, "map": MAP_POINTS}.items():
+        assert_same_rows(result(f"{command} --day {CUTOFF}"), run_sql(sample_dir, statement)[1])
+
+
+def test_following_a_folder_leaves_no_intermediate_results(spark, warehouse, run, tmp_path):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    for collision_id in (1, 2):
+        run(f"follow severity_totals {add_file(tmp_path, 'crashes', [crash(collision_id)])}")
+    assert warehouse.table("severity_totals").read().first().collisions == 2
+    assert set(shared.iterdir()) == before
 
 
 def test_a_dry_run_needs_no_source(run, capsys):
@@ -39,6 +75,8 @@ def test_files_are_trained_from_a_folder(run, tmp_path, capsys):
     (tmp_path / "counts.csv").write_text("ds,y\n2025-01-01,4\n2025-01-02,4\n")
     run(f"train-files {tmp_path / 'counts.csv'}")
     assert "|2025-01-03|4.0 " in capsys.readouterr().out
+    run("score-files 2026-01-25")
+    assert "|2026-01-25|4.0 " in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("line", ["backfill vehicles 2025-05-01 2025-05-02", "backfill person 2025-13-01 2025-05-02"])

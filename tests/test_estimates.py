@@ -89,7 +89,8 @@ def test_pooled_model_equals_a_poisson_regression_on_all_days(spark):
 
     series = frame(spark, ZIP_SERIES, [row for row in observations if row[2]])
     rows = pooled_forecasts(series, ["zip_code"], CUTOFF).collect()
-    assert sorted(row[:2] for row in rows) == [(c, CUTOFF + timedelta(days=n)) for c in sorted(lengths) for n in range(1, 8)]
+    next_week = [CUTOFF + timedelta(days=ahead) for ahead in range(1, 8)]
+    assert sorted(row[:2] for row in rows) == [(code, ds) for code in sorted(lengths) for ds in next_week]
     for row in rows:
         assert row.yhat == pytest.approx(np.exp(features(row.zip_code, row.ds) @ weights), rel=1e-8)
 

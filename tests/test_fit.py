@@ -57,18 +57,21 @@ def test_fits_agree_with_a_brute_force_solver(spark):
 
 def test_a_planted_series_is_recovered(spark):
     observations = planted(0)
-    np.testing.assert_allclose([row.yhat for row in in_sample(spark, observations)], [y for _, y in observations], atol=0.5)
+    fitted = [row.yhat for row in in_sample(spark, observations)]
+    np.testing.assert_allclose(fitted, [y for _, y in observations], atol=0.5)
 
 
 def test_bounds_cover_four_in_five_days(spark):
     observations = planted(22)
-    inside = [row.yhat_lower <= y <= row.yhat_upper for row, (_, y) in zip(in_sample(spark, observations), observations)]
+    fitted = in_sample(spark, observations)
+    inside = [row.yhat_lower <= y <= row.yhat_upper for row, (_, y) in zip(fitted, observations)]
     assert 0.76 < np.mean(inside) < 0.84
 
 
 def test_degenerate_series_neither_fail_nor_disturb_others(spark):
     constants = {"flat": dated([7] * 90), "zeros": dated([0] * 30), "few": dated([10**9] * 5, step=5)}
-    too_short = {"one row": dated([4]), "one day": dated([4]) + dated([9]), "nulls": dated([1]) + [(None, 2.0), (START, None)]}
+    too_short = {"one row": dated([4]), "one day": dated([4]) + dated([9])}
+    too_short["nulls"] = dated([1]) + [(None, 2.0), (START, None)]
     tiny = {f"{n} rows": dated(np.arange(n) ** 2 % 7, step=3) for n in range(2, 30)}
     rows = next_days(spark, constants | too_short | tiny | {"normal": planted(22, 100)})
 

@@ -14,10 +14,10 @@ import pytest
 from crashcast.jobs.loading import backfill
 from crashcast.session import ship_with_tasks
 from crashcast.sources import live_feed
-from crashcast.sources.live_feed import LiveFeed, live_pages
+from crashcast.sources.live_feed import FeedService, LiveFeed, live_pages
 from crashcast.streaming.ingest import FeedIngest
 from crashcast.streaming.runner import await_all
-from tests.builders import schema_of
+from tests.builders import day, schema_of
 
 ship_with_tasks(__name__)
 
@@ -39,17 +39,19 @@ class StandIn(LiveFeed):
     transport = staticmethod(service)
 
 
-def fetch(transport, **options) -> list[tuple]:
-    source = LiveFeed({**OPTIONS, **options})
-    source.transport = transport
-    reader = source.reader(None)
-    return [row for partition in reader.partitions() for row in reader.read(partition)]
+def feed_service(transport, url=URL, **settings) -> FeedService:
+    return FeedService(url, {"person": "abcd-1234"}, page_size=2, backoff_seconds=0, transport=transport, **settings)
 
 
-@pytest.mark.parametrize("lanes", ["1", "3"])
+def fetch(transport, on="2025-05-01", **settings) -> list[tuple]:
+    client = feed_service(transport, **settings)
+    return [page for share in client.shares(["person"], [day(on)]) for page in client.pages(share)]
+
+
+@pytest.mark.parametrize("lanes", [1, 3])
 @pytest.mark.parametrize("records", [1, 4, 9])
 def test_paging_brings_every_record_once(records, lanes):
-    pages = fetch(service, days=f"2025-05-0{records}", lanes=lanes, connections="2")
+    pages = fetch(service, f"2025-05-0{records}", lanes=lanes, connections=2)
     assert sorted(int(record["unique_id"]) for page in pages for record in json.loads(page[5])) == list(range(records))
     assert len({page[0] for page in pages}) == len(pages) and len({page[3] for page in pages}) == 1
 
@@ -59,7 +61,7 @@ def test_a_request_has_a_date_filter_and_credentials(monkeypatch):
     monkeypatch.setenv(live_feed.KEY_VARIABLE, "name")
     monkeypatch.setenv(live_feed.SECRET_VARIABLE, "word")
     transport = mock.Mock(return_value=(200, "[]"))
-    fetch(transport, start="2025-05-01", end="2025-05-01")
+    fetch(transport)
     request = transport.call_args.args[0]
     assert urllib.parse.unquote_plus(request.full_url) == (
         f"{URL}/abcd-1234.json?$where=crash_date = '2025-05-01T00:00:00'&$order=:id&$limit=2&$offset=0"
@@ -69,13 +71,14 @@ def test_a_request_has_a_date_filter_and_credentials(monkeypatch):
 
 def test_passing_faults_are_retried_and_refusals_are_not():
     flaky = mock.Mock(side_effect=[(429, ""), (0, "timed out"), (200, '[{"cut'), (200, "[{}]")])
-    assert [page[4:] for page in fetch(flaky, days="2025-05-01")] == [(200, "[{}]")]
+    assert [page[4:] for page in fetch(flaky)] == [(200, "[{}]")]
     refusing = mock.Mock(return_value=(403, "Forbidden"))
-    assert [page[4] for page in fetch(refusing, days="2025-05-01")] == [403] and refusing.call_count == 1
+    assert [page[4] for page in fetch(refusing)] == [403] and refusing.call_count == 1
 
 
 @pytest.mark.parametrize(
-    ("error", "status"), [(urllib.error.HTTPError(URL, 503, "busy", {}, None), 503), (TimeoutError(), live_feed.NO_RESPONSE)]
+    ("error", "status"),
+    [(urllib.error.HTTPError(URL, 503, "busy", {}, None), 503), (TimeoutError(), live_feed.NO_RESPONSE)],
 )
 def test_errors_become_statuses(error, status):
     with mock.patch("urllib.request.urlopen", side_effect=error):
@@ -84,12 +87,12 @@ def test_errors_become_statuses(error, status):
 
 def test_credentials_are_never_sent_in_the_clear():
     with pytest.raises(ValueError, match="https"):
-        fetch(service, url="http://data.example.org", days="2025-05-01")
+        fetch(service, url="http://data.example.org")
 
 
 def test_backfill_from_the_service_skips_only_the_failed_day(spark, warehouse):
     table = warehouse.table("person").create(schema_of("person"))
-    source = live_pages(spark, URL, {"person": "abcd-1234"}, StandIn, page_size=2, backoff_seconds=0)
+    source = live_pages(spark, feed_service(service))
     report = backfill(warehouse, source, "person", "2025-05-02", "2025-05-05")
     assert [row.status for row in sorted(report.collect())] == ["loaded", "failed", "loaded", "loaded"]
     assert table.read().count() == 2 + 4 + 5

@@ -64,7 +64,13 @@ def test_a_stopped_backfill_resumes_with_any_range(warehouse, source, table):
 
 
 @pytest.mark.parametrize(
-    "arguments", [("Crashes", FIRST, LAST), ("crashes", "2025-02-30", LAST), ("person", FIRST, "20250505"), ("person", None, LAST)]
+    "arguments",
+    [
+        ("Crashes", FIRST, LAST),
+        ("crashes", "2025-02-30", LAST),
+        ("person", FIRST, "20250505"),
+        ("person", None, LAST),
+    ],
 )
 def test_bad_arguments_are_refused_also_in_a_dry_run(warehouse, arguments):
     with pytest.raises(ValueError):

@@ -25,7 +25,8 @@ def conformed(spark, schema: str, records: list[str]) -> list:
 
 def test_only_a_complete_strict_array_is_a_good_body(spark):
     good = ["[]", ' [1, "a", null, {"b": [2]}]\r\n', "[[]]"]
-    bad = [None, "", "[", "[1,]", "[]]", "[] []", "[],[]", '[],"a":[]', "['a']", "[NaN]", "[01]", '["a\tb"]', "{}", "null"]
+    bad = [None, "", "[", "[1,]", "[]]", "[] []", "[],[]", '[],"a":[]']
+    bad += ["['a']", "[NaN]", "[01]", '["a\tb"]', "{}", "null"]
     assert applied(spark, is_json_array, good + bad) == [True] * len(good) + [False] * len(bad)
 
 
@@ -37,7 +38,8 @@ def test_elements_keep_their_json_text(spark):
 
 def test_repeated_keys_count_once_and_the_last_value_holds(spark):
     assert applied(spark, json_keys, ['{"a":1,"a":null,"A":{"b":2}}', "[]", '"{}"']) == [["a", "A"], None, None]
-    assert applied(spark, lambda text: json_string_member(text, "a"), ['{"a":1,"a":"x"}', '{"a":"x","a":1}']) == ["x", None]
+    bodies = ['{"a":1,"a":"x"}', '{"a":"x","a":1}']
+    assert applied(spark, lambda text: json_string_member(text, "a"), bodies) == ["x", None]
 
 
 def test_a_very_long_value_is_read_whole(spark):

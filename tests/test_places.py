@@ -56,13 +56,17 @@ def test_a_hotspot_may_be_a_long_diagonal(spark):
     cells = [(1000 - step, step - 300) for step in range(600)] + [(1002, -300)]
     rows = [crash(n, latitude=(y + 0.5) / 512, longitude=(x + 0.5) / 512) for n, (y, x) in enumerate(cells)]
     found = rows_of(find_hotspots(frame(spark, "crashes", rows), min_collisions=1))
-    assert_same_rows(found, [(*cell, 1, 401, 299, 600, 600) for cell in cells[:-1]] + [(1002, -300, 1, 1002, -300, 1, 1)])
+    diagonal = [(*cell, 1, 401, 299, 600, 600) for cell in cells[:-1]]
+    assert_same_rows(found, [*diagonal, (1002, -300, 1, 1002, -300, 1, 1)])
 
 
 @pytest.mark.parametrize("crowd", [2, 256])
 def test_nearest_zip_code(spark, crowd):
     rng = random.Random(9)
-    rows = [crash(n, zip_code=rng.choice([None, " ", f"{rng.randrange(99):02}"]), **scattered(rng, 0.004)) for n in range(900)]
+    rows = [
+        crash(n, zip_code=rng.choice([None, " ", f"{rng.randrange(99):02}"]), **scattered(rng, 0.004))
+        for n in range(900)
+    ]
     distances = np.floor(metres_apart(rows) + 0.5).astype(int)
     donors = [n for n, row in enumerate(rows) if (row["zip_code"] or "").strip()]
     expected = []

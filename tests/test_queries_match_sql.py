@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from crashcast.plans import (
@@ -38,6 +40,7 @@ STATEMENTS = {
     feed.load_audit: feed_sql.LOAD_AUDIT,
     feed.feed_schema_drift: feed_sql.SCHEMA_DRIFT,
     feed.feed_table_diff: feed_sql.FEED_TABLE_DIFFERENCES,
+    feed.feed_fetch_changes: feed_sql.FETCH_CHANGES,
     feed.backfill_dry_run: feed_sql.CHECKED_CALLS,
     feed.backfill_day_plan: feed_sql.PLANNED_DAYS,
     loading.backfill_crashes: loading_sql.BACKFILLED_CRASHES,
@@ -68,6 +71,7 @@ STATEMENTS = {
     quality.collision_integrity_check: quality_sql.CONTRADICTIONS,
     quality.crash_revision_history: quality_sql.REVISION_HISTORY,
     quality.missing_day_ranges: quality_sql.MISSING_RANGES,
+    quality.repeated_load_days: quality_sql.REPEATED_DAYS,
     quality.reporting_lag_curve: quality_sql.LAG_CURVE,
     quality.nowcast_recent_days: quality_sql.NOWCAST,
     quality.training_series_vintages: quality_sql.VINTAGES,
@@ -82,6 +86,7 @@ STATEMENTS = {
     models.forecast_components: models_sql.FORECAST_COMPONENTS,
     models.score_dates: models_sql.ANSWERS,
     models.score_as_of_request: models_sql.ANSWERS_AS_OF_ARRIVAL,
+    models.retraining_queue: models_sql.RETRAINING_QUEUE,
     models.saved_model_residuals: models_sql.MODEL_RESIDUALS,
     models.model_drift: models_sql.MODEL_DRIFT,
     models.best_model_per_zip: models_sql.BEST_MODELS,
@@ -142,12 +147,30 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+def run_selected(request, spark, data_dir: str) -> dict:
+    """Run the queries of the selected tests a few at a time, since each alone leaves most cores idle."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    queries = [test.callspec.params["query"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in queries}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir) -> dict:
+    return run_selected(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir) -> dict:
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/Denver"}):
+        return run_selected(request, spark, awkward_dir)
+
+
 @each_query
-def test_on_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, STATEMENTS[query])
+def test_on_sample_tables(sample_results, sample_dir, query):
+    assert_matches_sql(sample_results[query].result(), sample_dir, STATEMENTS[query])
 
 
 @each_query
-def test_on_awkward_tables_in_a_zone_with_summer_time(spark, awkward_dir, query):
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/Denver"}):
-        assert_matches_sql(query(spark, awkward_dir), awkward_dir, STATEMENTS[query])
+def test_on_awkward_tables_in_a_zone_with_summer_time(awkward_results, awkward_dir, query):
+    assert_matches_sql(awkward_results[query].result(), awkward_dir, STATEMENTS[query])

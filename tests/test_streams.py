@@ -3,47 +3,35 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable
-from typing import NamedTuple
 
 import pyarrow.parquet as pq
 import pytest
 
 from crashcast.plans import dashboard_sql, models_sql, streams_sql
-from crashcast.sources.tables import SCHEMAS, read_table, stream_table, table_path
-from crashcast.streaming import alerts, counts, matching, scoring, severity
-from crashcast.streaming.ingest import FeedIngest
-from crashcast.streaming.runner import await_all
+from crashcast.sources.tables import SCHEMAS, table_path
+from crashcast.streaming import alerts, counts, ingest, matching, scoring, severity
+from crashcast.streaming.follow import STREAMS, follow
 from tests.awkward_tables import write_awkward_tables
-from tests.builders import add_file, crash, page, record, schema_of
+from tests.builders import add_file, crash, page, record
 from tests.comparison import assert_matches_sql
 from tests.stops import stopped_at_write
 
 PARTS = 3
 
+STATEMENTS = {
+    ingest.PERSON_TABLE: streams_sql.PERSON_SLICES,
+    scoring.ANSWERS_TABLE: models_sql.ANSWERS,
+    counts.TRAFFIC_TABLE: streams_sql.HOURLY_TRAFFIC,
+    counts.CHART_TABLE: dashboard_sql.CHART_OF_ALL_DAYS,
+    counts.SETTLED_TABLE: streams_sql.SETTLED_SERIES,
+    severity.TOTALS_TABLE: streams_sql.SEVERITY_TOTALS,
+    matching.MATCHES_TABLE: streams_sql.MATCHED_PEOPLE,
+    alerts.ALERTS_TABLE: streams_sql.ALERTS,
+}
 
-class Case(NamedTuple):
-    table: str
-    start: Callable
-    streamed: list[str]
-    static: list[str]
-    statement: str
 
-
-def start_ingest(warehouse, pages, run_date="2025-08-01"):
-    return FeedIngest(warehouse, "person", "slices", schema_of("person"), run_date).start(pages)
-
-
-CASES = [
-    Case("slices", start_ingest, ["feed_responses"], [], streams_sql.PERSON_SLICES),
-    Case(scoring.ANSWERS_TABLE, scoring.start_scoring, ["score_requests"], ["saved_models"], models_sql.ANSWERS),
-    Case(counts.TRAFFIC_TABLE, counts.start_traffic, ["score_requests"], [], streams_sql.HOURLY_TRAFFIC),
-    Case(counts.CHART_TABLE, counts.start_chart, ["person"], ["predictions"], dashboard_sql.CHART_OF_ALL_DAYS),
-    Case(counts.SETTLED_TABLE, counts.start_settled_counts, ["crashes"], [], streams_sql.SETTLED_SERIES),
-    Case(severity.TOTALS_TABLE, severity.start_severity_totals, ["crashes"], [], streams_sql.SEVERITY_TOTALS),
-    Case(matching.MATCHES_TABLE, matching.start_matching, ["crashes", "person"], [], streams_sql.MATCHED_PEOPLE),
-    Case(alerts.ALERTS_TABLE, alerts.start_alerts, ["crashes"], ["zip_predictions"], streams_sql.ALERTS),
-]
+def catch_up(warehouse, folder, table: str, run_date: str = "2025-08-01"):
+    return follow(warehouse, str(folder), table, **({"run_date": run_date} if table == ingest.PERSON_TABLE else {}))
 
 
 def part_of(table: str, number: int, row: dict) -> int:
@@ -52,53 +40,48 @@ def part_of(table: str, number: int, row: dict) -> int:
     return zlib.crc32(repr(identity).encode()) % PARTS
 
 
-@pytest.mark.parametrize("case", CASES, ids=lambda case: case.table)
-def test_scrambled_batches_with_a_stop(spark, warehouse, tmp_path, case):
-    whole, arriving = write_awkward_tables(tmp_path / "whole"), str(tmp_path / "arriving")
-
-    def run():
-        streams = [stream_table(spark, arriving, name) for name in case.streamed]
-        started = case.start(warehouse, *streams, *[read_table(spark, whole, name) for name in case.static])
-        await_all(*(started if isinstance(started, list) else [started]))
-
+@pytest.mark.parametrize("table", STREAMS)
+def test_scrambled_batches_with_a_stop(warehouse, tmp_path, table):
+    whole, arriving, job = write_awkward_tables(tmp_path / "whole"), tmp_path / "arriving", STREAMS[table]
+    for name in job.static:
+        add_file(arriving, name, pq.read_table(table_path(whole, name)).to_pylist())
     for part in range(PARTS):
-        for name in case.streamed:
+        for name in job.streamed:
             rows = pq.read_table(table_path(whole, name)).to_pylist()
             add_file(arriving, name, [row for number, row in enumerate(rows) if part_of(name, number, row) == part])
         if part == 1:
-            with stopped_at_write(case.table):
-                run()
+            with stopped_at_write(table):
+                catch_up(warehouse, arriving, table)
         else:
-            run()
-    assert_matches_sql(warehouse.table(case.table).read(), whole, case.statement)
+            catch_up(warehouse, arriving, table)
+    assert_matches_sql(warehouse.table(table).read(), whole, STATEMENTS[table])
 
 
-@pytest.mark.parametrize("case", CASES, ids=lambda case: case.table)
-def test_empty_input_gives_an_empty_table(spark, warehouse, tmp_path, case):
+@pytest.mark.parametrize("table", STREAMS)
+def test_empty_input_gives_an_empty_table(warehouse, tmp_path, table):
     for name in SCHEMAS:
         folder = add_file(tmp_path / "empty", name, [])
-    streams = [stream_table(spark, folder, name) for name in case.streamed]
-    started = case.start(warehouse, *streams, *[read_table(spark, folder, name) for name in case.static])
-    await_all(*(started if isinstance(started, list) else [started]))
-    assert_matches_sql(warehouse.table(case.table).read(), folder, case.statement)
+    assert_matches_sql(catch_up(warehouse, folder, table), folder, STATEMENTS[table])
 
 
-def test_young_days_wait_and_an_empty_fetch_clears_a_day(spark, warehouse, tmp_path):
+def test_young_days_wait_and_an_empty_fetch_clears_a_day(warehouse, tmp_path):
     def loaded_on(run_date: str) -> list[int]:
-        await_all(start_ingest(warehouse, stream_table(spark, str(tmp_path), "feed_responses"), run_date))
-        return sorted(row.collision_id for row in warehouse.table("slices").read().collect())
+        slices = catch_up(warehouse, tmp_path, ingest.PERSON_TABLE, run_date)
+        return sorted(row.collision_id for row in slices.collect())
 
-    add_file(tmp_path, "feed_responses", [page("person", f"2025-07-{n}", [record(n, "2025-07-01"), 0]) for n in (26, 27)])
+    add_file(tmp_path, "person", [])
+    pages = [page("person", f"2025-07-{n}", [record(n, "2025-07-01"), 0]) for n in (26, 27)]
+    add_file(tmp_path, "feed_responses", pages)
     assert loaded_on("2025-08-01") == [26]
     assert loaded_on("2025-08-02") == [26, 27]
     add_file(tmp_path, "feed_responses", [page("person", "2025-07-26", [], fetched="2025-08-02T09:00")])
     assert loaded_on("2025-08-02") == [27]
-    assert [row.slice_date.day for row in warehouse.rejects("slices").read().collect()] == [27]
+    assert [row.slice_date.day for row in warehouse.rejects(ingest.PERSON_TABLE).read().collect()] == [27]
 
 
-def test_an_amendment_empties_the_day_it_leaves_despite_a_stop(spark, warehouse, tmp_path):
+def test_an_amendment_empties_the_day_it_leaves_despite_a_stop(warehouse, tmp_path):
     def run():
-        await_all(severity.start_severity_totals(warehouse, stream_table(spark, str(tmp_path), "crashes")))
+        catch_up(warehouse, tmp_path, severity.TOTALS_TABLE)
 
     add_file(tmp_path, "crashes", [crash(1, "2025-01-05", injured=1)])
     run()
@@ -110,8 +93,8 @@ def test_an_amendment_empties_the_day_it_leaves_despite_a_stop(spark, warehouse,
     assert (str(row.crash_date), row.severity, row.collisions) == ("2025-03-09", "Death", 1)
 
 
-def test_late_rows_are_diverted(spark, warehouse, tmp_path):
+def test_late_rows_are_diverted(warehouse, tmp_path):
     add_file(tmp_path, "crashes", [crash(1, loaded="2025-08-01T23:59"), *[crash(2, loaded="2025-08-02T00:00")] * 2])
-    await_all(*counts.start_settled_counts(warehouse, stream_table(spark, str(tmp_path), "crashes")))
+    catch_up(warehouse, tmp_path, counts.SETTLED_TABLE)
     assert [row.collision_id for row in warehouse.table(counts.LATE_TABLE).read().collect()] == [2, 2]
     assert warehouse.table(counts.SETTLED_TABLE).read().first()[1:] == (1, 2, True)

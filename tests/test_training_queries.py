@@ -11,6 +11,7 @@ import pytest
 from crashcast.plans import loading, training
 from crashcast.plans.defaults import CUTOFF
 from tests.builders import add_file, crash, day, page, person, record, series_file
+from tests.comparison import assert_same_rows, rows_of
 from tests.slow_model import SlowModel
 
 RNG = np.random.default_rng(3)
@@ -27,16 +28,19 @@ SHORT = [(ds, int(RNG.poisson(9))) for ds in DAYS[:70]]
 
 def counts(cutoff=CUTOFF, **wanted):
     rows = [row for row in CRASHES if all(row.get(name) == value for name, value in wanted.items())]
-    return sorted(Counter(row["crash_date"] for row in rows if row["crash_date"] and row["crash_date"] <= cutoff).items())
+    days = [row["crash_date"] for row in rows]
+    return sorted(Counter(ds for ds in days if ds and ds <= cutoff).items())
 
 
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("tables")
-    files = [series_file(1, LONG), series_file(2, SHORT), series_file(3, []), series_file(4, [(DAYS[0], 1), (DAYS[1], "")])]
+    files = [series_file(1, LONG), series_file(2, SHORT), series_file(3, [])]
+    files.append(series_file(4, [(DAYS[0], 1), (DAYS[1], "")]))
     add_file(folder, "series_files", files)
     add_file(folder, "person", [person(1, 1)])
-    add_file(folder, "predictions", [{"ds": day("2025-05-30"), "yhat": 1.0}, {"ds": day("2025-05-01")}, {"ds": None}] * 2)
+    forecasts = [{"ds": day("2025-05-30"), "yhat": 1.0}, {"ds": day("2025-05-01")}, {"ds": None}]
+    add_file(folder, "predictions", forecasts * 2)
     add_file(folder, "feed_responses", [page("crashes", "2025-07-26", [record(9, "2025-07-26")] * 2 + [7])])
     return add_file(folder, "crashes", CRASHES)
 
@@ -91,7 +95,8 @@ def test_one_observed_day_gives_no_forecast(spark, tmp_path):
 
 def test_every_upload_gets_a_row(spark, data_dir):
     rows = sorted(training.train_from_csv(spark, data_dir).collect())
-    assert [tuple(row)[:3] for row in rows] == [(1, len(LONG), "ok"), (2, 70, "ok"), (3, 0, "too_short"), (4, 1, "too_short")]
+    outcomes = [(1, len(LONG), "ok"), (2, 70, "ok"), (3, 0, "too_short"), (4, 1, "too_short")]
+    assert [tuple(row)[:3] for row in rows] == outcomes
     SlowModel(LONG).assert_agrees(rows[0])
     SlowModel(SHORT).assert_agrees(rows[1])
     assert tuple(rows[2])[3:] == tuple(rows[3])[3:] == (None,) * 4
@@ -110,6 +115,17 @@ def test_backtest_forecasts_each_week_from_the_days_before(spark, data_dir):
     assert not rows
 
 
+def test_the_backtest_summary_weighs_each_series_equally(spark, data_dir):
+    tested = training.rolling_backtest(spark, data_dir).toPandas()
+    tested["days_ahead"] = [(ds - cutoff).days for ds, cutoff in zip(tested.ds, tested.cutoff)]
+    error, covered = tested.yhat - tested.y, tested.y.between(tested.yhat_lower, tested.yhat_upper)
+    graded = tested[["days_ahead", "file_id"]].assign(bias=error, mae=error.abs(), coverage=covered)
+    per_series = graded.groupby(["days_ahead", "file_id"]).mean()
+    expected = [(ahead, len(series), *series.mean()) for ahead, series in per_series.groupby("days_ahead")]
+    assert len(expected) == 7
+    assert_same_rows(rows_of(training.backtest_by_horizon(spark, data_dir)), expected)
+
+
 def test_tuning_picks_the_scale_with_the_least_held_out_error(spark, data_dir):
     rows = {row.candidate: row for row in training.tune_trend_flexibility(spark, data_dir).collect()}
     held_out = [pair for pair in LONG if (LAST_OBSERVED - pair[0]).days < 28]
