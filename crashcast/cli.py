@@ -77,9 +77,11 @@ def _train_files(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return next_day_forecasts(models, "file_name", "status")
 
 
-def _daily_run(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+def _daily_run(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load both feeds, retrain, publish and merge the forecast."""
-    return daily.run_day(warehouse, _source(warehouse, args), args.run_date)
+    _report(daily.run_day(warehouse, _source(warehouse, args), args.run_date), args.output)
+    if failed := daily.failed_feeds(warehouse, args.run_date):
+        raise SystemExit(f"could not fetch {' and '.join(failed)}; run the command again to retry")
 
 
 def _score(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:

@@ -38,10 +38,16 @@ def with_actual(forecasts: DataFrame, crashes: DataFrame) -> DataFrame:
 
 def monthly_accuracy(forecasts: DataFrame, crashes: DataFrame) -> DataFrame:
     """Per zip code and month: errors, coverage of the bounds, and the error of repeating last week."""
-    actuals = actuals_for(forecasts, crashes, (0, _WEEK))
-    week_later = actuals.select("zip_code", F.date_add("ds", _WEEK).alias("ds"), F.col("crashes").alias("naive"))
-    days = forecasts.join(actuals, ZIP_DAY, "left").join(week_later, ZIP_DAY, "left").fillna(0, ["crashes", "naive"])
-    actual = F.col("crashes")
+    # Each count is the actual of its own day and the naive forecast of the day a week later.
+    lags = {"actual": 0, "naive": _WEEK}
+    counts = (
+        actuals_for(forecasts, crashes, list(lags.values()))
+        .withColumn("lag", F.explode(F.lit(list(lags.values()))))
+        .groupBy("zip_code", F.date_add("ds", "lag").alias("ds"))
+        .agg(*[F.sum(F.when(F.col("lag") == lag, F.col("crashes"))).alias(name) for name, lag in lags.items()])
+    )
+    days = forecasts.join(counts, ZIP_DAY, "left").fillna(0, list(lags))
+    actual = F.col("actual")
     error = actual - F.col("yhat")
     return days.groupBy("zip_code", F.trunc("ds", "month").alias("month")).agg(
         F.count("*").alias("days"),

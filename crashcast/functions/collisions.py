@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 INJURED = "number_of_persons_injured"
 KILLED = "number_of_persons_killed"
 
+# The severity classes, as the map and the reports spell them.
+INJURY, INJURY_AND_DEATH, DEATH, UNSPECIFIED = "Injury", "Injury+Death", "Death", "Unspecified"
+
 
 def severity() -> Column:
     """The severity class. A null in either count makes it Unspecified, whatever the other is."""
     injured, killed = F.col(INJURED), F.col(KILLED)
-    fatal = F.when(injured > 0, "Injury+Death").when(injured == 0, "Death")
-    known = F.when(killed > 0, fatal).when((killed == 0) & (injured > 0), "Injury")
-    return F.coalesce(known, F.lit("Unspecified"))
+    return (
+        F.when((injured > 0) & (killed == 0), INJURY)
+        .when((injured > 0) & (killed > 0), INJURY_AND_DEATH)
+        .when((injured == 0) & (killed > 0), DEATH)
+        .otherwise(UNSPECIFIED)
+    )
 
 
 def casualty_totals() -> list[Column]:
@@ -49,4 +55,5 @@ def lacks_zip_code() -> Column:
 
 def clean_name(name: Column) -> Column:
     """A place name in upper case, without outer spaces and with single inner ones."""
-    return F.upper(F.regexp_replace(F.trim(name), " {2,}", " "))
+    single_spaced = F.when(name.contains("  "), F.regexp_replace(name, " {2,}", " ")).otherwise(name)
+    return F.upper(F.trim(single_spaced))

@@ -25,10 +25,15 @@ def date_from_wire(text: Column) -> Column:
     return F.regexp_extract(text, _WIRE_TIMESTAMP, 1).try_cast("date")
 
 
+def is_clock_time(text: Column) -> Column:
+    """Whether the text is a time of day written as H:MM or HH:MM; never null."""
+    return text.isNotNull() & text.rlike(_CLOCK_TIME)
+
+
 def minute_of_day(text: Column) -> Column:
-    """Minutes since midnight of a time written as H:MM or HH:MM."""
+    """Minutes since midnight of such a time."""
     hour, minute = (F.substring_index(text, ":", side).try_cast("int") for side in (1, -1))
-    return F.when(text.rlike(_CLOCK_TIME), hour * 60 + minute)
+    return F.when(is_clock_time(text), hour * 60 + minute)
 
 
 def hour_start(moment: Column) -> Column:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashcast.jobs import loading, training
-from crashcast.schedule import DayLike, as_day, cutoff_day
+from crashcast.jobs.ledger import Ledger
+from crashcast.schedule import DayLike, as_day, cutoff_day, load_day
 from crashcast.session import side_by_side
 from crashcast.sources import folders
 from crashcast.sources.feed import PageSource
@@ -45,3 +46,8 @@ def run_day(warehouse: Warehouse, source: PageSource, run_date: DayLike) -> Data
     summary = spark.range(1, numPartitions=1).select(F.lit(cutoff).alias("cutoff"), *sizes)
     forecast = warehouse.forecasts().read([cutoff]).drop("cutoff").select(F.struct("*")).scalar()
     return summary.withColumn("forecast", forecast).select(*summary.columns, "forecast.*")
+
+
+def failed_feeds(warehouse: Warehouse, run_date: DayLike) -> list[str]:
+    """The feeds whose last fetch for this run date failed."""
+    return [name for name in FEEDS if load_day(run_date) in Ledger(warehouse, name).days_with("failed")]

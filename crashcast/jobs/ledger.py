@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashcast.operators.days import distinct_days
 from crashcast.sources.warehouse import Warehouse
 
 REPORT_SCHEMA = """
@@ -41,9 +42,7 @@ class Ledger:
         self.entries.append(numbered.to(self.entries.schema), number)
         return self.entries.read(load=number)
 
-    def loaded_days(self) -> set[date]:
-        """The days whose latest entry says that records were loaded."""
-        if not self.entries.exists():
-            return set()
+    def days_with(self, status: str) -> set[date]:
+        """The days whose latest entry has this status, such as loaded or failed."""
         latest = self.entries.read().groupBy("slice_date").agg(F.max_by("status", "load").alias("status"))
-        return {row.slice_date for row in latest.where(F.col("status") == "loaded").collect()}
+        return distinct_days(latest.where(F.col("status") == status), "slice_date")

@@ -60,7 +60,7 @@ def append_days(
     warehouse: Warehouse, source: PageSource, feed_name: str, table: str, days: Sequence[date], again: bool = False
 ) -> DataFrame:
     """Append every valid record of the days' slices, repeats and records dated otherwise included."""
-    loaded = set() if again else Ledger(warehouse, table).loaded_days()
+    loaded = set() if again else Ledger(warehouse, table).days_with("loaded")
     return _load(warehouse, source, feed_name, table, sorted(set(days) - loaded))
 
 

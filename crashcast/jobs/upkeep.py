@@ -55,7 +55,7 @@ def delete_day(warehouse: Warehouse, table: str, day: DayLike) -> None:
     days = [as_day(day)]
     ledger = Ledger(warehouse, table)
     ledger.target.replace_days(days)
-    if days[0] in ledger.loaded_days():
+    if days[0] in ledger.days_with("loaded"):
         entry = day_list(warehouse.spark, days, "slice_date").withColumn("status", F.lit("deleted"))
         ledger.commit(ledger.begin(), entry)
 

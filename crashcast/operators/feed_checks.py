@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crashcast.functions.dates import is_on_days
 from crashcast.functions.json_text import json_keys
-from crashcast.operators.days import day_spine, in_range
+from crashcast.operators.days import day_spine, distinct_days, in_range
 from crashcast.operators.joins import lookup
 from crashcast.operators.latest import LOADED_AT, current_collisions
 from crashcast.operators.timelines import Timeline, over_timelines
@@ -77,8 +78,11 @@ def table_differences(pages: DataFrame, crashes: DataFrame) -> DataFrame:
     days = materialize(feed.fetched_days(pages).where(F.col("fetched_at").isNotNull()))
     conformed = feed.conform(feed.slice_pages(pages, days), crashes.schema)
     from_feed = materialize(feed.accepted(feed.refuse_other_days(conformed))).dropna(subset="collision_id")
-    slice_days = days.select(F.col("slice_date").alias("crash_date"))
-    from_table = current_collisions(crashes).join(slice_days, "crash_date", "left_semi")
+    in_slice = is_on_days("crash_date", distinct_days(days, "slice_date"))
+    # A row of another day matters only in that it may supersede, which its first columns decide.
+    elsewhere = crashes.where(~in_slice.eqNullSafe(True)).select("collision_id", "crash_date", LOADED_AT)
+    candidates = crashes.where(in_slice).unionByName(elsewhere, allowMissingColumns=True)
+    from_table = current_collisions(candidates).where(in_slice)
 
     compared = _compare(from_table.drop(LOADED_AT), from_feed.drop(LOADED_AT), ["crash_date", "collision_id"])
     difference = F.when(~F.col("in_old"), "only_in_feed").when(~F.col("in_new"), "only_in_table").otherwise("changed")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashcast.functions.collisions import INJURED, KILLED, has_valid_position, is_located, lacks_zip_code
-from crashcast.functions.dates import minute_of_day
+from crashcast.functions.dates import is_clock_time
 from crashcast.operators.latest import LOADED_AT, current_collisions, current_people, latest_rows
 from crashcast.operators.timelines import Timeline, over_timelines
 
@@ -16,17 +16,25 @@ VERSIONED_COLUMNS = ("crash_date", "latitude", "longitude", INJURED, KILLED)
 
 def monthly_faults(crashes: DataFrame) -> DataFrame:
     """Per month, the rows with each fault that distorts the training series or the map."""
-    month = F.coalesce(F.col("crash_date").cast("string").substr(1, 7), F.lit("unknown"))
     counts_are_sound = ((F.col(INJURED) >= 0) & (F.col(KILLED) >= 0)).eqNullSafe(True)
-    return crashes.groupBy(month.alias("month")).agg(
-        F.count("*").alias("total_rows"),
-        F.count_if(F.col("collision_id").isNull()).alias("no_id"),
-        (F.count("collision_id") - F.count_distinct("collision_id")).alias("surplus_rows"),
-        F.count_if(~is_located()).alias("unlocated"),
-        F.count_if(is_located() & ~has_valid_position()).alias("bad_location"),
-        F.count_if(minute_of_day(F.col("crash_time")).isNull()).alias("bad_time"),
-        F.count_if(lacks_zip_code()).alias("no_zip"),
-        F.count_if(~counts_are_sound).alias("bad_counts"),
+    faults = {
+        "no_id": F.col("collision_id").isNull(),
+        "unlocated": ~is_located(),
+        "bad_location": is_located() & ~has_valid_position(),
+        "bad_time": ~is_clock_time(F.col("crash_time")),
+        "no_zip": lacks_zip_code(),
+        "bad_counts": ~counts_are_sound,
+    }
+    # Counted together with the distinct ids, every other count would be shuffled once per id.
+    months = crashes.groupBy(F.trunc("crash_date", "month").alias("first_day"))
+    counts = months.agg(F.count("*").alias("total_rows"), *[F.count_if(has).alias(n) for n, has in faults.items()])
+    ids = months.agg(F.count_distinct("collision_id")).toDF("id_month", "ids")
+    return counts.join(ids, F.col("first_day").eqNullSafe(F.col("id_month"))).select(
+        F.coalesce(F.substring_index(F.col("first_day").cast("string"), "-", 2), F.lit("unknown")).alias("month"),
+        "total_rows",
+        "no_id",
+        (F.col("total_rows") - F.col("no_id") - F.col("ids")).alias("surplus_rows"),
+        *[name for name in faults if name != "no_id"],
     )
 
 

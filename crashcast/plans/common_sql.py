@@ -4,6 +4,8 @@ The statements read the input tables as views and use the dates in `defaults`. T
 be plain and independent of the Spark code, not to scale.
 """
 
+from crashcast.functions.collisions import INJURED, KILLED
+
 CRASH_COLUMNS = {
     "collision_id": "BIGINT",
     "crash_date": "DATE",
@@ -54,8 +56,11 @@ ZIP_ACTUALS = "(SELECT zip_code, crash_date AS ds, count(DISTINCT collision_id)
 ZIP_SERIES = """(SELECT zip_code, crash_date AS ds, count(*) AS y FROM crashes
     WHERE zip_code IS NOT NULL AND crash_date IS NOT NULL GROUP BY ALL)"""
 
-SEVERITY = """CASE (sign(number_of_persons_injured) || '/' || sign(number_of_persons_killed))
-    WHEN '1/0' THEN 'Injury' WHEN '1/1' THEN 'Injury+Death' WHEN '0/1' THEN 'Death' ELSE 'Unspecified' END"""
+SEVERITY = f"""CASE
+    WHEN {INJURED} > 0 AND {KILLED} = 0 THEN 'Injury'
+    WHEN {INJURED} > 0 AND {KILLED} > 0 THEN 'Injury+Death'
+    WHEN {INJURED} = 0 AND {KILLED} > 0 THEN 'Death'
+    ELSE 'Unspecified' END"""
 
 CASUALTY_TOTALS = """count(*) AS collisions,
     sum(greatest(coalesce(number_of_persons_injured, 0), 0))::BIGINT AS injured,

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashcast.operators import screening, series
-from crashcast.operators.partitioning import spread_small_scan
 from crashcast.plans.defaults import CUTOFF, FILE, ZIP
 from crashcast.schedule import DayLike
 from crashcast.sources import series_csv
@@ -34,7 +33,7 @@ def rolling_crash_trend(spark: SparkSession, data_dir: str, cutoff: DayLike = CU
 
 def read_series_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all uploaded files as a typed table, with those that do not parse marked."""
-    return series_csv.parse_lines(spread_small_scan(read_table(spark, data_dir, "series_files")))
+    return series_csv.parse_lines(read_table(spark, data_dir, "series_files"))
 
 
 def series_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

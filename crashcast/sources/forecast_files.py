@@ -9,6 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashcast.operators.days import day_list, distinct_days
+from crashcast.session import literal_rows
 from crashcast.sources import folders
 from crashcast.sources.stored_table import overwrite_partitions
 from crashcast.sources.tables import SCHEMAS
@@ -33,12 +35,12 @@ class ForecastFiles:
         """
         stale = self._published(cutoffs)
         if stale:
-            stale -= {cutoff for (cutoff,) in forecasts.select("cutoff").distinct().collect()}
+            stale -= distinct_days(forecasts, "cutoff")
         rows = forecasts.select(*self.keys, *_VALUES, "cutoff").hint("rebalance", "cutoff")
         overwrite_partitions(rows, "cutoff").csv(self.path, **_DIALECT)
         if stale:
             header = F.lit(",".join([*self.keys, *_VALUES]))
-            headers = self.spark.range(1).select(header, F.explode(F.lit(sorted(stale))).alias("cutoff"))
+            headers = day_list(self.spark, sorted(stale), "cutoff").withColumn("header", header)
             overwrite_partitions(headers, "cutoff").text(self.path)
 
     def read(self, cutoffs: Collection[date] | None = None) -> DataFrame:
@@ -49,7 +51,7 @@ class ForecastFiles:
             reader = self.spark.read.schema(schema).option("basePath", self.path)
             rows = reader.csv(paths, multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT)
         else:
-            rows = self.spark.createDataFrame([], schema)
+            rows = literal_rows(self.spark, [], schema)
         return rows.select(*[F.coalesce(key, F.lit("")).alias(key) for key in self.keys], "cutoff", *_VALUES)
 
     def _published(self, cutoffs: Collection[date] | None) -> set[date]:

@@ -6,14 +6,18 @@ and matched here. A line that does not fit is marked and fails neither its file
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from crashcast.operators.partitioning import spread_by, with_column_once
+from crashcast.operators.partitioning import spread_by, spread_small_scan, with_column_once
 
 SERIES_SCHEMA = StructType([StructField("ds", DateType()), StructField("y", LongType())])
 
+# A file above this size is cut into pieces of this many lines.
+LARGE_FILE_BYTES = 2**20
+PIECE_LINES = 20_000
+
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _COUNT = r"(?:-?\d++)?"
 # A date and a whole number or nothing, each with or without double quotes.
@@ -29,8 +33,42 @@ def read_series_files(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_lines(files: DataFrame) -> DataFrame:
     """One row per line after the header that is not empty: file_id, line_no, well_formed, ds and y."""
-    split = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
-    lines = files.select("file_id", F.posexplode(split).alias("index", "line"))
+    return _typed(_lines_in_pieces(files) if _has_large_file(files) else _lines(spread_small_scan(files)))
+
+
+def observations(files: DataFrame) -> DataFrame:
+    """The well-formed lines that have a y.
+
+    Small files are shuffled while each is still one compact row, so grouping by file needs no other shuffle.
+    """
+    lines = _lines_in_pieces(files) if _has_large_file(files) else _lines(spread_by(files, "file_id"))
+    return _typed(lines).where(F.col("y").isNotNull()).drop("well_formed")
+
+
+def _has_large_file(files: DataFrame) -> bool:
+    return files.where(F.octet_length("content") > LARGE_FILE_BYTES).count() > 0
+
+
+def _split_content() -> Column:
+    return F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
+
+
+def _lines(files: DataFrame) -> DataFrame:
+    """Each line with its index from 0."""
+    return files.select("file_id", F.posexplode(_split_content()).alias("index", "line"))
+
+
+def _lines_in_pieces(files: DataFrame) -> DataFrame:
+    """The same, with the lines of a large file dealt out to many tasks before they are parsed."""
+    split = with_column_once(files, "lines", _split_content())
+    starts = F.sequence(F.lit(0), F.size("lines") - 1, F.lit(PIECE_LINES))
+    pieces = F.transform(starts, lambda start: F.slice("lines", start + 1, PIECE_LINES))
+    dealt = spread_by(split.select("file_id", F.posexplode(pieces).alias("number", "piece")), "file_id", "number")
+    lines = dealt.select("file_id", "number", F.posexplode("piece").alias("offset", "line"))
+    return lines.select("file_id", (F.col("number") * PIECE_LINES + F.col("offset")).alias("index"), "line")
+
+
+def _typed(lines: DataFrame) -> DataFrame:
     line, unquoted = F.col("line"), F.col("unquoted")
     matched = lines.where((F.col("index") > 0) & (line != "")).select(
         "file_id",
@@ -48,12 +86,3 @@ def parse_lines(files: DataFrame) -> DataFrame:
         F.when(well_formed, ds).alias("ds"),
         F.when(well_formed, y).alias("y"),
     )
-
-
-def observations(files: DataFrame) -> DataFrame:
-    """The well-formed lines that have a y, partitioned by file.
-
-    Files are shuffled while each is still one compact row, so grouping by file needs no other shuffle.
-    """
-    lines = parse_lines(spread_by(files.select("file_id", "content"), "file_id"))
-    return lines.where(F.col("y").isNotNull()).drop("well_formed")

@@ -35,7 +35,9 @@ LOAD = "load_no"
 MARKER = "is_marker"
 BASE_LOAD = 0
 
-_PARTITION_PATH = re.compile(rf"/by_(\w+)=(?:([\d-]+)|__HIVE_DEFAULT_PARTITION__)/{LOAD}=(\d+)\Z")
+# Spark's folder name for a null partition value.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
+_PARTITION_PATH = re.compile(rf"/by_(\w+)=(?:([\d-]+)|{_UNDATED})/{LOAD}=(\d+)\Z")
 
 # A period is named by its first day. Rows without a date lie in the period None.
 Period = date | None
@@ -99,10 +101,9 @@ class StoredTable:
 
     def read(self, days: Collection[date] | None = None, load: int | None = None) -> DataFrame:
         """All rows, or those of some days or of one load. Other partitions are not scanned."""
-        rows = self._scan() if days is None else self._scan(self._periods_of(days)).where(is_on_days(self.day, days))
-        if load is not None:
-            rows = rows.where(F.col(LOAD) == load)
-        return rows.select(*self.schema.names)
+        periods = None if days is None else self._periods_of(days)
+        rows = self._scan(self._partitions(periods, load)).select(*self.schema.names)
+        return rows if days is None else rows.where(is_on_days(self.day, days))
 
     def read_keys(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose keys occur in `wanted`. Parquet skips files outside the first key's range."""
@@ -132,7 +133,7 @@ class StoredTable:
 
     def discard(self, load: int) -> None:
         """Take back whatever was appended under this load number."""
-        self._prepare()
+        self.recover()
         written = self._partitions(load=load)
         if written:
             self._write(self._replacing(written, self._no_rows()))
@@ -140,12 +141,12 @@ class StoredTable:
     def replace_days(self, days: Collection[date], rows: DataFrame | None = None) -> None:
         """Remove all rows of these days and add `rows`, which must be dated on them."""
         self._prepare(rows)
-        periods, is_replaced = self._periods_of(days), is_on_days(self.day, days)
+        partitions, is_replaced = self._partitions(self._periods_of(days)), is_on_days(self.day, days)
         fresh = self._no_rows() if rows is None else self._laid_out(rows, allowed=is_replaced)
         if self.grain == "day":
-            self._write(self._replacing(self._partitions(periods), fresh))
+            self._write(self._replacing(partitions, fresh))
         else:
-            self._rewrite(periods, self._scan(periods).where(~is_replaced.eqNullSafe(True)).union(fresh))
+            self._rewrite(partitions, self._scan(partitions).where(~is_replaced.eqNullSafe(True)).union(fresh))
         self.create(self.schema)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = ()) -> None:
@@ -163,27 +164,37 @@ class StoredTable:
         keys_can_move = self.day is not None and self.day not in keys
         touched = rows.union(self.read_keys(rows, keys)) if keys_can_move else rows
         periods = {period for (period,) in touched.select(self._period_of_row()).distinct().collect()}
-        stored = self._scan(periods).select(*self.schema.names)
+        partitions = self._partitions(periods)
+        stored = self._scan(partitions).select(*self.schema.names)
         if order:
             both = stored.withColumn("is_new", F.lit(False)).union(rows.withColumn("is_new", F.lit(True)))
             merged = latest_rows(both, keys, [*order, "is_new"])
         else:
             merged = lookup(stored, rows.select(*keys).distinct(), keys, "left_anti").union(rows)
-        self._rewrite(periods, self._laid_out(merged))
+        self._rewrite(partitions, self._laid_out(merged))
 
-    def _prepare(self, rows: DataFrame | None = None) -> None:
-        """Finish an interrupted swap, and give a new table the schema of its first rows."""
+    def recover(self) -> None:
+        """Finish a swap that was interrupted. Every write starts with this."""
         if folders.flag_is_set(self.spark, self._swap_flag):
             self._swap()
+
+    def _prepare(self, rows: DataFrame | None) -> None:
+        """Get ready to write. A new table takes the schema of its first rows."""
+        self.recover()
         if self._schema is None and rows is not None and not self.exists():
             self._schema = rows.schema
 
-    def _partitions(self, periods: Collection[Period] | None = None, load: int | str = "*") -> list[Partition]:
-        found = map(_partition_at, folders.matching(self.spark, self.path, f"by_*=*/{LOAD}={load}"))
-        return [partition for partition in found if periods is None or partition.period in periods]
+    def _partitions(self, periods: Collection[Period] | None = None, load: int | None = None) -> list[Partition]:
+        """The stored partitions of some periods or of one load. Other folders are not listed."""
+        names = ["*"] if periods is None else [str(period or _UNDATED) for period in periods]
+        pattern = f"{self._period}={{{','.join(names)}}}/{LOAD}={'*' if load is None else load}"
+        return [_partition_at(path) for path in folders.matching(self.spark, self.path, pattern)]
 
     def _any_partition(self) -> Partition | None:
-        return next(map(_partition_at, folders.matching(self.spark, self.path, f"by_*=*/{LOAD}=*")), None)
+        for period_folder in folders.matching(self.spark, self.path, "by_*=*"):
+            for path in folders.matching(self.spark, period_folder, f"{LOAD}=*"):
+                return _partition_at(path)
+        return None
 
     def _periods_of(self, days: Iterable[date]) -> set[date]:
         return {day if self.grain == "day" else day.replace(day=1) for day in days}
@@ -198,12 +209,11 @@ class StoredTable:
     def _no_rows(self) -> DataFrame:
         return literal_rows(self.spark, [], self._stored_schema())
 
-    def _scan(self, periods: Collection[Period] | None = None) -> DataFrame:
-        paths = [partition.path for partition in self._partitions(periods)]
-        if not paths:
+    def _scan(self, partitions: Sequence[Partition]) -> DataFrame:
+        if not partitions:
             return self._no_rows()
         reader = self.spark.read.schema(self._stored_schema()).option("basePath", self.path)
-        return reader.parquet(*paths).where(~F.col(MARKER))
+        return reader.parquet(*[partition.path for partition in partitions]).where(~F.col(MARKER))
 
     def _laid_out(self, rows: DataFrame, load: int = BASE_LOAD, allowed: Column | None = None) -> DataFrame:
         period = self._period_of_row()
@@ -231,8 +241,8 @@ class StoredTable:
         arranged = rows.hint("rebalance", self._period) if shuffle and self.day else rows
         overwrite_partitions(arranged, self._period, LOAD).parquet(self.path)
 
-    def _rewrite(self, periods: Collection[Period], rows: DataFrame) -> None:
-        replaced = self._partitions(periods)
+    def _rewrite(self, replaced: Sequence[Partition], rows: DataFrame) -> None:
+        """Replace partitions by rows that were computed from them."""
         if not replaced:
             self._write(rows)
             return

@@ -46,6 +46,7 @@ class FeedIngest:
     def start(self, pages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Load the held-back days that have come of age, then follow a stream of pages."""
         self.target.create(self.target.schema)
+        self.loaded.recover()
         self._release(self._newest_day())
         own = pages.where(F.col("feed") == self.feed_name)
         return start_stream(self.warehouse, self.name, own, self._apply, every)

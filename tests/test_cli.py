@@ -66,6 +66,18 @@ def test_following_a_folder_leaves_no_intermediate_results(spark, warehouse, run
     assert set(shared.iterdir()) == before
 
 
+def test_a_daily_run_with_a_failed_feed_ends_in_an_error_until_it_is_retried(warehouse, run, tmp_path):
+    command = f"daily-run --run-date 2025-08-01 --pages {table_path(str(tmp_path), 'feed_responses')}"
+    run("init")
+    pages = [page("crashes", "2025-07-26", []), page("person", "2025-07-26", "", status=500)]
+    add_file(tmp_path, "feed_responses", pages)
+    with pytest.raises(SystemExit, match="could not fetch person"):
+        run(command)
+    add_file(tmp_path, "feed_responses", [page("person", "2025-07-26", [{}], fetched="2025-08-01T09:00")])
+    run(command)
+    assert warehouse.table("person").read().count() == 1
+
+
 def test_a_dry_run_needs_no_source(run, capsys):
     run("backfill person 2025-05-01 2025-05-02 --dry-run")
     assert capsys.readouterr().out.count("dry_run") == 2

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import json
+import random
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from crashcast.functions.json_text import is_json_array, json_elements, json_keys, json_string_member
-from crashcast.sources import feed
+from crashcast.plans.series_sql import SERIES_LINES
+from crashcast.sources import feed, series_csv
 from crashcast.sources.series_csv import observations, read_series_files
+from crashcast.sources.tables import read_table
+from tests.awkward_tables import write_awkward_tables
 from tests.builders import day, frame, page, schema_of
+from tests.comparison import assert_matches_sql
 
 
 def applied(spark, function, texts: list) -> list:
@@ -64,6 +71,36 @@ def test_records_take_the_destinations_shape(spark):
     assert conformed(spark, "id BIGINT, `on` DATE, at DOUBLE, name STRING", list(cases)) == list(cases.values())
 
 
+def test_random_pages_are_read_as_pythons_parser_reads_them(spark):
+    rng = random.Random(14)
+    scalars = ["1", "-0", "1.50", "2E3", "-7e-1", str(2**70), "true", "null", '""', '"12"', '"a:1.0,"', '"|"', '"3|"']
+    scalars += [json.dumps(text) for text in ('{"id":1}', "é\\", '"name": 1.0}', "\U0001f6a7")]
+
+    def spaced(text: str) -> str:
+        return rng.choice(["", "", " ", "\n\t"]) + text + rng.choice(["", "", " "])
+
+    def element() -> str:
+        values = {"id": rng.choice(scalars), "name": rng.choice(scalars), "Name": "5.10", "more": '{"id":[1.0,{}]}'}
+        members = [f"{spaced(json.dumps(key))}:{spaced(values[key])}" for key in rng.sample(list(values), 2)]
+        return spaced(rng.choice([*[f"{{{','.join(members)}}}"] * 8, rng.choice(scalars), "[{}]"]))
+
+    def expected(sent: object) -> object:
+        if not isinstance(sent, dict):
+            return "*"
+        number, name = ("true" if sent.get(key) is True else sent.get(key) for key in ("id", "name"))
+        if number is None:
+            return None, name
+        return (int(number), name) if re.fullmatch(r"-?\d{1,18}", number) else "id"
+
+    bodies = [f"[{','.join(element() for _ in range(rng.randrange(4)))}]" for _ in range(1500)]
+    pages = frame(spark, "feed_responses", [page("crashes", "2024-01-05", body) for body in bodies])
+    rows = feed.conform(pages, schema_of("id BIGINT, name STRING")).orderBy("response_id", "position").collect()
+    sent = [one for body in bodies for one in json.loads(body, parse_int=str, parse_float=str)]
+    assert [row.bad_columns or tuple(row.row) for row in rows] == [expected(one) for one in sent]
+    for read in (rows, feed.records(pages).orderBy("response_id", "position").collect()):
+        assert [json.loads(row.record) for row in read] == [one for body in bodies for one in json.loads(body)]
+
+
 def test_other_column_types(spark):
     records = ['{"flag":true,"cost":"1.25","tags":["a"],"place":{"x":1}}', '{"flag":"maybe","tags":"a"}']
     schema = "flag BOOLEAN, cost DECIMAL(5, 2), tags ARRAY<STRING>, place STRUCT<x: INT>"
@@ -76,3 +113,12 @@ def test_csv_files_are_read_from_disk(spark, tmp_path):
     rows = observations(read_series_files(spark, str(tmp_path))).collect()
     assert sorted((row.line_no, row.y) for row in rows) == [(2, 4), (2, 6), (4, 5)]
     assert len({row.file_id for row in rows}) == 2
+
+
+def test_large_files_are_read_in_pieces_with_the_same_line_numbers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(series_csv, "LARGE_FILE_BYTES", 100)
+    monkeypatch.setattr(series_csv, "PIECE_LINES", 3)
+    folder = write_awkward_tables(tmp_path)
+    lines = series_csv.parse_lines(read_table(spark, folder, "series_files"))
+    assert_matches_sql(lines, folder, SERIES_LINES)
+    assert lines.select("file_id", F.spark_partition_id()).distinct().where("file_id = 3").count() > 1

@@ -7,7 +7,7 @@ import pytest
 
 from crashcast.jobs import daily, training
 from crashcast.sources.feed import recorded_pages
-from tests.builders import crash, day, frame, page, record, saved_model, schema_of, series_file, zip_forecast
+from tests.builders import day, frame, page, record, saved_model, schema_of, series_file, zip_forecast
 from tests.stops import stopped_at_write
 
 ZIP = ["zip_code"]
