@@ -163,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     command("catch-up", _catch_up, days, source)
     command("load-day", _load_day, run, source)
     delete = command("delete-day", _delete_day)
-    delete.add_argument("table")
+    delete.add_argument("table", choices=upkeep.DESTINATIONS)
     delete.add_argument("day", type=as_day)
     command("compact", _compact).add_argument("table", choices=FEEDS)
     command("train", _train, run, level)

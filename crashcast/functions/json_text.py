@@ -2,7 +2,7 @@
 
 Left alone, from_json accepts single quotes and NaN, ignores whatever follows the first value,
 rewrites 1.50 as 1.5, cannot tell the string "7" from the number 7 and gives up on very long
-strings. These functions close those gaps, so that exactly the well-formed text is read, and whole.
+values. These functions close those gaps, so that exactly the well-formed text is read, and whole.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
-_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+_NO_LIMITS = dict.fromkeys(["maxStringLen", "maxNumLen"], str(2**31 - 1))
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_NO_LIMITS}
 _END = "end of the JSON text"
 
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'

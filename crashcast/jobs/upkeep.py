@@ -21,6 +21,9 @@ from crashcast.sources.stored_table import StoredTable
 from crashcast.sources.tables import FEEDS, SCHEMAS, table_path
 from crashcast.sources.warehouse import Warehouse
 
+# The tables that loads fill, each with the feed whose columns it has.
+DESTINATIONS = {"crashes": "crashes", "person": "person", "collisions": "person"}
+
 
 def import_tables(warehouse: Warehouse, data_dir: str, names: Sequence[str]) -> None:
     """Copy any of crashes, person and predictions into the warehouse.
@@ -45,7 +48,7 @@ def create_tables(warehouse: Warehouse, copy_from: str | None = None) -> None:
     """Create the destinations of loads and forecasts, from a folder of input tables or else empty."""
     if copy_from:
         import_tables(warehouse, copy_from, [*FEEDS, "predictions"])
-    for table, like in {"crashes": "crashes", "person": "person", "collisions": "person"}.items():
+    for table, like in DESTINATIONS.items():
         warehouse.table(table).create(StructType.fromDDL(SCHEMAS[like]))
     warehouse.predictions().create(StructType.fromDDL(SCHEMAS["predictions"]))
 

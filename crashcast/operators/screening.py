@@ -30,7 +30,7 @@ def level_shifts(observations: DataFrame, keys: Sequence[str], min_days: int = 2
     @F.arrow_udf("ARRAY<STRUCT<first: INT, days: BIGINT, mean_y: DOUBLE>>")
     def stretches_of(series: pa.Array) -> pa.Array:
         stretch = pa.struct([("first", pa.int32()), ("days", pa.int64()), ("mean_y", pa.float64())])
-        found = [list(_stretches(values, min_days, max_percent)) for values in series.to_pylist()]
+        found = [list(_stretches(values, min_days, max_percent)) for values in _whole_numbers(series)]
         return pa.array(found, pa.list_(stretch))
 
     daily = observations.groupBy(*keys, "ds").agg(F.max("y").alias("y"))
@@ -45,6 +45,10 @@ def level_shifts(observations: DataFrame, keys: Sequence[str], min_days: int = 2
     )
 
 
+def _whole_numbers(lists: pa.Array) -> Iterator[list[int]]:
+    return (row.values.to_numpy().tolist() for row in lists)
+
+
 def _stretches(values: list[int], min_days: int, max_percent: int) -> Iterator[tuple[int, int, float]]:
     sums = [0, *accumulate(values)]
     squares = [0, *accumulate(value * value for value in values)]
@@ -75,7 +79,7 @@ def outliers(observations: DataFrame, keys: Sequence[str], deviations: int = 3)
     @F.arrow_udf("ARRAY<STRUCT<y: BIGINT, removed_in: INT>>")
     def clipped(values: pa.Array, counts: pa.Array) -> pa.Array:
         removal = pa.struct([("y", pa.int64()), ("removed_in", pa.int32())])
-        found = [list(_clip(*group, deviations)) for group in zip(values.to_pylist(), counts.to_pylist())]
+        found = [list(_clip(*group, deviations)) for group in zip(_whole_numbers(values), _whole_numbers(counts))]
         return pa.array(found, pa.list_(removal))
 
     group = [*keys, "quarter"]

@@ -98,11 +98,13 @@ class FeedService:
             shares[(index + lane * len(shares) // self.lanes) % len(shares)].work.append((feed, day, lane))
         return shares
 
-    def pages(self, share: Share) -> Iterator[tuple]:
-        """Fetch one task's pages. A lane ends with its first short or failed page."""
+    def pages(self, share: Share, strict: bool = False) -> Iterator[tuple]:
+        """Fetch one task's pages. A lane ends with its first short or failed page; if `strict`, a failure raises."""
         for feed, day, lane in share.work:
             for page in itertools.count(lane, self.lanes):
                 status, body, length = self._page(feed, day, page)
+                if strict and length is None:
+                    raise OSError(f"page {page} of {feed} for {day} could not be fetched, last status {status}")
                 identity = hashlib.blake2b(f"{feed} {day} {share.fetched_at} {page}".encode(), digest_size=8)
                 yield int.from_bytes(identity.digest(), signed=True), feed, day, share.fetched_at, status, body
                 if length is None or length < self.page_size:
@@ -164,6 +166,8 @@ def live_pages(spark: SparkSession, service: FeedService) -> PageSource:
 class LiveFeed(DataSource):
     """A stream of pages that fetches each day once it is old enough to load.
 
+    A stream never comes back to a day. So a page that keeps failing stops it, and a restart tries again.
+
     Register it with `spark.dataSource.register(LiveFeed)` and read the format collision_feed. Options:
 
         url          as in FeedService
@@ -212,4 +216,4 @@ class _DayReader(DataSourceStreamReader):
         return self.service.shares(list(self.service.resources), days)
 
     def read(self, partition: Share) -> Iterator[tuple]:
-        return self.service.pages(partition)
+        return self.service.pages(partition, strict=True)

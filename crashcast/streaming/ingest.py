@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from crashcast.operators.days import distinct_days
+from crashcast.operators.partitioning import spread_small_scan
 from crashcast.schedule import DayLike, load_day
 from crashcast.session import materialize, side_by_side
 from crashcast.sources import feed
@@ -22,8 +23,8 @@ PERSON_TABLE = "person_slices"
 def start_person_slices(
     warehouse: Warehouse, pages: DataFrame, person: DataFrame, every: str | None = None, run_date: DayLike | None = None
 ) -> StreamingQuery:
-    """Keep PERSON_TABLE equal to the slices of the person feed. `person` only lends its schema."""
-    return FeedIngest(warehouse, "person", PERSON_TABLE, person.schema, run_date).start(pages, every)
+    """Keep PERSON_TABLE equal to the person feed's slices in recorded pages. `person` only lends its schema."""
+    return FeedIngest(warehouse, "person", PERSON_TABLE, person.schema, run_date).start(pages, every, recorded=True)
 
 
 class FeedIngest:
@@ -43,13 +44,21 @@ class FeedIngest:
         self.held = warehouse.table(f"{table}_held_pages", "slice_date")
         self.loaded = warehouse.table(f"{table}_slices", None, "slice_date DATE, fetched_at TIMESTAMP_NTZ")
 
-    def start(self, pages: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Load the held-back days that have come of age, then follow a stream of pages."""
+    def start(self, pages: DataFrame, every: str | None = None, recorded: bool = False) -> StreamingQuery:
+        """Load the held-back days that have come of age, then follow a stream of pages.
+
+        A micro-batch is read several times. Unless its pages are `recorded` in files, each read
+        would fetch them anew, so they are stored first.
+        """
+
+        def apply(batch: DataFrame, load: int) -> None:
+            self._apply(spread_small_scan(batch if recorded else materialize(batch)), load)
+
         self.target.create(self.target.schema)
         self.loaded.recover()
         self._release(self._newest_day())
         own = pages.where(F.col("feed") == self.feed_name)
-        return start_stream(self.warehouse, self.name, own, self._apply, every)
+        return start_stream(self.warehouse, self.name, own, apply, every)
 
     def _newest_day(self) -> date:
         return load_day(self.run_date or date.today())

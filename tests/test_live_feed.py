@@ -7,6 +7,7 @@ import json
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections import Counter
 from unittest import mock
 
 import pytest
@@ -98,11 +99,28 @@ def test_backfill_from_the_service_skips_only_the_failed_day(spark, warehouse):
     assert table.read().count() == 2 + 4 + 5
 
 
-def test_the_stream_fetches_each_day_once_it_is_old_enough(spark, warehouse):
-    spark.dataSource.register(StandIn)
+def test_the_stream_fetches_each_day_once_it_is_old_enough(spark, warehouse, tmp_path):
+    request_log = tmp_path / "requests"
+
+    class Logging(StandIn):
+        @staticmethod
+        def transport(request, timeout_seconds):
+            with request_log.open("a") as log:
+                log.write(f"{request.full_url}\n")
+            return service(request, timeout_seconds)
+
+    spark.dataSource.register(Logging)
     for run_date, rows in (("2025-05-11", 4 + 5), ("2025-05-13", 4 + 5 + 6 + 7)):
         pages = spark.readStream.format(StandIn.name()).load(start="2025-05-04", run_date=run_date, **OPTIONS)
         ingest = FeedIngest(warehouse, "person", "slices", schema_of("person"), run_date)
         await_all(ingest.start(pages))
         assert ingest.target.read().count() == rows
     assert ingest.target.read().select("loaded_at").distinct().count() == 2
+    assert set(Counter(request_log.read_text().split()).values()) == {1}
+
+
+def test_the_stream_does_not_pass_over_a_failed_day():
+    reader = StandIn({**OPTIONS, "start": "2025-05-03", "run_date": "2025-05-09"}).streamReader(None)
+    (share,) = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    with pytest.raises(OSError, match="last status 500"):
+        list(reader.read(share))

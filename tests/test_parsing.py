@@ -49,6 +49,16 @@ def test_repeated_keys_count_once_and_the_last_value_holds(spark):
     assert applied(spark, lambda text: json_string_member(text, "a"), bodies) == ["x", None]
 
 
+def test_no_request_body_raises_an_error(spark):
+    values = ['{"b":1,"b":2}', "1e999", "9" * 2000, "[" * 900 + "]" * 900, "[" * 5000, '"\\x"', '"\x00"', "NaN", ""]
+    bodies = [f'{{"a":{value}}}' for value in values] + ["]", '{"a":"x"}]', '{"a":"x"},', ","]
+    assert applied(spark, lambda text: json_string_member(text, "a"), bodies) == [None] * len(bodies)
+
+
+def test_a_number_of_any_length_spoils_only_its_record(spark):
+    assert conformed(spark, "id BIGINT", [f'{{"id":{"9" * 2000}}}', '{"id":1}']) == ["id", (1,)]
+
+
 def test_a_very_long_value_is_read_whole(spark):
     text = "x" * 21_000_000
     assert conformed(spark, "name STRING", [f'{{"name":"{text}"}}', "0"]) == [(text,), "*"]
