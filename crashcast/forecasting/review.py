@@ -7,21 +7,41 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashcast.forecasting.predict import FORECAST_COLUMNS, history_and_future, with_forecast, with_point_forecast
+from crashcast.forecasting.predict import with_forecast, with_point_forecast
 from crashcast.functions.dates import day_range
 from crashcast.functions.numbers import residual
-from crashcast.operators.series import last_days
+from crashcast.operators.partitioning import spread_by
 
 
-def residuals(models: DataFrame, series: DataFrame, keys: Sequence[str], days: int) -> DataFrame:
-    """Fitted beside observed values on the last `days` days that a series shares with its model.
+def residuals(models: DataFrame, series: DataFrame, keys: Sequence[str], days: int | None = None) -> DataFrame:
+    """Fitted beside observed values on the days that a series shares with its model, or on the last `days`.
 
-    `models` are packed, with history_dates. A model's days are those and the one after them.
+    `models` are packed, with history_dates. A model's days are those and the one after them. Each
+    series meets its model as one row, so nothing is shuffled per model and day.
     """
-    model_days = history_and_future(models.select(*keys, "history_dates"))
-    shared = last_days(series.join(model_days, [*keys, "ds"], "left_semi"), days, keys)
-    fitted = with_forecast(shared.join(models.select(*keys, "model"), list(keys)))
-    return fitted.select(*keys, "ds", "y", *FORECAST_COLUMNS, residual(F.col("y"), F.col("yhat")).alias("diff"))
+    observed = series.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("ds", "y"))).alias("observed"))
+    model_days = F.array_append("history_dates", F.date_add(F.array_max("history_dates"), 1))
+    shared = F.sort_array(F.array_intersect(model_days, F.map_keys("observed")), asc=False)
+    paired = spread_by(models.join(observed, list(keys)), *keys)
+    dated = paired.withColumn("ds", F.explode(shared if days is None else F.slice(shared, 1, days)))
+    fitted = with_forecast(dated.select(*keys, "ds", F.col("observed")[F.col("ds")].alias("y"), "model"))
+    return fitted.withColumn("diff", residual(F.col("y"), F.col("yhat")))
+
+
+def calendar_effects(fitted: DataFrame) -> DataFrame:
+    """From `residuals`, per day of the year: by what share the counts of all series exceeded their fit.
+
+    The model knows no holidays, so one shows as a day whose weakest and strongest year lean the same way.
+    """
+    totals = [F.sum("y").alias("y"), F.sum("yhat").alias("yhat")]
+    effect = F.try_divide("y", "yhat") - 1
+    return (
+        fitted.groupBy("ds")
+        .agg(*totals)
+        .groupBy(F.month("ds").alias("month"), F.day("ds").alias("day"))
+        .agg(F.count("*").alias("years"), *totals, F.min(effect).alias("min_effect"), F.max(effect).alias("max_effect"))
+        .withColumn("effect", effect)
+    )
 
 
 def drift(models: DataFrame, keys: Sequence[str], days: int = 28) -> DataFrame:

@@ -47,6 +47,10 @@ def day_range(start: Column, end: Column) -> Column:
 
 
 def is_on_days(column: str, days: Iterable[date]) -> Column:
-    """Whether a date or timestamp column falls on one of the days, as a filter that scans can use."""
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
-    return F.expr(f"CAST(`{column}` AS DATE) IN ({listed})") if listed else F.lit(False)
+    """Whether a date or timestamp column falls on one of the days. Scans can use the range that they span."""
+    ordered, day = sorted(days), f"CAST(`{column}` AS DATE)"
+    if not ordered:
+        return F.lit(False)
+    first, last = f"DATE '{ordered[0]}'", f"DATE '{ordered[-1]}'"
+    offsets = ", ".join(str((one - ordered[0]).days) for one in ordered)
+    return F.expr(f"{day} >= {first} AND {day} <= {last} AND datediff({day}, {first}) IN ({offsets})")

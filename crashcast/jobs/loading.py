@@ -1,16 +1,18 @@
 """Loading days of the feed into stored tables.
 
-All days of a call are loaded at once. The destination table decides the schema, refused records
-go to its rejects table, and a day whose fetch failed is reported and left as it was. The loads
-return their report: per slice_date a status and the numbers of fetches and records.
+The destination table decides the schema, refused records go to its rejects table, and a day whose
+fetch failed is reported and left as it was. The loads return their report: per slice_date a status
+and the numbers of fetches and records.
 """
 
 from __future__ import annotations
 
+import itertools
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,14 +22,18 @@ from crashcast.operators.days import day_list, distinct_days
 from crashcast.operators.feed_checks import audit
 from crashcast.operators.latest import load_order
 from crashcast.schedule import DayLike, days_between, load_day
-from crashcast.session import materialize, side_by_side
+from crashcast.session import materialize, scratch_space, side_by_side
 from crashcast.sources import feed
 from crashcast.sources.feed import PageSource
+from crashcast.sources.stored_table import StoredTable
 from crashcast.sources.tables import FEEDS
 from crashcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# This many days are fetched side by side and committed together, so a stop loses no more work than that.
+DAYS_PER_LOAD = 100
+
 
 def backfill(
     warehouse: Warehouse,
@@ -61,12 +67,13 @@ def append_days(
 ) -> DataFrame:
     """Append every valid record of the days' slices, repeats and records dated otherwise included."""
     loaded = set() if again else Ledger(warehouse, table).days_with("loaded")
-    return _load(warehouse, source, feed_name, table, sorted(set(days) - loaded))
+    return _Loader(warehouse, source, feed_name, table).load(set(days) - loaded)
 
 
 def reload_days(warehouse: Warehouse, source: PageSource, table: str, start: DayLike, end: DayLike) -> DataFrame:
     """Replace each day that has a slice by the slice's records of that day. An empty slice empties it."""
-    return _load(warehouse, source, table, table, _checked_days(table, start, end), own_day_only=True, replace=True)
+    days = _checked_days(table, start, end)
+    return _Loader(warehouse, source, table, table, own_day_only=True, replace=True).load(days)
 
 
 def catch_up(warehouse: Warehouse, source: PageSource, table: str, start: DayLike, end: DayLike) -> DataFrame:
@@ -74,20 +81,18 @@ def catch_up(warehouse: Warehouse, source: PageSource, table: str, start: DayLik
     days = _checked_days(table, start, end)
     Ledger(warehouse, table).roll_back()
     present = distinct_days(warehouse.table(table).read(days), "crash_date")
-    return _load(warehouse, source, table, table, sorted(set(days) - present), own_day_only=True)
+    return _Loader(warehouse, source, table, table, own_day_only=True).load(set(days) - present)
 
 
 def merge_fetches(warehouse: Warehouse, pages: DataFrame, table: str, key: str) -> None:
     """Merge all good fetches of one feed into a table that keeps only the current row of each key."""
     target = warehouse.table(table)
-    conformed = feed.conform(feed.good_pages(pages), target.schema)
-    records = feed.staged(feed.refuse_unless(conformed, F.col("row")[key].isNotNull(), key))
-    rows = feed.accepted(records)
-    side_by_side(
-        warehouse.spark,
-        lambda: target.upsert(rows, [key], load_order(rows, key)),
-        lambda: set_aside(warehouse, table, records),
-    )
+    with scratch_space(warehouse.spark):
+        conformed = feed.conform(feed.good_pages(pages), target.schema)
+        records = feed.staged(feed.refuse_unless(conformed, F.col("row")[key].isNotNull(), key))
+        rows = feed.accepted(records)
+        store = partial(target.upsert, rows, [key], load_order(rows, key))
+        side_by_side(warehouse.spark, store, partial(set_aside, warehouse, table, records))
 
 
 def set_aside(warehouse: Warehouse, table: str, checked: DataFrame) -> None:
@@ -102,35 +107,47 @@ def _checked_days(table: str, start: DayLike, end: DayLike) -> list[date]:
     return days
 
 
-def _load(
-    warehouse: Warehouse,
-    source: PageSource,
-    feed_name: str,
-    table: str,
-    days: Sequence[date],
-    own_day_only: bool = False,
-    replace: bool = False,
-) -> DataFrame:
-    """One numbered load: fetch and parse once, store rows and rejects, and only then commit the report."""
-    spark, ledger = warehouse.spark, Ledger(warehouse, table)
-    target, schema, number = ledger.target, ledger.target.schema, ledger.begin()
-
-    pages = source(feed_name, days)
-    fetched = materialize(feed.fetched_days(pages))
-    conformed = feed.conform(feed.slice_pages(pages, fetched), schema)
-    records = feed.staged(feed.refuse_other_days(conformed) if own_day_only else conformed)
-
-    sliced_days = distinct_days(fetched.where(F.col("fetched_at").isNotNull()), "slice_date")
-    if sliced_days:
+@dataclass(frozen=True)
+class _Loader:
+    """Loads a feed into a table. It may refuse records of other days, and replace days instead of appending."""
+
+    warehouse: Warehouse
+    source: PageSource
+    feed_name: str
+    table: str
+    own_day_only: bool = False
+    replace: bool = False
+
+    def load(self, days: Iterable[date]) -> DataFrame:
+        batches = list(itertools.batched(sorted(days), DAYS_PER_LOAD)) or [()]
+        return reduce(DataFrame.union, map(self._load_batch, batches))
+
+    def _load_batch(self, days: Sequence[date]) -> DataFrame:
+        """One numbered load: fetch and parse once, store rows and rejects, and only then commit the report."""
+        spark, ledger = self.warehouse.spark, Ledger(self.warehouse, self.table)
+        schema, number = ledger.target.schema, ledger.begin()
+        with scratch_space(spark):
+            pages = self.source(self.feed_name, days)
+            fetched = materialize(feed.fetched_days(pages))
+            conformed = feed.conform(feed.slice_pages(pages, fetched), schema)
+            records = feed.staged(feed.refuse_other_days(conformed) if self.own_day_only else conformed)
+            sliced_days = [day.slice_date for day in fetched.dropna(subset="fetched_at").collect()]
+            if sliced_days:
+                self._store(ledger.target, number, sliced_days, records)
+            asked = day_list(spark, days, "slice_date").withColumn("feed", F.lit(self.feed_name))
+            report = ledger.commit(number, audit(asked, fetched, records))
+        self._log(report)
+        return report
+
+    def _store(self, target: StoredTable, number: int, days: Sequence[date], records: DataFrame) -> None:
         rows = feed.accepted(records)
-        store = partial(target.replace_days, sliced_days, rows) if replace else partial(target.append, rows, number)
-        side_by_side(spark, store, partial(set_aside, warehouse, table, records))
-
-    asked = day_list(spark, days, "slice_date").withColumn("feed", F.lit(feed_name))
-    report = ledger.commit(number, audit(asked, fetched, records))
-    for day in sorted(report.collect()):
-        if day.slice_date in sliced_days:
-            log.info("%s %s: %d rows loaded, %d refused", table, day.slice_date, day.accepted, day.rejected)
-        else:
-            log.warning("%s %s: no good fetch among %d, day left as it was", table, day.slice_date, day.fetches)
-    return report
+        store = partial(target.replace_days, days, rows) if self.replace else partial(target.append, rows, number)
+        side_by_side(self.warehouse.spark, store, partial(set_aside, self.warehouse, self.table, records))
+
+    def _log(self, report: DataFrame) -> None:
+        for day in sorted(report.collect()):
+            name = f"{self.table} {day.slice_date}"
+            if day.fetches > day.failed_fetches:
+                log.info("%s: %d rows loaded, %d refused", name, day.accepted, day.rejected)
+            else:
+                log.warning("%s: no good fetch among %d, day left as it was", name, day.fetches)

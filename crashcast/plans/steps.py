@@ -242,4 +242,4 @@ def next_day_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fitted_and_observed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected beside observed counts on all days that a zip code's model and its series share."""
-    return point_forecasts(spark, data_dir).join(zip_series(spark, data_dir), [*ZIP, "ds"])
+    return point_forecasts(spark, data_dir).join(zip_series(spark, data_dir).hint("merge"), [*ZIP, "ds"])

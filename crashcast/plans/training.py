@@ -10,6 +10,7 @@ from crashcast.forecasting.fit import fit_models
 from crashcast.forecasting.pooled import pooled_forecasts
 from crashcast.forecasting.predict import FORECAST_COLUMNS, next_day_forecasts, packed
 from crashcast.jobs import training
+from crashcast.operators.partitioning import spread_by
 from crashcast.operators.series import daily_series
 from crashcast.plans.defaults import CUTOFF, FILE, FIRST_PAST_CUTOFF, LAST_PAST_CUTOFF, RUN_DATE, ZIP
 from crashcast.plans.workspace import new_warehouse
@@ -56,10 +57,17 @@ def fit_residuals(spark: SparkSession, data_dir: str, cutoff: DayLike = CUTOFF,
     """Fit the citywide series, and set fitted beside observed counts on its last days, in date order."""
     citywide = daily_series(read_table(spark, data_dir, "crashes"), cutoff)
     series = materialize(citywide.withColumn("cutoff", F.lit(as_day(cutoff))))
-    models = materialize(packed(fit_models(series, ["cutoff"]), "cutoff", "history_dates"))
+    models = packed(fit_models(series, ["cutoff"]), "cutoff", "history_dates")
     return review.residuals(models, series, ["cutoff"], days).drop("cutoff").orderBy("ds")
 
 
+def calendar_day_effects(spark: SparkSession, data_dir: str, cutoff: DayLike = CUTOFF) -> DataFrame:
+    """The days of the year, such as holidays, on which the zip codes' counts depart from their fitted models."""
+    series = materialize(daily_series(read_table(spark, data_dir, "crashes"), cutoff, ZIP))
+    models = packed(fit_models(spread_by(series, *ZIP), ZIP), *ZIP, "history_dates")
+    return review.calendar_effects(review.residuals(models, series, ZIP))
+
+
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uploaded series' last four weeks, each forecast by a model that has not seen it."""
     tested = backtest.rolling_forecasts(observations(read_table(spark, data_dir, "series_files")), FILE)

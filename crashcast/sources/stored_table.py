@@ -27,7 +27,7 @@ from crashcast.functions.dates import is_on_days
 from crashcast.operators.joins import lookup
 from crashcast.operators.latest import latest_rows
 from crashcast.operators.partitioning import is_small_scan
-from crashcast.session import literal_rows, materialize
+from crashcast.session import literal_rows, materialize, scratch_space
 from crashcast.sources import folders
 
 GRAINS = ("month", "day")
@@ -157,10 +157,18 @@ class StoredTable:
         """
         self._prepare(rows)
         rows = rows.select(*self.schema.names)
-        if not self.exists():
+        if self.exists():
+            with scratch_space(self.spark):
+                self._merge(materialize(rows), keys, order)
+        else:
             self.append(latest_rows(rows, keys, order) if order else rows, BASE_LOAD)
-            return
-        rows = materialize(rows)
+
+    def recover(self) -> None:
+        """Finish a swap that was interrupted. Every write starts with this."""
+        if folders.flag_is_set(self.spark, self._swap_flag):
+            self._swap()
+
+    def _merge(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> None:
         keys_can_move = self.day is not None and self.day not in keys
         touched = rows.union(self.read_keys(rows, keys)) if keys_can_move else rows
         periods = {period for (period,) in touched.select(self._period_of_row()).distinct().collect()}
@@ -173,11 +181,6 @@ class StoredTable:
             merged = lookup(stored, rows.select(*keys).distinct(), keys, "left_anti").union(rows)
         self._rewrite(partitions, self._laid_out(merged))
 
-    def recover(self) -> None:
-        """Finish a swap that was interrupted. Every write starts with this."""
-        if folders.flag_is_set(self.spark, self._swap_flag):
-            self._swap()
-
     def _prepare(self, rows: DataFrame | None) -> None:
         """Get ready to write. A new table takes the schema of its first rows."""
         self.recover()

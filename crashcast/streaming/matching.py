@@ -7,7 +7,8 @@ and each micro-batch is matched against the stretch of that log that lies within
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,14 +38,18 @@ def start_matching(
 
     def apply(batch: DataFrame, load: int) -> None:
         log.append(batch.withColumn("batch", F.lit(load)), load, in_date_order=True)
-        days = distinct_days(log.read(load=load), "loaded_at")
-        in_reach = {day + timedelta(days=step) for day in days for step in range(-MATCH_DAYS, MATCH_DAYS + 1)}
+        in_reach = _days_in_reach(distinct_days(log.read(load=load), "loaded_at"))
         nearby = log.read(in_reach).withColumn("is_new", F.col("batch") == load)
         matches.upsert(_new_matches(nearby), ["unique_id", "collision_id"], earliest_wins)
 
     return start_stream(warehouse, MATCHES_TABLE, both.where(F.col("collision_id").isNotNull()), apply, every)
 
 
+def _days_in_reach(days: Iterable[date]) -> list[date]:
+    numbers = {day.toordinal() + step for day in days for step in range(-MATCH_DAYS, MATCH_DAYS + 1)}
+    return [date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()]
+
+
 def _new_matches(arrivals: DataFrame) -> DataFrame:
     """The matches that a new arrival takes part in. Rows without a unique_id are loads of a collision.
 

@@ -63,6 +63,20 @@ def test_a_stopped_backfill_resumes_with_any_range(warehouse, source, table):
     assert (ids(warehouse), blamed(warehouse)) == (APPENDED, ["collision_id"])
 
 
+def test_a_long_backfill_keeps_the_days_that_it_finished_before_a_stop(warehouse, source, monkeypatch):
+    def source_that_breaks_down(feed, days):
+        if days[0].day > 2:
+            raise OSError("stopped on purpose")
+        return source(feed, days)
+
+    monkeypatch.setattr(loading, "DAYS_PER_LOAD", 2)
+    with pytest.raises(OSError, match="on purpose"):
+        loading.backfill(warehouse, source_that_breaks_down, "crashes", FIRST, LAST)
+    resumed = loading.backfill(warehouse, source, "crashes", FIRST, LAST)
+    assert sorted(row.slice_date.day for row in resumed.collect()) == [2, 3, 4, 5]
+    assert ids(warehouse) == APPENDED
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -52,6 +53,12 @@ def test_replacing_days_leaves_other_periods_files_alone(spark, table):
     assert june and june == set(Path(table.path).glob("*2025-06*/*/*.parquet"))
 
 
+def test_days_from_the_whole_calendar_can_be_read(spark, table):
+    days = [date.min, day("1582-10-10"), day("1969-12-31"), date.max]
+    table.append(frame(spark, SCHEMA, [(9, ds, 1) for ds in days]), load=1)
+    assert sorted(row.ds for row in table.read(days).collect()) == days
+
+
 def test_rows_outside_the_replaced_days_are_refused(spark, table):
     with pytest.raises(Exception, match="dated outside"):
         table.replace_days([MAY_1], frame(spark, SCHEMA, [(8, JUNE_1, 1)]))

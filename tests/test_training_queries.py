@@ -10,6 +10,7 @@ import pytest
 
 from crashcast.plans import loading, training
 from crashcast.plans.defaults import CUTOFF
+from crashcast.schedule import days_between
 from tests.builders import add_file, crash, day, page, person, record, series_file
 from tests.comparison import assert_same_rows, rows_of
 from tests.slow_model import SlowModel
@@ -65,6 +66,21 @@ def test_residuals_cover_the_last_observed_days_in_order(spark, data_dir):
         assert row.diff == row.yhat - row.y
 
 
+def test_a_planted_holiday_stands_out_among_the_days_of_the_year(spark, tmp_path):
+    days = days_between("2023-06-01", CUTOFF)
+    usual = {"001": 8, "002": 4, None: 1}
+    rows = [
+        crash(1, str(ds), zip_code=code)
+        for ds in days
+        for code, count in usual.items()
+        for _ in range(count // 2 if (ds.month, ds.day) == (12, 25) else count)
+    ]
+    folder = add_file(tmp_path, "crashes", [*rows, crash(2, "2025-01-01", zip_code="one day"), crash(3, None)])
+    holiday, *others = training.calendar_day_effects(spark, folder).orderBy("effect").collect()
+    assert holiday[:4] == (12, 25, 2, 12) and -0.5 < holiday.min_effect <= holiday.effect <= holiday.max_effect < -0.45
+    assert len(others) == 365 and max(abs(row.effect) for row in others) < 0.05
+
+
 def test_each_zip_code_gets_its_own_forecast(spark, data_dir):
     rows = {row.zip_code: row for row in training.train_zip_forecasts(spark, data_dir).collect()}
     assert tuple(rows.pop("")) == ("", 1, "too_short", None, None, None, None)
