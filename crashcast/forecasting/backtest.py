@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from crashcast.forecasting.fit import BEND_SCALE, OK, Trial, fit_models, fit_trials
 from crashcast.forecasting.predict import packed, with_forecast, with_point_forecast
 from crashcast.functions.dates import day_range
+from crashcast.operators.joins import broadcast_if_few, lookup
 from crashcast.operators.partitioning import spread_by
 from crashcast.schedule import DayLike, as_day
 
 MIN_TRAINING_DAYS = 60
 FLEXIBILITIES = {"stiff": 0.005, "default": BEND_SCALE, "loose": 0.5}
+# A packed model takes under a kilobyte.
+_BROADCAST_MODELS = 50_000
 
 
 def fit_each_cutoff(series: DataFrame, first: DayLike, last: DayLike) -> DataFrame:
@@ -26,9 +29,8 @@ def fit_each_cutoff(series: DataFrame, first: DayLike, last: DayLike) -> DataFra
 def _held_out(observations: DataFrame, keys: Sequence[str], trials: Sequence[Trial]) -> DataFrame:
     """Each observation beside the packed model of every trial that has not seen it and had enough days."""
     fitted = fit_trials(observations, keys, trials, MIN_TRAINING_DAYS).where(F.col("status") == OK)
-    models = packed(fitted, *keys, "trial", F.col("trained_to").alias("cutoff"))
-    # The planner cannot tell how many observations a file unfolds to, so neither side may be broadcast.
-    return observations.join(models.hint("merge"), list(keys)).where(F.col("ds") > F.col("cutoff"))
+    models = broadcast_if_few(packed(fitted, *keys, "trial", F.col("trained_to").alias("cutoff")), _BROADCAST_MODELS)
+    return lookup(observations, models, keys, "inner").where(F.col("ds") > F.col("cutoff"))
 
 
 def rolling_forecasts(observations: DataFrame, keys: Sequence[str], folds: int = 4, fold_days: int = 7) -> DataFrame:

@@ -61,7 +61,7 @@ def chart(days: DataFrame, predictions: DataFrame) -> DataFrame:
 
 def with_people(crashes: DataFrame, person: DataFrame) -> DataFrame:
     """Add people_involved, the number of person rows with each row's collision_id and crash_date."""
-    keys = ["crash_date", "collision_id"]
+    keys = ["collision_id", "crash_date"]
     people = person.groupBy(*keys).agg(F.count("*").alias("people_involved"))
     return lookup(crashes, people, keys).fillna(0, ["people_involved"])
 

@@ -104,9 +104,9 @@ def _linked_cells(cells: DataFrame, points: DataFrame, reach: boxes.Grid, grid:
     )
     found = []
     while True:
-        judged = materialize(_judge(pairs, reach))
-        found.append(judged.where("linked").select(*_NODES).distinct())
-        undecided = judged.where(~F.col("linked")).join(found[-1], _NODES, "left_anti").distinct()
+        in_reach = materialize(_classify(pairs, reach))
+        found.append(in_reach.where("linked").select(*_NODES).distinct())
+        undecided = in_reach.where(~F.col("linked")).join(found[-1], _NODES, "left_anti").distinct()
         if undecided.isEmpty():
             return reduce(DataFrame.union, found)
         wanted = undecided.select(F.explode(F.array("cell", "other_cell")).alias("cell")).distinct()
@@ -131,7 +131,7 @@ def _entry(name: str) -> Column:
     return F.struct("part", "low", "high", "point").alias(name)
 
 
-def _judge(pairs: DataFrame, reach: boxes.Grid) -> DataFrame:
+def _classify(pairs: DataFrame, reach: boxes.Grid) -> DataFrame:
     """Keep the pairs of entries whose boxes are in reach; they are linked if their samples are."""
     corners = [F.col(side)[corner] for side in ("one", "other") for corner in ("low", "high")]
     in_reach = (boxes.gap(*corners, ["t"]) <= reach["t"]) & (boxes.gap(*corners, SPACE_AXES) <= reach["x"])

@@ -1,4 +1,4 @@
-"""A join that holds up when one key carries a large share of the rows."""
+"""Joins that hold up when one key carries a large share of the rows, or when sizes are hard to estimate."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashcast.session import materialize
+
 
 def lookup(facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many facts to few details per key, in a form whose hot partitions Spark can split.
@@ -22,3 +24,13 @@ def lookup(facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
         keyed = keyed.where(F.col(alias).isNotNull())
     same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return facts.join(keyed, same_keys, how).drop(*aliases.values())
+
+
+def broadcast_if_few(details: DataFrame, max_rows: int) -> DataFrame:
+    """Store and count one side of a join, and have it broadcast only if it is small enough.
+
+    Use this when the other side is exploded. The planner sizes that side by the rows it came
+    from, and left alone it might broadcast it.
+    """
+    stored = materialize(details)
+    return stored.hint("broadcast" if stored.count() <= max_rows else "merge")

@@ -14,11 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashcast.operators.joins import lookup
-from crashcast.session import materialize, ship_with_tasks
+from crashcast.operators.joins import broadcast_if_few, lookup
+from crashcast.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_BROADCAST_VALUES = 500_000
+
 
 def level_shifts(observations: DataFrame, keys: Sequence[str], min_days: int = 28, max_percent: int = 80) -> DataFrame:
     """Cut each series into stretches of different level by binary segmentation.
@@ -91,7 +93,8 @@ def outliers(observations: DataFrame, keys: Sequence[str], deviations: int = 3)
         .agg(F.sort_array(F.collect_list(F.struct("y", "count"))).alias("histogram"))
     )
     removed = histograms.select(*group, F.inline(clipped(F.col("histogram.y"), F.col("histogram.count"))))
-    return lookup(rows, materialize(removed), [*group, "y"], "inner").select(*observations.columns, "removed_in")
+    spikes = lookup(rows, broadcast_if_few(removed, _BROADCAST_VALUES), [*group, "y"], "inner")
+    return spikes.select(*observations.columns, "removed_in")
 
 
 def _clip(values: list[int], counts: list[int], deviations: int) -> Iterator[tuple[int, int]]:

@@ -19,7 +19,10 @@ def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_published_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every cutoff's last run as CSV, then merge all folders into a predictions table."""
+    """Publish every cutoff's last run as CSV, then merge all folders into a predictions table.
+
+    The table has one row per zip code and day, from the latest cutoff that forecast it.
+    """
     warehouse = new_warehouse(spark, data_dir, "zip_predictions")
     runs = read_table(spark, data_dir, "zip_predictions")
     warehouse.forecasts(ZIP).publish(latest_rows(runs, [*ZIP, "cutoff"], ["published_at", "publish_id"]))
@@ -27,12 +30,18 @@ def load_published_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Errors and coverage per zip code and month, beside the error of repeating last week's count."""
+    """Errors and coverage per zip code and month, beside the error of repeating last week's count.
+
+    A model whose mae is not below naive_mae adds nothing, and the coverage should be near 0.8.
+    """
     return accuracy.monthly_accuracy(_forecasts(spark, data_dir), read_table(spark, data_dir, "crashes"))
 
 
 def forecast_breach_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of days on which a zip code's collisions stayed outside the forecast bounds."""
+    """The stretches of days on which a zip code's collisions stayed outside the forecast bounds.
+
+    One day in five is expected outside them. A long run means that the forecast has lost the level.
+    """
     return accuracy.breach_runs(_forecasts(spark, data_dir), read_table(spark, data_dir, "crashes"))
 
 
@@ -42,10 +51,17 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibrate_intervals(spark: SparkSession, data_dir: str, last_past_day: DayLike = CALIBRATION_END) -> DataFrame:
-    """Later forecasts with 80% bounds taken from their zip code's own earlier errors."""
+    """Later forecasts with 80% bounds taken from their zip code's own earlier errors.
+
+    These hold even where errors are far from normal, as they are for small counts.
+    """
     return accuracy.calibrated(_forecasts(spark, data_dir), read_table(spark, data_dir, "crashes"), last_past_day)
 
 
 def reconcile_zip_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zip-code forecasts scaled so that each day's add up to the citywide forecast."""
+    """Zip-code forecasts scaled so that each day's add up to the citywide forecast.
+
+    The two levels are fitted separately and would otherwise contradict each other. Negative forecasts get no
+    share.
+    """
     return accuracy.reconciled(_forecasts(spark, data_dir), read_table(spark, data_dir, "predictions"))

@@ -9,17 +9,26 @@ from crashcast.sources.tables import read_table
 
 
 def severity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly collisions and casualties by severity for each zip code, each borough and the city."""
+    """Monthly collisions and casualties by severity for each zip code, each borough and the city.
+
+    Each collision counts once, as its current row. A place that is unknown or summed over is empty text.
+    """
     return breakdowns.severity_by_place(read_table(spark, data_dir, "crashes"))
 
 
 def hour_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At which hours of the week collisions happen, and how often they hurt someone."""
+    """At which hours of the week collisions happen, and how often they hurt someone.
+
+    Weekday 1 is Monday, and hour -1 holds the collisions whose time cannot be read.
+    """
     return breakdowns.by_hour_of_week(read_table(spark, data_dir, "crashes"))
 
 
 def top_intersections(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
-    """Each borough's intersections with the most collisions."""
+    """Each borough's intersections with the most collisions.
+
+    Case, padding and which street is named first make no difference.
+    """
     return breakdowns.worst_intersections(read_table(spark, data_dir, "crashes"), top)
 
 
@@ -29,5 +38,8 @@ def frequent_streets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def person_outcomes_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People involved, injured and killed by borough, kind of road user and age band."""
+    """People involved, injured and killed by borough, kind of road user and age band.
+
+    Each person counts once, as their current row, in the borough of their collision.
+    """
     return breakdowns.outcomes_by_borough(read_table(spark, data_dir, "crashes"), read_table(spark, data_dir, "person"))

@@ -15,12 +15,19 @@ from crashcast.sources.tables import read_table
 
 
 def day_kpi(spark: SparkSession, data_dir: str, day: DayLike = CUTOFF) -> DataFrame:
-    """The tiles: one day's collisions, its forecast and their difference."""
+    """The tiles: one day's collisions, its forecast and their difference.
+
+    There is a row for each forecast of the day, so none without one. Collisions are distinct ids, and the
+    difference is a count.
+    """
     return dashboard.day_tiles(read_table(spark, data_dir, "crashes"), read_table(spark, data_dir, "predictions"), day)
 
 
 def zip_day_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tiles for every zip code and day that has a forecast."""
+    """The tiles for every zip code and day that has a forecast.
+
+    Where a forecast was published several times, the last one counts.
+    """
     forecasts = current_forecasts(read_table(spark, data_dir, "zip_predictions"))
     return dashboard.tiles(forecasts, actuals_for(forecasts, read_table(spark, data_dir, "crashes")), ["zip_code"])
 
@@ -28,18 +35,28 @@ def zip_day_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def actual_vs_forecast(
     spark: SparkSession, data_dir: str, start: DayLike = CHART_START, end: DayLike = CUTOFF
 ) -> DataFrame:
-    """The chart: people and collisions per day beside the forecast and its bounds, in date order."""
+    """The chart: people and collisions per day beside the forecast and its bounds, in date order.
+
+    Both counts come from the person table. Days without people are left out, a missing forecast shows as 0, and
+    a start after the end is a ValueError.
+    """
     person, predictions = (read_table(spark, data_dir, name) for name in ("person", "predictions"))
     return dashboard.range_chart(person, predictions, start, end)
 
 
 def collision_points(spark: SparkSession, data_dir: str, day: DayLike = CUTOFF) -> DataFrame:
-    """The map: one day's located collisions with the people involved and a severity class."""
+    """The map: one day's located collisions with the people involved and a severity class.
+
+    Rows are shown as stored, repeats included. Only people dated on the same day count.
+    """
     return dashboard.day_map(read_table(spark, data_dir, "crashes"), read_table(spark, data_dir, "person"), day)
 
 
 def collision_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the map's points for every day of history."""
+    """Store and return the map's points for every day of history.
+
+    The dashboard can then show any day without joining the person table.
+    """
     crashes, person = (read_table(spark, data_dir, name) for name in ("crashes", "person"))
     return upkeep.build_map_layer(new_warehouse(spark, data_dir, "crashes"), crashes, person).read()
 
@@ -50,6 +67,9 @@ def people_per_collision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated collisions per day, month, year and overall, from stored daily sketches alone."""
+    """Estimated collisions per day, month, year and overall, from stored daily sketches alone.
+
+    Distinct counts of days cannot be added up, but their sketches can be merged, with an error of about 1%.
+    """
     stored = upkeep.build_sketches(new_warehouse(spark, data_dir, "person"), read_table(spark, data_dir, "person"))
     return sketches.period_estimates(stored.read())

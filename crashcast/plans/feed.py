@@ -30,14 +30,20 @@ def _destinations(spark: SparkSession, data_dir: str) -> dict[str, StructType]:
 
 
 def read_day_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per record of each day's latest complete fetch, with its number of keys."""
+    """One row per record of each day's latest complete fetch, with its number of keys.
+
+    One failed or cut-off page spoils its whole fetch, and an earlier good fetch is used instead.
+    """
     records = feed.records(feed.slice_pages(received_pages(spark, data_dir)))
     key_count = F.array_size(json_keys(F.col("record")))
     return records.select("response_id", "position", *feed.DAY, key_count.alias("key_count"), "record")
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the records that their destination refuses, with the columns at fault."""
+    """Store and return the records that their destination refuses, with the columns at fault.
+
+    bad_columns is * for a record that is not a JSON object.
+    """
     warehouse = new_warehouse(spark, data_dir, "feed_responses")
     pages = feed.slice_pages(received_pages(spark, data_dir))
     set_aside(warehouse, "feed", feed.check(pages, _destinations(spark, data_dir)))
@@ -45,18 +51,27 @@ def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, data_dir: str, start: DayLike = FEED_START, end: DayLike = FEED_END) -> DataFrame:
-    """For every feed and calendar day: fetches tried and failed, records received, accepted and refused."""
+    """For every feed and calendar day: fetches tried and failed, records received, accepted and refused.
+
+    The status tells a day that was not_fetched or failed from one that is truly empty.
+    """
     return feed_checks.audit_pages(received_pages(spark, data_dir), start, end)
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that the loader keeps or silently drops, and the columns that the feed never fills."""
+    """The keys that the loader keeps or silently drops, and the columns that the feed never fills.
+
+    The dates of a key show when the source began or ceased to send it.
+    """
     records = feed.records(feed.slice_pages(received_pages(spark, data_dir)))
     return feed_checks.schema_drift(records, _destinations(spark, data_dir))
 
 
 def feed_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The collisions that only the feed or only the crashes table has, or that differ between them."""
+    """The collisions that only the feed or only the crashes table has, or that differ between them.
+
+    Only days that have a slice are compared. Those listed here are the ones worth reloading.
+    """
     pages = received_pages(spark, data_dir).where(F.col("feed") == "crashes")
     return feed_checks.table_differences(pages, read_table(spark, data_dir, "crashes"))
 
@@ -72,7 +87,10 @@ def feed_fetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each queued backfill call is valid, and how many days it would load."""
+    """Whether each queued backfill call is valid, and how many days it would load.
+
+    A reversed range is valid and loads no day.
+    """
     return backfill_calls.check_calls(read_table(spark, data_dir, "backfill_requests"))
 
 

@@ -25,7 +25,11 @@ def _source(spark: SparkSession, data_dir: str) -> PageSource:
 def backfill_crashes(
     spark: SparkSession, data_dir: str, start: DayLike = FEED_START, end: DayLike = LOAD_DAY
 ) -> DataFrame:
-    """The crashes table after a date range of its feed is appended to it."""
+    """The crashes table after a date range of its feed is appended to it.
+
+    Nothing is de-duplicated. Refused records are set aside, and a day without a good fetch does not hold up the
+    others.
+    """
     warehouse = new_warehouse(spark, data_dir, "crashes", copies=["crashes"])
     loading.backfill(warehouse, _source(spark, data_dir), "crashes", start, end)
     return warehouse.table("crashes").read()
@@ -34,7 +38,10 @@ def backfill_crashes(
 def backfill_person(
     spark: SparkSession, data_dir: str, start: DayLike = FEED_START, end: DayLike = LOAD_DAY
 ) -> DataFrame:
-    """A new person table, filled from a date range of its feed."""
+    """A new person table, filled from a date range of its feed.
+
+    It takes its schema from the given person table, but none of that table's rows.
+    """
     warehouse = new_warehouse(spark, data_dir, "feed_responses")
     table = warehouse.table("person").create(stored_schema(spark, data_dir, "person"))
     loading.backfill(warehouse, _source(spark, data_dir), "person", start, end)
@@ -42,7 +49,10 @@ def backfill_person(
 
 
 def ingest_lagged_day(spark: SparkSession, data_dir: str, run_date: DayLike = RUN_DATE) -> DataFrame:
-    """A new collisions table after the daily load of the person feed."""
+    """A new collisions table after the daily load of the person feed.
+
+    The day loaded lies six days before the run date, since the source needs that long to publish most of it.
+    """
     warehouse = new_warehouse(spark, data_dir, "feed_responses")
     table = warehouse.table("collisions").create(stored_schema(spark, data_dir, "person"))
     loading.load_lagged_day(warehouse, _source(spark, data_dir), run_date)
@@ -50,7 +60,11 @@ def ingest_lagged_day(spark: SparkSession, data_dir: str, run_date: DayLike = RU
 
 
 def replace_days(spark: SparkSession, data_dir: str, start: DayLike = FEED_START, end: DayLike = LOAD_DAY) -> DataFrame:
-    """The crashes table after each fetched day of a range is replaced by its slice."""
+    """The crashes table after each fetched day of a range is replaced by its slice.
+
+    Unlike a backfill, this can be repeated without doubling rows. An empty slice empties its day, while a
+    failed fetch leaves the day alone.
+    """
     warehouse = new_warehouse(spark, data_dir, "crashes", copies=["crashes"])
     loading.reload_days(warehouse, _source(spark, data_dir), "crashes", start, end)
     return warehouse.table("crashes").read()
@@ -64,7 +78,10 @@ def delete_day(spark: SparkSession, data_dir: str, table: str = "person", day: D
 
 
 def upsert_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per collision, after every good fetch is merged into the current rows."""
+    """One row per collision, after every good fetch is merged into the current rows.
+
+    The latest load of a collision wins whole, so amendments and late reports arrive without duplicates.
+    """
     warehouse = new_warehouse(spark, data_dir, "crashes")
     table = warehouse.table("current_crashes")
     table.overwrite(current_collisions(read_table(spark, data_dir, "crashes")))
@@ -74,7 +91,10 @@ def upsert_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_person(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The person table rewritten with one row per record, and the number of copies that it had."""
+    """The person table rewritten with one row per record, and the number of copies that it had.
+
+    This undoes what retries and reloads have repeated. Rows without a unique_id go to a side table.
+    """
     warehouse = new_warehouse(spark, data_dir, "person")
     return upkeep.compact(warehouse, read_table(spark, data_dir, "person"), "current_person", "unique_id").read()
 
@@ -82,7 +102,10 @@ def compact_person(spark: SparkSession, data_dir: str) -> DataFrame:
 def catch_up_missing_days(
     spark: SparkSession, data_dir: str, start: DayLike = FEED_START, end: DayLike = LOAD_DAY
 ) -> DataFrame:
-    """Load the days that each table lacks, and list them with the rows that they then have."""
+    """Load the days that each table lacks, and list them with the rows that they then have.
+
+    Rows that were already there never change, and a second run finds nothing more to add.
+    """
     warehouse = new_warehouse(spark, data_dir, "crashes", copies=FEEDS)
 
     def catch_up(table: str) -> DataFrame:
@@ -99,6 +122,9 @@ def catch_up_missing_days(
 
 
 def daily_run(spark: SparkSession, data_dir: str, run_date: DayLike = RUN_DATE) -> DataFrame:
-    """Load, retrain, publish and merge for one run date; the tables' sizes and the new forecast."""
+    """Load, retrain, publish and merge for one run date; the tables' sizes and the new forecast.
+
+    The forecast is null, and the predictions stay as they were, if there are fewer than two days to train on.
+    """
     warehouse = new_warehouse(spark, data_dir, "crashes", copies=[*FEEDS, "predictions"])
     return daily.run_day(warehouse, _source(spark, data_dir), run_date)

@@ -24,13 +24,19 @@ def newest_models(spark: SparkSession, data_dir: str, *columns: str | Column) ->
 
 
 def model_store_reload(spark: SparkSession, data_dir: str, cutoff: DayLike = MODEL_CUTOFF) -> DataFrame:
-    """Put all saves into a model store, and load one cutoff's models back from it."""
+    """Put all saves into a model store, and load one cutoff's models back from it.
+
+    The store keeps the last save of each zip code and cutoff.
+    """
     warehouse = new_warehouse(spark, data_dir, "saved_models")
     return training.import_saves(warehouse, read_table(spark, data_dir, "saved_models"), ZIP).read([as_day(cutoff)])
 
 
 def publish_saved_forecasts(spark: SparkSession, data_dir: str, cutoff: DayLike = MODEL_CUTOFF) -> DataFrame:
-    """Publish the next-day forecasts of exactly one cutoff's models, and read the files back."""
+    """Publish the next-day forecasts of exactly one cutoff's models, and read the files back.
+
+    A zip code without a model for that cutoff gets no forecast; an older model never stands in.
+    """
     models = latest_rows(on_day(read_table(spark, data_dir, "saved_models"), cutoff, "cutoff"), ZIP, predict.SAVE_ORDER)
     return training.publish_models(new_warehouse(spark, data_dir, "saved_models"), models, [as_day(cutoff)], ZIP)
 
@@ -53,13 +59,20 @@ def long_range_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One answer per scoring request, from the newest model of its zip code."""
+    """One answer per scoring request, from the newest model of its zip code.
+
+    The status is bad_request, bad_date, no_model or ok, so a faulty request never fails the job. A request that
+    was delivered again is answered once.
+    """
     requests = scoring.parse_requests(read_table(spark, data_dir, "score_requests").drop("received_at").distinct())
     return scoring.answer(requests, newest_models(spark, data_dir))
 
 
 def score_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid request replayed against the model that was in force when it arrived."""
+    """Each valid request replayed against the model that was in force when it arrived.
+
+    This reproduces past answers: a model saved later never changes them.
+    """
     requests = scoring.parse_requests(read_table(spark, data_dir, "score_requests").distinct())
     return scoring.answer_as_of_arrival(requests, read_table(spark, data_dir, "saved_models"))
 
@@ -77,7 +90,10 @@ def saved_model_residuals(spark: SparkSession, data_dir: str, days: int = 60) ->
 
 
 def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each retraining moved a zip code's forecast for the next four weeks."""
+    """How far each retraining moved a zip code's forecast for the next four weeks.
+
+    A large move means either new behaviour or an unstable fit.
+    """
     return review.drift(predict.latest_saves(read_table(spark, data_dir, "saved_models"), [*ZIP, "cutoff"]), ZIP)
 
 

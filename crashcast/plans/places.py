@@ -12,20 +12,33 @@ from crashcast.sources.tables import read_table
 
 
 def map_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collisions and casualties per map cell at three zoom levels."""
+    """Collisions and casualties per map cell at three zoom levels.
+
+    This stands in for the points when there are too many to draw.
+    """
     return grid_density(read_table(spark, data_dir, "crashes"))
 
 
 def crash_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The map cells with at least 15 collisions, joined with their neighbours into hotspots."""
+    """The map cells with at least 15 collisions, joined with their neighbours into hotspots.
+
+    Cells are 1/512 of a degree wide and also touch at their corners, so a hotspot can follow a road for any
+    distance.
+    """
     return find_hotspots(read_table(spark, data_dir, "crashes"))
 
 
 def fill_missing_zip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each located collision without a zip code, that of the nearest one within 100 metres."""
+    """For each located collision without a zip code, that of the nearest one within 100 metres.
+
+    Without it, those collisions are missing from every zip code's series.
+    """
     return fill_zip_codes(read_table(spark, data_dir, "crashes"))
 
 
 def duplicate_report_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of ids chained by reports within 50 metres and 10 minutes of each other on one day."""
+    """Groups of ids chained by reports within 50 metres and 10 minutes of each other on one day.
+
+    Such a group is probably one collision, which even a count of distinct ids counts several times.
+    """
     return duplicate_groups(read_table(spark, data_dir, "crashes"))

@@ -16,22 +16,36 @@ from crashcast.sources.tables import FEEDS, read_table
 
 
 def crash_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month, the crashes rows with each kind of fault."""
+    """Per month, the crashes rows with each kind of fault.
+
+    Repeated rows inflate the training series, and missing places or zip codes thin out the map and the zip-code
+    series.
+    """
     return quality.monthly_faults(read_table(spark, data_dir, "crashes"))
 
 
 def crash_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why training, tiles and chart disagree about a day's number of collisions."""
+    """Why training, tiles and chart disagree about a day's number of collisions.
+
+    Training counts crashes rows, the tiles count their distinct ids, and the chart counts the distinct ids in
+    person.
+    """
     return quality.reconcile_daily_counts(read_table(spark, data_dir, "crashes"), read_table(spark, data_dir, "person"))
 
 
 def collision_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The collisions on which the crashes and person tables contradict each other."""
+    """The collisions on which the crashes and person tables contradict each other.
+
+    One of them may lack the collision, or their current rows may differ on its date or its casualties.
+    """
     return quality.contradictions(read_table(spark, data_dir, "crashes"), read_table(spark, data_dir, "person"))
 
 
 def crash_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each collision's versions, with the period in which each was valid."""
+    """Each collision's versions, with the period in which each was valid.
+
+    A load opens a new version only if it changes the date, the place or a casualty count.
+    """
     return quality.revision_history(read_table(spark, data_dir, "crashes"))
 
 
@@ -49,17 +63,27 @@ def repeated_load_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reporting_lag_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each month's collisions that had arrived after 6, 14, 30, 61 and 120 days."""
+    """The share of each month's collisions that had arrived after 6, 14, 30, 61 and 120 days.
+
+    This shows whether the waits before loading and before training are long enough.
+    """
     return lateness.lag_curve(read_table(spark, data_dir, "crashes"))
 
 
 def nowcast_recent_days(spark: SparkSession, data_dir: str, run_date: DayLike = RUN_DATE) -> DataFrame:
-    """What the recent, still incomplete days will count once they have settled."""
+    """What the recent, still incomplete days will count once they have settled.
+
+    Each day's count so far is scaled up by how complete older days were at the same age.
+    """
     return lateness.nowcast(read_table(spark, data_dir, "crashes"), run_date)
 
 
 def training_series_vintages(
     spark: SparkSession, data_dir: str, run_dates: Sequence[DayLike] = PAST_RUN_DATES
 ) -> DataFrame:
-    """The training series as past runs saw it, beside what it is now."""
+    """The training series as past runs saw it, beside what it is now.
+
+    The difference is what late rows and reloads have added since, and explains why a past model cannot be
+    refitted exactly.
+    """
     return lateness.vintages(read_table(spark, data_dir, "crashes"), run_dates)

@@ -12,12 +12,18 @@ from crashcast.sources.tables import read_table
 
 
 def training_series(spark: SparkSession, data_dir: str, cutoff: DayLike = CUTOFF) -> DataFrame:
-    """The citywide daily series that the forecast trains on, in date order."""
+    """The citywide daily series that the forecast trains on, in date order.
+
+    Every row counts, repeats included, and a day without rows is absent and not 0.
+    """
     return series.daily_series(read_table(spark, data_dir, "crashes"), cutoff).orderBy("ds")
 
 
 def series_profile(spark: SparkSession, data_dir: str, cutoff: DayLike = CUTOFF) -> DataFrame:
-    """Length, span, gaps and volume of every zip code's training series."""
+    """Length, span, gaps and volume of every zip code's training series.
+
+    This shows before fitting which series are too short or too patchy to trust.
+    """
     return series.profile(series.daily_series(read_table(spark, data_dir, "crashes"), cutoff, ZIP), ZIP)
 
 
@@ -27,7 +33,10 @@ def series_head_tail(spark: SparkSession, data_dir: str, cutoff: DayLike = CUTOF
 
 
 def rolling_crash_trend(spark: SparkSession, data_dir: str, cutoff: DayLike = CUTOFF) -> DataFrame:
-    """Every zip code's gap-free daily series with rolling totals and a year-on-year ratio."""
+    """Every zip code's gap-free daily series with rolling totals and a year-on-year ratio.
+
+    A total is null until the series is long enough for it.
+    """
     return series.rolling_trend(read_table(spark, data_dir, "crashes"), cutoff, ZIP)
 
 
@@ -37,10 +46,16 @@ def read_series_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each uploaded series cut into stretches of different level."""
+    """Each uploaded series cut into stretches of different level.
+
+    A lasting step, such as a change in how collisions are recorded, would otherwise be fitted as a trend.
+    """
     return screening.level_shifts(series_csv.observations(read_table(spark, data_dir, "series_files")), FILE)
 
 
 def series_outlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spikes in uploaded series, including those that larger spikes hide."""
+    """The spikes in uploaded series, including those that larger spikes hide.
+
+    A spike lies more than three standard deviations from the mean of what is left of its calendar quarter.
+    """
     return screening.outliers(series_csv.observations(read_table(spark, data_dir, "series_files")), FILE)

@@ -24,7 +24,11 @@ from crashcast.sources.warehouse import Warehouse
 def train_and_publish(
     spark: SparkSession, data_dir: str, run_date: DayLike = RUN_DATE, base_folder: str | None = None
 ) -> DataFrame:
-    """Fit and save the citywide model, reload it, and publish and return the next day's forecast."""
+    """Fit and save the citywide model, reload it, and publish and return the next day's forecast.
+
+    The cutoff lies 61 days before the run date. Given a base folder, model and forecast are kept there, and a
+    rerun replaces only those of its own cutoff.
+    """
     warehouse = Warehouse(spark, base_folder) if base_folder else new_warehouse(spark, data_dir, "crashes")
     return training.train_and_publish(warehouse, read_table(spark, data_dir, "crashes"), run_date)
 
@@ -40,7 +44,10 @@ def train_zip_forecasts(spark: SparkSession, data_dir: str, run_date: DayLike =
 def backfill_forecasts(
     spark: SparkSession, data_dir: str, first: DayLike = FIRST_PAST_CUTOFF, last: DayLike = LAST_PAST_CUTOFF
 ) -> DataFrame:
-    """The forecasts that the daily training job would have published for a range of past cutoffs."""
+    """The forecasts that the daily training job would have published for a range of past cutoffs.
+
+    Each cutoff gets its own model, which sees no row dated after it.
+    """
     warehouse = new_warehouse(spark, data_dir, "crashes")
     published = training.backfill_forecasts(warehouse, read_table(spark, data_dir, "crashes"), first, last)
     return warehouse.models().read().select("cutoff", "observed_days").join(published, "cutoff")
@@ -54,7 +61,10 @@ def train_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_residuals(spark: SparkSession, data_dir: str, cutoff: DayLike = CUTOFF, days: int = 40) -> DataFrame:
-    """Fit the citywide series, and set fitted beside observed counts on its last days, in date order."""
+    """Fit the citywide series, and set fitted beside observed counts on its last days, in date order.
+
+    These days are part of the fit, so this shows how well the model describes them, not how well it forecasts.
+    """
     citywide = daily_series(read_table(spark, data_dir, "crashes"), cutoff)
     series = materialize(citywide.withColumn("cutoff", F.lit(as_day(cutoff))))
     models = packed(fit_models(series, ["cutoff"]), "cutoff", "history_dates")
@@ -69,7 +79,10 @@ def calendar_day_effects(spark: SparkSession, data_dir: str, cutoff: DayLike = C
 
 
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each uploaded series' last four weeks, each forecast by a model that has not seen it."""
+    """Each uploaded series' last four weeks, each forecast by a model that has not seen it.
+
+    A week is tested only if at least 60 observed days precede it.
+    """
     tested = backtest.rolling_forecasts(observations(read_table(spark, data_dir, "series_files")), FILE)
     return tested.select(*FILE, "line_no", "cutoff", "ds", "y", *FORECAST_COLUMNS)
 
@@ -80,10 +93,16 @@ def backtest_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_trend_flexibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether a stiff, the default or a loose trend forecasts each uploaded series best."""
+    """Whether a stiff, the default or a loose trend forecasts each uploaded series best.
+
+    Each is fitted without the series' last four weeks and graded on those.
+    """
     return backtest.compare_flexibilities(observations(read_table(spark, data_dir, "series_files")), FILE)
 
 
 def pooled_count_model(spark: SparkSession, data_dir: str, cutoff: DayLike = CUTOFF) -> DataFrame:
-    """Next week's collisions per zip code, from weekday and month effects shared by all of them."""
+    """Next week's collisions per zip code, from weekday and month effects shared by all of them.
+
+    This suits zip codes with too few collisions for a model of their own. Days without a row count as 0.
+    """
     return pooled_forecasts(daily_series(read_table(spark, data_dir, "crashes"), cutoff, ZIP), ZIP, cutoff)

@@ -48,12 +48,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream of the files that it has and that are added to it.
 
     Pages of the feed come in batches of any size, since a cut could fall within a fetch.
     """
-    limit = {} if name == "feed_responses" else {"maxBytesPerTrigger": batch_bytes}
+    limit = {} if name == "feed_responses" else {"maxBytesPerTrigger": MICRO_BATCH_BYTES}
     # A stream refuses the plain path of a single file, but takes a pattern that matches it.
     pattern = table_path(data_dir, f"{{{name}}}")
     return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(pattern)

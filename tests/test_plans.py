@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from crashcast.forecasting.predict import latest_saves
 from crashcast.forecasting.scoring import answer
 from crashcast.operators.dashboard import with_people
+from crashcast.operators.joins import broadcast_if_few, lookup
 from crashcast.plans import accuracy, breakdowns, dashboard, feed, models, quality, series
 from crashcast.session import session_settings
 from crashcast.sources.stored_table import StoredTable
@@ -95,6 +96,11 @@ def test_a_zip_code_with_a_third_of_the_requests_is_split_in_the_join(spark, ske
         assert "skew=true" in plan_of(answers)
 
 
+@pytest.mark.parametrize(("max_rows", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
+def test_only_a_side_that_was_counted_as_small_is_broadcast(spark, skewed, max_rows, join):
+    assert join in plan_of(lookup(skewed, broadcast_if_few(spark.range(10).toDF("key"), max_rows), ["key"], "inner"))
+
+
 def test_a_heavy_day_is_written_by_several_tasks_and_read_alone(spark, skewed, tmp_path):
     table = StoredTable(spark, str(tmp_path), "ds", "day")
     with session_settings(spark, AS_IF_LARGE):

@@ -29,8 +29,10 @@ from crashcast.plans import (
     steps_sql,
     streams,
     streams_sql,
+    workspace,
 )
 from crashcast.session import session_settings
+from crashcast.sources import tables
 from tests.awkward_tables import write_awkward_tables
 from tests.comparison import assert_matches_sql
 
@@ -139,6 +141,8 @@ STATEMENTS = {
     steps.next_day_intervals: steps_sql.NEXT_DAY_INTERVALS,
 }
 
+JOBS = [query for query in STATEMENTS if query.__module__ in (loading.__name__, streams.__name__)]
+
 each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
 
@@ -166,6 +170,14 @@ def awkward_results(request, spark, awkward_dir) -> dict:
         return run_selected(request, spark, awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def large_table_results(request, spark, awkward_dir) -> dict:
+    with pytest.MonkeyPatch.context() as patch, session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        patch.setattr(workspace, "DAILY_PARTITIONS_FROM_BYTES", 0)
+        patch.setattr(tables, "MICRO_BATCH_BYTES", 1)
+        return run_selected(request, spark, awkward_dir)
+
+
 @each_query
 def test_on_sample_tables(sample_results, sample_dir, query):
     assert_matches_sql(sample_results[query].result(), sample_dir, STATEMENTS[query])
@@ -174,3 +186,8 @@ def test_on_sample_tables(sample_results, sample_dir, query):
 @each_query
 def test_on_awkward_tables_in_a_zone_with_summer_time(awkward_results, awkward_dir, query):
     assert_matches_sql(awkward_results[query].result(), awkward_dir, STATEMENTS[query])
+
+
+@pytest.mark.parametrize("query", JOBS, ids=lambda query: query.__name__)
+def test_with_the_daily_partitions_and_many_batches_of_large_tables(large_table_results, awkward_dir, query):
+    assert_matches_sql(large_table_results[query].result(), awkward_dir, STATEMENTS[query])
