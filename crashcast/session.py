@@ -76,7 +76,7 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, write_options: Mapping[str, int] | None = None) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared folder, and read from there.
 
     This cuts the lineage in a way that survives lost executors. It also gives the planner the
@@ -84,7 +84,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{_scratch.get() or shared_folder(spark)}/step-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.options(**(write_options or {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

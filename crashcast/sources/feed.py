@@ -43,6 +43,12 @@ def recorded_pages(responses: DataFrame) -> PageSource:
     return fetch
 
 
+def stored_pages(pages: DataFrame) -> DataFrame:
+    """Materialize pages. A body may take many megabytes, so row groups are kept small enough for any task."""
+    checks = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+    return materialize(pages, {"parquet.block.size": 16 * 2**20, **checks})
+
+
 def fetches(pages: DataFrame) -> DataFrame:
     """One row per fetch, and whether it is good."""
     page_is_good = (F.col("status_code") == HTTP_OK) & is_json_array(F.col("body"))

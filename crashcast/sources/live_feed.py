@@ -29,8 +29,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from crashcast import schedule
-from crashcast.session import materialize, ship_with_tasks
-from crashcast.sources.feed import HTTP_OK, PageSource
+from crashcast.session import ship_with_tasks
+from crashcast.sources.feed import HTTP_OK, PageSource, stored_pages
 from crashcast.sources.tables import SCHEMAS
 
 ship_with_tasks(__name__)
@@ -155,7 +155,7 @@ def fetch_pages(spark: SparkSession, service: FeedService, feeds: Sequence[str],
             for page in service.pages(shares[number]):
                 yield pa.record_batch([[value] for value in page], schema=arrow_schema)
 
-    return materialize(spark.range(len(shares), numPartitions=len(shares)).mapInArrow(fetch, schema))
+    return stored_pages(spark.range(len(shares), numPartitions=len(shares)).mapInArrow(fetch, schema))
 
 
 def live_pages(spark: SparkSession, service: FeedService) -> PageSource:

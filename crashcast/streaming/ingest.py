@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from crashcast.operators.days import distinct_days
+from crashcast.operators.days import distinct_days, up_to
 from crashcast.operators.partitioning import spread_small_scan
 from crashcast.schedule import DayLike, load_day
 from crashcast.session import materialize, side_by_side
 from crashcast.sources import feed
+from crashcast.sources.tables import SCHEMAS
 from crashcast.sources.warehouse import Warehouse
 from crashcast.streaming.runner import start_stream
 
@@ -41,7 +42,7 @@ class FeedIngest:
         self.schema, self.run_date = schema, run_date
         self.target = warehouse.table(table, "slice_date", StructType(list(schema)).add("slice_date", "date"))
         self.rejects = warehouse.rejects(table)
-        self.held = warehouse.table(f"{table}_held_pages", "slice_date")
+        self.held = warehouse.table(f"{table}_held_pages", "slice_date", SCHEMAS["feed_responses"])
         self.loaded = warehouse.table(f"{table}_slices", None, "slice_date DATE, fetched_at TIMESTAMP_NTZ")
 
     def start(self, pages: DataFrame, every: str | None = None, recorded: bool = False) -> StreamingQuery:
@@ -52,10 +53,11 @@ class FeedIngest:
         """
 
         def apply(batch: DataFrame, load: int) -> None:
-            self._apply(spread_small_scan(batch if recorded else materialize(batch)), load)
+            self._apply(spread_small_scan(batch if recorded else feed.stored_pages(batch)), load)
 
         self.target.create(self.target.schema)
         self.loaded.recover()
+        self.held.recover()
         self._release(self._newest_day())
         own = pages.where(F.col("feed") == self.feed_name)
         return start_stream(self.warehouse, self.name, own, apply, every)
@@ -73,12 +75,11 @@ class FeedIngest:
         )
 
     def _release(self, newest: date) -> None:
-        if not self.held.exists():
-            return
-        due = self._newer_than_loaded(self.held.read().where(F.col("slice_date") <= newest))
-        days = distinct_days(due, "slice_date")
+        """Load the held pages that are old enough now, and only then let go of them."""
+        days = distinct_days(up_to(self.held.read(), newest, "slice_date"), "slice_date")
         if days:
             self._load(self.held.read(days))
+            self.held.replace_days(days)
 
     def _newer_than_loaded(self, fetched: DataFrame) -> DataFrame:
         # One row per calendar day.

@@ -74,6 +74,7 @@ def test_young_days_wait_and_an_empty_fetch_clears_a_day(warehouse, tmp_path):
     add_file(tmp_path, "feed_responses", pages)
     assert loaded_on("2025-08-01") == [26]
     assert loaded_on("2025-08-02") == [26, 27]
+    assert warehouse.table(f"{ingest.PERSON_TABLE}_held_pages").read().isEmpty()
     add_file(tmp_path, "feed_responses", [page("person", "2025-07-26", [], fetched="2025-08-02T09:00")])
     assert loaded_on("2025-08-02") == [27]
     assert [row.slice_date.day for row in warehouse.rejects(ingest.PERSON_TABLE).read().collect()] == [27]
