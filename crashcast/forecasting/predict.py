@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from crashcast.functions import model_form
 from crashcast.functions.dates import day_range
+from crashcast.operators.days import on_day
 from crashcast.operators.latest import latest_rows
 from crashcast.operators.partitioning import spread_by
+from crashcast.schedule import DayLike
 
 FORECAST_COLUMNS = ("yhat", "yhat_lower", "yhat_upper")
 SAVE_ORDER = ("saved_at", "model_id")
@@ -31,6 +33,11 @@ def latest_saves(saves: DataFrame, keys: Sequence[str], *columns: str | Column)
     return latest_rows(packed(saves, *keys, *SAVE_ORDER, *columns), keys, SAVE_ORDER).drop("saved_at")
 
 
+def models_for(saves: DataFrame, keys: Sequence[str], cutoff: DayLike) -> DataFrame:
+    """Each key's last save for exactly this cutoff, with all its columns."""
+    return latest_rows(on_day(saves, cutoff, "cutoff"), keys, SAVE_ORDER)
+
+
 def with_components(rows: DataFrame) -> DataFrame:
     """Replace `model` by the trend, weekly and yearly terms for `ds`, and their sum yhat."""
     clock = model_form.clock()

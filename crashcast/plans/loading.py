@@ -11,17 +11,12 @@ from crashcast.jobs import daily, loading, upkeep
 from crashcast.operators.latest import current_collisions
 from crashcast.operators.partitioning import spread_small_scan
 from crashcast.plans.defaults import CUTOFF, FEED_START, LOAD_DAY, RUN_DATE
-from crashcast.plans.workspace import new_warehouse
+from crashcast.plans.workspace import new_warehouse, page_source
 from crashcast.schedule import DayLike, days_between
 from crashcast.session import side_by_side
-from crashcast.sources.feed import PageSource, recorded_pages
 from crashcast.sources.tables import FEEDS, read_table, stored_schema
 
 
-def _source(spark: SparkSession, data_dir: str) -> PageSource:
-    return recorded_pages(read_table(spark, data_dir, "feed_responses"))
-
-
 def backfill_crashes(
     spark: SparkSession, data_dir: str, start: DayLike = FEED_START, end: DayLike = LOAD_DAY
 ) -> DataFrame:
@@ -31,7 +26,7 @@ def backfill_crashes(
     others.
     """
     warehouse = new_warehouse(spark, data_dir, "crashes", copies=["crashes"])
-    loading.backfill(warehouse, _source(spark, data_dir), "crashes", start, end)
+    loading.backfill(warehouse, page_source(spark, data_dir), "crashes", start, end)
     return warehouse.table("crashes").read()
 
 
@@ -44,7 +39,7 @@ def backfill_person(
     """
     warehouse = new_warehouse(spark, data_dir, "feed_responses")
     table = warehouse.table("person").create(stored_schema(spark, data_dir, "person"))
-    loading.backfill(warehouse, _source(spark, data_dir), "person", start, end)
+    loading.backfill(warehouse, page_source(spark, data_dir), "person", start, end)
     return table.read()
 
 
@@ -55,7 +50,7 @@ def ingest_lagged_day(spark: SparkSession, data_dir: str, run_date: DayLike = RU
     """
     warehouse = new_warehouse(spark, data_dir, "feed_responses")
     table = warehouse.table("collisions").create(stored_schema(spark, data_dir, "person"))
-    loading.load_lagged_day(warehouse, _source(spark, data_dir), run_date)
+    loading.load_lagged_day(warehouse, page_source(spark, data_dir), run_date)
     return table.read()
 
 
@@ -66,7 +61,7 @@ def replace_days(spark: SparkSession, data_dir: str, start: DayLike = FEED_START
     failed fetch leaves the day alone.
     """
     warehouse = new_warehouse(spark, data_dir, "crashes", copies=["crashes"])
-    loading.reload_days(warehouse, _source(spark, data_dir), "crashes", start, end)
+    loading.reload_days(warehouse, page_source(spark, data_dir), "crashes", start, end)
     return warehouse.table("crashes").read()
 
 
@@ -109,7 +104,7 @@ def catch_up_missing_days(
     warehouse = new_warehouse(spark, data_dir, "crashes", copies=FEEDS)
 
     def catch_up(table: str) -> DataFrame:
-        report = loading.catch_up(warehouse, _source(spark, data_dir), table, start, end)
+        report = loading.catch_up(warehouse, page_source(spark, data_dir), table, start, end)
         stored = warehouse.table(table).read(days_between(start, end)).groupBy("crash_date").count()
         return report.join(stored, F.col("slice_date") == F.col("crash_date"), "left").select(
             F.lit(table).alias("table_name"),
@@ -127,4 +122,4 @@ def daily_run(spark: SparkSession, data_dir: str, run_date: DayLike = RUN_DATE)
     The forecast is null, and the predictions stay as they were, if there are fewer than two days to train on.
     """
     warehouse = new_warehouse(spark, data_dir, "crashes", copies=[*FEEDS, "predictions"])
-    return daily.run_day(warehouse, _source(spark, data_dir), run_date)
+    return daily.run_day(warehouse, page_source(spark, data_dir), run_date)

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from crashcast.forecasting import predict, review, scoring
 from crashcast.forecasting.long_range import long_range_forecasts
 from crashcast.jobs import training
-from crashcast.operators.days import in_range, on_day, up_to
-from crashcast.operators.latest import latest_rows
+from crashcast.operators.days import in_range, up_to
 from crashcast.operators.series import daily_series
 from crashcast.plans.defaults import CUTOFF, MODEL_CUTOFF, ZIP
 from crashcast.plans.workspace import new_warehouse
@@ -37,7 +36,7 @@ def publish_saved_forecasts(spark: SparkSession, data_dir: str, cutoff: DayLike
 
     A zip code without a model for that cutoff gets no forecast; an older model never stands in.
     """
-    models = latest_rows(on_day(read_table(spark, data_dir, "saved_models"), cutoff, "cutoff"), ZIP, predict.SAVE_ORDER)
+    models = predict.models_for(read_table(spark, data_dir, "saved_models"), ZIP, cutoff)
     return training.publish_models(new_warehouse(spark, data_dir, "saved_models"), models, [as_day(cutoff)], ZIP)
 
 

@@ -14,15 +14,16 @@ from crashcast.functions.json_text import json_member_texts
 from crashcast.functions.numbers import count_delta, residual, round_whole
 from crashcast.jobs import loading, training
 from crashcast.operators import dashboard, days, series
-from crashcast.operators.latest import current_forecasts
+from crashcast.operators.latest import current_forecasts, latest_rows
 from crashcast.operators.partitioning import spread_by
-from crashcast.plans.defaults import CHART_START, CUTOFF, FEED_START, LOAD_DAY, ZIP
+from crashcast.plans.defaults import CHART_START, CUTOFF, FEED_START, LOAD_DAY, MODEL_CUTOFF, ZIP
 from crashcast.plans.feed import received_pages
 from crashcast.plans.models import newest_models
-from crashcast.plans.workspace import new_warehouse
+from crashcast.plans.workspace import new_warehouse, page_source
 from crashcast.schedule import LOAD_LAG_DAYS, REPORT_LAG_DAYS, DayLike
 from crashcast.sources import feed, series_csv
 from crashcast.sources.tables import read_table, stored_schema
+from crashcast.sources.warehouse import Warehouse
 
 # Reading and storing
 
@@ -51,14 +52,42 @@ def appended_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def backfill_report(
-    spark: SparkSession, data_dir: str, table: str = "crashes", start: DayLike = FEED_START, end: DayLike = LOAD_DAY
-) -> DataFrame:
-    """What a backfill into an empty table reports for each day."""
+def _backfill(spark: SparkSession, data_dir: str, table: str) -> tuple[Warehouse, DataFrame]:
     warehouse = new_warehouse(spark, data_dir, "feed_responses")
     warehouse.table(table).create(stored_schema(spark, data_dir, table))
-    source = feed.recorded_pages(read_table(spark, data_dir, "feed_responses"))
-    return loading.backfill(warehouse, source, table, start, end).drop("load")
+    return warehouse, loading.backfill(warehouse, page_source(spark, data_dir), table, FEED_START, LOAD_DAY)
+
+
+def backfill_report(spark: SparkSession, data_dir: str, table: str = "crashes") -> DataFrame:
+    """What a backfill into an empty table reports for each day."""
+    _, report = _backfill(spark, data_dir, table)
+    return report.drop("load")
+
+
+def backfill_rejects(spark: SparkSession, data_dir: str, table: str = "crashes") -> DataFrame:
+    """The records that such a backfill sets aside."""
+    warehouse, _ = _backfill(spark, data_dir, table)
+    return warehouse.rejects(table).read()
+
+
+def people_with_day_reloaded(spark: SparkSession, data_dir: str, day: DayLike = CUTOFF) -> DataFrame:
+    """The person table after one day is replaced by its slice."""
+    warehouse = new_warehouse(spark, data_dir, "person", copies=["person"])
+    loading.reload_days(warehouse, page_source(spark, data_dir), "person", day, day)
+    return warehouse.table("person").read()
+
+
+def published_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next-day forecast of every zip code and cutoff, written as CSV and read back."""
+    models = latest_rows(read_table(spark, data_dir, "saved_models"), [*ZIP, "cutoff"], predict.SAVE_ORDER)
+    files = new_warehouse(spark, data_dir, "saved_models").forecasts(ZIP)
+    files.publish(predict.next_day_forecasts(models, *ZIP, "cutoff"))
+    return files.read()
+
+
+def models_of_cutoff(spark: SparkSession, data_dir: str, cutoff: DayLike = MODEL_CUTOFF) -> DataFrame:
+    """Each zip code's last save for exactly one cutoff."""
+    return predict.models_for(read_table(spark, data_dir, "saved_models"), ZIP, cutoff)
 
 
 def stored_models(spark: SparkSession, data_dir: str) -> DataFrame:

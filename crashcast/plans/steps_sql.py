@@ -1,9 +1,9 @@
 """DuckDB statements of the results in `steps`."""
 
 from crashcast.plans.accuracy_sql import FORECASTS_WITH_ACTUALS
-from crashcast.plans.common_sql import CRASH_COLUMNS, SEVERITY, ZIP_SERIES, date_text
-from crashcast.plans.defaults import CHART_START, CUTOFF, LOAD_DAY
-from crashcast.plans.feed_sql import FEED_RECORDS, LOAD_AUDIT
+from crashcast.plans.common_sql import CRASH_COLUMNS, PERSON_COLUMNS, SEVERITY, ZIP_SERIES, date_text
+from crashcast.plans.defaults import CHART_START, CUTOFF, FEED_START, LOAD_DAY
+from crashcast.plans.feed_sql import FEED_RECORDS, LOAD_AUDIT, REJECTED_RECORDS
 from crashcast.plans.models_sql import HISTORY_FORECASTS, STANDING_MODELS, scored
 from crashcast.plans.series_sql import SERIES_LINES
 
@@ -19,6 +19,21 @@ TYPED_CRASH_RECORDS = f"""
 BACKFILL_REPORT = f"""
     SELECT * EXCLUDE (feed) FROM ({LOAD_AUDIT}) WHERE feed = 'crashes' AND slice_date <= DATE '{LOAD_DAY}'"""
 
+BACKFILL_REJECTS = f"""
+    SELECT * FROM ({REJECTED_RECORDS})
+    WHERE feed = 'crashes' AND slice_date BETWEEN DATE '{FEED_START}' AND DATE '{LOAD_DAY}'"""
+
+PEOPLE_WITH_DAY_RELOADED = f"""
+    WITH {FEED_RECORDS}
+    SELECT * FROM person WHERE NOT EXISTS (
+        SELECT 1 FROM slices WHERE feed = 'person' AND slice_date = crash_date AND slice_date = DATE '{CUTOFF}')
+    UNION ALL SELECT {", ".join(PERSON_COLUMNS)}, loaded_at FROM person_records
+    WHERE bad_columns IS NULL AND in_slice AND slice_date = DATE '{CUTOFF}' AND crash_date = slice_date"""
+
+ALL_PUBLISHED_FORECASTS = f"""
+    SELECT zip_code, cutoff, ds, yhat, yhat_lower, yhat_upper
+    FROM {scored(f"SELECT *, history_dates[-1] + 1 AS ds FROM {STANDING_MODELS}")}"""
+
 ALL_STORED_MODELS = f"SELECT * FROM {STANDING_MODELS}"
 
 CRASHES_ON_DAY = f"SELECT * FROM crashes WHERE crash_date = DATE '{CUTOFF}'"

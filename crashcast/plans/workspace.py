@@ -1,4 +1,4 @@
-"""A new warehouse for one run of a query that stores something."""
+"""What a query needs in order to run a job: a new warehouse, and pages to load."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 from crashcast.jobs.upkeep import import_tables
 from crashcast.session import new_folder
 from crashcast.sources import folders
-from crashcast.sources.tables import table_path
+from crashcast.sources.feed import PageSource, recorded_pages
+from crashcast.sources.tables import read_table, table_path
 from crashcast.sources.warehouse import Warehouse
 
 # From this size on, a day of a few years' history fills a Parquet file of its own.
@@ -22,3 +23,8 @@ def new_warehouse(spark: SparkSession, data_dir: str, sized_for: str, copies: Se
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"), "day" if large else "month")
     import_tables(warehouse, data_dir, copies)
     return warehouse
+
+
+def page_source(spark: SparkSession, data_dir: str) -> PageSource:
+    """The recorded pages among the input tables."""
+    return recorded_pages(read_table(spark, data_dir, "feed_responses"))

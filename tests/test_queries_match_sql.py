@@ -108,6 +108,10 @@ STATEMENTS = {
     steps.crash_rows: steps_sql.CRASH_ROWS,
     steps.uploaded_observations: steps_sql.UPLOADED_OBSERVATIONS,
     steps.appended_crashes: steps_sql.CRASH_ROWS,
+    steps.backfill_rejects: steps_sql.BACKFILL_REJECTS,
+    steps.people_with_day_reloaded: steps_sql.PEOPLE_WITH_DAY_RELOADED,
+    steps.published_forecasts: steps_sql.ALL_PUBLISHED_FORECASTS,
+    steps.models_of_cutoff: models_sql.STORED_MODELS,
     steps.stored_models: steps_sql.ALL_STORED_MODELS,
     steps.backfill_report: steps_sql.BACKFILL_REPORT,
     steps.typed_crash_records: steps_sql.TYPED_CRASH_RECORDS,
