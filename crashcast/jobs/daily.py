@@ -50,4 +50,4 @@ def run_day(warehouse: Warehouse, source: PageSource, run_date: DayLike) -> Data
 
 def failed_feeds(warehouse: Warehouse, run_date: DayLike) -> list[str]:
     """The feeds whose last fetch for this run date failed."""
-    return [name for name in FEEDS if load_day(run_date) in Ledger(warehouse, name).days_with("failed")]
+    return [name for name in FEEDS if load_day(run_date) in Ledger(warehouse, name).failed_days()]

@@ -9,15 +9,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashcast.operators.days import distinct_days
 from crashcast.sources.warehouse import Warehouse
 
-REPORT_SCHEMA = """
+# is_loaded says whether the table holds the day's slice afterwards. It is null if the day was left as it was.
+ENTRY_SCHEMA = """
     slice_date DATE, status STRING, fetches BIGINT, failed_fetches BIGINT, records BIGINT, accepted BIGINT,
-    rejected BIGINT, load BIGINT"""
+    rejected BIGINT, load BIGINT, is_loaded BOOLEAN"""
 
 
 class Ledger:
@@ -25,7 +26,7 @@ class Ledger:
 
     def __init__(self, warehouse: Warehouse, table: str):
         self.target = warehouse.table(table)
-        self.entries = warehouse.table(f"{table}_loads", day=None, schema=REPORT_SCHEMA)
+        self.entries = warehouse.table(f"{table}_loads", day=None, schema=ENTRY_SCHEMA)
 
     def roll_back(self) -> None:
         """Take back the rows of a load that was stopped before its entry was made."""
@@ -36,13 +37,37 @@ class Ledger:
         self.roll_back()
         return self.entries.last_load() + 1
 
-    def commit(self, number: int, report: DataFrame) -> DataFrame:
-        """Finish a load by storing its report of one row per slice_date, and return that."""
-        numbered = report.withColumn("load", F.lit(number))
-        self.entries.append(numbered.to(self.entries.schema), number)
-        return self.entries.read(load=number)
+    def commit(self, number: int, report: DataFrame, replaced: bool = False) -> DataFrame:
+        """Finish a load by storing its report of one row per slice_date, and return that.
 
-    def days_with(self, status: str) -> set[date]:
-        """The days whose latest entry has this status, such as loaded or failed."""
-        latest = self.entries.read().groupBy("slice_date").agg(F.max_by("status", "load").alias("status"))
-        return distinct_days(latest.where(F.col("status") == status), "slice_date")
+        An empty slice clears its day only if the load `replaced` days; appending it changes nothing.
+        """
+        status, clearing = F.col("status"), ["deleted", "empty"] if replaced else ["deleted"]
+        is_loaded = F.when(status == "loaded", True).when(status.isin(clearing), False)
+        entry = report.withColumns({"load": F.lit(number), "is_loaded": is_loaded}).to(self.entries.schema)
+        self.entries.append(entry.coalesce(1), number)
+        return entry.drop("is_loaded")
+
+    def days(self) -> DataFrame:
+        """Per day that a load has tried: how often, with which last status, and whether the table holds it."""
+        last_change = F.when(F.col("is_loaded").isNotNull(), F.col("load"))
+        return (
+            self.entries.read()
+            .groupBy("slice_date")
+            .agg(
+                F.count("*").alias("attempts"),
+                F.max_by("status", "load").alias("last_status"),
+                F.max_by("is_loaded", last_change).eqNullSafe(True).alias("is_loaded"),
+            )
+        )
+
+    def loaded_days(self) -> set[date]:
+        """The days whose slice the table holds, even if a later attempt at them failed."""
+        return self._days_where(F.col("is_loaded"))
+
+    def failed_days(self) -> set[date]:
+        """The days that the table lacks because their last fetch failed."""
+        return self._days_where((F.col("last_status") == "failed") & ~F.col("is_loaded"))
+
+    def _days_where(self, condition: Column) -> set[date]:
+        return distinct_days(self.days().where(condition), "slice_date") if self.entries.exists() else set()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import itertools
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
@@ -22,7 +22,7 @@ from crashcast.operators.days import day_list, distinct_days
 from crashcast.operators.feed_checks import audit
 from crashcast.operators.latest import load_order
 from crashcast.schedule import DayLike, days_between, load_day
-from crashcast.session import materialize, scratch_space, side_by_side
+from crashcast.session import as_literal, scratch_space, side_by_side
 from crashcast.sources import feed
 from crashcast.sources.feed import PageSource
 from crashcast.sources.stored_table import StoredTable
@@ -66,7 +66,7 @@ def append_days(
     warehouse: Warehouse, source: PageSource, feed_name: str, table: str, days: Sequence[date], again: bool = False
 ) -> DataFrame:
     """Append every valid record of the days' slices, repeats and records dated otherwise included."""
-    loaded = set() if again else Ledger(warehouse, table).days_with("loaded")
+    loaded = set() if again else Ledger(warehouse, table).loaded_days()
     return _Loader(warehouse, source, feed_name, table).load(set(days) - loaded)
 
 
@@ -128,21 +128,21 @@ class _Loader:
         schema, number = ledger.target.schema, ledger.begin()
         with scratch_space(spark):
             pages = self.source(self.feed_name, days)
-            fetched = materialize(feed.fetched_days(pages))
+            fetched = as_literal(feed.fetched_days(pages))
             conformed = feed.conform(feed.slice_pages(pages, fetched), schema)
             records = feed.staged(feed.refuse_other_days(conformed) if self.own_day_only else conformed)
             sliced_days = [day.slice_date for day in fetched.dropna(subset="fetched_at").collect()]
-            if sliced_days:
-                self._store(ledger.target, number, sliced_days, records)
             asked = day_list(spark, days, "slice_date").withColumn("feed", F.lit(self.feed_name))
-            report = ledger.commit(number, audit(asked, fetched, records))
+            writes = self._writes(ledger.target, number, sliced_days, records) if sliced_days else []
+            audited, *_ = side_by_side(spark, lambda: as_literal(audit(asked, fetched, records)), *writes)
+        report = ledger.commit(number, audited, self.replace)
         self._log(report)
         return report
 
-    def _store(self, target: StoredTable, number: int, days: Sequence[date], records: DataFrame) -> None:
+    def _writes(self, target: StoredTable, number: int, days: Sequence[date], records: DataFrame) -> list[Callable]:
         rows = feed.accepted(records)
         store = partial(target.replace_days, days, rows) if self.replace else partial(target.append, rows, number)
-        side_by_side(self.warehouse.spark, store, partial(set_aside, self.warehouse, self.table, records))
+        return [store, partial(set_aside, self.warehouse, self.table, records)]
 
     def _log(self, report: DataFrame) -> None:
         for day in sorted(report.collect()):

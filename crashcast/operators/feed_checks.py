@@ -15,7 +15,7 @@ from crashcast.operators.joins import lookup
 from crashcast.operators.latest import LOADED_AT, current_collisions
 from crashcast.operators.timelines import Timeline, over_timelines
 from crashcast.schedule import DayLike
-from crashcast.session import materialize
+from crashcast.session import as_literal, materialize
 from crashcast.sources import feed
 from crashcast.sources.tables import FEEDS, SCHEMAS
 
@@ -23,7 +23,7 @@ from crashcast.sources.tables import FEEDS, SCHEMAS
 def audit_pages(pages: DataFrame, start: DayLike, end: DayLike) -> DataFrame:
     """Account for every day of a range in both feeds, whether or not it was fetched."""
     pages = in_range(pages, start, end, "slice_date")
-    days = materialize(feed.fetched_days(pages))
+    days = as_literal(feed.fetched_days(pages))
     schemas = {name: StructType.fromDDL(SCHEMAS[name]) for name in FEEDS}
     expected = day_spine(pages.sparkSession, start, end, "slice_date").withColumn("feed", F.explode(F.lit(list(FEEDS))))
     return audit(expected, days, feed.check(feed.slice_pages(pages, days), schemas))
@@ -75,7 +75,7 @@ def schema_drift(records: DataFrame, schemas: Mapping[str, StructType]) -> DataF
 
 def table_differences(pages: DataFrame, crashes: DataFrame) -> DataFrame:
     """On the days that have a slice, the collisions that the feed and the table disagree about."""
-    days = materialize(feed.fetched_days(pages).where(F.col("fetched_at").isNotNull()))
+    days = as_literal(feed.fetched_days(pages).where(F.col("fetched_at").isNotNull()))
     conformed = feed.conform(feed.slice_pages(pages, days), crashes.schema)
     from_feed = materialize(feed.accepted(feed.refuse_other_days(conformed))).dropna(subset="collision_id")
     in_slice = is_on_days("crash_date", distinct_days(days, "slice_date"))

@@ -95,6 +95,14 @@ def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
+def as_literal(days: DataFrame) -> DataFrame:
+    """Compute a result of a row or two per calendar day, and make it part of the plans that use it.
+
+    For so few rows this is much quicker than `materialize`. Never use it for rows that grow with the data.
+    """
+    return literal_rows(days.sparkSession, days.collect(), days.schema)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps as concurrent Spark jobs. All of them end before a failure is raised."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

@@ -7,7 +7,8 @@ Every write is a dynamic partition overwrite, so it touches only the periods con
 * A dynamic overwrite skips partitions for which it has no row. Each replaced partition therefore
   gets one row flagged `is_marker`, which readers filter out, and so it can become empty.
 * A change that is computed from the table's own rows is first staged in full. If the application
-  stops while the partitions are being swapped, the next write finishes the swap from there.
+  stops while the partitions are being swapped, readers take those periods from the staged rows,
+  and the next write finishes the swap from there.
 
 A table has one writer at a time, and its file system must rename folders atomically.
 """
@@ -72,16 +73,19 @@ class StoredTable:
         if grain not in GRAINS:
             raise ValueError(f"grain must be one of {GRAINS}, got {grain!r}")
         self.spark, self.path, self.day = spark, path, day
-        stored = self._any_partition()
-        self.grain = stored.grain if stored else grain
-        self._period = f"by_{self.grain}"
         self._staging = f"{path}/_staged"
-        self._swap_flag = f"{self._staging}/swapping"
-        self._schema = None if stored else schema
+        self._staged_rows, self._swap_flag = f"{self._staging}/slot=0", f"{self._staging}/swapping"
+        if stored := self._any_partition():
+            grain, schema = stored.grain, None
+        elif self._is_swapping():
+            staged = spark.read.parquet(self._staged_rows)
+            grain = next(name for name in GRAINS if f"by_{name}" in staged.columns)
+            schema = staged.drop(MARKER, f"by_{grain}", LOAD).schema
+        self.grain, self._period, self._schema = grain, f"by_{grain}", schema
 
     def exists(self) -> bool:
         """Whether the table was created or written to."""
-        return self._any_partition() is not None
+        return self._any_partition() is not None or self._is_swapping()
 
     @property
     def schema(self) -> StructType:
@@ -101,8 +105,9 @@ class StoredTable:
 
     def read(self, days: Collection[date] | None = None, load: int | None = None) -> DataFrame:
         """All rows, or those of some days or of one load. Other partitions are not scanned."""
-        periods = None if days is None else self._periods_of(days)
-        rows = self._scan(self._partitions(periods, load)).select(*self.schema.names)
+        partitions = self._partitions(None if days is None else self._periods_of(days), load)
+        stored = self._scan_as_swapped(partitions, load) if self._is_swapping() else self._scan(partitions)
+        rows = stored.select(*self.schema.names)
         return rows if days is None else rows.where(is_on_days(self.day, days))
 
     def read_keys(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -165,13 +170,15 @@ class StoredTable:
 
     def recover(self) -> None:
         """Finish a swap that was interrupted. Every write starts with this."""
-        if folders.flag_is_set(self.spark, self._swap_flag):
+        if self._is_swapping():
             self._swap()
 
     def _merge(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> None:
         keys_can_move = self.day is not None and self.day not in keys
         touched = rows.union(self.read_keys(rows, keys)) if keys_can_move else rows
-        periods = {period for (period,) in touched.select(self._period_of_row()).distinct().collect()}
+        periods = _distinct(touched, self._period_of_row())
+        if not periods:
+            return
         partitions = self._partitions(periods)
         stored = self._scan(partitions).select(*self.schema.names)
         if order:
@@ -218,6 +225,14 @@ class StoredTable:
         reader = self.spark.read.schema(self._stored_schema()).option("basePath", self.path)
         return reader.parquet(*[partition.path for partition in partitions]).where(~F.col(MARKER))
 
+    def _scan_as_swapped(self, partitions: Sequence[Partition], load: int | None) -> DataFrame:
+        """What the partitions will hold after the unfinished swap, which always replaces whole periods."""
+        staged = self._staged()
+        swapped = _distinct(staged, F.col(self._period))
+        others = self._scan([partition for partition in partitions if partition.period not in swapped])
+        rows = others.union(staged.where(~F.col(MARKER)))
+        return rows if load is None else rows.where(F.col(LOAD) == load)
+
     def _laid_out(self, rows: DataFrame, load: int = BASE_LOAD, allowed: Column | None = None) -> DataFrame:
         period = self._period_of_row()
         if allowed is not None:
@@ -256,12 +271,24 @@ class StoredTable:
     def _stage(self, rows: DataFrame) -> None:
         overwrite_partitions(rows.withColumn("slot", F.lit(0)), "slot").parquet(self._staging)
 
+    def _staged(self) -> DataFrame:
+        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._stored_schema())
+        return reader.parquet(self._staged_rows)
+
+    def _is_swapping(self) -> bool:
+        return folders.flag_is_set(self.spark, self._swap_flag)
+
     def _swap(self) -> None:
-        self._write(self.spark.read.parquet(f"{self._staging}/slot=0"))
+        self._write(self._staged())
         folders.set_flag(self.spark, self._swap_flag, False)
         self._stage(self._with_markers(self._no_rows(), [(None, BASE_LOAD)]))
 
 
+def _distinct(rows: DataFrame, period: Column) -> set[Period]:
+    """The periods that rows lie in. The calendar bounds their number."""
+    return {first_day for (first_day,) in rows.select(period).distinct().collect()}
+
+
 def overwrite_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
     """A writer that replaces the partitions for which it has rows and leaves all others alone."""
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns)

@@ -14,7 +14,7 @@ from crashcast.forecasting.scoring import parse_requests
 from crashcast.functions.dates import hour_start
 from crashcast.operators.dashboard import chart
 from crashcast.schedule import REPORT_LAG_DAYS
-from crashcast.session import materialize
+from crashcast.session import as_literal
 from crashcast.sources.warehouse import Warehouse
 from crashcast.streaming.repeats import first_copies
 from crashcast.streaming.runner import start_stream
@@ -70,7 +70,7 @@ def start_settled_counts(warehouse: Warehouse, crashes: DataFrame, every: str |
     series = warehouse.table(SETTLED_TABLE, day=None)
 
     def store(batch: DataFrame, _: int) -> None:
-        totals = materialize(batch)
+        totals = as_literal(batch).coalesce(1)
         settled = F.datediff(totals.agg(F.max("newest")).scalar(), "ds") > REPORT_LAG_DAYS
         series.overwrite(totals.select("ds", "y", "late_rows", settled.alias("settled")))
 

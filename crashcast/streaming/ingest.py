@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from crashcast.operators.days import distinct_days, up_to
 from crashcast.operators.partitioning import spread_small_scan
 from crashcast.schedule import DayLike, load_day
-from crashcast.session import materialize, side_by_side
+from crashcast.session import as_literal, side_by_side
 from crashcast.sources import feed
 from crashcast.sources.tables import SCHEMAS
 from crashcast.sources.warehouse import Warehouse
@@ -89,7 +89,7 @@ class FeedIngest:
 
     def _load(self, pages: DataFrame) -> None:
         """Replace the days for which these pages hold a newer slice, and only then record that."""
-        slices = materialize(self._newer_than_loaded(feed.fetched_days(pages).where(F.col("fetched_at").isNotNull())))
+        slices = as_literal(self._newer_than_loaded(feed.fetched_days(pages).where(F.col("fetched_at").isNotNull())))
         days = distinct_days(slices, "slice_date")
         if not days:
             return
@@ -99,4 +99,4 @@ class FeedIngest:
             lambda: self.target.replace_days(days, feed.accepted(records, "slice_date")),
             lambda: self.rejects.replace_days(days, feed.rejected(records)),
         )
-        self.loaded.upsert(slices, ["slice_date"])
+        self.loaded.upsert(slices.coalesce(1), ["slice_date"])

@@ -127,6 +127,23 @@ def test_a_deleted_day_can_be_loaded_again(warehouse, source):
     assert ids(warehouse) == [1, 1, 100, 102, 103]
 
 
+@pytest.mark.parametrize(("body", "status"), [("", 503), ("[]", 200)])
+def test_a_later_fetch_that_changes_nothing_does_not_make_a_day_load_twice(spark, warehouse, source, body, status):
+    later = recorded_pages(frame(spark, "feed_responses", [page("crashes", FIRST, body, status=status)]))
+    loading.backfill(warehouse, source, "crashes", FIRST, FIRST)
+    loading.backfill(warehouse, later, "crashes", FIRST, FIRST, again=True)
+    loading.backfill(warehouse, source, "crashes", FIRST, FIRST)
+    assert ids(warehouse) == [1, 1, 100, 101, 102, 103]
+
+
+def test_a_day_that_a_reload_emptied_can_be_loaded_again(spark, warehouse, source):
+    emptied = recorded_pages(frame(spark, "feed_responses", [page("crashes", FIRST, [])]))
+    loading.backfill(warehouse, source, "crashes", FIRST, FIRST)
+    loading.reload_days(warehouse, emptied, "crashes", FIRST, FIRST)
+    loading.backfill(warehouse, source, "crashes", FIRST, FIRST)
+    assert ids(warehouse) == [1, 1, 100, 102, 103]
+
+
 def test_merging_fetches_in_any_order_keeps_one_row_per_id(spark, warehouse, source):
     without_id = page("crashes", "2025-05-02", [{"zip_code": "001"}], fetched="2025-05-03T00:00")
     for pages in (PAGES[1:-1], PAGES[:1], [*PAGES[:-1], without_id]):

@@ -84,3 +84,23 @@ def test_a_stop_in_the_middle_of_a_swap_loses_no_row(spark, table):
     shutil.rmtree(min(Path(table.path).glob("*2025-05*/*")))
     table.append(frame(spark, SCHEMA, []), load=1)
     holds(table, [*ROWS, (5, MAY_1, 1)])
+
+
+def test_readers_get_whole_periods_while_a_swap_is_unfinished(spark, table):
+    with stopped_at_write("rows"):
+        table.upsert(frame(spark, SCHEMA, [(5, MAY_1, 1), (4, MAY_1, 2)]), ["id"])
+    shutil.rmtree(min(Path(table.path).glob("*2025-05*/*")))
+    holds(table, [*ROWS[:3], (4, MAY_1, 2), (5, MAY_1, 1)])
+    assert sorted(row.id for row in table.read([MAY_1]).collect()) == [1, 4, 5]
+    assert table.read(load=1).isEmpty()
+
+
+def test_a_table_whose_only_partition_is_being_swapped_still_exists(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "rows"), "ds", "day")
+    table.overwrite(frame(spark, SCHEMA, ROWS[:1]))
+    with stopped_at_write("rows"):
+        table.upsert(frame(spark, SCHEMA, [(5, MAY_1, 1)]), ["id"])
+    shutil.rmtree(min(Path(table.path).glob("by_day=*")))
+    holds(table, [ROWS[0], (5, MAY_1, 1)])
+    StoredTable(spark, table.path, "ds").append(frame(spark, SCHEMA, ROWS[1:2]), load=1)
+    holds(table, [*ROWS[:2], (5, MAY_1, 1)])
