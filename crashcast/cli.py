@@ -7,12 +7,14 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashcast.catalog import ready_made_queries, typed_options
 from crashcast.forecasting.predict import next_day_forecasts
 from crashcast.jobs import daily, loading, reports, training, upkeep
-from crashcast.schedule import as_day, cutoff_day
+from crashcast.jobs.ledger import Ledger
+from crashcast.schedule import as_day, cutoff_day, days_between
 from crashcast.session import build_session, scratch_space
 from crashcast.sources.feed import PageSource, recorded_pages
 from crashcast.sources.live_feed import FeedService, fetch_pages
@@ -24,7 +26,7 @@ from crashcast.streaming.follow import STREAMS, follow
 
 SHOWN_ROWS = 100
 
-Command = Callable[[Warehouse, argparse.Namespace], DataFrame | None]
+Command = Callable[..., DataFrame | None]
 
 
 def _init(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -48,6 +50,16 @@ def _catch_up(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return loading.catch_up(warehouse, _source(warehouse, args), args.table, args.start, args.end)
 
 
+def _merge(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Fetch a date range again and merge it into merged_NAME, which has one row per record."""
+    return loading.merge_days(warehouse, _source(warehouse, args), args.table, args.start, args.end)
+
+
+def _loads(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Show the days that loads of a table have tried, and which of them it holds."""
+    return Ledger(warehouse, args.table).days()
+
+
 def _load_day(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Append the person feed's day that is six days old to the collisions table."""
     return loading.load_lagged_day(warehouse, _source(warehouse, args), args.run_date)
@@ -70,6 +82,14 @@ def _train(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return published
 
 
+def _backfill_forecasts(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Make up for missed training runs: fit, save, publish and merge for each cutoff of a range."""
+    crashes = warehouse.table("crashes").read()
+    published = training.backfill_forecasts(warehouse, crashes, args.first, args.last, args.by)
+    training.merge_published(warehouse, args.by, days_between(args.first, args.last))
+    return published
+
+
 def _train_files(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Fit and save a model for each ds,y CSV file below a path."""
     files = read_series_files(warehouse.spark, args.path)
@@ -109,16 +129,35 @@ def _map(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return reports.map_points(warehouse, args.day)
 
 
+def _build_map(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Store the map's points of all days as the table map_layer."""
+    upkeep.build_map_layer(warehouse, warehouse.table("crashes").read(), warehouse.table("person").read())
+
+
 def _follow(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Keep a table up to date with the files that arrive in a folder of input tables."""
     follow(warehouse, args.data_dir, args.table, args.every)
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a ready-made query on a folder of input tables. It needs no warehouse."""
+    query = ready_made_queries()[args.name]
+    try:
+        options = typed_options(query, _pairs(args.set))
+    except ValueError as error:
+        raise SystemExit(str(error)) from error
+    return query(spark, args.data_dir, **options)
+
+
+def _pairs(texts: Sequence[str]) -> dict[str, str]:
+    return dict(text.partition("=")[::2] for text in texts)
+
+
 def _source(warehouse: Warehouse, args: argparse.Namespace) -> PageSource:
     """The pages that the arguments name. They are opened on first use, since a dry run needs none."""
 
     def fetch(feed: str, days: Sequence[date]) -> DataFrame:
-        spark, resources = warehouse.spark, dict(pair.partition("=")[::2] for pair in args.resource)
+        spark, resources = warehouse.spark, _pairs(args.resource)
         if args.pages:
             return recorded_pages(spark.read.schema(SCHEMAS["feed_responses"]).parquet(args.pages))(feed, days)
         if not args.url or not resources.get(feed):
@@ -145,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     dates.add_argument("dates", type=as_day, nargs="+", metavar="DATE")
 
     parser = argparse.ArgumentParser(prog="crashcast", description="Load and forecast traffic collisions.")
-    parser.add_argument("--warehouse", required=True, help="the folder of tables, models and forecasts")
+    parser.add_argument("--warehouse", help="the folder of tables, models and forecasts")
     parser.add_argument("--grain", choices=GRAINS, default="month", help="how new tables are partitioned")
     parser.add_argument("--output", help="a new folder to write the whole result to, as Parquet")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -161,12 +200,17 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--again", action="store_true", help="append loaded days a second time")
     command("reload", _reload, days, source)
     command("catch-up", _catch_up, days, source)
+    command("merge", _merge, days, source)
+    command("loads", _loads).add_argument("table", choices=upkeep.DESTINATIONS)
     command("load-day", _load_day, run, source)
     delete = command("delete-day", _delete_day)
     delete.add_argument("table", choices=upkeep.DESTINATIONS)
     delete.add_argument("day", type=as_day)
     command("compact", _compact).add_argument("table", choices=FEEDS)
     command("train", _train, run, level)
+    missed = command("backfill-forecasts", _backfill_forecasts, level)
+    missed.add_argument("first", type=as_day, help="the first cutoff, as YYYY-MM-DD")
+    missed.add_argument("last", type=as_day, help="the last cutoff")
     command("train-files", _train_files).add_argument("path")
     command("daily-run", _daily_run, run, source)
     command("score", _score, dates, run, level)
@@ -174,10 +218,15 @@ def _parser() -> argparse.ArgumentParser:
     command("tiles", _tiles, day)
     command("chart", _chart, day).add_argument("start", type=as_day)
     command("map", _map, day)
+    command("build-map", _build_map)
     stream = command("follow", _follow)
     stream.add_argument("table", choices=STREAMS)
     stream.add_argument("data_dir", help="the folder of input tables")
     stream.add_argument("--every", help='keep running, with a batch every "5 minutes" for example')
+    query = command("query", _query)
+    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="as listed in QUERIES.md")
+    query.add_argument("data_dir", help="the folder of input tables")
+    query.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="such as cutoff=2025-03-01")
     return parser
 
 
@@ -193,11 +242,15 @@ def _report(result: DataFrame, output: str | None) -> None:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show or store its result. A load with a failed day exits with an error."""
-    args = _parser().parse_args(arguments)
+    parser = _parser()
+    args = parser.parse_args(arguments)
+    needs_warehouse = args.action is not _query
+    if needs_warehouse and not args.warehouse:
+        parser.error("this command needs --warehouse")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("crashcast").setLevel(logging.INFO)
     spark = build_session()
     with scratch_space(spark):
-        result = args.action(Warehouse(spark, args.warehouse, args.grain), args)
+        result = args.action(Warehouse(spark, args.warehouse, args.grain) if needs_warehouse else spark, args)
         if result is not None:
             _report(result, args.output)

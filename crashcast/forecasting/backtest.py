@@ -20,10 +20,10 @@ FLEXIBILITIES = {"stiff": 0.005, "default": BEND_SCALE, "loose": 0.5}
 _BROADCAST_MODELS = 50_000
 
 
-def fit_each_cutoff(series: DataFrame, first: DayLike, last: DayLike) -> DataFrame:
-    """One model per cutoff from first to last, each fitted to the days of one series up to it."""
+def fit_each_cutoff(series: DataFrame, first: DayLike, last: DayLike, keys: Sequence[str] = ()) -> DataFrame:
+    """One model per series and cutoff from first to last, each fitted to the series' days up to that cutoff."""
     cutoffs = day_range(F.greatest("ds", F.lit(as_day(first))), F.lit(as_day(last)))
-    return fit_models(spread_by(series.withColumn("cutoff", F.explode(cutoffs)), "cutoff"), ["cutoff"])
+    return fit_models(spread_by(series.withColumn("cutoff", F.explode(cutoffs)), *keys, "cutoff"), [*keys, "cutoff"])
 
 
 def _held_out(observations: DataFrame, keys: Sequence[str], trials: Sequence[Trial]) -> DataFrame:

@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from crashcast.jobs.ledger import Ledger
 from crashcast.operators.days import day_list, distinct_days
 from crashcast.operators.feed_checks import audit
-from crashcast.operators.latest import load_order
+from crashcast.operators.latest import current_rows, load_order
 from crashcast.schedule import DayLike, days_between, load_day
 from crashcast.session import as_literal, scratch_space, side_by_side
-from crashcast.sources import feed
+from crashcast.sources import feed, folders
 from crashcast.sources.feed import PageSource
 from crashcast.sources.stored_table import StoredTable
-from crashcast.sources.tables import FEEDS
+from crashcast.sources.tables import FEED_KEYS, FEEDS
 from crashcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -84,6 +84,23 @@ def catch_up(warehouse: Warehouse, source: PageSource, table: str, start: DayLik
     return _Loader(warehouse, source, table, table, own_day_only=True).load(set(days) - present)
 
 
+def merge_days(warehouse: Warehouse, source: PageSource, table: str, start: DayLike, end: DayLike) -> DataFrame:
+    """Pick up a range's amendments and late reports in merged_TABLE, which has one row per record.
+
+    That table starts as the current rows of `table`. The result says per fetched day if it was merged or failed.
+    """
+    days = _checked_days(table, start, end)
+    merged, key = f"merged_{table}", FEED_KEYS[table]
+    started = warehouse.progress(f"{merged}/started")
+    if not folders.exists(warehouse.spark, started):
+        warehouse.table(merged).overwrite(current_rows(warehouse.table(table).read(), key))
+        folders.touch(warehouse.spark, started)
+    pages = source(table, days)
+    merge_fetches(warehouse, pages, merged, key)
+    status = F.when(F.col("fetched_at").isNull(), "failed").otherwise("merged").alias("status")
+    return as_literal(feed.fetched_days(pages).select("slice_date", status, "fetches", "failed_fetches"))
+
+
 def merge_fetches(warehouse: Warehouse, pages: DataFrame, table: str, key: str) -> None:
     """Merge all good fetches of one feed into a table that keeps only the current row of each key."""
     target = warehouse.table(table)

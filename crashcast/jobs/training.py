@@ -55,11 +55,13 @@ def train_and_publish(
     return publish(warehouse, [cutoff], keys)
 
 
-def backfill_forecasts(warehouse: Warehouse, crashes: DataFrame, first: DayLike, last: DayLike) -> DataFrame:
-    """Save and publish what the citywide job would have for each cutoff, from one scan of the crashes."""
+def backfill_forecasts(
+    warehouse: Warehouse, crashes: DataFrame, first: DayLike, last: DayLike, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Save and publish what the daily training job would have for each cutoff, from one scan of the crashes."""
     cutoffs = days_between(first, last)
-    warehouse.models().replace_days(cutoffs, fit_each_cutoff(daily_series(crashes, last), first, last))
-    return publish(warehouse, cutoffs)
+    warehouse.models(keys).replace_days(cutoffs, fit_each_cutoff(daily_series(crashes, last, keys), first, last, keys))
+    return publish(warehouse, cutoffs, keys)
 
 
 def merge_published(

@@ -6,13 +6,12 @@ The reports of a block that has few are compared directly.
 A crowded block is cut into cells so small that all reports in one are linked, so a cell is one node
 however many reports it holds. Two cells are joined if any report of one is linked to any of the
 other. Their bounding boxes and one sample from each usually decide that; otherwise both are halved
-until they do.
+until they do, or until a chain through other cells has made the answer needless.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from crashcast.operators import boxes
 from crashcast.operators.components import connected_components
 from crashcast.operators.joins import lookup
 from crashcast.operators.latest import current_collisions
-from crashcast.operators.partitioning import with_column_once
+from crashcast.operators.partitioning import spread_by, with_column_once
 from crashcast.session import materialize
 
 # Up to about this many reports of a block or a cell are compared one by one.
@@ -93,22 +92,22 @@ def _components_with_crowds(
 
 
 def _linked_cells(cells: DataFrame, points: DataFrame, reach: boxes.Grid, grid: boxes.Grid, crowd: int) -> DataFrame:
-    """The pairs of cells, each named by its smallest label, between which some reports are linked."""
+    """Pairs of cells, each named by its smallest label, that connect all cells whose reports are linked."""
     point, blocks = F.col("point"), boxes.scaled(grid, _CELL_BLOCK)
-    seekers = boxes.with_cells_in_reach(cells, F.col("low"), F.col("high"), reach, blocks)
+    seekers = boxes.with_cells_in_reach(spread_by(cells), F.col("low"), F.col("high"), reach, blocks)
     sought = cells.withColumn("cell", boxes.cell_key(point, blocks))
     pairs = (
         seekers.select("cell", F.col("label").alias("node"), _entry("one"))
         .join(sought.select("cell", F.col("label").alias("other_node"), _entry("other")), "cell")
         .where(F.col("node") < F.col("other_node"))
     )
-    found = []
+    chained = pairs.select(*_NODES).limit(0)
     while True:
         in_reach = materialize(_classify(pairs, reach))
-        found.append(in_reach.where("linked").select(*_NODES).distinct())
-        undecided = in_reach.where(~F.col("linked")).join(found[-1], _NODES, "left_anti").distinct()
+        chained = connected_components(chained.union(in_reach.where("linked").select(*_NODES).distinct()))
+        undecided = materialize(_not_yet_chained(in_reach.where(~F.col("linked")), chained).distinct())
         if undecided.isEmpty():
-            return reduce(DataFrame.union, found)
+            return chained
         wanted = undecided.select(F.explode(F.array("cell", "other_cell")).alias("cell")).distinct()
         inside = lookup(points.withColumn("cell", boxes.cell_of(point, grid)), wanted, ["cell"], "left_semi")
         points = materialize(inside.groupBy("cell", "point").agg(F.min("label").alias("label")))
@@ -118,6 +117,14 @@ def _linked_cells(cells: DataFrame, points: DataFrame, reach: boxes.Grid, grid:
         pairs = undecided.join(entries.select("cell", _entry("one")), "cell").join(others, "other_cell")
 
 
+def _not_yet_chained(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs whose nodes lie in different components. In a crowd that leaves very few to look into."""
+    for end in _NODES:
+        pairs = lookup(pairs, components.toDF(end, f"{end}_root"), [end])
+    one, other = (F.coalesce(f"{end}_root", end) for end in _NODES)
+    return pairs.where(one != other).drop(*[f"{end}_root" for end in _NODES])
+
+
 def _entries(placed: DataFrame, finer: boxes.Grid, crowd: int) -> DataFrame:
     """One box per sub-cell of a crowded cell, and one per point of the other cells."""
     point, crowded = F.col("point"), boxes.crowded_cells(placed, crowd)

@@ -9,6 +9,8 @@ from crashcast.functions.collisions import INJURED, KILLED, has_valid_position,
 from crashcast.functions.dates import is_clock_time
 from crashcast.operators.latest import LOADED_AT, current_collisions, current_people, latest_rows
 from crashcast.operators.timelines import Timeline, over_timelines
+from crashcast.schedule import REPORT_LAG_DAYS
+from crashcast.session import materialize
 
 # A reload that differs in one of these columns is a new version of the collision.
 VERSIONED_COLUMNS = ("crash_date", "latitude", "longitude", INJURED, KILLED)
@@ -107,6 +109,34 @@ def revision_history(crashes: DataFrame) -> DataFrame:
     return over_timelines(states, ["collision_id"], "loaded_at", _versions, identified)
 
 
+def amendments(history: DataFrame) -> DataFrame:
+    """From a `revision_history`, per versioned column: how often it was amended, and how long after the day.
+
+    An amendment's age is the days from the date that the collision then had to its load. It is late if that
+    exceeds the wait before training.
+    """
+    state, is_superseded, is_later = F.struct(*VERSIONED_COLUMNS), F.col("valid_to").isNotNull(), F.col("version") > 1
+    amended = materialize(history.where(is_superseded | is_later))
+    superseded = amended.where(is_superseded)
+    before = superseded.select("collision_id", (F.col("version") + 1).alias("version"), state.alias("before"))
+    changed = [F.when(~F.col(name).eqNullSafe(F.col("before")[name]), name) for name in VERSIONED_COLUMNS]
+    age = F.datediff(F.col("valid_from").cast("date"), "before.crash_date")
+    return (
+        amended.where(is_later)
+        .join(before, ["collision_id", "version"])
+        .select("collision_id", age.alias("age"), F.explode(F.array(*changed)).alias("field"))
+        .where(F.col("field").isNotNull())
+        .groupBy("field")
+        .agg(
+            F.count("*").alias("amendments"),
+            F.count_distinct("collision_id").alias("collisions"),
+            F.count_if(F.col("age") > REPORT_LAG_DAYS).alias("late_amendments"),
+            F.avg("age").alias("mean_age_days"),
+            F.max("age").alias("max_age_days"),
+        )
+    )
+
+
 def _versions(timeline: Timeline, states: DataFrame) -> DataFrame:
     changes = timeline.previous(states, "before", F.col("state")).where(~F.col("state").eqNullSafe(F.col("before")))
     numbered = timeline.so_far(changes.drop("before"), "version", F.sum, F.lit(1))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from crashcast.forecasting import accuracy
 from crashcast.forecasting.predict import FORECAST_COLUMNS
 from crashcast.jobs.training import merge_published
+from crashcast.operators.days import missing_ranges
 from crashcast.operators.latest import current_forecasts, latest_rows
-from crashcast.plans.defaults import CALIBRATION_END, ZIP
+from crashcast.plans.defaults import CALIBRATION_END, CUTOFF, ZIP
 from crashcast.plans.workspace import new_warehouse
 from crashcast.schedule import DayLike
 from crashcast.sources.tables import read_table
@@ -29,6 +30,15 @@ def load_published_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_published(warehouse, ZIP).read().select(*ZIP, "ds", "cutoff", *FORECAST_COLUMNS)
 
 
+def missing_forecast_ranges(spark: SparkSession, data_dir: str, last_day: DayLike = CUTOFF) -> DataFrame:
+    """The stretches of days that missed training runs have left without a forecast, per zip code.
+
+    The tiles show nothing on those days. Backfilling the forecasts for the cutoffs one day earlier makes up for
+    the runs.
+    """
+    return missing_ranges(read_table(spark, data_dir, "zip_predictions"), ZIP, "ds", last_day)
+
+
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors and coverage per zip code and month, beside the error of repeating last week's count.
 

@@ -1,7 +1,7 @@
 """DuckDB statements of the results in `accuracy`."""
 
 from crashcast.plans.common_sql import CURRENT_FORECASTS, ZIP_ACTUALS
-from crashcast.plans.defaults import CALIBRATION_END
+from crashcast.plans.defaults import CALIBRATION_END, CUTOFF
 
 FORECASTS_WITH_ACTUALS = f"""
     SELECT f.*, coalesce(a.crashes, 0) AS actual
@@ -47,3 +47,13 @@ RECONCILED_FORECASTS = f"""
     SELECT zip_code, ds, yhat, city_yhat,
            city_yhat * greatest(yhat, 0) / nullif(sum(greatest(yhat, 0)) OVER (PARTITION BY ds), 0) AS reconciled
     FROM {CURRENT_FORECASTS} LEFT JOIN (SELECT ds, avg(yhat) AS city_yhat FROM predictions GROUP BY ds) USING (ds)"""
+
+MISSING_FORECASTS = f"""
+    WITH calendar AS (
+        SELECT zip_code, unnest(generate_series(min(ds), DATE '{CUTOFF}', INTERVAL 1 DAY))::DATE AS ds
+        FROM zip_predictions GROUP BY zip_code),
+    missing AS (
+        SELECT *, ds - (row_number() OVER (PARTITION BY zip_code ORDER BY ds))::INT AS run
+        FROM calendar ANTI JOIN zip_predictions USING (zip_code, ds))
+    SELECT zip_code, min(ds) AS start_date, max(ds) AS end_date, count(*) AS days
+    FROM missing GROUP BY zip_code, run"""

@@ -49,6 +49,14 @@ def crash_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.revision_history(read_table(spark, data_dir, "crashes"))
 
 
+def amendment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each of a collision's date, place and casualty counts is amended, and how late.
+
+    Late amendments come after the 61-day wait, so they change days that were already trained and reported on.
+    """
+    return quality.amendments(crash_revision_history(spark, data_dir))
+
+
 def missing_day_ranges(spark: SparkSession, data_dir: str, last_day: DayLike = LOAD_DAY) -> DataFrame:
     """The date ranges in which a table has no rows, ready to pass to the backfill."""
     days = [read_table(spark, data_dir, name).select(F.lit(name).alias("table_name"), "crash_date") for name in FEEDS]

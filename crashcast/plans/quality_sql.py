@@ -106,3 +106,18 @@ VINTAGES = f"""
     SELECT run_date, crash_date AS ds, count(*) FILTER (loaded_at < run_date) AS y_then, count(*) AS y_now
     FROM (SELECT *, unnest({[str(run_date) for run_date in PAST_RUN_DATES]})::DATE AS run_date FROM crashes)
     WHERE crash_date <= run_date - 61 GROUP BY 1, 2"""
+
+AMENDMENTS = f"""
+    WITH history AS ({REVISION_HISTORY}), changes AS (
+        SELECT a.collision_id, b.valid_from::DATE - a.crash_date AS age, unnest([
+            CASE WHEN a.crash_date IS DISTINCT FROM b.crash_date THEN 'crash_date' END,
+            CASE WHEN a.latitude IS DISTINCT FROM b.latitude THEN 'latitude' END,
+            CASE WHEN a.longitude IS DISTINCT FROM b.longitude THEN 'longitude' END,
+            CASE WHEN a.number_of_persons_injured IS DISTINCT FROM b.number_of_persons_injured
+                 THEN 'number_of_persons_injured' END,
+            CASE WHEN a.number_of_persons_killed IS DISTINCT FROM b.number_of_persons_killed
+                 THEN 'number_of_persons_killed' END]) AS field
+        FROM history a JOIN history b ON a.collision_id = b.collision_id AND b.version = a.version + 1)
+    SELECT field, count(*) AS amendments, count(DISTINCT collision_id) AS collisions,
+           count(*) FILTER (age > 61) AS late_amendments, avg(age) AS mean_age_days, max(age)::INT AS max_age_days
+    FROM changes WHERE field IS NOT NULL GROUP BY field"""

@@ -100,7 +100,7 @@ def as_literal(days: DataFrame) -> DataFrame:
 
     For so few rows this is much quicker than `materialize`. Never use it for rows that grow with the data.
     """
-    return literal_rows(days.sparkSession, days.collect(), days.schema)
+    return days.sparkSession.createDataFrame(days.toArrow(), days.schema)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

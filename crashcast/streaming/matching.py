@@ -40,7 +40,10 @@ def start_matching(
         log.append(batch.withColumn("batch", F.lit(load)), load, in_date_order=True)
         in_reach = _days_in_reach(distinct_days(log.read(load=load), "loaded_at"))
         nearby = log.read(in_reach).withColumn("is_new", F.col("batch") == load)
-        matches.upsert(_new_matches(nearby), ["unique_id", "collision_id"], earliest_wins)
+        if matches.exists():
+            matches.upsert(_new_matches(nearby), ["unique_id", "collision_id"], earliest_wins)
+        else:
+            matches.overwrite(_new_matches(nearby))
 
     return start_stream(warehouse, MATCHES_TABLE, both.where(F.col("collision_id").isNotNull()), apply, every)
 

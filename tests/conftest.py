@@ -8,6 +8,9 @@ import pytest
 from crashcast.session import build_session
 from crashcast.sources.warehouse import Warehouse
 
+# As on a cluster, a task that fails is tried again.
+TASK_ATTEMPTS = 2
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,7 +24,7 @@ def spark(tmp_path_factory):
     }
     # Started elsewhere, the workers cannot import the package, just as on a cluster without it.
     with contextlib.chdir(tmp_path_factory.mktemp("start")):
-        session = build_session("local[4]", settings)
+        session = build_session(f"local[4,{TASK_ATTEMPTS}]", settings)
     yield session
     session.stop()
 

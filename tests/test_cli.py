@@ -9,7 +9,7 @@ from crashcast.plans.dashboard_sql import CHART, DAY_TILES, MAP_POINTS
 from crashcast.plans.defaults import CHART_START, CUTOFF
 from crashcast.session import shared_folder
 from crashcast.sources.tables import table_path
-from tests.builders import add_file, crash, page, record
+from tests.builders import add_file, crash, frame, page, record
 from tests.comparison import assert_same_rows, rows_of, run_sql
 
 
@@ -38,6 +38,7 @@ def test_a_warehouse_from_creation_to_forecast(warehouse, run, result, tmp_path,
     with pytest.raises(SystemExit, match="1 day"):
         run(f"backfill crashes 2025-05-01 2025-05-03 --pages {table_path(str(tmp_path), 'feed_responses')}")
     run(f"init --copy-from {tmp_path}")
+    assert [row[2:] for row in sorted(result("loads crashes"))] == [("loaded", True)] * 2 + [("failed", False)]
     run("delete-day crashes 2025-04-01")
     run("train --run-date 2025-08-01")
 
@@ -51,10 +52,13 @@ def test_a_warehouse_from_creation_to_forecast(warehouse, run, result, tmp_path,
     assert warehouse.table("current_crashes").read().count() == 2
 
 
-def test_reports_read_the_warehouse(run, result, sample_dir):
+def test_reports_read_the_warehouse(warehouse, run, result, sample_dir):
     run(f"init --copy-from {sample_dir}")
     for command, statement in {"tiles": DAY_TILES, f"chart {CHART_START}": CHART, "map": MAP_POINTS}.items():
         assert_same_rows(result(f"{command} --day {CUTOFF}"), run_sql(sample_dir, statement)[1])
+    run("build-map")
+    stored = warehouse.table("map_layer").read([CUTOFF]).drop("crash_date")
+    assert_same_rows(rows_of(stored), run_sql(sample_dir, MAP_POINTS)[1])
 
 
 def test_following_a_folder_leaves_no_intermediate_results(spark, warehouse, run, tmp_path):
@@ -78,6 +82,36 @@ def test_a_daily_run_with_a_failed_feed_ends_in_an_error_until_it_is_retried(war
     assert warehouse.table("person").read().count() == 1
 
 
+def test_merging_picks_up_an_amendment_and_reports_a_failed_day(spark, warehouse, run, tmp_path):
+    warehouse.table("crashes").overwrite(frame(spark, "crashes", [crash(1, "2025-05-01")] * 2 + [crash(2)]))
+    amended = page("crashes", "2025-05-01", [record(1, "2025-05-01", number_of_persons_killed="1")])
+    add_file(tmp_path, "feed_responses", [amended, page("crashes", "2025-05-02", "", status=500)])
+    with pytest.raises(SystemExit, match="1 day"):
+        run(f"merge crashes 2025-05-01 2025-05-02 --pages {table_path(str(tmp_path), 'feed_responses')}")
+    merged = warehouse.table("merged_crashes").read().select("collision_id", "number_of_persons_killed")
+    assert sorted(rows_of(merged)) == [(1, 1), (2, 0)]
+
+
+def test_missed_training_runs_are_made_up_for_per_zip_code(spark, warehouse, result):
+    rows = [crash(n, f"2025-05-{n % 20 + 1:02}", zip_code=f"00{n % 3}") for n in range(200)]
+    warehouse.table("crashes").overwrite(frame(spark, "crashes", rows))
+    made_up = result("backfill-forecasts 2025-05-10 2025-05-11 --by zip_code")
+    assert warehouse.predictions(["zip_code"]).read().count() == len(made_up) == 6
+    on_time = result("train --run-date 2025-07-11 --by zip_code")
+    assert_same_rows([row for row in made_up if row[1].day == 11], on_time)
+
+
+def test_a_query_takes_options_and_needs_no_warehouse(tmp_path, capsys):
+    folder = add_file(tmp_path, "crashes", [crash(n, f"2025-03-0{n}", zip_code="001") for n in (1, 2, 3)])
+    main(["query", "series_head_tail", folder, "--set", "cutoff=2025-3-2", "--set", "days=1"])
+    shown = capsys.readouterr().out
+    assert [shown.count(f"2025-03-0{n}") for n in (1, 2, 3)] == [1, 1, 0]
+    with pytest.raises(SystemExit, match="no option end; it has cutoff, days"):
+        main(["query", "series_head_tail", folder, "--set", "end=2025-03-02"])
+    with pytest.raises(SystemExit):
+        main(["init"])
+
+
 def test_a_dry_run_needs_no_source(run, capsys):
     run("backfill person 2025-05-01 2025-05-02 --dry-run")
     assert capsys.readouterr().out.count("dry_run") == 2

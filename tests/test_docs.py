@@ -7,6 +7,7 @@ import re
 from pathlib import Path
 
 from crashcast import plans
+from crashcast.catalog import ready_made_queries
 
 HELPERS = {"defaults", "workspace"}
 
@@ -22,3 +23,4 @@ def test_the_list_of_queries_is_complete():
     ]
     sections = (Path(__file__).parents[1] / "QUERIES.md").read_text().partition("\n## `")[2]
     assert sorted(re.findall(r"^\| `(\w+)` \|", sections, re.MULTILINE)) == sorted(queries)
+    assert sorted(ready_made_queries()) == sorted(queries)

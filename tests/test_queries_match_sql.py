@@ -72,6 +72,7 @@ STATEMENTS = {
     quality.crash_count_reconciliation: quality_sql.RECONCILED_COUNTS,
     quality.collision_integrity_check: quality_sql.CONTRADICTIONS,
     quality.crash_revision_history: quality_sql.REVISION_HISTORY,
+    quality.amendment_profile: quality_sql.AMENDMENTS,
     quality.missing_day_ranges: quality_sql.MISSING_RANGES,
     quality.repeated_load_days: quality_sql.REPEATED_DAYS,
     quality.reporting_lag_curve: quality_sql.LAG_CURVE,
@@ -93,6 +94,7 @@ STATEMENTS = {
     models.model_drift: models_sql.MODEL_DRIFT,
     models.best_model_per_zip: models_sql.BEST_MODELS,
     accuracy.load_published_forecasts: accuracy_sql.MERGED_FORECASTS,
+    accuracy.missing_forecast_ranges: accuracy_sql.MISSING_FORECASTS,
     accuracy.forecast_accuracy: accuracy_sql.MONTHLY_ACCURACY,
     accuracy.forecast_breach_runs: accuracy_sql.BREACH_RUNS,
     accuracy.calibrate_intervals: accuracy_sql.CALIBRATED_INTERVALS,
