@@ -1,12 +1,13 @@
 """Screening of series before training: lasting shifts of level, and spikes.
 
 Both rules compare sums of squares exactly, which for 64-bit counts needs more digits than any
-Spark type has. Spark therefore reduces each series to its days or its distinct values, and a
-short function finishes with Python's whole numbers.
+Spark type has. Spark therefore reduces each series to its days, its distinct values or their
+sums, and a short function finishes with Python's whole numbers.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
@@ -15,10 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashcast.operators.joins import broadcast_if_few, lookup
-from crashcast.session import ship_with_tasks
+from crashcast.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# The most distinct values of one group that a single task clips.
+TASK_VALUES = 200_000
 _BROADCAST_VALUES = 500_000
 
 
@@ -71,12 +74,63 @@ def _stretches(values: list[int], min_days: int, max_percent: int) -> Iterator[t
             yield start, n, total / n
 
 
-def outliers(observations: DataFrame, keys: Sequence[str], deviations: int = 3) -> DataFrame:
+def outliers(observations: DataFrame, keys: Sequence[str], deviations: int = 3, all_short: bool = False) -> DataFrame:
     """The observations that repeated clipping removes from their series' calendar quarter.
 
     Each pass removes all values more than `deviations` standard deviations from the mean of those
     left, which uncovers the spikes that larger ones hid. removed_in numbers the pass from 1.
+    `all_short` promises that no series has over TASK_VALUES observations, which saves counting them.
     """
+    group = [*keys, "quarter"]
+    rows = observations.withColumn("quarter", F.trunc("ds", "quarter"))
+    clipped = _clipped_in_tasks if all_short else _clipped_by_size
+    removed = clipped(rows.groupBy(*group, "y").count(), group, deviations)
+    spikes = lookup(rows, broadcast_if_few(removed, _BROADCAST_VALUES), [*group, "y"], "inner")
+    return spikes.select(*observations.columns, "removed_in")
+
+
+def _clipped_by_size(counts: DataFrame, group: Sequence[str], deviations: int) -> DataFrame:
+    """The (group, y, removed_in) of removed values. For groups too large for a task, each pass is a Spark job."""
+    counts = materialize(counts)
+    large = materialize(counts.groupBy(*group).count().where(F.col("count") > TASK_VALUES).select(*group))
+    removed = _clipped_in_tasks(lookup(counts, large, group, "left_anti"), group, deviations)
+    left, number = lookup(counts, large, group, "left_semi"), 0
+    while not (limits := materialize(_narrowed_ranges(left, group, deviations))).isEmpty():
+        number += 1
+        stays = F.col("y").between(F.col("low"), F.col("high")).alias("stays")
+        judged = materialize(lookup(left, limits, group, "inner").select(*counts.columns, stays))
+        removed = removed.union(judged.where(~F.col("stays")).select(*group, "y", F.lit(number)))
+        left = judged.where("stays").drop("stays")
+    return removed
+
+
+def _narrowed_ranges(counts: DataFrame, group: Sequence[str], deviations: int) -> DataFrame:
+    """For each group that loses a value in the next pass, the range from low to high that it keeps."""
+
+    @F.arrow_udf("STRUCT<low: BIGINT, high: BIGINT>")
+    def kept(summaries: pa.Array) -> pa.Array:
+        ranges = [_kept_range(*map(int, summary), deviations) for summary in summaries.to_pylist()]
+        return pa.array(ranges, pa.struct([("low", pa.int64()), ("high", pa.int64())]))
+
+    # Squares of 64-bit values overflow a decimal sum, but products of their 32-bit halves do not.
+    y, count = F.col("y"), F.col("count").cast("decimal(16)")
+    upper, lower = (half.cast("decimal(10)") for half in (F.shiftright(y, 32), y.bitwiseAND(2**32 - 1)))
+    terms = [F.lit(1), y.cast("decimal(19)"), upper * upper, upper * lower, lower * lower]
+    summary = F.array(F.min(y), F.max(y), *[F.sum(term * count) for term in terms]).alias("summary")
+    ranges = counts.groupBy(*group).agg(summary).withColumn("kept", kept("summary")).select(*group, "summary", "kept.*")
+    return ranges.where((F.col("low") > F.col("summary")[0]) | (F.col("high") < F.col("summary")[1])).drop("summary")
+
+
+def _kept_range(
+    least: int, greatest: int, n: int, total: int, uppers: int, mixed: int, lowers: int, deviations: int
+) -> tuple[int, int]:
+    squares = (uppers << 64) + (mixed << 33) + lowers
+    reach = math.isqrt(deviations**2 * (n * squares - total**2))
+    return max(-((reach - total) // n), least), min((total + reach) // n, greatest)
+
+
+def _clipped_in_tasks(counts: DataFrame, group: Sequence[str], deviations: int) -> DataFrame:
+    """The (group, y, removed_in) of removed values, for groups of at most TASK_VALUES distinct ones."""
 
     @F.arrow_udf("ARRAY<STRUCT<y: BIGINT, removed_in: INT>>")
     def clipped(values: pa.Array, counts: pa.Array) -> pa.Array:
@@ -84,17 +138,8 @@ def outliers(observations: DataFrame, keys: Sequence[str], deviations: int = 3)
         found = [list(_clip(*group, deviations)) for group in zip(_whole_numbers(values), _whole_numbers(counts))]
         return pa.array(found, pa.list_(removal))
 
-    group = [*keys, "quarter"]
-    rows = observations.withColumn("quarter", F.trunc("ds", "quarter"))
-    histograms = (
-        rows.groupBy(*group, "y")
-        .count()
-        .groupBy(*group)
-        .agg(F.sort_array(F.collect_list(F.struct("y", "count"))).alias("histogram"))
-    )
-    removed = histograms.select(*group, F.inline(clipped(F.col("histogram.y"), F.col("histogram.count"))))
-    spikes = lookup(rows, broadcast_if_few(removed, _BROADCAST_VALUES), [*group, "y"], "inner")
-    return spikes.select(*observations.columns, "removed_in")
+    histograms = counts.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("y", "count"))).alias("histogram"))
+    return histograms.select(*group, F.inline(clipped(F.col("histogram.y"), F.col("histogram.count"))))
 
 
 def _clip(values: list[int], counts: list[int], deviations: int) -> Iterator[tuple[int, int]]:

@@ -58,4 +58,5 @@ def series_outlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A spike lies more than three standard deviations from the mean of what is left of its calendar quarter.
     """
-    return screening.outliers(series_csv.observations(read_table(spark, data_dir, "series_files")), FILE)
+    files = read_table(spark, data_dir, "series_files")
+    return screening.outliers(series_csv.observations(files), FILE, all_short=not series_csv.has_large_file(files))

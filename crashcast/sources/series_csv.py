@@ -33,7 +33,7 @@ def read_series_files(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_lines(files: DataFrame) -> DataFrame:
     """One row per line after the header that is not empty: file_id, line_no, well_formed, ds and y."""
-    return _typed(_lines_in_pieces(files) if _has_large_file(files) else _lines(spread_small_scan(files)))
+    return _typed(_lines_in_pieces(files) if has_large_file(files) else _lines(spread_small_scan(files)))
 
 
 def observations(files: DataFrame) -> DataFrame:
@@ -41,11 +41,12 @@ def observations(files: DataFrame) -> DataFrame:
 
     Small files are shuffled while each is still one compact row, so grouping by file needs no other shuffle.
     """
-    lines = _lines_in_pieces(files) if _has_large_file(files) else _lines(spread_by(files, "file_id"))
+    lines = _lines_in_pieces(files) if has_large_file(files) else _lines(spread_by(files, "file_id"))
     return _typed(lines).where(F.col("y").isNotNull()).drop("well_formed")
 
 
-def _has_large_file(files: DataFrame) -> bool:
+def has_large_file(files: DataFrame) -> bool:
+    """Whether any file exceeds LARGE_FILE_BYTES, which hold some 80,000 observations at most."""
     return files.where(F.octet_length("content") > LARGE_FILE_BYTES).count() > 0
 
 

@@ -9,7 +9,9 @@ from fractions import Fraction
 
 import pytest
 
+from crashcast.operators import screening
 from crashcast.plans import series
+from crashcast.sources import series_csv
 from tests.builders import add_file, day, series_file
 from tests.comparison import assert_same_rows, rows_of
 
@@ -65,7 +67,11 @@ def test_level_shifts(spark, data_dir):
     assert_same_rows(rows_of(series.series_level_shifts(spark, data_dir)), expected)
 
 
-def test_outliers(spark, data_dir):
+@pytest.mark.parametrize("task_values", [None, 0, 3], ids=["in tasks", "in passes", "both"])
+def test_outliers(spark, data_dir, monkeypatch, task_values):
+    if task_values is not None:
+        monkeypatch.setattr(series_csv, "LARGE_FILE_BYTES", 0)
+        monkeypatch.setattr(screening, "TASK_VALUES", task_values)
     groups, expected = defaultdict(list), []
     for number, observations in enumerate(SERIES):
         for line_no, (ds, y) in enumerate(observations, start=2):
