@@ -66,15 +66,15 @@ def _collapse_chunks(links: DataFrame, chunk_edges: int) -> DataFrame:
                 chunk.append(np.stack([ends.to_numpy() for ends in batch.slice(offset, chunk_edges).columns]))
                 size += chunk[-1].shape[1]
                 if size >= chunk_edges:
-                    yield _stars(np.hstack(chunk))
+                    yield stars(np.hstack(chunk))
                     chunk, size = [], 0
         if chunk:
-            yield _stars(np.hstack(chunk))
+            yield stars(np.hstack(chunk))
 
     return links.mapInArrow(collapse, "node BIGINT, root BIGINT")
 
 
-def _stars(edges: np.ndarray) -> pa.RecordBatch:
+def stars(edges: np.ndarray) -> pa.RecordBatch:
     """Link every node of a 2 x n array of edges, roots included, to the smallest node it reaches."""
     nodes, ends = np.unique(edges, return_inverse=True)
     ends = ends.reshape(edges.shape)

@@ -76,7 +76,7 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
-def materialize(rows: DataFrame, write_options: Mapping[str, int] | None = None) -> DataFrame:
+def materialize(rows: DataFrame, write_options: Mapping[str, int | str] | None = None) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared folder, and read from there.
 
     This cuts the lineage in a way that survives lost executors. It also gives the planner the
