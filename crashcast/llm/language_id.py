@@ -130,7 +130,8 @@ def _passages(texts: Texts) -> tuple[Texts, np.ndarray]:
     """The same bytes cut into passages, and the number of each text's first passage."""
     counts = -(-np.diff(texts.offsets) // PASSAGE_BYTES)
     text, place = unroll(counts)
-    return Texts(texts.data, np.append(texts.offsets[text] + place * PASSAGE_BYTES, len(texts.data))), offsets_of(counts)
+    starts = texts.offsets[text] + place * PASSAGE_BYTES
+    return Texts(texts.data, np.append(starts, len(texts.data))), offsets_of(counts)
 
 
 def _list_passages(texts: Texts) -> dict[str, pa.Array]:

@@ -5,14 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashcast.llm.credentials import DETECTORS, scan_secrets
+from crashcast.llm.decontamination import with_leaks
+from crashcast.llm.embedding_dedup import with_near_copies
 from crashcast.llm.language_id import learn_languages, with_languages
 from crashcast.llm.mixing import cycling_weights, plan_mix
+from crashcast.llm.pseudo_likelihood import score_documents, train_masked_model
+from crashcast.llm.quality import train_quality_classifier, with_quality
 from crashcast.llm.simhash import near_copy_groups
+from crashcast.llm.suffix_dedup import with_repeats_removed
 from crashcast.llm.tables import read_corpus_table
+from crashcast.llm.token_shards import write_token_shards
+from crashcast.llm.tokenizer import Tokenizer
+from crashcast.session import new_folder
 
 MIX_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MIX_MAX_REPEATS = 2
+MIN_QUALITY = 0.3
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +33,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated passages, and a checksum of the rest."""
+    docs = with_repeats_removed(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return docs.select(
+        "doc_id",
+        (F.octet_length("kept") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter of the documents is held out of learning, to measure it by."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -31,12 +54,70 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "lang_pred", "score")
 
 
+def token_shards(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the corpus as training shards, by default into a new shared folder, and return the index of sequences."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return write_token_shards(docs, folder or new_folder(spark, "token-shards"), Tokenizer.load())
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near copies, its group, and whether it is the one to keep."""
+    linked = with_near_copies(read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    return linked.drop("embedding")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and where the most similar one is."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    closest = F.get("leaks", 0)
+    return with_leaks(docs.select("doc_id", "text"), benchmark).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size(F.array_distinct("leaks.item_id")).cast("long").alias("n_items"),
+        F.coalesce(closest["similarity"], F.lit(0.0)).alias("similarity"),
+        *(closest[field].alias(field) for field in ("item_id", "start", "end")),
+    )
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's findings as kind:start:end, with the counts and a checksum of the strong ones."""
+
+    def listed(findings: Column) -> Column:
+        spans = F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(spans, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("findings", lambda one: one["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(count(detector.kind) for detector in DETECTORS if detector.strong),
+        F.sha2(listed(F.filter("findings", lambda one: one["strong"])), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
+def pseudo_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's masked pseudo-likelihood under a model of the whole corpus."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return score_documents(docs, train_masked_model(docs))
+
+
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest doc_id in its group of near copies."""
     groups = near_copy_groups(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality. The labels of a fifth of the documents are held out of learning, to measure it by."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _fold(5) == 0
+    scored = with_quality(docs.select("doc_id", "text"), train_quality_classifier(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "score", predicted)
+
+
 def _fold(folds: int) -> Column:
     """A stable split by id. It is null for a null id, so such a row is neither learned from nor held out."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

@@ -86,7 +86,8 @@ def bounded_sample(rows: DataFrame, size: int, per: str | None = None) -> DataFr
         counted = drawn.withColumn("population", F.lit(drawn.agg(population).first()[0]))
         return counted.where(likely).distinct().orderBy("draw").limit(size).select(rows.columns)
     counted = lookup(drawn, stage(drawn.groupBy(per).agg(population)), [per], "inner")
-    ranked = counted.where(likely).distinct().withColumn("place", F.rank().over(Window.partitionBy(per).orderBy("draw")))
+    place = F.rank().over(Window.partitionBy(per).orderBy("draw"))
+    ranked = counted.where(likely).distinct().withColumn("place", place)
     return ranked.where(F.col("place") <= size).select(rows.columns)
 
 

@@ -1,4 +1,4 @@
-"""The corpus tables: their schemas, and a reader for a folder that holds them as NAME.parquet."""
+"""Reading the corpus tables from a folder that holds them as NAME.parquet."""
 
 from __future__ import annotations
 
