@@ -68,7 +68,7 @@ class FeedService:
     """The service, and how to ask it.
 
     `url` is where its resources lie, such as https://data.example.org/resource, and `resources`
-    names the one of each feed. `lanes` tasks share the pages of a day, for days too large for one.
+    names the one of each feed. `lanes` tasks share the pages of a day, in stretches of `page_size` records.
     `connections` limits the number of tasks, and with it the load on the service. `transport`
     sends a request and may be replaced, for instance to go through a proxy.
     """
@@ -76,7 +76,7 @@ class FeedService:
     url: str
     resources: Mapping[str, str]
     page_size: int = 50_000
-    lanes: int = 1
+    lanes: int = 4
     connections: int = 16
     attempts: int = 4
     backoff_seconds: float = 1.0
@@ -99,36 +99,42 @@ class FeedService:
         return shares
 
     def pages(self, share: Share, strict: bool = False) -> Iterator[tuple]:
-        """Fetch one task's pages. A lane ends with its first short or failed page; if `strict`, a failure raises."""
+        """Fetch one task's pages. A lane ends with its first empty or failed page; if `strict`, a failure raises.
+
+        A short page does not end the day, since a service may send fewer records than it was asked for.
+        The lane then asks for the rest of its stretch of `page_size` records.
+        """
         for feed, day, lane in share.work:
-            for page in itertools.count(lane, self.lanes):
-                status, body, length = self._page(feed, day, page)
+            offset = lane * self.page_size
+            while True:
+                status, body, length = self._page(feed, day, offset)
                 if strict and length is None:
-                    raise OSError(f"page {page} of {feed} for {day} could not be fetched, last status {status}")
-                identity = hashlib.blake2b(f"{feed} {day} {share.fetched_at} {page}".encode(), digest_size=8)
+                    raise OSError(f"{feed} for {day} could not be fetched from record {offset}, last status {status}")
+                identity = hashlib.blake2b(f"{feed} {day} {share.fetched_at} {offset}".encode(), digest_size=8)
                 yield int.from_bytes(identity.digest(), signed=True), feed, day, share.fetched_at, status, body
-                if length is None or length < self.page_size:
+                if not length:
                     break
+                offset += length
+                if offset % self.page_size == 0:
+                    offset += (self.lanes - 1) * self.page_size
 
-    def _page(self, feed: str, day: date, page: int) -> tuple[int, str, int | None]:
+    def _page(self, feed: str, day: date, offset: int) -> tuple[int, str, int | None]:
         """The status, the body and the number of records, which is None if every attempt failed."""
+        limit = self.page_size - offset % self.page_size
         for attempt in range(self.attempts):
             if attempt:
                 time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
-            status, body = self.transport(self._request(feed, day, page), self.timeout_seconds)
+            status, body = self.transport(self._request(feed, day, offset, limit), self.timeout_seconds)
             length = _array_length(body) if status == HTTP_OK else None
             if length is not None or status not in _WORTH_RETRYING:
                 break
+        if length is not None and length > limit:
+            return NO_RESPONSE, f"asked for {limit} records and got {length}", None
         return status, body, length
 
-    def _request(self, feed: str, day: date, page: int) -> urllib.request.Request:
+    def _request(self, feed: str, day: date, offset: int, limit: int) -> urllib.request.Request:
         # The service's query parameters. Pages only add up if they are cut from one fixed order.
-        query = {
-            "$where": f"crash_date = '{day}T00:00:00'",
-            "$order": ":id",
-            "$limit": self.page_size,
-            "$offset": page * self.page_size,
-        }
+        query = {"$where": f"crash_date = '{day}T00:00:00'", "$order": ":id", "$limit": limit, "$offset": offset}
         url = f"{self.url.rstrip('/')}/{self.resources[feed]}.json?{urllib.parse.urlencode(query)}"
         request = urllib.request.Request(url, headers={"Accept": "application/json"})
         if KEY_VARIABLE in os.environ:
@@ -139,8 +145,8 @@ class FeedService:
 
 def _array_length(body: str) -> int | None:
     try:
-        parsed = json.loads(body, object_pairs_hook=len)
-    except ValueError:
+        parsed = json.loads(body, object_pairs_hook=len, parse_int=len)
+    except (ValueError, RecursionError):
         return None
     return len(parsed) if isinstance(parsed, list) else None
 

@@ -23,7 +23,7 @@ from tests.builders import day, schema_of
 ship_with_tasks(__name__)
 
 URL = "https://data.example.org/resource"
-OPTIONS = {"url": URL, "resources": "person=abcd-1234", "backoff_seconds": "0", "page_size": "2"}
+OPTIONS = {"url": URL, "resources": "person=abcd-1234", "backoff_seconds": "0", "page_size": "2", "lanes": "1"}
 
 
 def service(request, timeout_seconds):
@@ -41,7 +41,8 @@ class StandIn(LiveFeed):
 
 
 def feed_service(transport, url=URL, **settings) -> FeedService:
-    return FeedService(url, {"person": "abcd-1234"}, page_size=2, backoff_seconds=0, transport=transport, **settings)
+    settings = {"page_size": 2, "lanes": 1, "backoff_seconds": 0} | settings
+    return FeedService(url, {"person": "abcd-1234"}, transport=transport, **settings)
 
 
 def fetch(transport, on="2025-05-01", **settings) -> list[tuple]:
@@ -57,6 +58,22 @@ def test_paging_brings_every_record_once(records, lanes):
     assert len({page[0] for page in pages}) == len(pages) and len({page[3] for page in pages}) == 1
 
 
+@pytest.mark.parametrize("lanes", [1, 4])
+@pytest.mark.parametrize("page_size", [400, 1200, 50_000])
+def test_a_service_that_caps_its_pages_still_gives_every_record(page_size, lanes):
+    def capped(request, timeout_seconds):
+        query = dict(urllib.parse.parse_qsl(urllib.parse.urlsplit(request.full_url).query))
+        return 200, json.dumps(list(range(2500))[int(query["$offset"]) :][: min(int(query["$limit"]), 1000)])
+
+    pages = fetch(capped, page_size=page_size, lanes=lanes)
+    assert sorted(record for page in pages for record in json.loads(page[5])) == list(range(2500))
+    assert len({page[0] for page in pages}) == len(pages)
+
+
+def test_a_service_that_ignores_the_limit_fails_the_day():
+    assert [page[4] for page in fetch(mock.Mock(return_value=(200, "[1, 2, 3]")))] == [live_feed.NO_RESPONSE]
+
+
 def test_a_request_has_a_date_filter_and_credentials(monkeypatch):
     # These credentials are made up for the test.
     monkeypatch.setenv(live_feed.KEY_VARIABLE, "name")
@@ -71,8 +88,8 @@ def test_a_request_has_a_date_filter_and_credentials(monkeypatch):
 
 
 def test_passing_faults_are_retried_and_refusals_are_not():
-    flaky = mock.Mock(side_effect=[(429, ""), (0, "timed out"), (200, '[{"cut'), (200, "[{}]")])
-    assert [page[4:] for page in fetch(flaky)] == [(200, "[{}]")]
+    flaky = mock.Mock(side_effect=[(429, ""), (0, "timed out"), (200, '[{"cut'), (200, "[{}]"), (200, "[]")])
+    assert [page[4:] for page in fetch(flaky)] == [(200, "[{}]"), (200, "[]")]
     refusing = mock.Mock(return_value=(403, "Forbidden"))
     assert [page[4] for page in fetch(refusing)] == [403] and refusing.call_count == 1
 
