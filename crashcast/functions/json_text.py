@@ -3,11 +3,15 @@
 Left alone, from_json accepts single quotes and NaN, ignores whatever follows the first value,
 rewrites 1.50 as 1.5, cannot tell the string "7" from the number 7 and gives up on very long
 values. These functions close those gaps, so that exactly the well-formed text is read, and whole.
+
+The parser also refuses keys of over 50,000 characters and cannot return values nested over 1,000
+deep, and no option lifts that. Only a text that it has refused is taken apart token by token instead.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -16,9 +20,14 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 _NO_LIMITS = dict.fromkeys(["maxStringLen", "maxNumLen"], str(2**31 - 1))
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_NO_LIMITS}
-_END = "end of the JSON text"
+# A value that no text can know, and so cannot supply in the place where it is expected.
+_END = uuid.uuid4().hex
+# A shorter text cannot reach the parser's limits.
+_SAFE_BYTES = 1900
 
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_LONG_STRING = r'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4}){1000,}+"'
+_TOKEN = rf'"{_STRING_CONTENT}"|[\[\]{{}},:]|[^"\[\]{{}},:\s]++'
 _NUMBER = r"-?\d[\d.eE+-]*+"
 # A member that is a bare number whose spelling from_json would change.
 _RESPELLED_NUMBER = r":\s*+(?:-0|-?\d++[.eE][\d.eE+-]*+)\s*+[,}]"
@@ -35,11 +44,59 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _is_well_formed(text: Column) -> Column:
+    """Whether a long text is one JSON value, at any depth and with keys of any length. False for a short one.
+
+    The parser checks what it skips. Only a single value can be skipped both as a member and as an element.
+    """
+
+    def skips(*parts: Column) -> Column:
+        wrapped = F.concat(F.lit('{"skipped":'), *parts, F.lit(f',"end":"{_END}"}}'))
+        return F.from_json(wrapped, "end STRING", _OPTIONS | {"maxNestingDepth": str(2**31 - 1)})["end"].eqNullSafe(_END)
+
+    shortened = F.regexp_replace(text, f'{_LONG_STRING}|"({_STRING_CONTENT})"', '"$1"')
+    is_one_value = _bind(shortened, lambda short: skips(short) & skips(F.lit("["), short, F.lit("]")))
+    return (F.octet_length(text) > _SAFE_BYTES) & is_one_value
+
+
+def _parts(text: Column) -> Column:
+    """Without the parser, the JSON texts in a well-formed array, or an object's keys and values in turn."""
+
+    def state(depth: Column, part: Column, parts: Column) -> Column:
+        return F.struct(depth.alias("depth"), part.alias("part"), parts.alias("parts"))
+
+    def step(before: Column, token: Column) -> Column:
+        depth, part, parts = before["depth"], before["part"], before["parts"]
+        after = depth + F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        is_between = (depth == 0) | ((depth == 1) & token.isin(",", ":", "]", "}"))
+        closed = state(after, F.lit(""), F.array_append(parts, part))
+        return F.when(is_between, closed).otherwise(state(after, F.concat(part, token), parts))
+
+    start = state(F.lit(0), F.lit(""), F.array().cast("array<string>"))
+    return F.array_remove(F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), start, step)["parts"], "")
+
+
+def _plain_text(part: Column) -> Column:
+    """The content of a JSON string, null for null, and any other value as it is written."""
+    content = F.from_json(F.concat(F.lit("["), part, F.lit("]")), "array<string>", _OPTIONS)[0]
+    return F.when(part.startswith('"'), content).when(part != "null", part)
+
+
+def _keys(parts: Column) -> Column:
+    return F.transform(F.filter(parts, lambda _, index: index % 2 == 0), _plain_text)
+
+
+def _last_value(parts: Column, key: Column) -> Column:
+    """The JSON text under a key among an object's `_parts`; null if it is absent."""
+    from_end = F.array_position(F.reverse(_keys(parts)), key).cast("int")
+    return F.get(parts, F.size(parts) - 2 * from_end + 1)
+
+
 def is_json_array(text: Column) -> Column:
     """Whether the whole text is one well-formed JSON array; never null."""
     values = _followed_by(text, [_END], ArrayType(StringType()))
     complete = F.get(F.get(values, 1), 0).eqNullSafe(_END)
-    return text.rlike(r"\A\s*\[") & complete
+    return text.rlike(r"\A\s*\[") & (complete | _is_well_formed(text))
 
 
 def json_string_member(text: Column, key: str) -> Column:
@@ -50,7 +107,11 @@ def json_string_member(text: Column, key: str) -> Column:
 
     def member(values: Column) -> Column:
         value, end = F.get(values, 0)[key], F.get(values, 1)[key]
-        return F.when((end.try_cast("string") == _END) & (F.schema_of_variant(value) == "STRING"), value.cast("string"))
+        string = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+        part = _bind(_parts(text), lambda parts: _last_value(parts, F.lit(key)))
+        by_tokens = _bind(part, lambda found: F.when(found.startswith('"'), _plain_text(found)))
+        is_object = text.rlike(r"\A\s*\{") & _is_well_formed(text)
+        return F.when(end.try_cast("string") == _END, string).when(is_object, by_tokens)
 
     is_plain = text.rlike(rf'\A\{{"\Q{key}\E": ?"[^"\\\x00-\x1f]*+"\}}\z')
     parsed = _bind(_followed_by(text, {key: _END}, StructType([StructField(key, VariantType())])), member)
@@ -68,7 +129,7 @@ def json_elements(array_text: Column) -> Column:
         ordinary = F.forall(elements, is_json_object) & ~has_lookalike & ~array_text.rlike(_RESPELLED_NUMBER)
         return F.when(ordinary, elements).otherwise(_exact_elements(array_text))
 
-    return _bind(F.from_json(array_text, "array<string>", _OPTIONS), checked)
+    return F.coalesce(_bind(F.from_json(array_text, "array<string>", _OPTIONS), checked), _parts(array_text))
 
 
 def _exact_elements(array_text: Column) -> Column:
@@ -116,7 +177,18 @@ def json_elements_with_members(array_text: Column, keys: Sequence[str]) -> Colum
         at_once = F.arrays_zip(elements.alias("element"), members.alias("members"))
         return F.when(ordinary, at_once).otherwise(F.transform(_exact_elements(array_text), with_members))
 
-    return _bind(F.from_json(array_text, ArrayType(_texts_of(keys)), _OPTIONS), paired)
+    def by_tokens(element: Column) -> Column:
+        def texts(parts: Column) -> Column:
+            return F.transform(F.lit(list(keys)).cast("array<string>"), lambda key: _plain_text(_last_value(parts, key)))
+
+        def named(values: Column) -> Column:
+            return F.struct(*[values[index].alias(key) for index, key in enumerate(keys)])
+
+        members = F.when(is_json_object(element), _bind(_bind(_parts(element), texts), named))
+        return F.struct(element.alias("element"), members.alias("members"))
+
+    parsed = _bind(F.from_json(array_text, ArrayType(_texts_of(keys)), _OPTIONS), paired)
+    return F.coalesce(parsed, F.transform(_parts(array_text), by_tokens))
 
 
 def _texts_of(keys: Sequence[str]) -> StructType:
@@ -125,4 +197,5 @@ def _texts_of(keys: Sequence[str]) -> StructType:
 
 def json_keys(element: Column) -> Column:
     """The distinct top-level keys of an element; null unless it is an object."""
-    return F.array_distinct(F.json_object_keys(element))
+    by_tokens = F.when(is_json_object(element), _keys(_parts(element)))
+    return F.array_distinct(F.coalesce(F.json_object_keys(element), by_tokens))

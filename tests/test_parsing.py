@@ -7,6 +7,7 @@ import random
 import re
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from crashcast.functions.json_text import is_json_array, json_elements, json_keys, json_string_member
@@ -59,6 +60,30 @@ def test_a_number_of_any_length_spoils_only_its_record(spark):
     assert conformed(spark, "id BIGINT", [f'{{"id":{"9" * 2000}}}', '{"id":1}']) == ["id", (1,)]
 
 
+BEYOND_THE_PARSER = {
+    "deep": f'"extra":{"[" * 1100}"],:"{"]" * 1100}',
+    "long key": f'"{"k" * 60_000}":1',
+    "long number": f'"extra":{"9" * 1200}',
+}
+
+
+@pytest.mark.parametrize("member", BEYOND_THE_PARSER.values(), ids=BEYOND_THE_PARSER)
+def test_the_parsers_limits_cost_no_page_record_or_request(spark, member):
+    records = [f'{{"id":1,{member},"\\u0069d":"2","name":"a\\"b"}}', '{"name":1.50,"id":null}', '{"id":"x"}', "null"]
+    body = f"[{' , '.join(records)}]"
+    spoilt = [body[:-1], f"{body},[]", f'{body},"a":[]', f"{body}]", body.replace("null", "nul"), body.replace("kk", "\t")]
+    assert applied(spark, is_json_array, [body, *spoilt]) == [True, *(text == body for text in spoilt)]
+    (elements,) = applied(spark, json_elements, [body])
+    assert [text.replace("\\u0069", "i") for text in elements] == [text.replace("\\u0069", "i") for text in records]
+    assert conformed(spark, "id BIGINT, name STRING", records) == [(2, 'a"b'), (None, "1.50"), "id", "*"]
+    assert applied(spark, json_keys, records[:1]) == [["id", member.split('"')[1], "name"]]
+    assert applied(spark, lambda text: json_string_member(text, "name"), records[:2]) == ['a"b', None]
+
+
+def test_a_body_cannot_supply_the_value_that_marks_its_end(spark):
+    assert applied(spark, is_json_array, ['[{"collision_id":"1"}],["end of the JSON text"]']) == [False]
+
+
 def test_a_very_long_value_is_read_whole(spark):
     text = "x" * 21_000_000
     assert conformed(spark, "name STRING", [f'{{"name":"{text}"}}', "0"]) == [(text,), "*"]
