@@ -27,20 +27,20 @@ def daily_series(crashes: DataFrame, cutoff: DayLike = date.max, keys: Sequence[
 
 
 def first_days(series: DataFrame, n: int, keys: Sequence[str] = ()) -> DataFrame:
-    """The earliest n rows of each series."""
+    """The earliest n rows of each series, in date order."""
     return _leading(series, n, keys, F.asc("ds"))
 
 
 def last_days(series: DataFrame, n: int, keys: Sequence[str] = ()) -> DataFrame:
-    """The latest n rows of each series."""
+    """The latest n rows of each series, in date order."""
     return _leading(series, n, keys, F.desc("ds"))
 
 
 def _leading(series: DataFrame, n: int, keys: Sequence[str], order: Column) -> DataFrame:
     if not keys:
-        return series.orderBy(order).limit(n)
+        return series.orderBy(order).limit(n).orderBy("ds")
     ranked = series.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(order)))
-    return ranked.where(F.col("rank") <= n).drop("rank")
+    return ranked.where(F.col("rank") <= n).drop("rank").orderBy(*keys, "ds")
 
 
 def head_and_tail(series: DataFrame, n: int, keys: Sequence[str]) -> DataFrame:
