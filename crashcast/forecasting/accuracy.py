@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashcast.functions.dates import is_on_days
 from crashcast.operators.dashboard import daily_collisions
+from crashcast.operators.days import distinct_days
 from crashcast.schedule import DayLike, as_day
 
 ZIP_DAY = ["zip_code", "ds"]
@@ -22,12 +24,13 @@ _WEEK = 7
 
 
 def actuals_for(forecasts: DataFrame, crashes: DataFrame, days_before: Sequence[int] = (0,)) -> DataFrame:
-    """Distinct collisions per zip code, only on the days that lie `days_before` a forecast day."""
+    """Distinct collisions per zip code, only on the days that lie `days_before` a forecast day.
+
+    Those days are looked up first, so that the scan of the crashes can skip the rest of the history.
+    """
     shifted = F.explode(F.array(*[F.date_sub("ds", days) for days in days_before]))
-    # A list of distinct calendar days, which drops most of the history before the shuffle.
-    wanted = F.broadcast(forecasts.select(shifted.alias("crash_date")).distinct())
-    zoned = crashes.where(F.col("zip_code").isNotNull())
-    return daily_collisions(zoned.join(wanted, "crash_date", "left_semi"), ["zip_code"])
+    wanted = is_on_days("crash_date", distinct_days(forecasts.select(shifted.alias("day")), "day"))
+    return daily_collisions(crashes.where(F.col("zip_code").isNotNull() & wanted), ["zip_code"])
 
 
 def with_actual(forecasts: DataFrame, crashes: DataFrame) -> DataFrame:

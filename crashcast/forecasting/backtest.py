@@ -7,12 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashcast.forecasting.fit import BEND_SCALE, OK, Trial, fit_models, fit_trials
+from crashcast.forecasting.fit import BEND_SCALE, Trial, fit_models, fit_trials, fitted
 from crashcast.forecasting.predict import packed, with_forecast, with_point_forecast
 from crashcast.functions.dates import day_range
 from crashcast.operators.joins import broadcast_if_few, lookup
 from crashcast.operators.partitioning import spread_by
 from crashcast.schedule import DayLike, as_day
+from crashcast.session import materialize
 
 MIN_TRAINING_DAYS = 60
 FLEXIBILITIES = {"stiff": 0.005, "default": BEND_SCALE, "loose": 0.5}
@@ -26,11 +27,19 @@ def fit_each_cutoff(series: DataFrame, first: DayLike, last: DayLike, keys: Sequ
     return fit_models(spread_by(series.withColumn("cutoff", F.explode(cutoffs)), *keys, "cutoff"), [*keys, "cutoff"])
 
 
-def _held_out(observations: DataFrame, keys: Sequence[str], trials: Sequence[Trial]) -> DataFrame:
-    """Each observation beside the packed model of every trial that has not seen it and had enough days."""
-    fitted = fit_trials(observations, keys, trials, MIN_TRAINING_DAYS).where(F.col("status") == OK)
-    models = broadcast_if_few(packed(fitted, *keys, "trial", F.col("trained_to").alias("cutoff")), _BROADCAST_MODELS)
-    return lookup(observations, models, keys, "inner").where(F.col("ds") > F.col("cutoff"))
+def _held_out(observations: DataFrame, keys: Sequence[str], trials: Sequence[Trial], days: int) -> DataFrame:
+    """The observations of the `days` after each trial's cutoff, beside its packed model if it had enough days.
+
+    The observations are computed once, and cut down to each series' last days before they meet any model.
+    """
+    observations = materialize(observations)
+    trained = fitted(fit_trials(observations, keys, trials, MIN_TRAINING_DAYS))
+    models = broadcast_if_few(packed(trained, *keys, "trial", F.col("trained_to").alias("cutoff")), _BROADCAST_MODELS)
+    # The first trial holds out the fewest days, so a series that has any model has that one.
+    latest = models.where(F.col("trial") == 0).select(*keys, "cutoff")
+    further_back = max(trial.held_out_days for trial in trials) - trials[0].held_out_days
+    recent = lookup(observations, latest, keys, "inner").where(F.datediff("cutoff", "ds") < further_back)
+    return lookup(recent.drop("cutoff"), models, keys, "inner").where(F.datediff("ds", "cutoff").between(1, days))
 
 
 def rolling_forecasts(observations: DataFrame, keys: Sequence[str], folds: int = 4, fold_days: int = 7) -> DataFrame:
@@ -38,8 +47,8 @@ def rolling_forecasts(observations: DataFrame, keys: Sequence[str], folds: int =
 
     The result has the tested observations with their cutoff and forecast.
     """
-    unseen = _held_out(observations, keys, [Trial(fold_days * fold) for fold in range(1, folds + 1)])
-    return with_forecast(unseen.where(F.datediff("ds", "cutoff") <= fold_days).drop("trial"))
+    unseen = _held_out(observations, keys, [Trial(fold_days * fold) for fold in range(1, folds + 1)], fold_days)
+    return with_forecast(unseen.drop("trial"))
 
 
 def accuracy_by_horizon(tested: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,7 +78,7 @@ def compare_flexibilities(
     A tie goes to the smaller scale.
     """
     names = sorted(candidates, key=candidates.get)
-    unseen = _held_out(observations, keys, [Trial(held_out_days, candidates[name]) for name in names])
+    unseen = _held_out(observations, keys, [Trial(held_out_days, candidates[name]) for name in names], held_out_days)
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy("mae", "trial"))
     return (
         with_point_forecast(unseen)

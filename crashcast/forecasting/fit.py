@@ -18,6 +18,7 @@ from pyspark.sql.types import StructField, StructType
 
 from crashcast.forecasting.posterior import most_probable
 from crashcast.functions.model_form import MAX_BENDS, WEEK_DAYS, WEEKLY_PAIRS, YEAR_DAYS, YEARLY_PAIRS
+from crashcast.operators.partitioning import spread_by
 from crashcast.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -34,7 +35,7 @@ BEND_RANGE_PERCENT = 80
 WEEKLY_MIN_SPAN = 14
 YEARLY_MIN_SPAN = 730
 
-OK, TOO_SHORT = "ok", "too_short"
+OK, TOO_SHORT, NOT_CONVERGED = "ok", "too_short", "not_converged"
 
 MODEL_SCHEMA = """
     observations BIGINT, observed_days BIGINT, status STRING, t0 DATE, span_days INT, y_scale DOUBLE,
@@ -54,6 +55,7 @@ def fit_models(series: DataFrame, keys: Sequence[str] = (), bend_scale: float =
 
     Days may repeat or be missing, and rows with a null ds or y are skipped. A series with fewer
     than two distinct days gets the status too_short and null coefficients, so it cannot fail the job.
+    Should the solver run out of steps, the series keeps its best coefficients with the status not_converged.
     """
     return fit_trials(series, keys, [Trial(bend_scale=bend_scale)]).drop("trial", "trained_to")
 
@@ -69,7 +71,13 @@ def fit_trials(series: DataFrame, keys: Sequence[str], trials: Sequence[Trial],
         models = [{**name, "trial": index, **_fit_trial(days, trial, min_days)} for index, trial in enumerate(trials)]
         return pa.Table.from_pylist(models, arrow_schema)
 
-    return _day_summaries(series, keys).groupBy(*keys).applyInArrow(fit, schema)
+    days = _day_summaries(series, keys)
+    return (spread_by(days, *keys) if keys and len(trials) > 1 else days).groupBy(*keys).applyInArrow(fit, schema)
+
+
+def fitted(models: DataFrame) -> DataFrame:
+    """The models that have coefficients."""
+    return models.where(F.col("t0").isNotNull())
 
 
 def _day_summaries(series: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,7 +102,7 @@ def _fit_trial(days: pa.Table, trial: Trial, min_days: int) -> dict:
     size = {"trained_to": trained_to, "observations": seen["count"].to_numpy().sum(), "observed_days": len(seen)}
     if len(seen) < max(min_days, 2):
         return {**size, "status": TOO_SHORT}
-    return {**size, "status": OK, **_fit_days(seen, trial.bend_scale)}
+    return {**size, **_fit_days(seen, trial.bend_scale)}
 
 
 def _fit_days(days: pa.Table, bend_scale: float) -> dict:
@@ -116,14 +124,15 @@ def _fit_days(days: pa.Table, bend_scale: float) -> dict:
     scatter = counts @ variances / y_scale**2
     if scatter == 0 and np.ptp(means) == 0:
         # Without noise the priors would share a constant out among the seasonal terms.
-        weights, sigma = np.zeros(sum(widths)), 0.0
+        weights, sigma, converged = np.zeros(sum(widths)), 0.0, True
         weights[1] = means[0] / y_scale
     else:
         scales = np.repeat([LINE_SCALE, bend_scale, SEASON_SCALE, SEASON_SCALE], widths)
         laplace = np.repeat([False, True, False, False], widths)
-        weights, sigma = most_probable(np.hstack(blocks), means / y_scale, counts, scatter, scales, laplace)
+        weights, sigma, converged = most_probable(np.hstack(blocks), means / y_scale, counts, scatter, scales, laplace)
     (k, m), delta, beta_weekly, beta_yearly = np.split(weights, np.cumsum(widths)[:-1])
     return {
+        "status": OK if converged else NOT_CONVERGED,
         "t0": days["ds"][0],
         "span_days": span,
         "y_scale": y_scale,

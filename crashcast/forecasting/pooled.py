@@ -7,6 +7,7 @@ day. The 19 shared factors are fitted to those, and each series' own factor then
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -16,26 +17,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashcast.schedule import DayLike, as_day
-from crashcast.session import ship_with_tasks
+from crashcast.session import as_literal, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+log = logging.getLogger(__name__)
+
 _MAX_SWEEPS = 20_000
 
 
 def pooled_forecasts(series: DataFrame, keys: Sequence[str], cutoff: DayLike, days: int = 7) -> DataFrame:
     """Per series of (keys, ds, y) up to the cutoff, the fitted mean on each of the next days.
 
-    It is null for a weekday or month that no series has seen.
+    It is null for a weekday or month that no series has seen. A fit that runs out of sweeps is logged as a warning.
     """
     last_day = as_day(cutoff)
     totals = series.groupBy(*keys).agg(F.min("ds").alias("first_day"), F.sum("y").alias("total"))
     by_day = series.select("ds", "y", F.lit(0).alias("total"))
     by_start = totals.select(F.col("first_day").alias("ds"), F.lit(0).alias("y"), "total")
     margins = by_day.union(by_start).groupBy("ds").agg(F.sum("y").alias("y"), F.sum("total").alias("total"))
-    shares = margins.groupBy().applyInArrow(
-        lambda table: _future_shares(table, last_day, days), "first_day DATE, ds DATE, share DOUBLE"
-    )
+    schema = "first_day DATE, ds DATE, share DOUBLE, converged BOOLEAN"
+    shares = as_literal(margins.groupBy().applyInArrow(lambda table: _future_shares(table, last_day, days), schema))
+    if not shares.where(~F.col("converged")).isEmpty():
+        log.warning("the weekday and month factors were still moving after %d sweeps", _MAX_SWEEPS)
     # A few rows per calendar day on which a series starts.
     forecasts = totals.join(F.broadcast(shares), "first_day")
     return forecasts.select(*keys, "ds", (F.col("total") * F.col("share")).alias("yhat"))
@@ -61,7 +65,7 @@ def _future_shares(margins: pa.Table, last_day: date, days: int) -> pa.Table:
         for level in (weekday, month):
             fitted = rates[past] * np.cumsum(_ratio(started, exposure(rates)))
             rates = rates * _ratio(np.bincount(level[past], counts, 12), np.bincount(level[past], fitted, 12))[level]
-        if np.allclose(rates, before, rtol=1e-12, atol=0):
+        if converged := np.allclose(rates, before, rtol=1e-12, atol=0):
             break
 
     seen = np.isin(weekday[future], weekday[past]) & np.isin(month[future], month[past])
@@ -71,6 +75,7 @@ def _future_shares(margins: pa.Table, last_day: date, days: int) -> pa.Table:
             "first_day": np.repeat(dates, days),
             "ds": np.tile(calendar[future], len(dates)),
             "share": pa.array(shares.ravel(), mask=np.tile(~seen, len(dates))),
+            "converged": np.full(shares.size, converged),
         }
     )
 

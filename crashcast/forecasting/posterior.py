@@ -31,8 +31,8 @@ _EXTRA_STARTS = 6
 
 def most_probable(
     design: np.ndarray, y: np.ndarray, counts: np.ndarray, scatter: float, scales: np.ndarray, laplace: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """The coefficients and the noise deviation.
+) -> tuple[np.ndarray, float, bool]:
+    """The coefficients, the noise deviation, and whether every search for them ended within its steps.
 
     Row i stands for counts[i] observations with mean y[i], and `scatter` is the squared deviation
     of all observations from those means. `scales` and `laplace` give each column's prior.
@@ -47,36 +47,39 @@ def most_probable(
         residuals = y - design @ weights
         return float(residuals @ residuals) + scatter
 
-    def settle(variance: float) -> None:
-        """Alternate from a starting variance, and note the optimum unless it turns out to be a known one."""
+    def settle(variance: float) -> bool:
+        """Alternate from a starting variance, and note the optimum unless it is known. False if cut short."""
         weights = optima[0][2] if optima else np.zeros(len(scales))
         for _ in range(_MAX_STEPS):
             held = max(variance, _MIN_VARIANCE)
             if any(math.isclose(held, max(known, _MIN_VARIANCE), rel_tol=_SAME_OPTIMUM) for _, known, _ in optima):
-                return
-            weights = _lasso(gram + np.diag(held * ridge + _JITTER * n), moments, held * lasso, weights)
+                return True
+            weights, solved = _lasso(gram + np.diag(held * ridge + _JITTER * n), moments, held * lasso, weights)
             rss = rss_of(weights)
             variance = 2 * rss / (n + math.sqrt(n * n + 4 * rss / NOISE_SCALE**2))
-            if math.isclose(max(variance, _MIN_VARIANCE), held, rel_tol=_CONVERGED):
+            if steady := math.isclose(max(variance, _MIN_VARIANCE), held, rel_tol=_CONVERGED):
                 break
         priors = held / (2 * NOISE_SCALE**2) + ridge @ weights**2 / 2 + lasso @ np.abs(weights)
         optima.append((n / 2 * math.log(held) + rss / (2 * held) + priors, variance, weights))
+        return steady and solved
 
     # A series can read as a straight line with much noise or as a bent one with little. Starting
-    # from each end finds both readings. With no more rows than columns the second is meaningless.
-    settle(1.0)
+    # from each end finds both readings. With no more rows than columns the second does not exist:
+    # such a series can be fitted exactly, and its density grows without bound as the noise vanishes.
+    converged = settle(1.0)
     if len(y) > len(scales):
-        settle(rss_of(np.linalg.solve(gram + np.eye(len(scales)) * (100 * _JITTER * n), moments)) / (n + 4))
+        unpenalised = np.linalg.solve(gram + np.eye(len(scales)) * (100 * _JITTER * n), moments)
+        converged &= settle(rss_of(unpenalised) / (n + 4))
     if len(optima) > 1:
         high, low = (max(variance, _MIN_VARIANCE) for _, variance, _ in optima)
         for start in np.geomspace(low, high, _EXTRA_STARTS + 2)[1:-1]:
-            settle(start)
+            converged &= settle(start)
     _, variance, weights = min(optima, key=lambda optimum: optimum[0])
-    return weights, math.sqrt(variance)
+    return weights, math.sqrt(variance), converged
 
 
-def _lasso(gram: np.ndarray, moments: np.ndarray, penalty: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Minimise w'Gw / 2 - moments'w + penalty'|w| by an active set with direct solves.
+def _lasso(gram: np.ndarray, moments: np.ndarray, penalty: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Minimise w'Gw / 2 - moments'w + penalty'|w| by an active set with direct solves, and say if that finished.
 
     Neighbouring bends of a trend are almost collinear, which would stall coordinate descent.
     """
@@ -91,7 +94,7 @@ def _lasso(gram: np.ndarray, moments: np.ndarray, penalty: np.ndarray, start: np
             steps = weights[crossing] / (weights - goal)[crossing]
             first = steps.argmin()
             if steps[first] == 0:
-                break
+                return weights, True
             weights += steps[first] * (goal - weights)
             weights[crossing[first]] = sign[crossing[first]] = 0.0
             continue
@@ -101,6 +104,6 @@ def _lasso(gram: np.ndarray, moments: np.ndarray, penalty: np.ndarray, start: np
         excess[active] = 0.0
         strongest = excess.argmax()
         if excess[strongest] <= 0:
-            break
+            return weights, True
         sign[strongest] = np.sign(pull[strongest])
-    return weights
+    return weights, False

@@ -24,6 +24,12 @@ def parse_requests(deliveries: DataFrame) -> DataFrame:
     return parsed.drop("body", "text")
 
 
+def distinct_requests(deliveries: DataFrame) -> DataFrame:
+    """One parsed row per request, in batch or in a stream. Parsing comes first, so that no body is shuffled."""
+    parsed = parse_requests(deliveries)
+    return parsed.dropDuplicates(["request_id"]) if parsed.isStreaming else parsed.distinct()
+
+
 def answer(requests: DataFrame, models: DataFrame) -> DataFrame:
     """Answer parsed requests from one packed model per zip code. A bad request gets only a status."""
     status = (

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashcast.forecasting.fit import OK
+from crashcast.forecasting.fit import fitted
 from crashcast.forecasting.predict import packed, with_forecast
 from crashcast.operators import dashboard
 from crashcast.schedule import DayLike, as_day, days_between
@@ -43,4 +43,4 @@ def upload_forecasts(warehouse: Warehouse, days: Sequence[DayLike]) -> DataFrame
 
 def _scored(models: DataFrame, keys: Sequence[str], days: Sequence[DayLike]) -> DataFrame:
     asked = F.explode(F.lit([as_day(day) for day in days]).cast("array<date>"))
-    return with_forecast(packed(models.where(F.col("status") == OK), *keys).withColumn("ds", asked))
+    return with_forecast(packed(fitted(models), *keys).withColumn("ds", asked))

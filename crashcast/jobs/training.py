@@ -9,18 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashcast.forecasting.backtest import fit_each_cutoff
-from crashcast.forecasting.fit import TOO_SHORT, fit_models
+from crashcast.forecasting.fit import TOO_SHORT, fit_models, fitted
 from crashcast.forecasting.predict import SAVE_ORDER, next_day_forecasts
 from crashcast.operators.latest import latest_rows
 from crashcast.operators.partitioning import spread_by
 from crashcast.operators.series import daily_series
 from crashcast.schedule import DayLike, cutoff_day, days_between
-from crashcast.sources.series_csv import observations
+from crashcast.sources.series_csv import per_file
 from crashcast.sources.stored_table import StoredTable
 from crashcast.sources.warehouse import Warehouse
 
@@ -42,7 +43,7 @@ def publish_models(
 ) -> DataFrame:
     """Like `publish`, for one model per series and cutoff from anywhere. Unfitted series give no row."""
     files = warehouse.forecasts(keys)
-    files.publish(next_day_forecasts(models.where(F.col("t0").isNotNull()), *keys, "cutoff"), cutoffs)
+    files.publish(next_day_forecasts(fitted(models), *keys, "cutoff"), cutoffs)
     return files.read(cutoffs)
 
 
@@ -89,8 +90,8 @@ def import_saves(warehouse: Warehouse, saves: DataFrame, keys: Sequence[str]) ->
 
 def train_uploads(warehouse: Warehouse, files: DataFrame) -> StoredTable:
     """Fit each uploaded file and save its model in place of an earlier one for the same file_id."""
-    fitted = fit_models(observations(files), ["file_id"])
+    models = per_file(files, partial(fit_models, keys=["file_id"]))
     unfitted = {"observations": 0, "observed_days": 0, "status": TOO_SHORT}
     store = warehouse.upload_models()
-    store.upsert(files.select("file_id", "file_name").join(fitted, "file_id", "left").fillna(unfitted), ["file_id"])
+    store.upsert(files.select("file_id", "file_name").join(models, "file_id", "left").fillna(unfitted), ["file_id"])
     return store

@@ -9,7 +9,7 @@ from crashcast.operators.joins import lookup
 from crashcast.operators.timelines import Timeline, over_timelines
 from crashcast.session import materialize
 
-# Up to this many changes per key, trying each of them is cheaper than sorting the events.
+# For a key with up to this many changes, trying each of them is cheaper than sorting its events.
 FEW_CHANGES = 64
 
 
@@ -20,15 +20,23 @@ def as_of_join(events: DataFrame, changes: DataFrame, key: str, at: str, since:
     """
     instants = changes.dropna(subset=[key, since]).groupBy(key, since).agg(F.max(value).alias(value))
     change = F.struct(since, value).alias("change")
-    if changes.groupBy(key).count().where(F.col("count") > FEW_CHANGES).isEmpty():
-        matched = lookup(events, instants.groupBy(key).agg(F.collect_list(change).alias("changes")), [key])
+
+    def by_trying(own_events: DataFrame, own_instants: DataFrame) -> DataFrame:
+        listed = own_instants.groupBy(key).agg(F.collect_list(change).alias("changes"))
         in_force = F.array_max(F.filter("changes", lambda one: one[since] <= F.col(at)))
-    else:
-        events = materialize(events)
-        timed_changes = instants.select(key, F.col(since).alias(at), change)
-        matched = lookup(events, _in_force(events.select(key, at).dropna(), timed_changes, key, at), [key, at])
-        in_force = F.col("change")
-    return matched.select(*events.columns, in_force[value].alias(value))
+        return lookup(own_events, listed, [key]).select(*events.columns, in_force[value].alias(value))
+
+    def by_sorting(own_events: DataFrame, own_instants: DataFrame) -> DataFrame:
+        timed_changes = own_instants.select(key, F.col(since).alias(at), change)
+        in_force = _in_force(own_events.select(key, at).dropna(), timed_changes, key, at)
+        return lookup(own_events, in_force, [key, at]).select(*events.columns, F.col("change")[value])
+
+    busy = changes.groupBy(key).count().where(F.col("count") > FEW_CHANGES).select(key)
+    if busy.isEmpty():
+        return by_trying(events, instants)
+    busy, sides = materialize(busy), (materialize(events), instants)
+    tried = by_trying(*[lookup(side, busy, [key], "left_anti") for side in sides])
+    return tried.union(by_sorting(*[lookup(side, busy, [key], "left_semi") for side in sides]))
 
 
 def _in_force(asked: DataFrame, changes: DataFrame, key: str, at: str) -> DataFrame:

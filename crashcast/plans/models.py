@@ -63,7 +63,7 @@ def score_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     The status is bad_request, bad_date, no_model or ok, so a faulty request never fails the job. A request that
     was delivered again is answered once.
     """
-    requests = scoring.parse_requests(read_table(spark, data_dir, "score_requests").drop("received_at").distinct())
+    requests = scoring.distinct_requests(read_table(spark, data_dir, "score_requests").drop("received_at"))
     return scoring.answer(requests, newest_models(spark, data_dir))
 
 
@@ -72,13 +72,13 @@ def score_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This reproduces past answers: a model saved later never changes them.
     """
-    requests = scoring.parse_requests(read_table(spark, data_dir, "score_requests").distinct())
+    requests = scoring.distinct_requests(read_table(spark, data_dir, "score_requests"))
     return scoring.answer_as_of_arrival(requests, read_table(spark, data_dir, "saved_models"))
 
 
 def retraining_queue(spark: SparkSession, data_dir: str, cutoff: DayLike = CUTOFF) -> DataFrame:
     """Which zip codes to train next: how often each is asked about, and whether its model is missing or stale."""
-    requests = scoring.parse_requests(read_table(spark, data_dir, "score_requests").distinct())
+    requests = scoring.distinct_requests(read_table(spark, data_dir, "score_requests"))
     return scoring.demand(requests, newest_models(spark, data_dir, predict.last_history_day()), cutoff)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crashcast.operators import screening, series
@@ -50,7 +52,7 @@ def series_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A lasting step, such as a change in how collisions are recorded, would otherwise be fitted as a trend.
     """
-    return screening.level_shifts(series_csv.observations(read_table(spark, data_dir, "series_files")), FILE)
+    return series_csv.per_file(read_table(spark, data_dir, "series_files"), partial(screening.level_shifts, keys=FILE))
 
 
 def series_outlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,5 +60,5 @@ def series_outlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A spike lies more than three standard deviations from the mean of what is left of its calendar quarter.
     """
-    files = read_table(spark, data_dir, "series_files")
-    return screening.outliers(series_csv.observations(files), FILE, all_short=not series_csv.has_large_file(files))
+    outliers = partial(screening.outliers, keys=FILE)
+    return series_csv.per_file(read_table(spark, data_dir, "series_files"), partial(outliers, all_short=True), outliers)

@@ -6,6 +6,8 @@ and matched here. A line that does not fit is marked and fails neither its file
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
@@ -14,6 +16,8 @@ from crashcast.operators.partitioning import spread_by, spread_small_scan, with_
 
 SERIES_SCHEMA = StructType([StructField("ds", DateType()), StructField("y", LongType())])
 
+Work = Callable[[DataFrame], DataFrame]
+
 # A file above this size is cut into pieces of this many lines.
 LARGE_FILE_BYTES = 2**20
 PIECE_LINES = 20_000
@@ -33,21 +37,33 @@ def read_series_files(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_lines(files: DataFrame) -> DataFrame:
     """One row per line after the header that is not empty: file_id, line_no, well_formed, ds and y."""
-    return _typed(_lines_in_pieces(files) if has_large_file(files) else _lines(spread_small_scan(files)))
+    small, large = _by_size(files)
+    return _typed(_lines(spread_small_scan(small)).union(_lines_in_pieces(large)))
 
 
 def observations(files: DataFrame) -> DataFrame:
-    """The well-formed lines that have a y.
+    """The well-formed lines that have a y, from one scan of the files."""
+    return _observed(_lines_in_pieces(files))
+
+
+def per_file(files: DataFrame, work: Work, on_large: Work | None = None) -> DataFrame:
+    """Apply work that groups by file_id to the `observations`, choosing the plan for each file by its size.
 
-    Small files are shuffled while each is still one compact row, so grouping by file needs no other shuffle.
+    A small file, of some 80,000 observations at most, is shuffled while it is still one compact row, and
+    its grouping needs no other shuffle. Large files are dealt out in pieces, and may get work of their own.
     """
-    lines = _lines_in_pieces(files) if has_large_file(files) else _lines(spread_by(files, "file_id"))
-    return _typed(lines).where(F.col("y").isNotNull()).drop("well_formed")
+    small, large = _by_size(files)
+    result = work(_observed(_lines(spread_by(small, "file_id"))))
+    return result.union((on_large or work)(observations(large))) if large.count() else result
+
 
+def _by_size(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    is_large = F.octet_length("content") > LARGE_FILE_BYTES
+    return files.where(~is_large), files.where(is_large)
 
-def has_large_file(files: DataFrame) -> bool:
-    """Whether any file exceeds LARGE_FILE_BYTES, which hold some 80,000 observations at most."""
-    return files.where(F.octet_length("content") > LARGE_FILE_BYTES).count() > 0
+
+def _observed(lines: DataFrame) -> DataFrame:
+    return _typed(lines).where(F.col("y").isNotNull()).drop("well_formed")
 
 
 def _split_content() -> Column:

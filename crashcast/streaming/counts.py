@@ -10,13 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crashcast.forecasting.scoring import parse_requests
+from crashcast.forecasting.scoring import distinct_requests
 from crashcast.functions.dates import hour_start
 from crashcast.operators.dashboard import chart
 from crashcast.schedule import REPORT_LAG_DAYS
 from crashcast.session import as_literal
 from crashcast.sources.warehouse import Warehouse
-from crashcast.streaming.repeats import first_copies
 from crashcast.streaming.runner import start_stream
 
 CHART_TABLE = "daily_chart"
@@ -40,7 +39,7 @@ def start_chart(
     """Keep CHART_TABLE up to date: people and collisions per day beside the static forecasts."""
     dated, is_first = person.where(F.col("crash_date").isNotNull()).select(*_DAY_AND_ID), F.col("is_first")
     days = (
-        _rows_and_firsts(dated, first_copies(dated.dropna(), _DAY_AND_ID))
+        _rows_and_firsts(dated, dated.dropna().dropDuplicates())
         .groupBy("crash_date")
         .agg(F.count_if(~is_first).alias("people_involved"), F.count_if(is_first).alias("crashes"))
     )
@@ -59,7 +58,7 @@ def start_settled_counts(warehouse: Warehouse, crashes: DataFrame, every: str |
     """Keep SETTLED_TABLE up to date: per day the collisions loaded in time, the late rows, and if it has closed."""
     usable = crashes.dropna(subset=_DAY_AND_ID)
     days = (
-        _rows_and_firsts(usable, first_copies(usable.where(~_is_late()).select(*_DAY_AND_ID), _DAY_AND_ID))
+        _rows_and_firsts(usable, usable.where(~_is_late()).select(*_DAY_AND_ID).dropDuplicates())
         .groupBy(F.col("crash_date").alias("ds"))
         .agg(
             F.count_if("is_first").alias("y"),
@@ -87,7 +86,7 @@ def start_traffic(warehouse: Warehouse, deliveries: DataFrame, every: str | None
     """Keep TRAFFIC_TABLE up to date: per hour the deliveries, and the requests in all, invalid and far ahead."""
     is_first, hour = F.col("is_first"), hour_start(F.col("received_at")).alias("hour_start")
     days_ahead = F.datediff("ds", F.col("received_at").cast("date")).alias("days_ahead")
-    requests = parse_requests(first_copies(deliveries, ["request_id"])).select(hour, days_ahead)
+    requests = distinct_requests(deliveries).select(hour, days_ahead)
     hours = (
         _rows_and_firsts(deliveries.select(hour), requests)
         .groupBy("hour_start")

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from crashcast.forecasting.predict import latest_saves
-from crashcast.forecasting.scoring import answer, parse_requests
+from crashcast.forecasting.scoring import answer, distinct_requests
 from crashcast.session import materialize
 from crashcast.sources.warehouse import Warehouse
-from crashcast.streaming.repeats import first_copies
 from crashcast.streaming.runner import start_stream
 
 ANSWERS_TABLE = "answers"
@@ -23,7 +22,7 @@ def start_scoring(
     Each zip code's newest model is picked once, at the start. Restart the stream to use newer ones.
     """
     models = materialize(latest_saves(saves, ["zip_code"]))
-    requests = parse_requests(first_copies(deliveries.drop("received_at"), ["request_id"]))
+    requests = distinct_requests(deliveries.drop("received_at"))
     answers = warehouse.table(ANSWERS_TABLE, day=None)
     return start_stream(
         warehouse, ANSWERS_TABLE, requests, lambda batch, load: answers.append(answer(batch, models), load), every

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from crashcast.forecasting import pooled, posterior
 from crashcast.forecasting.fit import fit_models
 from crashcast.forecasting.predict import history_and_future, next_day_forecasts, packed, with_forecast
 from tests.builders import day, frame, saved_model
@@ -90,6 +91,21 @@ def test_seasons_need_two_periods_of_history(spark):
     assert sizes == {"13": (0, 0), "14": (6, 0), "729": (6, 0), "730": (6, 20), "weeks": (0, 0)}
 
 
+def test_a_fit_that_runs_out_of_steps_says_so_and_spares_the_others(spark, monkeypatch):
+    monkeypatch.setattr(posterior, "_MAX_STEPS", 2)
+    rows = next_days(spark, {"hard": planted(22), "flat": dated([7] * 90)})
+    assert {name: row.status for name, row in rows.items()} == {"hard": "not_converged", "flat": "ok"}
+    assert 150 < rows["hard"].yhat < 350
+
+
+@pytest.mark.parametrize(("sweeps", "warned"), [(1, True), (20_000, False)])
+def test_a_pooled_fit_that_runs_out_of_sweeps_says_so(spark, monkeypatch, caplog, sweeps, warned):
+    monkeypatch.setattr(pooled, "_MAX_SWEEPS", sweeps)
+    series = frame(spark, "name STRING, ds DATE, y BIGINT", [("a", ds, int(y)) for ds, y in planted(5, 100)])
+    assert pooled.pooled_forecasts(series, ["name"], "2022-04-10").count() == 7
+    assert ("still moving" in caplog.text) == warned
+
+
 def test_no_rows_give_no_model(spark):
     assert fit_models(frame(spark, "ds DATE, y BIGINT", [])).isEmpty()
 

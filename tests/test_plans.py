@@ -15,7 +15,7 @@ from crashcast.forecasting.predict import latest_saves
 from crashcast.forecasting.scoring import answer
 from crashcast.operators.dashboard import with_people
 from crashcast.operators.joins import broadcast_if_few, lookup
-from crashcast.plans import accuracy, breakdowns, dashboard, feed, models, quality, series
+from crashcast.plans import accuracy, breakdowns, dashboard, feed, models, quality, series, training
 from crashcast.session import session_settings
 from crashcast.sources.stored_table import StoredTable
 from tests.builders import day, frame, saved_model
@@ -77,6 +77,24 @@ def test_no_python_no_product_and_no_single_task(spark, sample_dir, query):
     assert not re.findall("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan_of(query(spark, sample_dir)))
 
 
+@pytest.mark.parametrize(
+    ("query", "first_day"), [(accuracy.forecast_breach_runs, "2025-01-01"), (accuracy.forecast_accuracy, "2024-12-25")]
+)
+def test_actuals_are_read_only_for_the_range_of_the_forecasts(spark, sample_dir, query, first_day):
+    (pushed,) = re.findall(r"PushedFilters: .*crash_date.*", plan_of(query(spark, sample_dir)))
+    assert f"GreaterThanOrEqual(crash_date,{first_day})" in pushed and "LessThanOrEqual(crash_date,2025-06-01)" in pushed
+
+
+@pytest.mark.parametrize("query", [models.score_dates, models.score_as_of_request, models.retraining_queue])
+def test_no_shuffle_carries_a_request_body(spark, sample_dir, query):
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(query(spark, sample_dir)))
+    assert shuffled and not any("body#" in columns for columns in shuffled)
+
+
+def test_a_backtest_does_not_go_back_to_the_files_after_the_fit(spark, sample_dir):
+    assert "series_files" not in plan_of(training.rolling_backtest(spark, sample_dir))
+
+
 def test_a_collision_with_a_third_of_the_rows_is_split_in_the_join(spark, skewed):
     rows = skewed.select("id", F.col("key").alias("collision_id"), F.lit(day("2025-06-01")).alias("crash_date"))
     with session_settings(spark, AS_IF_LARGE):

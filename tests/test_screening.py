@@ -70,7 +70,7 @@ def test_level_shifts(spark, data_dir):
 @pytest.mark.parametrize("task_values", [None, 0, 3], ids=["in tasks", "in passes", "both"])
 def test_outliers(spark, data_dir, monkeypatch, task_values):
     if task_values is not None:
-        monkeypatch.setattr(series_csv, "LARGE_FILE_BYTES", 0)
+        monkeypatch.setattr(series_csv, "LARGE_FILE_BYTES", 500 * task_values)
         monkeypatch.setattr(screening, "TASK_VALUES", task_values)
     groups, expected = defaultdict(list), []
     for number, observations in enumerate(SERIES):

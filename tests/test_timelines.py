@@ -36,7 +36,7 @@ def test_revisions_of_a_collision_that_is_loaded_over_and_over(spark, tmp_path):
     assert_matches_sql(quality.crash_revision_history(spark, folder), folder, quality_sql.REVISION_HISTORY)
 
 
-@pytest.mark.parametrize("count", [FEW_CHANGES, 10 * FEW_CHANGES])
+@pytest.mark.parametrize("count", [FEW_CHANGES, 3 * FEW_CHANGES, 10 * FEW_CHANGES], ids=["few", "mixed", "many"])
 def test_each_event_gets_the_latest_change_up_to_its_time(spark, count):
     rng = random.Random(12)
     changes = [(rng.choice(["a", "a", "b", None]), some_moment(rng), rng.randrange(1000)) for _ in range(count)]
