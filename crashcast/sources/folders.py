@@ -34,6 +34,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder was last changed, in milliseconds since 1970."""
+    file_system, location = resolve(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless the path exists."""
     file_system, location = resolve(spark, path)

@@ -1,11 +1,12 @@
 """A date-partitioned Parquet table whose writes can all be repeated safely.
 
 The layout is `by_month=2025-06-01/load_no=3/`, or `by_day=2025-06-17/load_no=3/` for large tables.
-Every write is a dynamic partition overwrite, so it touches only the periods concerned:
+The files are plain Parquet that any tool can read. Every write overwrites whole partitions, and
+only those of the periods concerned:
 
 * An append fills the partitions of its load number. Repeating it replaces them and adds nothing.
-* A dynamic overwrite skips partitions for which it has no row. Each replaced partition therefore
-  gets one row flagged `is_marker`, which readers filter out, and so it can become empty.
+  Now and then it folds a period's earlier loads into one partition, so their number stays bounded.
+* A partition that is replaced and gets no rows is overwritten by a file without any.
 * A change that is computed from the table's own rows is first staged in full. If the application
   stops while the partitions are being swapped, readers take those periods from the staged rows,
   and the next write finishes the swap from there.
@@ -16,26 +17,41 @@ A table has one writer at a time, and its file system must rename folders atomic
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterable, Sequence
+import zlib
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
+from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from crashcast.functions.dates import is_on_days
 from crashcast.operators.joins import lookup
 from crashcast.operators.latest import latest_rows
 from crashcast.operators.partitioning import is_small_scan
-from crashcast.session import literal_rows, materialize, scratch_space
+from crashcast.session import literal_rows, materialize, scratch_space, side_by_side
 from crashcast.sources import folders
 
 GRAINS = ("month", "day")
 LOAD = "load_no"
-MARKER = "is_marker"
 BASE_LOAD = 0
 
+# After every so many loads, a period that has gathered half as many is folded. That rewrites it, so it waits
+# until the loads are a fair share of its bytes, or until there are MAX_LOADS of them.
+FOLD_EVERY = 32
+MAX_LOADS = 1024
+_FOLD_SHARE = 1 / 8
+
+# Marks the staged rows that only name a period to be swapped, which may end up without rows.
+_MARKER = "is_marker"
+_KEY_RANGES = 32
+_FEW_PERIODS = 4
+_JOBS_AT_ONCE = 8
+
 # Spark's folder name for a null partition value.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _PARTITION_PATH = re.compile(rf"/by_(\w+)=(?:([\d-]+)|{_UNDATED})/{LOAD}=(\d+)\Z")
@@ -60,6 +76,7 @@ class StoredTable:
     """The table at `path`, partitioned by the date of column `day` if one is named.
 
     `grain` and `schema` describe a table that does not exist yet; an existing one keeps its own.
+    `committed` gives the number of the last load that readers may see, or None for all.
     """
 
     def __init__(
@@ -69,18 +86,18 @@ class StoredTable:
         day: str | None = None,
         grain: str = "month",
         schema: StructType | str | None = None,
+        committed: Callable[[], int | None] = lambda: None,
     ):
         if grain not in GRAINS:
             raise ValueError(f"grain must be one of {GRAINS}, got {grain!r}")
-        self.spark, self.path, self.day = spark, path, day
-        self._staging = f"{path}/_staged"
-        self._staged_rows, self._swap_flag = f"{self._staging}/slot=0", f"{self._staging}/swapping"
-        if stored := self._any_partition():
-            grain, schema = stored.grain, None
-        elif self._is_swapping():
+        self.spark, self.path, self.day, self._committed = spark, path, day, committed
+        self._staged_rows, self._swap_flag = f"{path}/_staged/rows", f"{path}/_staged/swapping"
+        if self._is_swapping():
             staged = spark.read.parquet(self._staged_rows)
             grain = next(name for name in GRAINS if f"by_{name}" in staged.columns)
-            schema = staged.drop(MARKER, f"by_{grain}", LOAD).schema
+            schema = staged.drop(_MARKER, f"by_{grain}", LOAD).schema
+        elif stored := self._any_partition():
+            grain, schema = stored.grain, None
         self.grain, self._period, self._schema = grain, f"by_{grain}", schema
 
     def exists(self) -> bool:
@@ -96,97 +113,140 @@ class StoredTable:
             stored = self._any_partition()
             if stored is None:
                 raise FileNotFoundError(f"there is no table at {self.path}")
-            self._schema = self.spark.read.parquet(stored.path).drop(MARKER).schema
+            self._schema = self.spark.read.parquet(stored.path).schema
         return self._schema
 
     def last_load(self) -> int:
         """The greatest load number written so far."""
-        return max((partition.load for partition in self._partitions()), default=BASE_LOAD)
+        staged = _distinct(self._staged(), F.col(LOAD)) if self._is_swapping() else ()
+        return max([BASE_LOAD, *staged, *(partition.load for partition in self._partitions())])
+
+    def written_at(self, days: Collection[date]) -> int:
+        """When the periods of these days were last written to, in milliseconds since 1970; 0 if never."""
+        partitions = self._partitions(self._periods_of(days))
+        return max((folders.modified_at(self.spark, partition.path) for partition in partitions), default=0)
 
     def read(self, days: Collection[date] | None = None, load: int | None = None) -> DataFrame:
-        """All rows, or those of some days or of one load. Other partitions are not scanned."""
+        """All committed rows, or those of some days or of one load. Other partitions are not scanned."""
         partitions = self._partitions(None if days is None else self._periods_of(days), load)
         stored = self._scan_as_swapped(partitions, load) if self._is_swapping() else self._scan(partitions)
+        if (committed := self._committed()) is not None:
+            stored = stored.where(F.col(LOAD) <= committed)
         rows = stored.select(*self.schema.names)
         return rows if days is None else rows.where(is_on_days(self.day, days))
 
     def read_keys(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose keys occur in `wanted`. Parquet skips files outside the first key's range."""
-        low, high = wanted.agg(F.min(keys[0]), F.max(keys[0])).first()
-        candidates = self.read().where(F.col(keys[0]).between(low, high))
-        return lookup(candidates, wanted.select(*keys).distinct(), keys, "left_semi")
+        """The rows whose keys occur in `wanted`. Parquet skips the pages that lie between them."""
+        return lookup(self.read().where(_near(wanted, keys[0])), wanted.select(*keys).distinct(), keys, "left_semi")
 
     def create(self, schema: StructType) -> StoredTable:
         """Store an empty table with this schema, unless the table exists."""
         if not self.exists():
             self._schema = schema
-            self._write(self._with_markers(self._no_rows(), [(None, BASE_LOAD)]), shuffle=False)
+            self._empty(f"{self._folder_of(None)}/{LOAD}={BASE_LOAD}")
         return self
 
     def overwrite(self, rows: DataFrame, in_date_order: bool = False) -> None:
         """Make the table hold exactly these rows, which must not be read from it."""
         self._prepare(rows)
-        self._write(self._replacing(self._partitions(), self._laid_out(rows)), self._needs_shuffle(rows, in_date_order))
-        self.create(self.schema)
+        self._write(self._arranged(rows, BASE_LOAD, in_date_order), self._partitions())
 
     def append(self, rows: DataFrame, load: int, in_date_order: bool = False) -> None:
-        """Add rows as the load of this number, in place of any earlier attempt at that load."""
+        """Add rows as the load of this number, in place of any earlier attempt. All earlier loads must be final."""
         self._prepare(rows)
-        attempt = self._replacing(self._partitions(load=load), self._laid_out(rows, load))
-        self._write(attempt, self._needs_shuffle(rows, in_date_order))
-        self.create(self.schema)
+        self._write(self._arranged(rows, load, in_date_order), self._partitions(load=load))
+        if load > BASE_LOAD and load % FOLD_EVERY == 0:
+            for period in self._crowded_periods():
+                self._fold(period, before=load)
 
     def discard(self, load: int) -> None:
         """Take back whatever was appended under this load number."""
         self.recover()
-        written = self._partitions(load=load)
-        if written:
-            self._write(self._replacing(written, self._no_rows()))
+        self._empty_all(partition.path for partition in self._partitions(load=load))
 
     def replace_days(self, days: Collection[date], rows: DataFrame | None = None) -> None:
         """Remove all rows of these days and add `rows`, which must be dated on them."""
         self._prepare(rows)
-        partitions, is_replaced = self._partitions(self._periods_of(days)), is_on_days(self.day, days)
-        fresh = self._no_rows() if rows is None else self._laid_out(rows, allowed=is_replaced)
-        if self.grain == "day":
-            self._write(self._replacing(partitions, fresh))
+        periods, is_replaced = self._periods_of(days), is_on_days(self.day, days)
+        partitions = self._partitions(periods)
+        fresh = self._no_rows() if rows is None else self._by_period(self._laid_out(rows, allowed=is_replaced))
+        if self.grain == "day" or not partitions:
+            self._write(fresh, partitions)
         else:
-            self._rewrite(partitions, self._scan(partitions).where(~is_replaced.eqNullSafe(True)).union(fresh))
-        self.create(self.schema)
+            self._rewrite(periods, self._scan(partitions).where(~is_replaced.eqNullSafe(True)).union(fresh))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = ()) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str | Column] = (),
+        days: Collection[date | None] | None = None,
+    ) -> None:
         """Merge rows in by their non-null keys, rewriting only the periods that hold one of them.
 
-        With `order`, one row per key remains: the greatest in that order, and the new one on a tie.
-        Without it, the new rows of a key replace all of its stored ones.
+        With `order`, one row of each of those keys remains: the greatest in that order, and the new one on
+        a tie. Without it, the new rows of a key replace all of its stored ones. A caller who knows the
+        `days` of all these rows, stored and new, saves the search for them.
         """
         self._prepare(rows)
         rows = rows.select(*self.schema.names)
         if self.exists():
             with scratch_space(self.spark):
-                self._merge(materialize(rows), keys, order)
+                self._merge(materialize(rows), keys, order, days)
         else:
             self.append(latest_rows(rows, keys, order) if order else rows, BASE_LOAD)
 
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the whole table, and with it the schema, by a function of its rows that keeps their dates."""
+        self.recover()
+        rows, periods = change(self.read()), {partition.period for partition in self._partitions()}
+        self._schema = rows.schema
+        try:
+            self._rewrite(periods, self._laid_out(rows))
+        finally:
+            self._schema = rows.schema if self._is_swapping() else None
+
     def recover(self) -> None:
         """Finish a swap that was interrupted. Every write starts with this."""
         if self._is_swapping():
-            self._swap()
-
-    def _merge(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> None:
-        keys_can_move = self.day is not None and self.day not in keys
-        touched = rows.union(self.read_keys(rows, keys)) if keys_can_move else rows
-        periods = _distinct(touched, self._period_of_row())
+            self._swap(_distinct(self._staged(), F.col(self._period)))
+
+    def _merge(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], days: Collection[date | None] | None
+    ) -> None:
+        if days is not None:
+            periods = self._periods_of(days)
+        elif self.day is None or self.day in keys:
+            periods = _distinct(rows, self._period_of_row())
+        else:
+            periods = _distinct(rows.union(self.read_keys(rows, keys)), self._period_of_row())
         if not periods:
             return
-        partitions = self._partitions(periods)
-        stored = self._scan(partitions).select(*self.schema.names)
+        stored, wanted = self._scan(self._partitions(periods)).select(*self.schema.names), rows.select(*keys).distinct()
         if order:
-            both = stored.withColumn("is_new", F.lit(False)).union(rows.withColumn("is_new", F.lit(True)))
-            merged = latest_rows(both, keys, [*order, "is_new"])
-        else:
-            merged = lookup(stored, rows.select(*keys).distinct(), keys, "left_anti").union(rows)
-        self._rewrite(partitions, self._laid_out(merged))
+            rivals = lookup(stored, wanted, keys, "left_semi").withColumn("is_new", F.lit(False))
+            rows = latest_rows(rivals.union(rows.withColumn("is_new", F.lit(True))), keys, [*order, "is_new"])
+        # The keys of a small batch are broadcast, so the rows that stay are copied without a shuffle.
+        staying = self._laid_out(lookup(stored, wanted, keys, "left_anti"))
+        self._rewrite(periods, staying.union(self._by_period(self._laid_out(rows))))
+
+    def _crowded_periods(self) -> list[Period]:
+        def is_worth_folding(period: Period) -> bool:
+            base = f"{self._folder_of(period)}/{LOAD}={BASE_LOAD}"
+            folded = folders.size_in_bytes(self.spark, base) if folders.exists(self.spark, base) else 0
+            return folded <= (1 - _FOLD_SHARE) * folders.size_in_bytes(self.spark, self._folder_of(period))
+
+        loads = Counter(partition.period for partition in self._partitions()).items()
+        return [one for one, count in loads if count >= MAX_LOADS or (2 * count > FOLD_EVERY and is_worth_folding(one))]
+
+    def _fold(self, period: Period, before: int) -> None:
+        """Make a period's earlier loads part of its base. Overwriting the period as a whole drops their folders."""
+        load = F.when(F.col(LOAD) < before, BASE_LOAD).otherwise(F.col(LOAD))
+        self._stage([period], self._scan(self._partitions([period])).withColumn(LOAD, load))
+        rows = self._staged().where(~F.col(_MARKER)).drop(_MARKER, self._period)
+        writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(LOAD)
+        writer.parquet(self._folder_of(period), "overwrite")
+        self._unstage()
 
     def _prepare(self, rows: DataFrame | None) -> None:
         """Get ready to write. A new table takes the schema of its first rows."""
@@ -194,6 +254,9 @@ class StoredTable:
         if self._schema is None and rows is not None and not self.exists():
             self._schema = rows.schema
 
+    def _folder_of(self, period: Period) -> str:
+        return f"{self.path}/{self._period}={period or _UNDATED}"
+
     def _partitions(self, periods: Collection[Period] | None = None, load: int | None = None) -> list[Partition]:
         """The stored partitions of some periods or of one load. Other folders are not listed."""
         names = ["*"] if periods is None else [str(period or _UNDATED) for period in periods]
@@ -203,18 +266,22 @@ class StoredTable:
     def _any_partition(self) -> Partition | None:
         for period_folder in folders.matching(self.spark, self.path, "by_*=*"):
             for path in folders.matching(self.spark, period_folder, f"{LOAD}=*"):
-                return _partition_at(path)
+                if self._a_file_in(path):
+                    return _partition_at(path)
         return None
 
-    def _periods_of(self, days: Iterable[date]) -> set[date]:
-        return {day if self.grain == "day" else day.replace(day=1) for day in days}
+    def _a_file_in(self, folder: str) -> str | None:
+        return next(folders.matching(self.spark, folder, "*.parquet"), None)
+
+    def _periods_of(self, days: Iterable[date | None]) -> set[Period]:
+        return {day.replace(day=1) if day and self.grain == "month" else day for day in days}
 
     def _period_of_row(self) -> Column:
         day = (F.col(self.day) if self.day else F.lit(None)).cast("date")
         return day if self.grain == "day" else F.trunc(day, "month")
 
     def _stored_schema(self) -> StructType:
-        return self.schema.toNullable().add(MARKER, "boolean").add(self._period, "date").add(LOAD, "long")
+        return self.schema.toNullable().add(self._period, "date").add(LOAD, "long")
 
     def _no_rows(self) -> DataFrame:
         return literal_rows(self.spark, [], self._stored_schema())
@@ -223,14 +290,14 @@ class StoredTable:
         if not partitions:
             return self._no_rows()
         reader = self.spark.read.schema(self._stored_schema()).option("basePath", self.path)
-        return reader.parquet(*[partition.path for partition in partitions]).where(~F.col(MARKER))
+        return reader.parquet(*[partition.path for partition in partitions])
 
     def _scan_as_swapped(self, partitions: Sequence[Partition], load: int | None) -> DataFrame:
         """What the partitions will hold after the unfinished swap, which always replaces whole periods."""
         staged = self._staged()
         swapped = _distinct(staged, F.col(self._period))
         others = self._scan([partition for partition in partitions if partition.period not in swapped])
-        rows = others.union(staged.where(~F.col(MARKER)))
+        rows = others.union(staged.where(~F.col(_MARKER)).drop(_MARKER))
         return rows if load is None else rows.where(F.col(LOAD) == load)
 
     def _laid_out(self, rows: DataFrame, load: int = BASE_LOAD, allowed: Column | None = None) -> DataFrame:
@@ -238,50 +305,72 @@ class StoredTable:
         if allowed is not None:
             period = F.when(allowed, period).otherwise(F.raise_error("a row is dated outside the days to replace"))
         columns = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema]
-        layout = {MARKER: F.lit(False), self._period: period, LOAD: F.lit(load).cast("long")}
-        return rows.selectExpr(*columns).withColumns(layout)
-
-    def _replacing(self, partitions: Iterable[Partition], rows: DataFrame) -> DataFrame:
-        return self._with_markers(rows, [(partition.period, partition.load) for partition in partitions])
-
-    def _with_markers(self, rows: DataFrame, places: Sequence[tuple[Period, int]]) -> DataFrame:
-        if not places:
-            return rows
-        markers = literal_rows(self.spark, places, f"{self._period} DATE, {LOAD} BIGINT")
-        return rows.unionByName(markers.withColumn(MARKER, F.lit(True)), allowMissingColumns=True)
-
-    def _needs_shuffle(self, rows: DataFrame, in_date_order: bool) -> bool:
-        """A scan that is roughly in date order brings few months to each task, and so makes few files."""
-        return not in_date_order or self.grain == "day" or is_small_scan(rows)
-
-    def _write(self, rows: DataFrame, shuffle: bool = True) -> None:
-        # Rebalancing gives a small period one file and splits a heavy one over many tasks.
-        arranged = rows.hint("rebalance", self._period) if shuffle and self.day else rows
-        overwrite_partitions(arranged, self._period, LOAD).parquet(self.path)
-
-    def _rewrite(self, replaced: Sequence[Partition], rows: DataFrame) -> None:
-        """Replace partitions by rows that were computed from them."""
-        if not replaced:
-            self._write(rows)
-            return
-        self._stage(self._replacing(replaced, rows))
-        folders.set_flag(self.spark, self._swap_flag, True)
-        self._swap()
+        return rows.selectExpr(*columns).withColumns({self._period: period, LOAD: F.lit(load).cast("long")})
+
+    def _by_period(self, laid_out: DataFrame) -> DataFrame:
+        """Rebalancing gives a small period one file and splits a heavy one over many tasks."""
+        return laid_out.hint("rebalance", self._period) if self.day else laid_out
+
+    def _arranged(self, rows: DataFrame, load: int, in_date_order: bool) -> DataFrame:
+        """A scan that is roughly in date order brings few months to each task, and so needs no shuffle."""
+        as_it_is = in_date_order and self.grain == "month" and not is_small_scan(rows)
+        return self._laid_out(rows, load) if as_it_is else self._by_period(self._laid_out(rows, load))
+
+    def _write(self, rows: DataFrame, replaced: Sequence[Partition]) -> None:
+        """Overwrite the partitions that get rows, and empty those of `replaced` that got none."""
+        old_files = {partition.path: self._a_file_in(partition.path) for partition in replaced}
+        overwrite_partitions(rows, self._period, LOAD).parquet(self.path)
+        self._empty_all(path for path, file in old_files.items() if file and folders.exists(self.spark, file))
+        self.create(self.schema)
 
-    def _stage(self, rows: DataFrame) -> None:
-        overwrite_partitions(rows.withColumn("slot", F.lit(0)), "slot").parquet(self._staging)
+    def _empty_all(self, paths: Iterable[str]) -> None:
+        for some in batched(paths, _JOBS_AT_ONCE):
+            side_by_side(self.spark, *[partial(self._empty, path) for path in some])
+
+    def _empty(self, path: str) -> None:
+        """Leave only the schema in a folder. A flag beside it spares doing so again."""
+        flag = f"{path}/_EMPTY_{zlib.crc32(self.schema.simpleString().encode())}"
+        if not folders.exists(self.spark, flag):
+            literal_rows(self.spark, [], self.schema).write.parquet(path, "overwrite")
+            folders.touch(self.spark, flag)
+
+    def _rewrite(self, periods: Collection[Period], rows: DataFrame) -> None:
+        """Replace periods by rows that were computed from them."""
+        self._stage(periods, rows)
+        self._swap(periods)
+
+    def _stage(self, periods: Collection[Period], rows: DataFrame) -> None:
+        named = [(period, BASE_LOAD, True) for period in periods]
+        markers = literal_rows(self.spark, named, f"{self._period} DATE, {LOAD} BIGINT, {_MARKER} BOOLEAN").coalesce(1)
+        staged = rows.withColumn(_MARKER, F.lit(False)).unionByName(markers, allowMissingColumns=True)
+        staged.write.parquet(self._staged_rows, "overwrite")
+        folders.set_flag(self.spark, self._swap_flag, True)
 
     def _staged(self) -> DataFrame:
-        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._stored_schema())
-        return reader.parquet(self._staged_rows)
+        return self.spark.read.schema(self._stored_schema().add(_MARKER, "boolean")).parquet(self._staged_rows)
 
     def _is_swapping(self) -> bool:
         return folders.flag_is_set(self.spark, self._swap_flag)
 
-    def _swap(self) -> None:
-        self._write(self._staged())
+    def _swap(self, periods: Collection[Period]) -> None:
+        rows = self._staged().where(~F.col(_MARKER)).drop(_MARKER)
+        # With few periods a task cannot make many files, however its rows are mixed.
+        self._write(self._by_period(rows) if len(periods) > _FEW_PERIODS else rows, self._partitions(periods))
+        self._unstage()
+
+    def _unstage(self) -> None:
         folders.set_flag(self.spark, self._swap_flag, False)
-        self._stage(self._with_markers(self._no_rows(), [(None, BASE_LOAD)]))
+        self._empty(self._staged_rows)
+
+
+def _near(wanted: DataFrame, key: str) -> Column:
+    """A few ranges that hold all values of a column. One far-off number does not widen that of the others."""
+    low, high = wanted.agg(F.min(key), F.max(key)).first()
+    if low is None or not isinstance(wanted.schema[key].dataType, IntegralType):
+        return F.col(key).between(low, high)
+    stretch = F.expr(f"`{key}` div {(high - low) // _KEY_RANGES + 1}")
+    ranges = wanted.dropna(subset=key).groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    return F.expr(" OR ".join(f"`{key}` >= {least} AND `{key}` <= {greatest}" for _, least, greatest in ranges))
 
 
 def _distinct(rows: DataFrame, period: Column) -> set[Period]:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from crashcast.sources.forecast_files import ForecastFiles
 from crashcast.sources.stored_table import StoredTable
 
+LEDGER_SUFFIX = "_loads"
 REJECTS_SCHEMA = "response_id BIGINT, position INT, feed STRING, slice_date DATE, bad_columns STRING, record STRING"
 
 
@@ -23,8 +24,17 @@ class Warehouse:
     grain: str = "month"
 
     def table(self, name: str, day: str | None = "crash_date", schema: StructType | str | None = None) -> StoredTable:
-        """The table of this name, partitioned by the date of column `day`."""
-        return StoredTable(self.spark, f"{self.root}/tables/{name}", day, self.grain, schema)
+        """The table of this name, partitioned by the date of column `day`.
+
+        If it has a ledger, readers see only the loads that are entered there.
+        """
+        path = f"{self.root}/tables/{name}"
+
+        def committed() -> int | None:
+            ledger = StoredTable(self.spark, path + LEDGER_SUFFIX)
+            return ledger.last_load() if ledger.exists() else None
+
+        return StoredTable(self.spark, path, day, self.grain, schema, committed)
 
     def rejects(self, name: str) -> StoredTable:
         """The feed records that a table refused."""

@@ -3,9 +3,12 @@ from __future__ import annotations
 import shutil
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
+from crashcast.sources import stored_table
 from crashcast.sources.stored_table import GRAINS, StoredTable
 from tests.builders import day, frame, schema_of
 from tests.comparison import assert_same_rows, rows_of
@@ -70,6 +73,48 @@ def test_overwrite_also_clears_periods_without_new_rows(spark, table):
     holds(table, ROWS[:1])
 
 
+def test_the_files_hold_the_rows_and_nothing_else(spark, table):
+    table.append(frame(spark, SCHEMA, [(5, JUNE_1, 1)]), load=1)
+    table.discard(1)
+    table.replace_days([JUNE_1])
+    table.upsert(frame(spark, SCHEMA, [(4, MAY_2, 2)]), ["id"])
+    stored = [row for file in Path(table.path).rglob("*.parquet") for row in rows_of(pq.ParquetFile(file).read())]
+    assert_same_rows(stored, [*ROWS[:2], (4, MAY_2, 2)])
+
+
+def test_a_small_upsert_leaves_other_periods_files_alone(spark, table):
+    unrelated = {file for file in Path(table.path).glob("by_*/*/*.parquet") if "2025-06" not in str(file)}
+    table.upsert(frame(spark, SCHEMA, [(3, JUNE_1, 2), (2**62, JUNE_1, 1), (-(2**63), JUNE_1, 1)]), ["id"], ["version"])
+    assert unrelated and all(file.exists() for file in unrelated)
+    holds(table, [*ROWS[:2], ROWS[3], (3, JUNE_1, 2), (2**62, JUNE_1, 1), (-(2**63), JUNE_1, 1)])
+
+
+def test_many_loads_leave_few_folders_even_if_a_fold_is_stopped(spark, table, monkeypatch):
+    def append(load: int) -> None:
+        table.append(frame(spark, SCHEMA, [(10 + load, JUNE_1, 1)]), load)
+
+    monkeypatch.setattr(stored_table, "FOLD_EVERY", 3)
+    for load in range(1, 11):
+        if load == 6:
+            with mock.patch.object(StoredTable, "_unstage", side_effect=InterruptedError), pytest.raises(InterruptedError):
+                append(load)
+            # Spark clears a folder before it overwrites it. This is the state between the two.
+            shutil.rmtree(min(Path(table.path).glob("*2025-06*")))
+            assert table.last_load() == 6
+        append(load)
+        assert len(list(Path(table.path).glob("*2025-06*/load_no=*"))) <= 4 and table.last_load() == load
+    holds(table, ROWS + [(10 + load, JUNE_1, 1) for load in range(1, 11)])
+
+
+def test_a_stopped_change_of_schema_is_finished_by_the_next_write(spark, table):
+    table.replace_days([MAY_1, MAY_2])
+    with stopped_at_write("rows"):
+        table.transform(lambda rows: rows.withColumn("twice", rows.id * 2))
+    holds(table, [(3, JUNE_1, 1, 6), (4, None, 1, 8)])
+    StoredTable(spark, table.path, "ds").recover()
+    holds(table, [(3, JUNE_1, 1, 6), (4, None, 1, 8)])
+
+
 def test_upsert_moves_a_key_to_another_period(spark, table):
     changes = frame(spark, SCHEMA, [(3, MAY_1, 2), (3, MAY_2, 0), (4, MAY_2, 1), (1, JUNE_1, 0), (9, None, 1)])
     for _ in range(2):
