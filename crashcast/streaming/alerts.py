@@ -36,7 +36,7 @@ def start_alerts(
         log.append(batch.join(forecast_days, "ds", "left_semi"), load)
         touched = log.read(load=load).select(*_ZIP_DAY).distinct()
         relevant = lookup(log.read(distinct_days(touched, "ds")), touched, _ZIP_DAY, "left_semi")
-        alerts.upsert(crossings(relevant, bounds), _ZIP_DAY)
+        alerts.upsert(crossings(materialize(relevant), bounds), _ZIP_DAY)
 
     return start_stream(warehouse, ALERTS_TABLE, sightings, apply, every)
 

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from crashcast.functions.dates import is_on_days
 from crashcast.operators.days import distinct_days, up_to
 from crashcast.operators.partitioning import spread_small_scan
 from crashcast.schedule import DayLike, load_day
-from crashcast.session import as_literal, side_by_side
+from crashcast.session import as_literal, scratch_space, side_by_side
 from crashcast.sources import feed
 from crashcast.sources.tables import SCHEMAS
 from crashcast.sources.warehouse import Warehouse
@@ -20,6 +23,9 @@ from crashcast.streaming.runner import start_stream
 
 PERSON_TABLE = "person_slices"
 
+# A backlog is committed in groups of this many days, so a stop loses no more work than that.
+DAYS_PER_COMMIT = 100
+
 
 def start_person_slices(
     warehouse: Warehouse, pages: DataFrame, person: DataFrame, every: str | None = None, run_date: DayLike | None = None
@@ -46,7 +52,7 @@ class FeedIngest:
         self.loaded = warehouse.table(f"{table}_slices", None, "slice_date DATE, fetched_at TIMESTAMP_NTZ")
 
     def start(self, pages: DataFrame, every: str | None = None, recorded: bool = False) -> StreamingQuery:
-        """Load the held-back days that have come of age, then follow a stream of pages.
+        """Follow a stream of pages, and load each held-back day in the first micro-batch after it comes of age.
 
         A micro-batch is read several times. Unless its pages are `recorded` in files, each read
         would fetch them anew, so they are stored first.
@@ -58,8 +64,9 @@ class FeedIngest:
         self.target.create(self.target.schema)
         self.loaded.recover()
         self.held.recover()
-        self._release(self._newest_day())
-        own = pages.where(F.col("feed") == self.feed_name)
+        # Spark starts no micro-batch without input. A tick at every trigger lets a new date take effect.
+        ticks = pages.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        own = pages.where(F.col("feed") == self.feed_name).unionByName(ticks.select(), allowMissingColumns=True)
         return start_stream(self.warehouse, self.name, own, apply, every)
 
     def _newest_day(self) -> date:
@@ -88,15 +95,13 @@ class FeedIngest:
         return fetched.join(loaded, "slice_date", "left").where(is_newer).drop("loaded_fetch")
 
     def _load(self, pages: DataFrame) -> None:
-        """Replace the days for which these pages hold a newer slice, and only then record that."""
-        slices = as_literal(self._newer_than_loaded(feed.fetched_days(pages).where(F.col("fetched_at").isNotNull())))
-        days = distinct_days(slices, "slice_date")
-        if not days:
-            return
-        records = feed.staged(feed.conform(feed.slice_pages(pages, slices), self.schema))
-        side_by_side(
-            self.warehouse.spark,
-            lambda: self.target.replace_days(days, feed.accepted(records, "slice_date")),
-            lambda: self.rejects.replace_days(days, feed.rejected(records)),
-        )
-        self.loaded.upsert(slices.coalesce(1), ["slice_date"])
+        """Replace the days for which these pages hold a newer slice, and record each group once it is stored."""
+        spark = self.warehouse.spark
+        newer = as_literal(self._newer_than_loaded(feed.fetched_days(pages).where(F.col("fetched_at").isNotNull())))
+        for days in batched(sorted(distinct_days(newer, "slice_date")), DAYS_PER_COMMIT):
+            own_pages, slices = (rows.where(is_on_days("slice_date", days)) for rows in (pages, newer))
+            with scratch_space(spark):
+                records = feed.staged(feed.conform(feed.slice_pages(own_pages, slices), self.schema))
+                store = partial(self.target.replace_days, days, feed.accepted(records, "slice_date"))
+                side_by_side(spark, store, partial(self.rejects.replace_days, days, feed.rejected(records)))
+            self.loaded.upsert(slices.coalesce(1), ["slice_date"])

@@ -38,10 +38,12 @@ def start_matching(
 
     def apply(batch: DataFrame, load: int) -> None:
         log.append(batch.withColumn("batch", F.lit(load)), load, in_date_order=True)
-        in_reach = _days_in_reach(distinct_days(log.read(load=load), "loaded_at"))
+        arrived = log.read(load=load)
+        in_reach = _days_in_reach(distinct_days(arrived, "loaded_at"))
         nearby = log.read(in_reach).withColumn("is_new", F.col("batch") == load)
         if matches.exists():
-            matches.upsert(_new_matches(nearby), ["unique_id", "collision_id"], earliest_wins)
+            concerned = lookup(nearby, arrived.select("collision_id").distinct(), ["collision_id"], "left_semi")
+            matches.upsert(_new_matches(concerned), ["unique_id", "collision_id"], earliest_wins)
         else:
             matches.overwrite(_new_matches(nearby))
 

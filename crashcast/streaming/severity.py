@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from crashcast.operators.breakdowns import daily_severity_totals
-from crashcast.operators.days import distinct_days
 from crashcast.operators.latest import load_order
 from crashcast.sources.warehouse import Warehouse
 from crashcast.streaming.runner import start_stream
@@ -26,9 +25,10 @@ def start_severity_totals(warehouse: Warehouse, crashes: DataFrame, every: str |
         # The days are noted first: after the upsert, a repeat could not tell which days were left.
         if touched.last_load() < load:
             versions = batch.union(current.read_keys(batch, [_KEY])) if current.exists() else batch
-            touched.append(versions.select("crash_date").dropna().distinct(), load)
-        current.upsert(batch.dropna(subset=_KEY), [_KEY], load_order(batch, _KEY))
-        days = distinct_days(touched.read(load=load), "crash_date")
-        totals.replace_days(days, daily_severity_totals(current.read(days)))
+            touched.append(versions.select("crash_date").distinct(), load)
+        # One row per calendar day, and one for rows without a date.
+        days = {day for (day,) in touched.read(load=load).collect()}
+        current.upsert(batch.dropna(subset=_KEY), [_KEY], load_order(batch, _KEY), days)
+        totals.replace_days(days - {None}, daily_severity_totals(current.read(days - {None})))
 
     return start_stream(warehouse, TOTALS_TABLE, crashes, apply, every)

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import time
 import zlib
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from crashcast.plans import dashboard_sql, models_sql, streams_sql
-from crashcast.sources.tables import SCHEMAS, table_path
+from crashcast.sources import feed
+from crashcast.sources.tables import SCHEMAS, stream_table, table_path
 from crashcast.streaming import alerts, counts, ingest, matching, scoring, severity
 from crashcast.streaming.follow import STREAMS, follow
 from tests.awkward_tables import write_awkward_tables
-from tests.builders import add_file, crash, page, record
+from tests.builders import add_file, crash, page, record, schema_of
 from tests.comparison import assert_matches_sql
 from tests.stops import stopped_at_write
 
@@ -80,6 +83,42 @@ def test_young_days_wait_and_an_empty_fetch_clears_a_day(warehouse, tmp_path):
     assert [row.slice_date.day for row in warehouse.rejects(ingest.PERSON_TABLE).read().collect()] == [27]
 
 
+def test_a_running_stream_loads_a_held_day_when_the_date_moves_on(spark, warehouse, tmp_path):
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 180
+        while not query.lastProgress or query.lastProgress.batchId < number:
+            assert not query.awaitTermination(0.2) and time.monotonic() < deadline
+
+    folder = add_file(tmp_path, "feed_responses", [page("person", "2025-07-27", [record(27, "2025-07-27")])])
+    job = ingest.FeedIngest(warehouse, "person", "slices", schema_of("person"), "2025-08-01")
+    query = job.start(stream_table(spark, folder, "feed_responses"), every="1 second", recorded=True)
+    try:
+        wait_for_batch(0)
+        assert job.target.read().isEmpty()
+        job.run_date = "2025-08-02"
+        wait_for_batch(query.lastProgress.batchId + 2)
+    finally:
+        query.stop()
+    assert [row.collision_id for row in job.target.read().collect()] == [27] and job.held.read().isEmpty()
+
+
+def test_a_stop_keeps_the_groups_of_days_that_a_backlog_has_committed(warehouse, tmp_path, monkeypatch):
+    def staged_only_once(records):
+        if staged.call_count == 2:
+            raise RuntimeError("stopped on purpose")
+        return mock.DEFAULT
+
+    monkeypatch.setattr(ingest, "DAYS_PER_COMMIT", 2)
+    add_file(tmp_path, "person", [])
+    add_file(tmp_path, "feed_responses", [page("person", f"2025-07-0{n}", [record(n, "2025-07-01")]) for n in (1, 2, 3)])
+    with mock.patch.object(feed, "staged", wraps=feed.staged, side_effect=staged_only_once) as staged:
+        with pytest.raises(Exception, match="stopped on purpose"):
+            catch_up(warehouse, tmp_path, ingest.PERSON_TABLE)
+        assert warehouse.table(ingest.PERSON_TABLE).read().count() == 2
+        assert catch_up(warehouse, tmp_path, ingest.PERSON_TABLE).count() == 3
+    assert staged.call_count == 3
+
+
 def test_an_amendment_empties_the_day_it_leaves_despite_a_stop(warehouse, tmp_path):
     def run():
         catch_up(warehouse, tmp_path, severity.TOTALS_TABLE)
