@@ -9,13 +9,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crashcast.catalog import ready_made_queries, typed_options
 from crashcast.forecasting.predict import next_day_forecasts
-from crashcast.jobs import daily, loading, reports, training, upkeep
+from crashcast.jobs import backfill_queue, daily, loading, reports, training, upkeep
 from crashcast.jobs.ledger import Ledger
+from crashcast.operators.days import day_spine
 from crashcast.schedule import as_day, cutoff_day, days_between
-from crashcast.session import build_session, scratch_space
+from crashcast.session import build_session, materialize, scratch_space
 from crashcast.sources.feed import PageSource, recorded_pages
 from crashcast.sources.live_feed import FeedService, fetch_pages
 from crashcast.sources.series_csv import read_series_files
@@ -24,7 +26,8 @@ from crashcast.sources.tables import FEED_KEYS, FEEDS, SCHEMAS
 from crashcast.sources.warehouse import Warehouse
 from crashcast.streaming.follow import STREAMS, follow
 
-SHOWN_ROWS = 100
+# Enough for a row per day of decades. A larger result is never cut short; it needs --output.
+SHOWN_ROWS = 20_000
 
 Command = Callable[..., DataFrame | None]
 
@@ -40,6 +43,14 @@ def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return loading.backfill(warehouse, source, args.table, args.start, args.end, args.dry_run, args.again)
 
 
+def _run_queue(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Work off a table of queued backfill calls, and report what each achieved."""
+    spark = warehouse.spark
+    offered = day_spine(spark, args.since, date.today(), "slice_date").withColumn("feed", F.explode(F.lit(list(FEEDS))))
+    calls = spark.read.schema(SCHEMAS["backfill_requests"]).parquet(args.calls)
+    return backfill_queue.run_queue(warehouse, _source(warehouse, args), calls, offered)
+
+
 def _reload(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Replace the days of a range by what the feed has now."""
     return loading.reload_days(warehouse, _source(warehouse, args), args.table, args.start, args.end)
@@ -70,6 +81,12 @@ def _delete_day(warehouse: Warehouse, args: argparse.Namespace) -> None:
     upkeep.delete_day(warehouse, args.table, args.day)
 
 
+def _add_columns(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Widen a table by keys of its feed, and fill them in from recorded pages."""
+    pages = warehouse.spark.read.schema(SCHEMAS["feed_responses"]).parquet(args.pages)
+    upkeep.add_feed_columns(warehouse, pages, args.table, StructType.fromDDL(" ".join(args.columns)))
+
+
 def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Write the current row of each of a table's records to the table current_NAME."""
     upkeep.compact(warehouse, warehouse.table(args.table).read(), f"current_{args.table}", FEED_KEYS[args.table])
@@ -109,6 +126,17 @@ def _score(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return reports.forecasts(warehouse, cutoff_day(args.run_date), args.dates, args.by)
 
 
+def _answer(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Answer a table of scoring requests with the zip-code models that were trained on the run date."""
+    deliveries = warehouse.spark.read.schema(SCHEMAS["score_requests"]).parquet(args.requests)
+    return training.answer_requests(warehouse, deliveries, cutoff_day(args.run_date))
+
+
+def _review(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Show the trend, seasons and bounds of the models trained on the run date, beside the observed counts."""
+    return reports.model_review(warehouse, warehouse.table("crashes").read(), cutoff_day(args.run_date), args.by)
+
+
 def _score_files(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Forecast any dates with the models of the CSV files."""
     return reports.upload_forecasts(warehouse, args.dates)
@@ -136,7 +164,7 @@ def _build_map(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _follow(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Keep a table up to date with the files that arrive in a folder of input tables."""
-    follow(warehouse, args.data_dir, args.table, args.every)
+    follow(warehouse, args.data_dir, args.table, args.every, args.own_models)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -162,7 +190,7 @@ def _source(warehouse: Warehouse, args: argparse.Namespace) -> PageSource:
             return recorded_pages(spark.read.schema(SCHEMAS["feed_responses"]).parquet(args.pages))(feed, days)
         if not args.url or not resources.get(feed):
             raise SystemExit(f"give either --pages, or --url and --resource {feed}=ID")
-        service = FeedService(args.url, resources, lanes=args.lanes, connections=args.connections)
+        service = FeedService(args.url, resources, args.page_size, args.lanes, args.connections)
         return fetch_pages(spark, service, [feed], days)
 
     return fetch
@@ -174,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--resource", action="append", default=[], metavar="FEED=ID", help="the resource of a feed")
     source.add_argument("--connections", type=int, default=FeedService.connections, help="the most requests at once")
     source.add_argument("--lanes", type=int, default=FeedService.lanes, help="tasks that share the pages of a day")
+    source.add_argument("--page-size", type=int, default=FeedService.page_size, help="records to ask for at once")
     source.add_argument("--pages", help="a Parquet table of recorded pages to read instead of the service")
     days.add_argument("table", choices=FEEDS)
     days.add_argument("start", type=as_day, help="the first day, as YYYY-MM-DD")
@@ -198,6 +227,9 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command("backfill", _backfill, days, source)
     backfill.add_argument("--dry-run", action="store_true", help="list the days and load nothing")
     backfill.add_argument("--again", action="store_true", help="append loaded days a second time")
+    queue = command("run-queue", _run_queue, source)
+    queue.add_argument("calls", help="a Parquet table of backfill requests")
+    queue.add_argument("--since", type=as_day, required=True, help="the first day that the service has")
     command("reload", _reload, days, source)
     command("catch-up", _catch_up, days, source)
     command("merge", _merge, days, source)
@@ -206,6 +238,10 @@ def _parser() -> argparse.ArgumentParser:
     delete = command("delete-day", _delete_day)
     delete.add_argument("table", choices=upkeep.DESTINATIONS)
     delete.add_argument("day", type=as_day)
+    widen = command("add-columns", _add_columns)
+    widen.add_argument("table", choices=upkeep.DESTINATIONS)
+    widen.add_argument("columns", nargs="+", help="such as: report_channel STRING, vehicles BIGINT")
+    widen.add_argument("--pages", required=True, help="a Parquet table of recorded pages")
     command("compact", _compact).add_argument("table", choices=FEEDS)
     command("train", _train, run, level)
     missed = command("backfill-forecasts", _backfill_forecasts, level)
@@ -214,6 +250,8 @@ def _parser() -> argparse.ArgumentParser:
     command("train-files", _train_files).add_argument("path")
     command("daily-run", _daily_run, run, source)
     command("score", _score, dates, run, level)
+    command("answer", _answer, run).add_argument("requests", help="a Parquet table of scoring requests")
+    command("review", _review, run, level)
     command("score-files", _score_files, dates)
     command("tiles", _tiles, day)
     command("chart", _chart, day).add_argument("start", type=as_day)
@@ -223,6 +261,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("table", choices=STREAMS)
     stream.add_argument("data_dir", help="the folder of input tables")
     stream.add_argument("--every", help='keep running, with a batch every "5 minutes" for example')
+    stream.add_argument("--own-models", action="store_true", help="answer with the models that train saved")
     query = command("query", _query)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="as listed in QUERIES.md")
     query.add_argument("data_dir", help="the folder of input tables")
@@ -233,8 +272,10 @@ def _parser() -> argparse.ArgumentParser:
 def _report(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
+    elif (stored := materialize(result.limit(SHOWN_ROWS + 1))).count() > SHOWN_ROWS:
+        raise SystemExit(f"the result has over {SHOWN_ROWS} rows, too many to print; ask for it with --output")
     else:
-        result.orderBy(*result.columns).show(SHOWN_ROWS, truncate=False)
+        stored.orderBy(*stored.columns).show(SHOWN_ROWS, truncate=False)
     failed = result.where(F.col("status") == "failed").count() if "failed_fetches" in result.columns else 0
     if failed:
         raise SystemExit(f"{failed} day(s) could not be fetched; run the command again to retry them")

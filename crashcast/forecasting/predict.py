@@ -53,11 +53,14 @@ def with_point_forecast(rows: DataFrame) -> DataFrame:
 
 def with_forecast(rows: DataFrame, half_width: Column | None = None) -> DataFrame:
     """Replace `model` by yhat for `ds` and its bounds, by default the model's 80% ones; null without a model."""
-    half_width = model_form.half_width() if half_width is None else half_width
+    return with_components_and_bounds(rows, half_width).drop("trend", "weekly", "yearly")
+
+
+def with_components_and_bounds(rows: DataFrame, half_width: Column | None = None) -> DataFrame:
+    """Replace `model` by all that `with_components` and `with_forecast` give."""
     yhat, margin = F.col("yhat"), F.col("margin")
-    return with_components(rows.withColumn("margin", half_width)).select(
-        *rows.drop("model").columns, yhat, (yhat - margin).alias("yhat_lower"), (yhat + margin).alias("yhat_upper")
-    )
+    terms = with_components(rows.withColumn("margin", model_form.half_width() if half_width is None else half_width))
+    return terms.withColumns({"yhat_lower": yhat - margin, "yhat_upper": yhat + margin}).drop("margin")
 
 
 def history_and_future(models: DataFrame, periods: int = 1) -> DataFrame:

@@ -24,7 +24,8 @@ def run_day(warehouse: Warehouse, source: PageSource, run_date: DayLike) -> Data
     """Do what is left of a run date's work. Return the cutoff, the tables' sizes and the forecast.
 
     The ledgers know which feeds were loaded, so a second run fetches only one that failed. Each
-    later step leaves a mark when it is done. It is safe to repeat if it stops before that.
+    later step leaves a mark when it is done. It is safe to repeat if it stops before that. The marks
+    hold only for the crashes that they saw, so a retry that brings more rows trains again.
     """
     spark, cutoff = warehouse.spark, cutoff_day(run_date)
     side_by_side(spark, *[partial(loading.load_lagged_day, warehouse, source, run_date, name, name) for name in FEEDS])
@@ -33,8 +34,9 @@ def run_day(warehouse: Warehouse, source: PageSource, run_date: DayLike) -> Data
         "publish": lambda: training.publish(warehouse, [cutoff]),
         "merge": lambda: training.merge_published(warehouse, cutoffs=[cutoff]),
     }
+    seen = Ledger(warehouse, "crashes").last_change()
     for name, step in steps.items():
-        mark = warehouse.progress(f"daily_run/{as_day(run_date)}/{name}")
+        mark = warehouse.progress(f"daily_run/{as_day(run_date)}/after_load_{seen}/{name}")
         if folders.exists(spark, mark):
             log.info("%s for %s is already done", name, run_date)
         else:

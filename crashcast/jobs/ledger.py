@@ -1,8 +1,8 @@
 """The record of which days were loaded into a table. It is what makes a load restartable.
 
-Loads are numbered. A load first writes its rows under its number and then, in one step, its entry
-in the ledger. Rows without an entry belong to a load that was stopped, and the next load takes
-them back before it starts.
+Loads are numbered. A load first writes its rows and rejects under its number and then, in one step,
+its entry in the ledger. Rows without an entry belong to a load that was stopped. Readers do not see
+them, and the next load takes them back before it starts.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashcast.operators.days import distinct_days
-from crashcast.sources.warehouse import Warehouse
+from crashcast.operators.latest import latest_rows
+from crashcast.sources.warehouse import LEDGER_SUFFIX, Warehouse
 
 # is_loaded says whether the table holds the day's slice afterwards. It is null if the day was left as it was.
 ENTRY_SCHEMA = """
@@ -25,15 +26,18 @@ class Ledger:
     """The loads of one table. All appends to that table must take their numbers from here."""
 
     def __init__(self, warehouse: Warehouse, table: str):
-        self.target = warehouse.table(table)
-        self.entries = warehouse.table(f"{table}_loads", day=None, schema=ENTRY_SCHEMA)
+        self.target, self.rejects = warehouse.table(table), warehouse.rejects(table)
+        self.entries = warehouse.table(table + LEDGER_SUFFIX, day=None, schema=ENTRY_SCHEMA)
 
     def roll_back(self) -> None:
-        """Take back the rows of a load that was stopped before its entry was made."""
-        self.target.discard(self.entries.last_load() + 1)
+        """Take back the rows and rejects of a load that was stopped before its entry was made."""
+        stopped = self.entries.last_load() + 1
+        self.target.discard(stopped)
+        self.rejects.discard(stopped)
 
     def begin(self) -> int:
         """Clear the way for the next load and return its number."""
+        self.entries.create(self.entries.schema)
         self.roll_back()
         return self.entries.last_load() + 1
 
@@ -61,6 +65,16 @@ class Ledger:
             )
         )
 
+    def slices(self) -> DataFrame:
+        """Per day whose last good fetch still stands, even if it was empty: the records accepted and rejected."""
+        changes = self.entries.read().where(F.col("status").isin("loaded", "empty", "deleted"))
+        latest = latest_rows(changes, ["slice_date"], ["load"])
+        return latest.where(F.col("status") != "deleted").select("slice_date", "accepted", "rejected")
+
+    def last_change(self) -> int:
+        """The number of the last load that added or removed rows; 0 if there was none."""
+        return self.entries.read().where(F.col("is_loaded").isNotNull()).agg(F.max("load")).first()[0] or 0
+
     def loaded_days(self) -> set[date]:
         """The days whose slice the table holds, even if a later attempt at them failed."""
         return self._days_where(F.col("is_loaded"))

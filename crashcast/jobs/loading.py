@@ -25,7 +25,6 @@ from crashcast.schedule import DayLike, days_between, load_day
 from crashcast.session import as_literal, scratch_space, side_by_side
 from crashcast.sources import feed, folders
 from crashcast.sources.feed import PageSource
-from crashcast.sources.stored_table import StoredTable
 from crashcast.sources.tables import FEED_KEYS, FEEDS
 from crashcast.sources.warehouse import Warehouse
 
@@ -150,16 +149,19 @@ class _Loader:
             records = feed.staged(feed.refuse_other_days(conformed) if self.own_day_only else conformed)
             sliced_days = [day.slice_date for day in fetched.dropna(subset="fetched_at").collect()]
             asked = day_list(spark, days, "slice_date").withColumn("feed", F.lit(self.feed_name))
-            writes = self._writes(ledger.target, number, sliced_days, records) if sliced_days else []
+            writes = self._writes(ledger, number, sliced_days, records) if sliced_days else []
             audited, *_ = side_by_side(spark, lambda: as_literal(audit(asked, fetched, records)), *writes)
         report = ledger.commit(number, audited, self.replace)
         self._log(report)
         return report
 
-    def _writes(self, target: StoredTable, number: int, days: Sequence[date], records: DataFrame) -> list[Callable]:
-        rows = feed.accepted(records)
-        store = partial(target.replace_days, days, rows) if self.replace else partial(target.append, rows, number)
-        return [store, partial(set_aside, self.warehouse, self.table, records)]
+    def _writes(self, ledger: Ledger, number: int, days: Sequence[date], records: DataFrame) -> list[Callable]:
+        """Rejects go the way of the rows. A day that is loaded afresh also gets its rejects afresh."""
+        rows, refused, target, rejects = feed.accepted(records), feed.rejected(records), ledger.target, ledger.rejects
+        return [
+            lambda: target.replace_days(days, rows) if self.replace else target.append(rows, number),
+            lambda: rejects.replace_days(days, refused) if self.own_day_only else rejects.append(refused, number),
+        ]
 
     def _log(self, report: DataFrame) -> None:
         for day in sorted(report.collect()):

@@ -1,4 +1,4 @@
-"""Reading a warehouse: the dashboard's tiles, chart and map, and forecasts for any date."""
+"""Reading a warehouse: the dashboard's tiles, chart and map, model reviews, and forecasts for any date."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashcast.forecasting.fit import fitted
-from crashcast.forecasting.predict import packed, with_forecast
+from crashcast.forecasting.predict import history_and_future, packed, with_components_and_bounds, with_forecast
 from crashcast.operators import dashboard
+from crashcast.operators.series import daily_series
 from crashcast.schedule import DayLike, as_day, days_between
 from crashcast.sources.warehouse import Warehouse
 
@@ -26,9 +27,25 @@ def chart(warehouse: Warehouse, start: DayLike, end: DayLike) -> DataFrame:
 
 
 def map_points(warehouse: Warehouse, day: DayLike) -> DataFrame:
-    """One day's located collisions with their people and severity."""
-    crashes, person = (warehouse.table(name).read([as_day(day)]) for name in ("crashes", "person"))
-    return dashboard.day_map(crashes, person, day)
+    """One day's located collisions with their people and severity.
+
+    They come from the stored layer, unless the day's period has been loaded into since that was built.
+    """
+    days = [as_day(day)]
+    layer, crashes, person = (warehouse.table(name) for name in ("map_layer", "crashes", "person"))
+    if layer.written_at(days) > max(crashes.written_at(days), person.written_at(days)):
+        return layer.read(days).drop("crash_date")
+    return dashboard.day_map(crashes.read(days), person.read(days), day)
+
+
+def model_review(warehouse: Warehouse, crashes: DataFrame, cutoff: DayLike, keys: Sequence[str] = ()) -> DataFrame:
+    """The terms, forecast and bounds of each model saved for the cutoff, over its history and the next day.
+
+    All of that comes from the saved model alone; `crashes` only supplies the observed count y. Rows are in date order.
+    """
+    models = packed(fitted(warehouse.models(keys).read([as_day(cutoff)])), *keys, "history_dates")
+    days = history_and_future(models).join(daily_series(crashes, cutoff, keys), [*keys, "ds"], "left")
+    return with_components_and_bounds(days).orderBy(*keys, "ds")
 
 
 def forecasts(warehouse: Warehouse, cutoff: DayLike, days: Sequence[DayLike], keys: Sequence[str] = ()) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from crashcast.forecasting.backtest import fit_each_cutoff
 from crashcast.forecasting.fit import TOO_SHORT, fit_models, fitted
-from crashcast.forecasting.predict import SAVE_ORDER, next_day_forecasts
+from crashcast.forecasting.predict import SAVE_ORDER, next_day_forecasts, packed
+from crashcast.forecasting.scoring import answer, distinct_requests
 from crashcast.operators.latest import latest_rows
 from crashcast.operators.partitioning import spread_by
 from crashcast.operators.series import daily_series
@@ -25,12 +26,32 @@ from crashcast.sources.series_csv import per_file
 from crashcast.sources.stored_table import StoredTable
 from crashcast.sources.warehouse import Warehouse
 
+# The low bits of a model_id tell apart the series of one cutoff.
+_SERIES_BITS = 47
+
 
 def train(warehouse: Warehouse, crashes: DataFrame, cutoff: date, keys: Sequence[str] = ()) -> None:
     """Fit every series up to the cutoff and save the models under it."""
     series = daily_series(crashes, cutoff, keys)
     models = fit_models(spread_by(series, *keys) if keys else series, keys)
-    warehouse.models(keys).replace_days([cutoff], models.withColumn("cutoff", F.lit(cutoff)))
+    warehouse.models(keys).replace_days([cutoff], _as_saves(models.withColumn("cutoff", F.lit(cutoff)), keys))
+
+
+def _as_saves(models: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add model_id and saved_at, which scoring goes by. A series without a fit gets neither.
+
+    The id rises with the cutoff, so that of several models saved together the latest counts as the newest.
+    """
+    series = F.shiftrightunsigned(F.xxhash64("cutoff", *keys), 64 - _SERIES_BITS)
+    model_id = F.shiftleft(F.unix_date("cutoff").cast("long"), _SERIES_BITS).bitwiseOR(series)
+    stamps = {"model_id": model_id, "saved_at": F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())}
+    return models.withColumns({name: F.when(F.col("t0").isNotNull(), stamp) for name, stamp in stamps.items()})
+
+
+def answer_requests(warehouse: Warehouse, deliveries: DataFrame, cutoff: date) -> DataFrame:
+    """One answer per scoring request, from the zip-code models saved for exactly this cutoff."""
+    models = packed(fitted(warehouse.models(["zip_code"]).read([cutoff])), "zip_code", "model_id")
+    return answer(distinct_requests(deliveries), models)
 
 
 def publish(warehouse: Warehouse, cutoffs: Collection[date], keys: Sequence[str] = ()) -> DataFrame:
@@ -61,7 +82,8 @@ def backfill_forecasts(
 ) -> DataFrame:
     """Save and publish what the daily training job would have for each cutoff, from one scan of the crashes."""
     cutoffs = days_between(first, last)
-    warehouse.models(keys).replace_days(cutoffs, fit_each_cutoff(daily_series(crashes, last, keys), first, last, keys))
+    models = fit_each_cutoff(daily_series(crashes, last, keys), first, last, keys)
+    warehouse.models(keys).replace_days(cutoffs, _as_saves(models, keys))
     return publish(warehouse, cutoffs, keys)
 
 

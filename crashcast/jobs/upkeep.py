@@ -1,4 +1,4 @@
-"""Upkeep of stored tables: creating them, deleting a day, compacting, and rebuilding derived tables."""
+"""Upkeep of stored tables: creating and widening them, deleting a day, compacting, and rebuilding derived tables."""
 
 from __future__ import annotations
 
@@ -12,13 +12,14 @@ from pyspark.sql.types import StructType
 from crashcast.jobs.ledger import Ledger
 from crashcast.operators.dashboard import map_points
 from crashcast.operators.days import day_list
-from crashcast.operators.latest import current_rows
+from crashcast.operators.joins import lookup
+from crashcast.operators.latest import current_rows, latest_rows
 from crashcast.operators.sketches import daily_sketches
 from crashcast.schedule import DayLike, as_day
 from crashcast.session import side_by_side
-from crashcast.sources import folders
+from crashcast.sources import feed, folders
 from crashcast.sources.stored_table import StoredTable
-from crashcast.sources.tables import FEEDS, SCHEMAS, table_path
+from crashcast.sources.tables import FEED_KEYS, FEEDS, SCHEMAS, table_path
 from crashcast.sources.warehouse import Warehouse
 
 # The tables that loads fill, each with the feed whose columns it has.
@@ -63,6 +64,27 @@ def delete_day(warehouse: Warehouse, table: str, day: DayLike) -> None:
         ledger.commit(ledger.begin(), entry)
 
 
+def add_feed_columns(warehouse: Warehouse, pages: DataFrame, table: str, columns: StructType) -> StoredTable:
+    """Widen a table by keys of its feed that loads have been dropping, and fill them from pages already received.
+
+    Every row takes the values of the last record with its id that is valid for the widened table, from
+    any good fetch, or else nulls. Later loads fill the columns themselves. Repeating this changes nothing.
+    """
+    target, feed_name = warehouse.table(table), DESTINATIONS[table]
+    key, original = FEED_KEYS[feed_name], StructType.fromDDL(SCHEMAS[feed_name]).names
+    if clashing := [name for name in columns.names if name.lower() in original]:
+        raise ValueError(f"{table} has always had the column {', '.join(clashing)}")
+    Ledger(warehouse, table).roll_back()
+    kept = target.read().drop(*columns.names).schema
+
+    records = feed.conform(feed.good_pages(pages.where(F.col("feed") == feed_name)), StructType([*kept, *columns]))
+    recency = F.struct("fetched_at", "response_id", "position").alias("_recency")
+    sent = feed.accepted(records.select("*", recency), "_recency").select(key, *columns.names, "_recency")
+    values = latest_rows(sent, [key], ["_recency"])
+    target.transform(lambda rows: lookup(rows.select(*kept.names), values.drop("_recency"), [key]))
+    return target
+
+
 def compact(warehouse: Warehouse, rows: DataFrame, table: str, key: str) -> StoredTable:
     """Write the current row of each key, with its number of copies, as a table.
 

@@ -1,11 +1,11 @@
-"""Checking queued backfill calls, and turning them into a list of days to fetch."""
+"""Checking queued backfill calls, turning them into a list of days to fetch, and accounting for them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashcast.functions.dates import date_from_text
+from crashcast.functions.dates import date_from_text, day_range
 from crashcast.sources.tables import FEEDS
 
 # Ranges are cut at multiples of these numbers of days, one after the other.
@@ -34,7 +34,7 @@ def check_calls(calls: DataFrame) -> DataFrame:
 
 
 def plan_days(calls: DataFrame) -> DataFrame:
-    """Per table and day that a valid call covers: the number of such calls, and the earliest.
+    """Per table and day that a valid call covers: the number of such calls, and the earliest one's time and id.
 
     Ranges are cut into ever smaller blocks, and equal pieces are merged after each cut. A million
     calls that each span years therefore never become a row per call and day.
@@ -47,7 +47,7 @@ def plan_days(calls: DataFrame) -> DataFrame:
             F.unix_date("start_day").alias("first"),
             F.unix_date("end_day").alias("last"),
             F.lit(1).alias("requests"),
-            F.col("requested_at").alias("first_requested_at"),
+            F.struct("requested_at", "backfill_id").alias("earliest"),
         )
     )
     for width in _BLOCK_DAYS:
@@ -60,7 +60,42 @@ def plan_days(calls: DataFrame) -> DataFrame:
                 F.greatest("first", block_start).alias("first"),
                 F.least("last", block_start + (width - 1)).alias("last"),
             )
-            .agg(F.sum("requests").alias("requests"), F.min("first_requested_at").alias("first_requested_at"))
+            .agg(F.sum("requests").alias("requests"), F.min("earliest").alias("earliest"))
         )
     slice_date = F.date_from_unix_date(F.col("first").cast("int"))
-    return pieces.select("table_name", slice_date.alias("slice_date"), "requests", "first_requested_at")
+    earliest = F.col("earliest.requested_at").alias("first_requested_at"), "earliest.backfill_id"
+    return pieces.select("table_name", slice_date.alias("slice_date"), "requests", *earliest)
+
+
+def outcomes(calls: DataFrame, slices: DataFrame) -> DataFrame:
+    """What each call achieved: its days by outcome, and the records that it loaded and set aside.
+
+    `slices` has a row for each table_name and slice_date that was loaded, with the backfill_id that loaded it
+    and its accepted and rejected records. A call's days with a slice are the difference of two running counts,
+    so its range is never unrolled.
+    """
+    by_day = Window.partitionBy("table_name").orderBy("slice_date")
+    gap_end = F.coalesce(F.date_sub(F.lead("slice_date").over(by_day), 1), "slice_date")
+    counted = slices.select("table_name", "slice_date", gap_end.alias("until"), F.count("*").over(by_day).alias("so_far"))
+    calendar = counted.select("table_name", F.explode(day_range(F.col("slice_date"), F.col("until"))), "so_far")
+    newest = slices.groupBy("table_name").agg(F.max("slice_date").alias("newest"))
+    totals = {"days_loaded": F.count("*"), "rows_loaded": F.sum("accepted"), "rows_rejected": F.sum("rejected")}
+    loads = slices.groupBy("backfill_id").agg(*[total.alias(name) for name, total in totals.items()])
+
+    # Each of these has at most one row per table and calendar day.
+    rows = _checked(calls).join(F.broadcast(newest), "table_name", "left").join(F.broadcast(loads), "backfill_id", "left")
+    for count, day in {"before": F.date_sub("start_day", 1), "through": F.col("end_day")}.items():
+        running = F.broadcast(calendar.toDF("table_name", "day", count))
+        rows = rows.withColumn("day", F.least(day, "newest")).join(running, ["table_name", "day"], "left")
+
+    status, sliced = F.col("status"), F.col("through") - F.col("before")
+    covers_days = (status == "run") & (F.col("start_day") <= F.col("end_day"))
+    return rows.fillna(0, ["before", "through", *totals]).select(
+        "backfill_id",
+        F.when(status.isin("run", "dry_run"), status).otherwise("refused").alias("status"),
+        "days_loaded",
+        F.when(covers_days, sliced - F.col("days_loaded")).otherwise(0).alias("days_skipped"),
+        F.when(covers_days, F.datediff("end_day", "start_day") + 1 - sliced).otherwise(0).alias("days_failed"),
+        "rows_loaded",
+        "rows_rejected",
+    )

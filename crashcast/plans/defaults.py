@@ -7,6 +7,9 @@ from crashcast.schedule import cutoff_day, load_day
 ZIP = ["zip_code"]
 FILE = ["file_id"]
 
+# Keys that the crashes feed sends and its table lacks.
+NEW_COLUMNS = "contributing_factor STRING, report_channel STRING"
+
 RUN_DATE = date(2025, 8, 1)
 LOAD_DAY = load_day(RUN_DATE)
 CUTOFF = cutoff_day(RUN_DATE)

@@ -96,4 +96,4 @@ def backfill_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_day_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct days that the queued backfill calls cover, so that none is fetched twice."""
-    return backfill_calls.plan_days(read_table(spark, data_dir, "backfill_requests"))
+    return backfill_calls.plan_days(read_table(spark, data_dir, "backfill_requests")).drop("backfill_id")

@@ -6,11 +6,12 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from crashcast.jobs import daily, loading, upkeep
+from crashcast.jobs import backfill_queue, daily, loading, upkeep
 from crashcast.operators.latest import current_collisions
 from crashcast.operators.partitioning import spread_small_scan
-from crashcast.plans.defaults import CUTOFF, FEED_START, LOAD_DAY, RUN_DATE
+from crashcast.plans.defaults import CUTOFF, FEED_START, LOAD_DAY, NEW_COLUMNS, RUN_DATE
 from crashcast.plans.workspace import new_warehouse, page_source
 from crashcast.schedule import DayLike, days_between
 from crashcast.session import side_by_side
@@ -85,6 +86,28 @@ def upsert_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def add_feed_columns(spark: SparkSession, data_dir: str, table: str = "crashes", columns: str = NEW_COLUMNS) -> DataFrame:
+    """A table after it is widened by keys of its feed, which are filled in from the pages already received.
+
+    Every row with an id takes the values of that id's last valid record. No row is added and no old value changes.
+    """
+    warehouse = new_warehouse(spark, data_dir, table, copies=[table])
+    pages = spread_small_scan(read_table(spark, data_dir, "feed_responses"))
+    return upkeep.add_feed_columns(warehouse, pages, table, StructType.fromDDL(columns)).read()
+
+
+def run_backfill_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off all queued backfill calls into empty tables, and report what each achieved.
+
+    A day is loaded by the earliest call that covers it and skipped by the others. One without a slice has failed.
+    """
+    warehouse = new_warehouse(spark, data_dir, "feed_responses")
+    for table in FEEDS:
+        warehouse.table(table).create(stored_schema(spark, data_dir, table))
+    calls, pages = (read_table(spark, data_dir, name) for name in ("backfill_requests", "feed_responses"))
+    return backfill_queue.run_queue(warehouse, page_source(spark, data_dir), calls, offered=pages)
+
+
 def compact_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person table rewritten with one row per record, and the number of copies that it had.
 

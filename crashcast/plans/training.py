@@ -9,7 +9,7 @@ from crashcast.forecasting import backtest, review
 from crashcast.forecasting.fit import fit_models
 from crashcast.forecasting.pooled import pooled_forecasts
 from crashcast.forecasting.predict import FORECAST_COLUMNS, next_day_forecasts, packed
-from crashcast.jobs import training
+from crashcast.jobs import reports, training
 from crashcast.operators.partitioning import spread_by
 from crashcast.operators.series import daily_series
 from crashcast.plans.defaults import CUTOFF, FILE, FIRST_PAST_CUTOFF, LAST_PAST_CUTOFF, RUN_DATE, ZIP
@@ -41,6 +41,30 @@ def train_zip_forecasts(spark: SparkSession, data_dir: str, run_date: DayLike =
     return series.join(published.drop("cutoff"), ZIP, "left")
 
 
+def train_and_serve(
+    spark: SparkSession, data_dir: str, run_date: DayLike = RUN_DATE, base_folder: str | None = None
+) -> DataFrame:
+    """Train and save every zip code's model, and answer each scoring request once from the reloaded store.
+
+    The status is bad_request, bad_date, no_model or ok. Given a base folder, the store is kept there, and a
+    rerun replaces only the models of its own cutoff.
+    """
+    warehouse = Warehouse(spark, base_folder) if base_folder else new_warehouse(spark, data_dir, "crashes")
+    training.train(warehouse, read_table(spark, data_dir, "crashes"), cutoff_day(run_date), ZIP)
+    deliveries = read_table(spark, data_dir, "score_requests").drop("received_at")
+    return training.answer_requests(warehouse, deliveries, cutoff_day(run_date)).drop("model_id")
+
+
+def city_model_review(spark: SparkSession, data_dir: str, cutoff: DayLike = CUTOFF) -> DataFrame:
+    """Train, save and reload the citywide model, and show it over all observed days and the next, in date order.
+
+    Beside each count stand the trend, the weekly and the yearly term, their sum yhat and its 80% bounds.
+    """
+    warehouse, crashes = new_warehouse(spark, data_dir, "crashes"), read_table(spark, data_dir, "crashes")
+    training.train(warehouse, crashes, as_day(cutoff))
+    return reports.model_review(warehouse, crashes, cutoff)
+
+
 def backfill_forecasts(
     spark: SparkSession, data_dir: str, first: DayLike = FIRST_PAST_CUTOFF, last: DayLike = LAST_PAST_CUTOFF
 ) -> DataFrame:

@@ -35,13 +35,17 @@ STREAMS = {
 }
 
 
-def follow(warehouse: Warehouse, data_dir: str, table: str, every: str | None = None, **options) -> DataFrame:
+def follow(
+    warehouse: Warehouse, data_dir: str, table: str, every: str | None = None, own_models: bool = False, **options
+) -> DataFrame:
     """Bring one of the STREAMS tables up to date from where it last stopped, and return it.
 
-    With `every`, such as "5 minutes", it goes on until it is stopped. Options go to the job.
+    With `every`, such as "5 minutes", it goes on until it is stopped. With `own_models`, requests are answered
+    from the warehouse's zip-code models instead of the table saved_models. Options go to the job.
     """
     spark, job = warehouse.spark, STREAMS[table]
     streamed = [stream_table(spark, data_dir, name) for name in job.streamed]
-    static = [read_table(spark, data_dir, name) for name in job.static]
+    stand_ins = {"saved_models": warehouse.models(["zip_code"]).read()} if own_models else {}
+    static = [stand_ins[name] if name in stand_ins else read_table(spark, data_dir, name) for name in job.static]
     await_all(*[start(warehouse, *streamed, *static, every=every, **options) for start in job.starters])
     return warehouse.table(table).read()

@@ -5,11 +5,12 @@ from pathlib import Path
 import pytest
 
 from crashcast.cli import main
+from crashcast.jobs import reports
 from crashcast.plans.dashboard_sql import CHART, DAY_TILES, MAP_POINTS
 from crashcast.plans.defaults import CHART_START, CUTOFF
 from crashcast.session import shared_folder
 from crashcast.sources.tables import table_path
-from tests.builders import add_file, crash, frame, page, record
+from tests.builders import add_file, crash, frame, page, record, request
 from tests.comparison import assert_same_rows, rows_of, run_sql
 
 
@@ -48,6 +49,7 @@ def test_a_warehouse_from_creation_to_forecast(warehouse, run, result, tmp_path,
     (published,) = warehouse.predictions().read().collect()
     assert sorted(result("score 2025-05-03 2030-1-1 --run-date 2025-08-01"))[0] == published
     assert not result("score 2025-05-03 --run-date 2025-08-02")
+    assert [row[1:3] for row in sorted(result("review --run-date 2025-08-01"))] == [(False, 1), (False, 2), (True, None)]
     run("compact crashes")
     assert warehouse.table("current_crashes").read().count() == 2
 
@@ -57,8 +59,19 @@ def test_reports_read_the_warehouse(warehouse, run, result, sample_dir):
     for command, statement in {"tiles": DAY_TILES, f"chart {CHART_START}": CHART, "map": MAP_POINTS}.items():
         assert_same_rows(result(f"{command} --day {CUTOFF}"), run_sql(sample_dir, statement)[1])
     run("build-map")
-    stored = warehouse.table("map_layer").read([CUTOFF]).drop("crash_date")
+    stored = reports.map_points(warehouse, CUTOFF)
     assert_same_rows(rows_of(stored), run_sql(sample_dir, MAP_POINTS)[1])
+    assert all("/map_layer/by_month=2025-06-01/" in file for file in stored.inputFiles())
+    run(f"delete-day crashes {CUTOFF}")
+    assert not result(f"map --day {CUTOFF}")
+
+
+def test_a_result_is_printed_whole_or_not_at_all(sample_dir, capsys, monkeypatch):
+    main(["query", "actual_vs_forecast", sample_dir])
+    assert capsys.readouterr().out.count("|2025-") == len(run_sql(sample_dir, CHART)[1]) > 100
+    monkeypatch.setattr("crashcast.cli.SHOWN_ROWS", 100)
+    with pytest.raises(SystemExit, match="--output"):
+        main(["query", "actual_vs_forecast", sample_dir])
 
 
 def test_following_a_folder_leaves_no_intermediate_results(spark, warehouse, run, tmp_path):
@@ -101,6 +114,22 @@ def test_missed_training_runs_are_made_up_for_per_zip_code(spark, warehouse, res
     assert_same_rows([row for row in made_up if row[1].day == 11], on_time)
 
 
+def test_a_queue_fills_the_tables_that_are_then_widened_trained_on_and_served(warehouse, run, result, tmp_path):
+    days = ["2025-05-01", "2025-05-02"]
+    add_file(tmp_path, "feed_responses", [page("crashes", on, [record(1, on, zip_code="001", cars="2")]) for on in days])
+    call = {"backfill_id": 1, "table_name": "crashes", "start_date": "2025-4-1", "end_date": days[1], "dryrun": False}
+    add_file(tmp_path, "backfill_requests", [call])
+    add_file(tmp_path, "score_requests", [request(1, '{"feature_1":"2025-05-03"}')])
+    pages, calls, requests = (table_path(str(tmp_path), name) for name in ("feed_responses", "backfill_requests", "score_requests"))
+
+    run("init")
+    assert result(f"run-queue {calls} --since {days[0]} --pages {pages}") == [(1, "run", 2, 0, 30, 2, 0)]
+    run(f"add-columns crashes cars INT --pages {pages}")
+    assert [row.cars for row in warehouse.table("crashes").read().collect()] == [2, 2]
+    run("train --run-date 2025-08-01 --by zip_code")
+    assert [(row[1], row[4]) for row in result(f"answer {requests} --run-date 2025-08-01")] == [("ok", 1.0)]
+
+
 def test_a_query_takes_options_and_needs_no_warehouse(tmp_path, capsys):
     folder = add_file(tmp_path, "crashes", [crash(n, f"2025-03-0{n}", zip_code="001") for n in (1, 2, 3)])
     main(["query", "series_head_tail", folder, "--set", "cutoff=2025-3-2", "--set", "days=1"])

@@ -2,9 +2,9 @@ from __future__ import annotations
 
 import pytest
 
-from crashcast.jobs import loading, upkeep
+from crashcast.jobs import backfill_queue, loading, upkeep
 from crashcast.sources.feed import recorded_pages
-from tests.builders import crash, frame, page, person, record
+from tests.builders import crash, frame, moment, page, person, record, schema_of
 from tests.stops import stopped_at_write
 
 FIRST, LAST = "2025-05-01", "2025-05-05"
@@ -63,6 +63,55 @@ def test_a_stopped_backfill_resumes_with_any_range(warehouse, source, table):
     assert (ids(warehouse), blamed(warehouse)) == (APPENDED, ["collision_id"])
 
 
+def test_a_resumed_load_of_a_live_feed_counts_every_record_once(spark, warehouse, source):
+    def live(feed, days):
+        """Like the service, it gives new response ids each time."""
+        return frame(spark, "feed_responses", [page(feed, FIRST, [record(1, FIRST), record("x", FIRST)])])
+
+    with stopped_at_write("crashes_loads"):
+        loading.backfill(warehouse, live, "crashes", FIRST, FIRST)
+    assert ids(warehouse) == [100, 101, 102, 103]
+    loading.backfill(warehouse, live, "crashes", FIRST, FIRST)
+    assert (ids(warehouse), blamed(warehouse)) == ([1, 100, 101, 102, 103], ["collision_id"])
+    loading.reload_days(warehouse, live, "crashes", FIRST, FIRST)
+    assert (ids(warehouse), blamed(warehouse)) == ([1, 100, 102, 103], ["collision_id"])
+
+
+def test_a_stopped_queue_resumes_with_the_report_of_a_clean_run(spark, warehouse, source):
+    warehouse.table("person").create(schema_of("person"))
+    early, late = moment("2025-08-01T01:00"), moment("2025-08-01T02:00")
+    calls = {
+        (1, late, "crashes", "2025-4-30", LAST, False): ("run", 1, 2, 3, 2, 0),
+        (2, early, "crashes", FIRST, "2025-05-02", False): ("run", 2, 0, 0, 2, 1),
+        (3, early, "crashes", FIRST, FIRST, False): ("run", 0, 1, 0, 0, 0),
+        (4, early, "person", FIRST, LAST, True): ("dry_run", 0, 0, 0, 0, 0),
+        (5, early, "person", LAST, FIRST, False): ("run", 0, 0, 0, 0, 0),
+        (6, early, None, FIRST, LAST, False): ("refused", 0, 0, 0, 0, 0),
+        (7, late, "person", "0001-01-01", "9999-12-31", False): ("run", 1, 0, 3_652_058, 1, 0),
+    }
+    tables = frame(spark, "backfill_requests", list(calls)), frame(spark, "feed_responses", PAGES)
+    with stopped_at_write("crashes_loads"):
+        backfill_queue.run_queue(warehouse, source, *tables)
+    report = backfill_queue.run_queue(warehouse, source, *tables)
+    assert [row[1:] for row in sorted(report.collect())] == list(calls.values())
+    assert (ids(warehouse), blamed(warehouse), warehouse.table("person").read().count()) == (APPENDED, ["collision_id"], 1)
+
+
+def test_a_widened_table_is_filled_from_old_pages_and_by_later_loads(spark, warehouse, source):
+    sent = [record(101, FIRST, cars="1"), record(101, FIRST, cars=2), record(101, FIRST, cars="many"), record(102, FIRST)]
+    earlier = page("crashes", FIRST, [record(n, FIRST, cars="7") for n in (100, 102)], fetched="2025-05-02T00:00")
+    pages = frame(spark, "feed_responses", [page("crashes", FIRST, sent), earlier])
+    with stopped_at_write("crashes"):
+        upkeep.add_feed_columns(warehouse, pages, "crashes", schema_of("cars INT"))
+    upkeep.add_feed_columns(warehouse, pages, "crashes", schema_of("cars INT"))
+    later = frame(spark, "feed_responses", [page("crashes", LAST, [record(5, LAST, cars="3")])])
+    loading.backfill(warehouse, recorded_pages(later), "crashes", LAST, LAST)
+    cars = warehouse.table("crashes").read().select("collision_id", "cars").collect()
+    assert sorted(map(tuple, cars)) == [(5, 3), (100, 7), (101, 2), (102, None), (103, None)]
+    with pytest.raises(ValueError, match="always had"):
+        upkeep.add_feed_columns(warehouse, pages, "crashes", schema_of("Borough STRING"))
+
+
 def test_a_long_backfill_keeps_the_days_that_it_finished_before_a_stop(warehouse, source, monkeypatch):
     def source_that_breaks_down(feed, days):
         if days[0].day > 2:

@@ -7,6 +7,7 @@ import pytest
 
 from crashcast.jobs import daily, training
 from crashcast.sources.feed import recorded_pages
+from crashcast.sources.warehouse import Warehouse
 from tests.builders import crash, day, frame, page, record, saved_model, schema_of, series_file, zip_forecast
 from tests.stops import stopped_at_write
 
@@ -70,3 +71,17 @@ def test_the_daily_run_resumes_without_repeating_finished_steps(spark, warehouse
     assert not train.called and not publish.called
     assert rows[0] == rows[1] and rows[0][:5] == (day("2025-06-01"), 71, 1, 1, day("2025-05-21"))
     assert warehouse.rejects("person").read().count() == 1
+
+
+def test_a_retry_that_brings_older_records_gives_the_row_of_a_clean_run(spark, tmp_path):
+    def run(name: str, *statuses: int):
+        warehouse = Warehouse(spark, str(tmp_path / name))
+        warehouse.table("crashes").overwrite(frame(spark, "crashes", CRASHES))
+        warehouse.table("person").create(schema_of("person"))
+        for status in statuses:
+            pages = [page("crashes", "2025-07-26", [record(1, "2025-05-25")], status=status)]
+            row = daily.run_day(warehouse, recorded_pages(frame(spark, "feed_responses", pages)), "2025-08-01").first()
+        return row
+
+    retried = run("retried", 503, 200)
+    assert retried == run("clean", 200) and retried.ds == day("2025-05-26")

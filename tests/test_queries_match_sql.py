@@ -51,6 +51,8 @@ STATEMENTS = {
     loading.replace_days: loading_sql.RELOADED_CRASHES,
     loading.delete_day: loading_sql.PEOPLE_WITHOUT_DAY,
     loading.upsert_crashes: loading_sql.MERGED_CRASHES,
+    loading.add_feed_columns: loading_sql.WIDENED_CRASHES,
+    loading.run_backfill_queue: loading_sql.CALL_OUTCOMES,
     loading.compact_person: loading_sql.COMPACTED_PEOPLE,
     loading.catch_up_missing_days: loading_sql.CAUGHT_UP_DAYS,
     dashboard.day_kpi: dashboard_sql.DAY_TILES,

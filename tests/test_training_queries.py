@@ -11,7 +11,10 @@ import pytest
 from crashcast.plans import loading, training
 from crashcast.plans.defaults import CUTOFF
 from crashcast.schedule import days_between
-from tests.builders import add_file, crash, day, page, person, record, series_file
+from crashcast.sources.warehouse import Warehouse
+from crashcast.streaming.follow import follow
+from crashcast.streaming.scoring import ANSWERS_TABLE
+from tests.builders import add_file, crash, day, page, person, record, request, series_file
 from tests.comparison import assert_same_rows, rows_of
 from tests.slow_model import SlowModel
 
@@ -40,6 +43,8 @@ def data_dir(spark, tmp_path_factory) -> str:
     files.append(series_file(4, [(DAYS[0], 1), (DAYS[1], "")]))
     add_file(folder, "series_files", files)
     add_file(folder, "person", [person(1, 1)])
+    asked = [request(n, '{"feature_1":"2025-6-3"}', code) for n, code in enumerate(["001", " 02", "", "02"])]
+    add_file(folder, "score_requests", [*asked, asked[0], request(4, '{"feature_1":"soon"}'), request(5, None)])
     forecasts = [{"ds": day("2025-05-30"), "yhat": 1.0}, {"ds": day("2025-05-01")}, {"ds": None}]
     add_file(folder, "predictions", forecasts * 2)
     add_file(folder, "feed_responses", [page("crashes", "2025-07-26", [record(9, "2025-07-26")] * 2 + [7])])
@@ -90,6 +95,27 @@ def test_each_zip_code_gets_its_own_forecast(spark, data_dir):
         SlowModel(counts(zip_code=code)).assert_agrees(row)
 
 
+def test_requests_are_answered_from_our_own_models_in_batch_and_in_a_stream(spark, data_dir, tmp_path):
+    answers = training.train_and_serve(spark, data_dir, base_folder=str(tmp_path))
+    rows = sorted(answers.collect())
+    assert [row.status for row in rows] == ["ok", "ok", "no_model", "no_model", "bad_date", "bad_request"]
+    for row, code in zip(rows, ("001", " 02")):
+        SlowModel(counts(zip_code=code)).assert_agrees(row)
+    assert {row[3:] for row in rows[2:]} == {(None, None, None)}
+    streamed = follow(Warehouse(spark, str(tmp_path)), data_dir, ANSWERS_TABLE, own_models=True)
+    assert_same_rows(rows_of(streamed.drop("model_id")), rows_of(answers))
+
+
+def test_the_review_covers_every_observed_day_and_the_next_in_order(spark, data_dir):
+    rows, model = training.city_model_review(spark, data_dir).collect(), SlowModel(counts())
+    assert [row[:3] for row in rows] == [*((ds, False, y) for ds, y in counts()), (day("2025-05-30"), True, None)]
+    for row, week_later in zip(rows, rows[7:]):
+        assert row.weekly == pytest.approx(week_later.weekly) and row.yearly == 0
+    for row in rows:
+        model.assert_agrees(row)
+        assert row.trend + row.weekly + row.yearly == pytest.approx(row.yhat)
+
+
 def test_past_cutoffs_see_only_their_past(spark, data_dir):
     rows = training.backfill_forecasts(spark, data_dir, "2025-05-27", "2025-05-31").collect()
     assert sorted(row.cutoff.day for row in rows) == [27, 28, 29, 30, 31]
@@ -106,6 +132,7 @@ def test_one_observed_day_gives_no_forecast(spark, tmp_path):
     folder = add_file(tmp_path, "crashes", [crash(1, "2024-11-03"), crash(2, None)])
     for query in (training.train_and_publish, training.fit_residuals, training.backfill_forecasts):
         assert query(spark, folder).isEmpty()
+    assert training.city_model_review(spark, folder).isEmpty()
     assert [tuple(row) for row in loading.daily_run(spark, folder).collect()] == [(CUTOFF, 2, 0, 1, *[None] * 4)]
 
 
