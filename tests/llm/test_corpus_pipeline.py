@@ -11,7 +11,10 @@ from crashcast.session import literal_rows
 from tests.llm.corpus import ODD_DOCS, Doc, documents, edited, prose, with_clashing_columns
 
 ITEM = prose(7000, 40)
-CLEAN = [Doc(number, prose(number, 60, lang), lang, f"site{number % 2}") for number, lang in enumerate(["en", "de", "ru"] * 30)]
+CLEAN = [
+    Doc(number, prose(number, 60, lang), lang, f"site{number % 2}")
+    for number, lang in enumerate(["en", "de", "ru"] * 30)
+]
 UNWANTED = [
     Doc(500, CLEAN[0].text, source="site0"),
     Doc(501, CLEAN[3].text.upper(), source="site0"),
@@ -37,7 +40,9 @@ def _texts_in(folder: str) -> Counter:
 
 
 def test_the_shards_hold_the_mix_of_what_every_stage_kept(spark, tmp_path):
-    index = corpus_pipeline.run(spark, _write_tables(spark, tmp_path, [*CLEAN, *UNWANTED, *ODD_DOCS]), f"{tmp_path}/out")
+    index = corpus_pipeline.run(
+        spark, _write_tables(spark, tmp_path, [*CLEAN, *UNWANTED, *ODD_DOCS]), f"{tmp_path}/out"
+    )
     texts = _texts_in(f"{tmp_path}/out")
     assert all(texts[doc.text] == 2 for doc in CLEAN)
     assert texts[prose(9008, 70)] in (1, 2) and texts[prose(9012, 60_000)] in (1, 2)

@@ -29,7 +29,9 @@ CASES = {
         ("password", "s3cr!t", True),
         ("endpoint", "db.example.org:5432", True),
     ],
-    f"192.0.2.7:8080 token: {HEX}": [("endpoint", "192.0.2.7:8080", True), ("assign", f"token: {HEX}", True), ("hex", HEX, True)],
+    f"192.0.2.7:8080 token: {HEX}": [
+        ("endpoint", "192.0.2.7:8080", True), ("assign", f"token: {HEX}", True), ("hex", HEX, True)
+    ],
     KEY: [],
     f"see https://example.org/?v={KEY}": [],
     "user: reader, host: db.example.org": [],
@@ -62,11 +64,28 @@ def test_weak_candidates_are_reported_only_beside_a_complementary_part(findings,
 
 def test_strong_findings_are_always_reported_for_every_row(spark):
     chance = random.Random(4)
-    bits = ["token", "API_key", "toKen=", "ſecret", "passwd", ":", "=", " ", '"', "é", "AKIA", "ABCDEFG1", "abcdef012345", "\n\n"]
+    bits = [
+        "token",
+        "API_key",
+        "toKen=",
+        "ſecret",
+        "passwd",
+        ":",
+        "=",
+        " ",
+        '"',
+        "é",
+        "AKIA",
+        "ABCDEFG1",
+        "abcdef012345",
+        "\n\n",
+    ]
     docs = [Doc(number % 900, "".join(chance.choices(bits, k=40))) for number in range(1000)]
     docs += [*ODD_DOCS, *[Doc(None, f"secret={HEX}")] * 400]
     rows = scan_secrets(with_clashing_columns(documents(spark, docs))).collect()
-    found = Counter((row.doc_id, *((one.kind, one.start, one.end) for one in row.findings if one.strong)) for row in rows)
+    found = Counter(
+        (row.doc_id, *((one.kind, one.start, one.end) for one in row.findings if one.strong)) for row in rows
+    )
     assert found == Counter((doc.doc_id, *strong_spans(doc.text or "")) for doc in docs)
 
 

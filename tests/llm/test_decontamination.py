@@ -10,7 +10,16 @@ from hypothesis import strategies as st
 from crashcast.llm.alignment import GAP, MATCH, MISMATCH, align
 from crashcast.llm.decontamination import drop_contaminated, with_leaks
 from crashcast.session import literal_rows
-from tests.llm.corpus import ODD_DOCS, Doc, assert_columns_survive, counted, documents, edited, prose, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_DOCS,
+    Doc,
+    assert_columns_survive,
+    counted,
+    documents,
+    edited,
+    prose,
+    with_clashing_columns,
+)
 
 ITEMS = {1: prose(-1, 40, "de"), 2: prose(502, 15), 3: prose(503, 700), 4: prose(504, 5, "ru"), 5: "on the"}
 BENCHMARK = [*ITEMS.items(), (6, None), (7, ""), (8, ITEMS[2]), (2, ITEMS[2]), (None, prose(509, 30))]

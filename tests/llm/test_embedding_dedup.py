@@ -29,7 +29,9 @@ def by_all_pairs(rows: list[tuple]) -> Counter:
         return np.array(vector) / math.hypot(*vector) if usable else None
 
     units = [(at, unit) for at, (_, vector) in enumerate(rows) if (unit := direction(vector)) is not None]
-    links = [(a, b) for a, one in units for b, other in units if a < b and len(one) == len(other) and one @ other >= 0.95]
+    links = [
+        (a, b) for a, one in units for b, other in units if a < b and len(one) == len(other) and one @ other >= 0.95
+    ]
     degree, expected = Counter(end for link in links for end in link), Counter()
     for group in groups_of(range(len(rows)), links):
         smallest = min((rows[at][0] for at in group if rows[at][0] is not None), default=None)
@@ -54,7 +56,9 @@ def _awkward_rows() -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    "shape", [ForestShape(leaf_points=32), ForestShape(leaf_points=128, tile_points=60, sample_points=60)], ids=["leaves", "tiles"]
+    "shape",
+    [ForestShape(leaf_points=32), ForestShape(leaf_points=128, tile_points=60, sample_points=60)],
+    ids=["leaves", "tiles"],
 )
 def test_links_and_groups_are_those_of_all_pairs(spark, shape):
     rows = _awkward_rows()
@@ -68,7 +72,9 @@ def test_pairs_at_the_very_threshold_share_a_leaf(depth, least_recall):
     random = np.random.default_rng(depth)
     vectors = unit_vectors(random.normal(size=(1000, 64)) + random.normal(size=64) / 2)
     forest = Forest.grow(vectors, ForestShape.trees, depth, 0.95, seed=0)
-    own, others = (set(zip(*map(np.ndarray.tolist, forest.leaves(side)))) for side in (vectors, _at_cosine(vectors, 0.95, random)))
+    own, others = (
+        set(zip(*map(np.ndarray.tolist, forest.leaves(side)))) for side in (vectors, _at_cosine(vectors, 0.95, random))
+    )
     assert len({row for row, _ in own & others}) >= least_recall * len(vectors)
     assert max(Counter(leaf for _, leaf in own).values()) < 60
 

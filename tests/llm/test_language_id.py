@@ -21,7 +21,11 @@ from tests.llm.corpus import (
 )
 
 # One language has far more labelled text than the others.
-LABELLED = [Doc(number, prose(number, 80, lang), lang) for lang, count in zip(SYLLABLES, (300, 10, 10)) for number in range(count)]
+LABELLED = [
+    Doc(number, prose(number, 80, lang), lang)
+    for lang, count in zip(SYLLABLES, (300, 10, 10))
+    for number in range(count)
+]
 WITHOUT_LETTERS = [doc for doc in ODD_DOCS if not any(map(str.isalpha, doc.text or ""))]
 
 
@@ -41,10 +45,12 @@ def profiles(spark):
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.text("abé", max_size=40), min_size=1, max_size=3), st.lists(st.text("abcé", max_size=30), max_size=6))
+@given(
+    st.lists(st.text("abé", max_size=40), min_size=1, max_size=3), st.lists(st.text("abcé", max_size=30), max_size=6)
+)
 def test_the_automata_count_longest_matches(samples, passages):
-    texts = texts_of(*passages)
-    counts = Automata([suffix_automaton(sample.encode()) for sample in samples]).count_phrases(texts.data, texts.offsets)
+    texts, automata = texts_of(*passages), Automata([suffix_automaton(sample.encode()) for sample in samples])
+    counts = automata.count_phrases(texts.data, texts.offsets)
     assert counts.tolist() == [[_phrases(passage, sample.encode()) for passage in texts] for sample in samples]
 
 

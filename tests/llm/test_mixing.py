@@ -51,7 +51,8 @@ def test_pivoting_keeps_the_total_and_every_chance():
 
 
 def test_every_row_is_planned_with_its_size(plan):
-    assert Counter((row.doc_id, row.source, row.size) for row in plan) == Counter((d.doc_id, d.source, _size(d)) for d in DOCS)
+    expected = Counter((doc.doc_id, doc.source, _size(doc)) for doc in DOCS)
+    assert Counter((row.doc_id, row.source, row.size) for row in plan) == expected
     assert all(0 <= row.copies <= 2 and (row.size or not row.copies) for row in plan)
 
 
@@ -66,7 +67,8 @@ def test_each_source_gets_its_target_to_within_half_a_document(plan):
     for source, rows in by_source.items():
         assert {row.source_size for row in rows} == {sizes[source]}
         assert rows[0].target == pytest.approx(targets[source])
-        assert abs(sum(row.size * row.copies for row in rows) - targets[source]) <= max(row.size for row in rows) / 2 + 1e-6
+        taken = sum(row.size * row.copies for row in rows)
+        assert abs(taken - targets[source]) <= max(row.size for row in rows) / 2 + 1e-6
         assert all(abs(row.copies - targets[source] / sizes[source]) < 1 for row in rows if row.size)
 
 

@@ -38,11 +38,14 @@ def network():
 
 def test_the_probabilities_of_all_units_in_a_gap_sum_to_one_and_depend_on_both_sides(network):
     def in_gap(left: int, right: int) -> np.ndarray:
-        sequence = np.array([EDGE, EDGE, *(unit for masked in range(UNITS) for unit in (left, masked, right, EDGE, EDGE))])
+        sequence = np.array(
+            [EDGE, EDGE, *(unit for masked in range(UNITS) for unit in (left, masked, right, EDGE, EDGE))]
+        )
         return np.exp(network.log_probabilities(sequence)[3::5])
 
     assert in_gap(1, 2).sum() == pytest.approx(1, abs=1e-4)
-    assert not np.allclose(in_gap(1, 2), in_gap(9, 2), rtol=0.01) and not np.allclose(in_gap(1, 2), in_gap(1, 9), rtol=0.01)
+    assert not np.allclose(in_gap(1, 2), in_gap(9, 2), rtol=0.01)
+    assert not np.allclose(in_gap(1, 2), in_gap(1, 9), rtol=0.01)
 
 
 def test_the_gradient_is_the_slope_of_the_loss(network):
@@ -51,7 +54,9 @@ def test_the_gradient_is_the_slope_of_the_loss(network):
     gradient = network.gradient(sequence, next(batches_of(sequence)))
     for _ in range(5):
         nudge = generator.normal(0, 1e-4, len(gradient))
-        above, below = (WindowNetwork(network.parameters + step).log_probabilities(sequence) for step in (nudge, -nudge))
+        above, below = (
+            WindowNetwork(network.parameters + step).log_probabilities(sequence) for step in (nudge, -nudge)
+        )
         assert (below - above).sum() / 2 == pytest.approx(gradient @ nudge, abs=2e-5)
 
 
@@ -70,8 +75,8 @@ def test_every_row_is_scored_over_its_whole_text(spark, model):
     assert [by_id[doc_id][1:] for doc_id in (9001, 9002, 9003)] == [(0, 0.0, None)] * 3
     assert by_id[9012].n_tokens == 60_000
     assert [row.log_likelihood for row in rows if row.doc_id == 9008] == pytest.approx([by_id[9008].log_likelihood] * 3)
-    for row in rows:
-        assert not row.n_tokens or 1 < row.pseudo_perplexity == pytest.approx(math.exp(-row.log_likelihood / row.n_tokens))
+    for row in filter(lambda row: row.n_tokens, rows):
+        assert 1 < row.pseudo_perplexity == pytest.approx(math.exp(-row.log_likelihood / row.n_tokens))
 
 
 def test_counts_beyond_the_table_are_joined_in_exactly(spark):

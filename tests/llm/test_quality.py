@@ -8,7 +8,16 @@ import pytest
 from crashcast.llm.quality import train_quality_classifier, with_quality
 from crashcast.llm.subword_model import bags_of, class_one_probability
 from crashcast.session import literal_rows
-from tests.llm.corpus import ODD_DOCS, Doc, assert_columns_survive, counted, documents, prose, texts_of, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_DOCS,
+    Doc,
+    assert_columns_survive,
+    counted,
+    documents,
+    prose,
+    texts_of,
+    with_clashing_columns,
+)
 
 
 def _text(number: int) -> str:
@@ -25,7 +34,9 @@ ODD_LABELS = [(None, 1), (1, 1), (1, None), (2, 7), (9001, 1), (9008, 1), (9008,
 
 def _train(spark, docs: list[Doc], labels: list[tuple], partitions: int = 2):
     marks = with_clashing_columns(literal_rows(spark, labels, "doc_id BIGINT, quality INT"))
-    return train_quality_classifier(with_clashing_columns(documents(spark, docs, partitions)), marks, sample_documents=300)
+    return train_quality_classifier(
+        with_clashing_columns(documents(spark, docs, partitions)), marks, sample_documents=300
+    )
 
 
 @pytest.fixture(scope="module")

@@ -29,10 +29,14 @@ def _signed(bits: int) -> int:
 
 
 def _groups(prints: set[int], max_distance: int) -> set[frozenset]:
-    return groups_of(prints, (pair for pair in combinations(prints, 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= max_distance))
+    return groups_of(
+        prints, (pair for pair in combinations(prints, 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= max_distance)
+    )
 
 
-@pytest.mark.parametrize("text", ["", "One", "Ä b", "a B\tc", "a b c d", "a b\x1cc d e f f f f", prose(1, 300), "x " * 70_000])
+@pytest.mark.parametrize(
+    "text", ["", "One", "Ä b", "a B\tc", "a b c d", "a b\x1cc d e f f f f", prose(1, 300), "x " * 70_000]
+)
 def test_a_fingerprint_bit_is_set_in_over_half_of_the_shingles(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text))
     shingles = [" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
@@ -50,15 +54,23 @@ def test_packed_points_hold_the_count_of_each_segment(spark, bits):
             assert point >> shift & (2**bits - 1) == 2 ** (value >> shift & (2**bits - 1)).bit_count() - 1
 
 
-@pytest.mark.parametrize(("max_distance", "segment_bits", "cell_points"), [(2, 2, 512), (2, 2, 8), (3, 8, 40), (0, 4, 8)])
+@pytest.mark.parametrize(
+    ("max_distance", "segment_bits", "cell_points"), [(2, 2, 512), (2, 2, 8), (3, 8, 40), (0, 4, 8)]
+)
 def test_the_grid_search_connects_what_all_pairs_would(spark, max_distance, segment_bits, cell_points):
     chance = random.Random(5)
     prints = [chance.getrandbits(64) for _ in range(150)]
     prints += [value ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 4))) for value in prints]
     # These have the same counts in every segment, so only tiles can split their cell.
-    prints += [sum(pair << 2 * place for place, pair in enumerate(pairs)) for pairs in product((1, 2), repeat=7) if chance.random() < 0.2]
+    prints += [
+        sum(pair << 2 * place for place, pair in enumerate(pairs))
+        for pairs in product((1, 2), repeat=7)
+        if chance.random() < 0.2
+    ]
     prints = set(map(_signed, prints))
-    edges = close_fingerprints(literal_rows(spark, zip(prints), "fingerprint BIGINT"), max_distance, segment_bits, cell_points)
+    edges = close_fingerprints(
+        literal_rows(spark, zip(prints), "fingerprint BIGINT"), max_distance, segment_bits, cell_points
+    )
     assert groups_of(prints, rows_of(edges)) == _groups(prints, max_distance)
 
 

@@ -11,7 +11,16 @@ from hypothesis import strategies as st
 
 from crashcast.llm.suffix_dedup import with_repeats_removed
 from crashcast.llm.suffix_sort import Anchoring, multikey_quicksort, tokens_of
-from tests.llm.corpus import ODD_DOCS, Doc, assert_columns_survive, documents, edited, prose, texts_of, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_DOCS,
+    Doc,
+    assert_columns_survive,
+    documents,
+    edited,
+    prose,
+    texts_of,
+    with_clashing_columns,
+)
 
 
 def by_all_windows(texts: list[str | None], length: int) -> list[tuple[tuple, bytes]]:
@@ -65,7 +74,10 @@ def test_every_window_lies_in_one_piece_and_equal_windows_are_anchored_alike(str
 def test_copies_shared_passages_and_loops_are_removed_to_the_byte(spark, bucket_pieces):
     passage, line = prose(1, 70, "de"), prose(2, 80)
     docs = [
-        *(Doc(number, f"{prose(number, 30)}{passage[number % 9 :]}{prose(-number, 9, 'ru')}") for number in range(10, 60)),
+        *(
+            Doc(number, f"{prose(number, 30)}{passage[number % 9 :]}{prose(-number, 9, 'ru')}")
+            for number in range(10, 60)
+        ),
         *(Doc(number, f"{number}<{line[:150]}>{prose(number, 40)}") for number in range(60, 90)),
         *(Doc(length, f"{side}{prose(length, 80)[:length]}{side}") for length in (199, 200, 201) for side in "[]"),
         Doc(300, prose(300, 500)),

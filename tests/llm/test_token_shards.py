@@ -60,7 +60,8 @@ def test_long_texts_get_the_ids_that_they_would_get_in_one_piece(tokenizer):
     ranks = {token: rank for rank, token in enumerate(tokenizer.vocabulary)}
     whole = tiktoken.Encoding("whole", pat_str=tokenizer.pattern, mergeable_ranks=ranks, special_tokens={})
     encode = tokenizer.encoder()
-    assert np.frombuffer(encode(text), tokenizer.dtype).tolist() == [*whole.encode_ordinary(text), tokenizer.end_of_text]
+    ids = np.frombuffer(encode(text), tokenizer.dtype)
+    assert ids.tolist() == [*whole.encode_ordinary(text), tokenizer.end_of_text]
     endless = "a" * 40_000 + " " * 40_000
     assert tokenizer.decode(np.frombuffer(encode(endless), tokenizer.dtype)[:-1]) == endless.encode()
 

@@ -12,7 +12,10 @@ from tests.llm.corpus import texts_of
 def _words(*strings: str, keep_signs: bool = False) -> list[list[str]]:
     words = Words.of(texts_of(*strings), keep_signs)
     spans = [slice(start, end) for start, end in zip(words.starts, words.ends)]
-    return [[" ".join(strings)[span] for span in spans[first:after]] for first, after in zip(words.offsets, words.offsets[1:])]
+    return [
+        [" ".join(strings)[span] for span in spans[first:after]]
+        for first, after in zip(words.offsets, words.offsets[1:])
+    ]
 
 
 @settings(database=None, deadline=None)
