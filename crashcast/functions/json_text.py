@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 _NO_LIMITS = dict.fromkeys(["maxStringLen", "maxNumLen"], str(2**31 - 1))
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_NO_LIMITS}
+_ANY_DEPTH = _OPTIONS | {"maxNestingDepth": str(2**31 - 1)}
 # A value that no text can know, and so cannot supply in the place where it is expected.
 _END = uuid.uuid4().hex
 # A shorter text cannot reach the parser's limits.
@@ -52,7 +53,7 @@ def _is_well_formed(text: Column) -> Column:
 
     def skips(*parts: Column) -> Column:
         wrapped = F.concat(F.lit('{"skipped":'), *parts, F.lit(f',"end":"{_END}"}}'))
-        return F.from_json(wrapped, "end STRING", _OPTIONS | {"maxNestingDepth": str(2**31 - 1)})["end"].eqNullSafe(_END)
+        return F.from_json(wrapped, "end STRING", _ANY_DEPTH)["end"].eqNullSafe(_END)
 
     shortened = F.regexp_replace(text, f'{_LONG_STRING}|"({_STRING_CONTENT})"', '"$1"')
     is_one_value = _bind(shortened, lambda short: skips(short) & skips(F.lit("["), short, F.lit("]")))
@@ -179,7 +180,8 @@ def json_elements_with_members(array_text: Column, keys: Sequence[str]) -> Colum
 
     def by_tokens(element: Column) -> Column:
         def texts(parts: Column) -> Column:
-            return F.transform(F.lit(list(keys)).cast("array<string>"), lambda key: _plain_text(_last_value(parts, key)))
+            names = F.lit(list(keys)).cast("array<string>")
+            return F.transform(names, lambda key: _plain_text(_last_value(parts, key)))
 
         def named(values: Column) -> Column:
             return F.struct(*[values[index].alias(key) for index, key in enumerate(keys)])

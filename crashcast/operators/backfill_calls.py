@@ -76,14 +76,15 @@ def outcomes(calls: DataFrame, slices: DataFrame) -> DataFrame:
     """
     by_day = Window.partitionBy("table_name").orderBy("slice_date")
     gap_end = F.coalesce(F.date_sub(F.lead("slice_date").over(by_day), 1), "slice_date")
-    counted = slices.select("table_name", "slice_date", gap_end.alias("until"), F.count("*").over(by_day).alias("so_far"))
+    counted = slices.withColumns({"until": gap_end, "so_far": F.count("*").over(by_day)})
     calendar = counted.select("table_name", F.explode(day_range(F.col("slice_date"), F.col("until"))), "so_far")
     newest = slices.groupBy("table_name").agg(F.max("slice_date").alias("newest"))
     totals = {"days_loaded": F.count("*"), "rows_loaded": F.sum("accepted"), "rows_rejected": F.sum("rejected")}
     loads = slices.groupBy("backfill_id").agg(*[total.alias(name) for name, total in totals.items()])
 
     # Each of these has at most one row per table and calendar day.
-    rows = _checked(calls).join(F.broadcast(newest), "table_name", "left").join(F.broadcast(loads), "backfill_id", "left")
+    rows = _checked(calls).join(F.broadcast(newest), "table_name", "left")
+    rows = rows.join(F.broadcast(loads), "backfill_id", "left")
     for count, day in {"before": F.date_sub("start_day", 1), "through": F.col("end_day")}.items():
         running = F.broadcast(calendar.toDF("table_name", "day", count))
         rows = rows.withColumn("day", F.least(day, "newest")).join(running, ["table_name", "day"], "left")

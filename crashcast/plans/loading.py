@@ -86,7 +86,9 @@ def upsert_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def add_feed_columns(spark: SparkSession, data_dir: str, table: str = "crashes", columns: str = NEW_COLUMNS) -> DataFrame:
+def add_feed_columns(
+    spark: SparkSession, data_dir: str, table: str = "crashes", columns: str = NEW_COLUMNS
+) -> DataFrame:
     """A table after it is widened by keys of its feed, which are filled in from the pages already received.
 
     Every row with an id takes the values of that id's last valid record. No row is added and no old value changes.

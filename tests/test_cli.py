@@ -49,7 +49,8 @@ def test_a_warehouse_from_creation_to_forecast(warehouse, run, result, tmp_path,
     (published,) = warehouse.predictions().read().collect()
     assert sorted(result("score 2025-05-03 2030-1-1 --run-date 2025-08-01"))[0] == published
     assert not result("score 2025-05-03 --run-date 2025-08-02")
-    assert [row[1:3] for row in sorted(result("review --run-date 2025-08-01"))] == [(False, 1), (False, 2), (True, None)]
+    reviewed = sorted(result("review --run-date 2025-08-01"))
+    assert [row[1:3] for row in reviewed] == [(False, 1), (False, 2), (True, None)]
     run("compact crashes")
     assert warehouse.table("current_crashes").read().count() == 2
 
@@ -116,11 +117,15 @@ def test_missed_training_runs_are_made_up_for_per_zip_code(spark, warehouse, res
 
 def test_a_queue_fills_the_tables_that_are_then_widened_trained_on_and_served(warehouse, run, result, tmp_path):
     days = ["2025-05-01", "2025-05-02"]
-    add_file(tmp_path, "feed_responses", [page("crashes", on, [record(1, on, zip_code="001", cars="2")]) for on in days])
+    add_file(
+        tmp_path, "feed_responses", [page("crashes", on, [record(1, on, zip_code="001", cars="2")]) for on in days]
+    )
     call = {"backfill_id": 1, "table_name": "crashes", "start_date": "2025-4-1", "end_date": days[1], "dryrun": False}
     add_file(tmp_path, "backfill_requests", [call])
     add_file(tmp_path, "score_requests", [request(1, '{"feature_1":"2025-05-03"}')])
-    pages, calls, requests = (table_path(str(tmp_path), name) for name in ("feed_responses", "backfill_requests", "score_requests"))
+    pages, calls, requests = (
+        table_path(str(tmp_path), name) for name in ("feed_responses", "backfill_requests", "score_requests")
+    )
 
     run("init")
     assert result(f"run-queue {calls} --since {days[0]} --pages {pages}") == [(1, "run", 2, 0, 30, 2, 0)]

@@ -94,11 +94,14 @@ def test_a_stopped_queue_resumes_with_the_report_of_a_clean_run(spark, warehouse
         backfill_queue.run_queue(warehouse, source, *tables)
     report = backfill_queue.run_queue(warehouse, source, *tables)
     assert [row[1:] for row in sorted(report.collect())] == list(calls.values())
-    assert (ids(warehouse), blamed(warehouse), warehouse.table("person").read().count()) == (APPENDED, ["collision_id"], 1)
+    assert (ids(warehouse), blamed(warehouse)) == (APPENDED, ["collision_id"])
+    assert warehouse.table("person").read().count() == 1
 
 
 def test_a_widened_table_is_filled_from_old_pages_and_by_later_loads(spark, warehouse, source):
-    sent = [record(101, FIRST, cars="1"), record(101, FIRST, cars=2), record(101, FIRST, cars="many"), record(102, FIRST)]
+    sent = [
+        record(101, FIRST, cars="1"), record(101, FIRST, cars=2), record(101, FIRST, cars="many"), record(102, FIRST)
+    ]
     earlier = page("crashes", FIRST, [record(n, FIRST, cars="7") for n in (100, 102)], fetched="2025-05-02T00:00")
     pages = frame(spark, "feed_responses", [page("crashes", FIRST, sent), earlier])
     with stopped_at_write("crashes"):

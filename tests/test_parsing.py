@@ -71,7 +71,9 @@ BEYOND_THE_PARSER = {
 def test_the_parsers_limits_cost_no_page_record_or_request(spark, member):
     records = [f'{{"id":1,{member},"\\u0069d":"2","name":"a\\"b"}}', '{"name":1.50,"id":null}', '{"id":"x"}', "null"]
     body = f"[{' , '.join(records)}]"
-    spoilt = [body[:-1], f"{body},[]", f'{body},"a":[]', f"{body}]", body.replace("null", "nul"), body.replace("kk", "\t")]
+    spoilt = [
+        body[:-1], f"{body},[]", f'{body},"a":[]', f"{body}]", body.replace("null", "nul"), body.replace("kk", "\t")
+    ]
     assert applied(spark, is_json_array, [body, *spoilt]) == [True, *(text == body for text in spoilt)]
     (elements,) = applied(spark, json_elements, [body])
     assert [text.replace("\\u0069", "i") for text in elements] == [text.replace("\\u0069", "i") for text in records]

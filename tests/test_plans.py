@@ -82,7 +82,8 @@ def test_no_python_no_product_and_no_single_task(spark, sample_dir, query):
 )
 def test_actuals_are_read_only_for_the_range_of_the_forecasts(spark, sample_dir, query, first_day):
     (pushed,) = re.findall(r"PushedFilters: .*crash_date.*", plan_of(query(spark, sample_dir)))
-    assert f"GreaterThanOrEqual(crash_date,{first_day})" in pushed and "LessThanOrEqual(crash_date,2025-06-01)" in pushed
+    assert f"GreaterThanOrEqual(crash_date,{first_day})" in pushed
+    assert "LessThanOrEqual(crash_date,2025-06-01)" in pushed
 
 
 @pytest.mark.parametrize("query", [models.score_dates, models.score_as_of_request, models.retraining_queue])

@@ -96,7 +96,7 @@ def test_many_loads_leave_few_folders_even_if_a_fold_is_stopped(spark, table, mo
     monkeypatch.setattr(stored_table, "FOLD_EVERY", 3)
     for load in range(1, 11):
         if load == 6:
-            with mock.patch.object(StoredTable, "_unstage", side_effect=InterruptedError), pytest.raises(InterruptedError):
+            with mock.patch.object(StoredTable, "_unstage", side_effect=OSError), pytest.raises(OSError):
                 append(load)
             # Spark clears a folder before it overwrites it. This is the state between the two.
             shutil.rmtree(min(Path(table.path).glob("*2025-06*")))

@@ -110,7 +110,9 @@ def test_a_stop_keeps_the_groups_of_days_that_a_backlog_has_committed(warehouse,
 
     monkeypatch.setattr(ingest, "DAYS_PER_COMMIT", 2)
     add_file(tmp_path, "person", [])
-    add_file(tmp_path, "feed_responses", [page("person", f"2025-07-0{n}", [record(n, "2025-07-01")]) for n in (1, 2, 3)])
+    add_file(
+        tmp_path, "feed_responses", [page("person", f"2025-07-0{n}", [record(n, "2025-07-01")]) for n in (1, 2, 3)]
+    )
     with mock.patch.object(feed, "staged", wraps=feed.staged, side_effect=staged_only_once) as staged:
         with pytest.raises(Exception, match="stopped on purpose"):
             catch_up(warehouse, tmp_path, ingest.PERSON_TABLE)
