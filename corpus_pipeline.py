@@ -10,6 +10,7 @@ repeated rows and empty tables pass through every stage, as the operators that t
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,12 +62,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Apply the stages to the table documents. Each result is written as Parquet and read again by the next."""
-    *filters, (_, write) = STAGES
+    functions = [function for _, function in STAGES]
+    if folder:
+        functions[-1] = partial(functions[-1], folder=folder)
     with scratch_space(spark):
         docs = read_corpus_table(spark, sf_dir, "documents")
-        for _, function in filters:
+        for function in functions[:-1]:
             docs = stage(function(spark, docs, sf_dir))
-        return write(spark, docs, sf_dir, folder)
+        return functions[-1](spark, docs, sf_dir)
 
 
 def main() -> None:
