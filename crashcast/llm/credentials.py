@@ -168,8 +168,11 @@ def _find_parts(texts: Texts) -> dict[str, list[list[tuple]]]:
         for row in pc.indices_nonzero(pc.match_substring_regex(array, detector.pattern)).to_pylist():
             matching[row].append(number)
     parts = [[]] * len(texts)
+    # Identifiers and endpoints alone, as in any text with a link, can never become findings.
+    telling = {number for number, detector in enumerate(DETECTORS) if detector.strong or detector.role == SECRET}
     for row, numbers in matching.items():
-        parts[row] = list(_parts(array[row].as_py().decode(errors="replace"), numbers))
+        if not telling.isdisjoint(numbers):
+            parts[row] = list(_parts(array[row].as_py().decode(errors="replace"), numbers))
     return {"parts": parts}
 
 
