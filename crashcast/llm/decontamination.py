@@ -27,8 +27,8 @@ from crashcast.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A benchmark is sent to the tasks in blocks of about so many words. Their index takes up to 64 bytes for each.
-BLOCK_WORDS = 1_000_000
+# A benchmark is sent to the tasks in blocks of about so many words. Their index takes up to 26 bytes for each.
+BLOCK_WORDS = 2_000_000
 SECTION_WORDS = 128
 
 _COUNTER_BITS = 16

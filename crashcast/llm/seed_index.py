@@ -51,11 +51,13 @@ class SeedIndex:
         is_seed = (bits >= RARE_BITS) & (crowding == 0)
         is_seed[np.lexsort((-bits, crowding, section))[place < RAREST_SEEDS]] = True
         seeds = np.flatnonzero(is_seed)[np.argsort(grams[is_seed])]
-        self._grams, self._section, self._place = grams[seeds], section[seeds], place[seeds]
+        self._grams = grams[seeds]
+        self._section, self._place = section[seeds].astype(np.int32), place[seeds].astype(np.int16)
         # Most n-grams of a corpus are turned away by their leading bits, without a search.
         self._shift = 64 - (len(seeds).bit_length() + 4)
-        self._possible = np.zeros(2 ** (64 - self._shift), bool)
-        self._possible[self._grams >> self._shift] = True
+        possible = np.zeros(2 ** (64 - self._shift), bool)
+        possible[self._grams >> self._shift] = True
+        self._possible = np.packbits(possible, bitorder="little")
 
     def candidates(self, words: np.ndarray, offsets: np.ndarray) -> Candidates:
         """The passages around all seeds in the texts into which `offsets` parts `words`.
@@ -64,7 +66,8 @@ class SeedIndex:
         That has half the section's length to spare on either side, for words that were inserted.
         """
         grams = gram_hashes(words, self._seed_words)
-        probes = np.flatnonzero(self._possible[grams >> self._shift])
+        leading = (grams >> self._shift).view(np.int64)
+        probes = np.flatnonzero(self._possible.take(leading >> 3) >> (leading & 7) & 1)
         first, after = (np.searchsorted(self._grams, grams[probes], side) for side in ("left", "right"))
         probe, nth = unroll(after - first)
         seed, found_at = first[probe] + nth, probes[probe]
