@@ -28,7 +28,7 @@ def _signed(bits: int) -> int:
     return (bits + 2**63) % 2**64 - 2**63
 
 
-def _groups(prints: set[int], max_distance: int) -> set[frozenset]:
+def groups_by_all_pairs(prints: set[int], max_distance: int) -> set[frozenset]:
     return groups_of(
         prints, (pair for pair in combinations(prints, 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= max_distance)
     )
@@ -71,12 +71,12 @@ def test_the_grid_search_connects_what_all_pairs_would(spark, max_distance, segm
     edges = close_fingerprints(
         literal_rows(spark, zip(prints), "fingerprint BIGINT"), max_distance, segment_bits, cell_points
     )
-    assert groups_of(prints, rows_of(edges)) == _groups(prints, max_distance)
+    assert groups_of(prints, rows_of(edges)) == groups_by_all_pairs(prints, max_distance)
 
 
 def test_documents_get_the_smallest_id_of_their_group(spark):
     prints = [fingerprint((doc.text or "").encode()) for doc in DOCS]
-    groups = _groups(set(prints), 2)
+    groups = groups_by_all_pairs(set(prints), 2)
     assert max(map(len, groups)) > 3
     expected = Counter()
     for group in groups:
@@ -90,7 +90,7 @@ def test_documents_get_the_smallest_id_of_their_group(spark):
 def test_one_row_of_each_group_stays(spark):
     kept = drop_near_copies(with_clashing_columns(documents(spark, DOCS)))
     prints = {doc: fingerprint((doc.text or "").encode()) for doc in DOCS}
-    members = [[doc for doc in DOCS if prints[doc] in group] for group in _groups(set(prints.values()), 2)]
+    members = [[doc for doc in DOCS if prints[doc] in group] for group in groups_by_all_pairs(set(prints.values()), 2)]
     assert counted(kept) == Counter(min(group, key=lambda doc: (doc.doc_id is None, doc.doc_id)) for group in members)
     assert_columns_survive(kept)
 
