@@ -26,7 +26,7 @@ from crashcast.llm.arrays import offsets_of, unroll
 from crashcast.llm.rows import releasing_shuffles, repeat_rows, stage
 from crashcast.llm.shard_files import Layout, ShardFolder, shard_name
 from crashcast.llm.texts import Texts, chunks, text_bytes
-from crashcast.llm.tokenizer import Tokenizer
+from crashcast.llm.tokenizer import Encoder, Tokenizer
 from crashcast.session import literal_rows, scratch_space, ship_with_tasks
 from crashcast.sources import folders
 
@@ -36,6 +36,7 @@ SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_SHARD = 8192
 INDEX_SCHEMA = "slot BIGINT, shard BIGINT, byte_offset BIGINT, n_tokens BIGINT, sha256 STRING, doc_ids ARRAY<BIGINT>"
 
+_CHUNK_BYTES = 2**22
 _BLOCK_BITS = 16
 # The stream has so many laps. Copies of a row go to different laps, so that a sequence does not repeat itself.
 _LAPS = 4
@@ -86,20 +87,19 @@ def write_token_shards(
 
 
 def _encode(docs: DataFrame, tokenizer: Tokenizer, key: int) -> DataFrame:
-    """Each document's rank in the stream and its packed ids. Equal rows that lie together are encoded once."""
+    """Each document's rank in the stream and its packed ids. Equal rows within a chunk become one."""
     schema = StructType.fromDDL("rank BIGINT, doc_id BIGINT, ids BINARY, copies BIGINT")
     arrow_schema = to_arrow_schema(schema)
 
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = None
-        for rows, texts in chunks(batches, 2**22):
-            encode = encode or tokenizer.encoder()
-            copies = Counter(zip(rows["rank"].to_pylist(), rows["doc_id"].to_pylist(), texts.strings()))
-            ranks, ids, strings = zip(*copies)
-            yield pa.record_batch([ranks, ids, list(map(encode, strings)), list(copies.values())], arrow_schema)
-
-    plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
-    ranked = plain.withColumn("rank", F.xxhash64(F.lit(str(key)), "doc_id", "text"))
+        for rows, texts in chunks(batches, _CHUNK_BYTES):
+            encode = encode or Encoder(tokenizer)
+            copies = Counter(zip(rows["rank"].to_pylist(), rows["doc_id"].to_pylist(), encode(texts)))
+            yield pa.record_batch([*zip(*copies), list(copies.values())], arrow_schema)
+
+    valid = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8("text").alias("text"))
+    ranked = valid.withColumn("text", text_bytes()).withColumn("rank", F.xxhash64(F.lit(str(key)), "doc_id", "text"))
     length = F.expr(f"octet_length(ids) div {tokenizer.dtype.itemsize}")
     return ranked.mapInArrow(encode_all, schema).withColumn("length", length)
 

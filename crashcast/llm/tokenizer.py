@@ -6,13 +6,15 @@ import base64
 import hashlib
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import tiktoken
 
+from crashcast.llm.arrays import offsets_of
+from crashcast.llm.texts import Texts
 from crashcast.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -22,6 +24,9 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the published byte-level vocabularies split a text before merging its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The bytes with which no white space character of Unicode begins.
+_STARTS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), (0xC2, 0xE1, 0xE2, 0xE3))
+
 # Merging and splitting break down on endless words or gaps, so a text is encoded in parts of this many characters.
 _PART_LENGTH = 2**14
 _UP_TO_LAST_WORD_END = re.compile(r".*\S(?=[ \n])", re.DOTALL)
@@ -32,17 +37,16 @@ class Tokenizer:
     """The bytes of each token id. The id after the last marks the end of a text."""
 
     vocabulary: tuple[bytes, ...]
-    pattern: str = SPLIT_PATTERN
 
     @classmethod
-    def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> Tokenizer:
+    def load(cls, path: str | None = None) -> Tokenizer:
         """Read a tiktoken rank file; by default the one for 50,000 ids in the folder that TOKENIZER_DIR names."""
         if path is None and "TOKENIZER_DIR" not in os.environ:
             raise ValueError("give the path of a vocabulary, or set TOKENIZER_DIR")
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         lines = map(bytes.split, file.read_bytes().splitlines())
         tokens = {int(rank): base64.b64decode(token) for token, rank in lines}
-        return cls(tuple(tokens[rank] for rank in range(len(tokens))), pattern)
+        return cls(tuple(tokens[rank] for rank in range(len(tokens))))
 
     @property
     def end_of_text(self) -> int:
@@ -58,22 +62,49 @@ class Tokenizer:
         """Identifies the vocabulary."""
         return hashlib.sha256(b" ".join(map(base64.b64encode, self.vocabulary))).hexdigest()
 
-    def encoder(self) -> Callable[[str], bytes]:
-        """A function from a text to its packed ids, end of text included. It is slow to build, so keep it."""
-        ranks = {token: rank for rank, token in enumerate(self.vocabulary)}
-        encoding = tiktoken.Encoding("corpus", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={})
-
-        def encode(text: str) -> bytes:
-            ids = [encoding.encode_to_numpy(part, disallowed_special=()) for part in _parts(text)]
-            return np.concatenate([*ids, [self.end_of_text]], dtype=self.dtype, casting="unsafe").tobytes()
-
-        return encode
-
     def decode(self, ids: np.ndarray) -> bytes:
         """The UTF-8 bytes of ids without an end of text."""
         return b"".join(self.vocabulary[one] for one in ids.tolist())
 
 
+class Encoder:
+    """Encodes chunks of texts in a task. It is slow to build, so keep it.
+
+    No token reaches across the space before a word, and most words of a chunk occur in it many times.
+    So the texts are cut at those spaces, and each distinct word is encoded once.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        ranks = {token: rank for rank, token in enumerate(tokenizer.vocabulary)}
+        self._encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._token_bytes = np.array([len(token) for token in tokenizer.vocabulary])
+        self._end = np.array([tokenizer.end_of_text], tokenizer.dtype)
+
+    def __call__(self, texts: Texts) -> list[bytes]:
+        """The packed ids of each text, which must be valid UTF-8, followed by the end-of-text id."""
+        before_word = np.append((texts.data[:-1] == ord(" ")) & _STARTS_WORD.take(texts.data[1:]), False)
+        before_word[texts.offsets - 1] = False
+        cuts = np.flatnonzero(before_word)
+        first_cuts = np.searchsorted(cuts, texts.offsets)
+
+        # Each text starts with a head, perhaps empty, which no space precedes and which is encoded by itself.
+        parts = Texts(texts.data, np.insert(cuts, first_cuts, texts.offsets)).to_arrow()
+        is_head = np.insert(np.zeros(len(cuts), bool), first_cuts[:-1], True)
+        words = parts.filter(~is_head).dictionary_encode()
+        packed = Texts.of(self._each_word(Texts.of(words.dictionary)).take(words.indices))
+        heads, rests = parts.filter(is_head).to_pylist(), Texts(packed.data, packed.offsets[first_cuts])
+        return [b"".join((self._ids(head), rest, self._end)) for head, rest in zip(heads, rests)]
+
+    def _each_word(self, words: Texts) -> pa.Array:
+        ids = self._ids(words.data.tobytes())
+        first_ids = np.searchsorted(offsets_of(self._token_bytes[ids]), words.offsets)
+        return Texts(ids.view(np.uint8), first_ids * ids.itemsize).to_arrow()
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        ids = [self._encoding.encode_to_numpy(part, disallowed_special=()) for part in _parts(text.decode())]
+        return np.concatenate([self._end[:0], *ids]).astype(self._end.dtype)
+
+
 def _parts(text: str) -> Iterator[str]:
     """Cut where a word ends, which no token spans. Only a part without any such place is cut within a word."""
     start = 0

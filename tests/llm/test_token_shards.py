@@ -7,12 +7,14 @@ from pathlib import Path
 import numpy as np
 import pytest
 import tiktoken
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 
 from crashcast.llm.feistel import FeistelPermutation
 from crashcast.llm.shard_files import ShardFolder, shard_name
 from crashcast.llm.token_shards import write_token_shards
-from crashcast.llm.tokenizer import Tokenizer
-from tests.llm.corpus import ODD_DOCS, Doc, documents, prose, with_clashing_columns
+from crashcast.llm.tokenizer import SPLIT_PATTERN, Encoder, Tokenizer
+from tests.llm.corpus import ODD_DOCS, Doc, documents, prose, texts_of, with_clashing_columns
 
 DOCS = [
     *(Doc(number, prose(number, number)) for number in range(60)),
@@ -28,6 +30,13 @@ def tokenizer():
     return Tokenizer.load()
 
 
+@pytest.fixture(scope="module")
+def encoders(tokenizer):
+    ranks = {token: rank for rank, token in enumerate(tokenizer.vocabulary)}
+    whole = tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return Encoder(tokenizer), whole
+
+
 @pytest.fixture(scope="module")
 def written(spark, tokenizer, tmp_path_factory):
     folder = tmp_path_factory.mktemp("with space") / "shards"
@@ -55,15 +64,19 @@ def test_the_permutation_scatters_and_depends_on_the_key():
         FeistelPermutation(5, 0).forward(np.array([5]))
 
 
-def test_long_texts_get_the_ids_that_they_would_get_in_one_piece(tokenizer):
-    text = "  \n\n It's ".join(prose(number, 7, "de") for number in range(2000))
-    ranks = {token: rank for rank, token in enumerate(tokenizer.vocabulary)}
-    whole = tiktoken.Encoding("whole", pat_str=tokenizer.pattern, mergeable_ranks=ranks, special_tokens={})
-    encode = tokenizer.encoder()
-    ids = np.frombuffer(encode(text), tokenizer.dtype)
-    assert ids.tolist() == [*whole.encode_ordinary(text), tokenizer.end_of_text]
+@settings(database=None, deadline=None)
+@given(st.lists(st.text("ab's1.é—    \n\t\x1c\x85\xa0\u2003\u3000", max_size=30), min_size=1, max_size=5))
+@example(["  \n\n It's ".join(prose(number, 7, "de") for number in range(2000))])
+def test_texts_get_the_ids_that_each_would_get_in_one_piece(tokenizer, encoders, strings):
+    encode, whole = encoders
+    ids = [np.frombuffer(packed, tokenizer.dtype).tolist() for packed in encode(texts_of(*strings))]
+    assert ids == [[*whole.encode_ordinary(text), tokenizer.end_of_text] for text in strings]
+
+
+def test_endless_words_and_gaps_come_back_whole(tokenizer, encoders):
     endless = "a" * 40_000 + " " * 40_000
-    assert tokenizer.decode(np.frombuffer(encode(endless), tokenizer.dtype)[:-1]) == endless.encode()
+    (packed,) = encoders[0](texts_of(endless))
+    assert tokenizer.decode(np.frombuffer(packed, tokenizer.dtype)[:-1]) == endless.encode()
 
 
 def test_undoing_the_order_gives_back_every_document(written, tokenizer):
