@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from crashcast.schedule import DayLike, as_day, cutoff_day, load_day
 from crashcast.session import side_by_side
 from crashcast.sources import folders
 from crashcast.sources.feed import PageSource
+from crashcast.sources.stored_table import StoredTable
 from crashcast.sources.tables import FEEDS
 from crashcast.sources.warehouse import Warehouse
 
@@ -25,18 +27,23 @@ def run_day(warehouse: Warehouse, source: PageSource, run_date: DayLike) -> Data
 
     The ledgers know which feeds were loaded, so a second run fetches only one that failed. Each
     later step leaves a mark when it is done. It is safe to repeat if it stops before that. The marks
-    hold only for the crashes that they saw, so a retry that brings more rows trains again.
+    hold only for the crashes that they saw, so a retry that brings more rows withdraws the forecast
+    that was made without them, and trains again.
     """
     spark, cutoff = warehouse.spark, cutoff_day(run_date)
     side_by_side(spark, *[partial(loading.load_lagged_day, warehouse, source, run_date, name, name) for name in FEEDS])
+    progress = warehouse.progress(f"daily_run/{as_day(run_date)}")
+    displaced = StoredTable(spark, f"{progress}/displaced")
     steps = {
+        "withdraw": lambda: _withdraw(warehouse, cutoff, displaced),
         "train": lambda: training.train(warehouse, warehouse.table("crashes").read(), cutoff),
         "publish": lambda: training.publish(warehouse, [cutoff]),
+        "remember": lambda: _remember_displaced(warehouse, cutoff, displaced),
         "merge": lambda: training.merge_published(warehouse, cutoffs=[cutoff]),
     }
     seen = Ledger(warehouse, "crashes").last_change()
     for name, step in steps.items():
-        mark = warehouse.progress(f"daily_run/{as_day(run_date)}/after_load_{seen}/{name}")
+        mark = f"{progress}/after_load_{seen}/{name}"
         if folders.exists(spark, mark):
             log.info("%s for %s is already done", name, run_date)
         else:
@@ -50,6 +57,23 @@ def run_day(warehouse: Warehouse, source: PageSource, run_date: DayLike) -> Data
     return summary.withColumn("forecast", forecast).select(*summary.columns, "forecast.*")
 
 
+def _remember_displaced(warehouse: Warehouse, cutoff: date, displaced: StoredTable) -> None:
+    """Keep the predictions that merging this cutoff's forecast is about to replace."""
+    predictions, published = warehouse.predictions(), warehouse.forecasts().read([cutoff])
+    stored = predictions.read() if predictions.exists() else published.limit(0)
+    displaced.overwrite(stored.join(published, "ds", "left_semi"))
+
+
+def _withdraw(warehouse: Warehouse, cutoff: date, displaced: StoredTable) -> None:
+    """Undo an earlier merge of this cutoff's forecast, unless a later forecast has already taken its place."""
+    if not displaced.exists() or not warehouse.predictions().exists():
+        return
+    predictions, published = warehouse.predictions(), warehouse.forecasts().read([cutoff])
+    if not predictions.read().join(published, ["ds", "yhat"], "left_semi").isEmpty():
+        others = predictions.read().join(published, "ds", "left_anti")
+        predictions.transform(lambda rows: others.unionByName(displaced.read()).select(rows.columns))
+
+
 def failed_feeds(warehouse: Warehouse, run_date: DayLike) -> list[str]:
     """The feeds whose last fetch for this run date failed."""
     return [name for name in FEEDS if load_day(run_date) in Ledger(warehouse, name).failed_days()]

@@ -78,10 +78,11 @@ def test_a_retry_that_brings_older_records_gives_the_row_of_a_clean_run(spark, t
         warehouse = Warehouse(spark, str(tmp_path / name))
         warehouse.table("crashes").overwrite(frame(spark, "crashes", CRASHES))
         warehouse.table("person").create(schema_of("person"))
+        warehouse.predictions().overwrite(frame(spark, "predictions", [{"ds": day("2025-05-21"), "yhat": 9.0}] * 2))
         for status in statuses:
             pages = [page("crashes", "2025-07-26", [record(1, "2025-05-25")], status=status)]
             row = daily.run_day(warehouse, recorded_pages(frame(spark, "feed_responses", pages)), "2025-08-01").first()
-        return row
+        return row, sorted(warehouse.predictions().read().collect())
 
     retried = run("retried", 503, 200)
-    assert retried == run("clean", 200) and retried.ds == day("2025-05-26")
+    assert retried == run("clean", 200) and retried[0].ds == day("2025-05-26")
