@@ -156,8 +156,10 @@ class StoredTable:
         self._prepare(rows)
         self._write(self._arranged(rows, load, in_date_order), self._partitions(load=load))
         if load > BASE_LOAD and load % FOLD_EVERY == 0:
+            # The newest load with rows keeps its folder, which is how `last_load` knows of it.
+            newest = self.last_load()
             for period in self._crowded_periods():
-                self._fold(period, before=load)
+                self._fold(period, before=newest)
 
     def discard(self, load: int) -> None:
         """Take back whatever was appended under this load number."""
@@ -246,6 +248,8 @@ class StoredTable:
         rows = self._staged().where(~F.col(_MARKER)).drop(_MARKER, self._period)
         writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(LOAD)
         writer.parquet(self._folder_of(period), "overwrite")
+        if self._any_partition() is None:
+            self._empty(f"{self._folder_of(period)}/{LOAD}={BASE_LOAD}")
         self._unstage()
 
     def _prepare(self, rows: DataFrame | None) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -28,17 +29,12 @@ class Warehouse:
 
         If it has a ledger, readers see only the loads that are entered there.
         """
-        path = f"{self.root}/tables/{name}"
-
-        def committed() -> int | None:
-            ledger = StoredTable(self.spark, path + LEDGER_SUFFIX)
-            return ledger.last_load() if ledger.exists() else None
-
-        return StoredTable(self.spark, path, day, self.grain, schema, committed)
+        return StoredTable(self.spark, self._path(name), day, self.grain, schema, partial(self._last_entry, name))
 
     def rejects(self, name: str) -> StoredTable:
-        """The feed records that a table refused."""
-        return self.table(f"{name}_rejects", "slice_date", REJECTS_SCHEMA)
+        """The feed records that a table refused. They become visible together with the rows of their load."""
+        path, committed = self._path(f"{name}_rejects"), partial(self._last_entry, name)
+        return StoredTable(self.spark, path, "slice_date", self.grain, REJECTS_SCHEMA, committed)
 
     def predictions(self, keys: Sequence[str] = ()) -> StoredTable:
         """The forecasts that reports read. The citywide ones are too few to partition."""
@@ -60,6 +56,13 @@ class Warehouse:
         """The path at which a job or a stream records how far it has got."""
         return f"{self.root}/progress/{name}"
 
+    def _path(self, table: str) -> str:
+        return f"{self.root}/tables/{table}"
+
+    def _last_entry(self, table: str) -> int | None:
+        ledger = StoredTable(self.spark, self._path(table + LEDGER_SUFFIX))
+        return ledger.last_load() if ledger.exists() else None
+
 
 def _level(keys: Sequence[str]) -> str:
     return "_".join(keys) or "city"

@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from crashcast.jobs import backfill_queue, loading, upkeep
+from crashcast.sources import stored_table
 from crashcast.sources.feed import recorded_pages
 from tests.builders import crash, frame, moment, page, person, record, schema_of
 from tests.stops import stopped_at_write
@@ -70,13 +71,20 @@ def test_a_resumed_load_of_a_live_feed_counts_every_record_once(spark, warehouse
 
     with stopped_at_write("crashes_loads"):
         loading.backfill(warehouse, live, "crashes", FIRST, FIRST)
-    assert ids(warehouse) == [100, 101, 102, 103]
+    assert (ids(warehouse), blamed(warehouse)) == ([100, 101, 102, 103], [])
     loading.backfill(warehouse, live, "crashes", FIRST, FIRST)
     assert (ids(warehouse), blamed(warehouse)) == ([1, 100, 101, 102, 103], ["collision_id"])
     loading.reload_days(warehouse, live, "crashes", FIRST, FIRST)
     assert (ids(warehouse), blamed(warehouse)) == ([1, 100, 102, 103], ["collision_id"])
 
 
+def test_folding_the_table_and_its_ledger_loses_no_load(spark, warehouse, source, monkeypatch):
+    monkeypatch.setattr(stored_table, "FOLD_EVERY", 2)
+    for again in (False, False, True, True):
+        loading.backfill(warehouse, source, "crashes", FIRST, FIRST, again=again)
+    assert (ids(warehouse), blamed(warehouse)) == ([1] * 6 + [100, 101, 102, 103], ["collision_id"] * 3)
+
+
 def test_a_stopped_queue_resumes_with_the_report_of_a_clean_run(spark, warehouse, source):
     warehouse.table("person").create(schema_of("person"))
     early, late = moment("2025-08-01T01:00"), moment("2025-08-01T02:00")

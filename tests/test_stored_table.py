@@ -103,6 +103,8 @@ def test_many_loads_leave_few_folders_even_if_a_fold_is_stopped(spark, table, mo
             assert table.last_load() == 6
         append(load)
         assert len(list(Path(table.path).glob("*2025-06*/load_no=*"))) <= 4 and table.last_load() == load
+    table.append(frame(spark, SCHEMA, []), load=12)
+    assert table.last_load() == 10
     holds(table, ROWS + [(10 + load, JUNE_1, 1) for load in range(1, 11)])
 
 
