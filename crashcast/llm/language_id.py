@@ -88,8 +88,8 @@ def learn_languages(
     if not allowed:
         raise ValueError(f"the sample of each of {languages} languages must have room for {PASSAGE_BYTES + 1} bytes")
 
-    cut = with_text_columns(spread_by(sample, "lang"), _list_passages, "passages ARRAY<BINARY>")
-    passages = cut.select("lang", F.explode("passages").alias("passage")).distinct()
+    cut = with_text_columns(sample, _list_passages, "passages ARRAY<BINARY>")
+    passages = spread_by(cut.select("lang", F.explode("passages").alias("passage")), "lang").distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage"))
     chosen = passages.withColumn("place", place).where(F.col("place") <= allowed)
     built = chosen.groupBy("lang").applyInArrow(_build, "lang STRING, bytes BIGINT, automaton BINARY")
