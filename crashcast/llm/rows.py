@@ -12,8 +12,8 @@ from crashcast.operators.joins import lookup
 from crashcast.operators.partitioning import spread_by
 from crashcast.session import materialize, session_settings
 
-# Up to so many decisions, of some 50 bytes each, are broadcast. More are joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
+# Up to so many decisions, of some 180 bytes each in memory, are broadcast. More are joined by a shuffle.
+BROADCAST_ROWS = 500_000
 
 _COPIES_PER_TASK = 10_000
 _STAGE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 2**24}
