@@ -20,7 +20,7 @@ from crashcast.llm.alignment import MATCH, align, padded_rows
 from crashcast.llm.arrays import as_lists, offsets_of
 from crashcast.llm.rows import digest, stage
 from crashcast.llm.seed_index import Candidates, SeedIndex, sections_of
-from crashcast.llm.texts import Texts, chunks, text_bytes, with_text_columns
+from crashcast.llm.texts import Texts, chunks, plain_texts, text_bytes, with_text_columns
 from crashcast.llm.words import Words
 from crashcast.operators.joins import lookup
 from crashcast.session import ship_with_tasks
@@ -105,7 +105,7 @@ def _word_bits(docs: DataFrame) -> np.ndarray:
             counts += np.bincount(_counters(Words.of(texts).hashes()), minlength=len(counts))
         yield pa.record_batch({"counter": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    partial = docs.select(text_bytes().alias("text")).mapInArrow(count, "counter BIGINT, count BIGINT")
+    partial = plain_texts(docs).mapInArrow(count, "counter BIGINT, count BIGINT")
     totals = partial.groupBy("counter").agg(F.sum("count").alias("count")).toArrow()
     counts = np.full(2**_COUNTER_BITS, 0.5)
     counts[totals["counter"].to_numpy()] += totals["count"].to_numpy()

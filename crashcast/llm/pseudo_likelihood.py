@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from crashcast.llm.arrays import as_lists, run_sums, unroll
 from crashcast.llm.averaging import averaged_descent
 from crashcast.llm.rows import stage
-from crashcast.llm.texts import Texts, chunks, text_bytes, with_text_columns
+from crashcast.llm.texts import Texts, chunks, plain_texts, with_text_columns
 from crashcast.llm.window_network import EDGE, UNITS, WINDOW, RmsProp, WindowNetwork, batches_of
 from crashcast.llm.words import Words
 from crashcast.operators.joins import lookup
@@ -72,7 +72,7 @@ def train_masked_model(docs: DataFrame, seed: int = 0, table_bits: int = TABLE_B
     Each task descends on the texts that it reads, so the weights depend a little on the partitioning.
     Null and empty texts teach nothing, and repeated ones count as often as they occur.
     """
-    texts = docs.select(text_bytes().alias("text"))
+    texts = plain_texts(docs)
     partial_counts = texts.mapInArrow(_count_tokens, "token BIGINT, count BIGINT")
     counts = stage(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
     table, unit_counts = _token_table(counts, table_bits)

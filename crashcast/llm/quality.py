@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crashcast.llm.averaging import averaged_descent
 from crashcast.llm.rows import bounded_sample, stage
 from crashcast.llm.subword_model import SubwordModel, bags_of, class_one_probability
-from crashcast.llm.texts import Texts, chunks, text_bytes, with_text_columns
+from crashcast.llm.texts import Texts, chunks, plain_texts, with_text_columns
 from crashcast.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -53,7 +53,7 @@ def train_quality_classifier(
     marked = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.avg(label).alias("target"))
     present = stage(marked.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
     chosen = F.broadcast(bounded_sample(present, sample_documents))
-    texts = docs.select("doc_id", text_bytes().alias("text")).join(chosen, "doc_id")
+    texts = plain_texts(docs, "doc_id").join(chosen, "doc_id")
     examples = stage(texts.groupBy("doc_id", "target").agg(F.min("text").alias("text")))
 
     tasks = (examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _TASK_BYTES + 1

@@ -8,7 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -20,6 +20,10 @@ ship_with_tasks(__name__)
 # Small enough that arrays with several bytes for each byte of text stay in the processor's caches.
 CHUNK_BYTES = 2**18
 
+# Spark's default of 64 MiB is held several times over by the JVM and by each Python worker.
+BATCH_BYTES = 2**22
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 @dataclass(frozen=True)
 class Texts:
@@ -60,6 +64,18 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("binary"), F.lit(b""))
 
 
+def plain_texts(docs: DataFrame, *columns: str) -> DataFrame:
+    """Some columns and the `text_bytes` of the documents, ready to be read in `chunks`."""
+    _limit_batches(docs.sparkSession)
+    return docs.select(*columns, text_bytes().alias("text"))
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size, unless it was set. It has to stay so, since results are computed later."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def chunk_bounds(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut an array into runs of at most `max_bytes`. A longer text is a run of its own."""
     offsets = Texts.of(texts).offsets
@@ -82,6 +98,7 @@ def with_text_columns(docs: DataFrame, kernel: Kernel, columns: str, max_bytes:
 
     Only the text leaves the JVM. Columns of `docs` that bear one of the new names are replaced.
     """
+    _limit_batches(docs.sparkSession)
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_type(schema))
 

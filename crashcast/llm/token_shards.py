@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from crashcast.llm.arrays import offsets_of, unroll
 from crashcast.llm.rows import releasing_shuffles, repeat_rows, stage
 from crashcast.llm.shard_files import Layout, ShardFolder, shard_name
-from crashcast.llm.texts import Texts, chunks, text_bytes
+from crashcast.llm.texts import Texts, chunks, plain_texts
 from crashcast.llm.tokenizer import Encoder, Tokenizer
 from crashcast.session import literal_rows, scratch_space, ship_with_tasks
 from crashcast.sources import folders
@@ -36,7 +36,7 @@ SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_SHARD = 8192
 INDEX_SCHEMA = "slot BIGINT, shard BIGINT, byte_offset BIGINT, n_tokens BIGINT, sha256 STRING, doc_ids ARRAY<BIGINT>"
 
-_CHUNK_BYTES = 2**22
+_CHUNK_BYTES = 2**23
 _BLOCK_BITS = 16
 # The stream has so many laps. Copies of a row go to different laps, so that a sequence does not repeat itself.
 _LAPS = 4
@@ -99,7 +99,7 @@ def _encode(docs: DataFrame, tokenizer: Tokenizer, key: int) -> DataFrame:
             yield pa.record_batch([*zip(*copies), list(copies.values())], arrow_schema)
 
     valid = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8("text").alias("text"))
-    ranked = valid.withColumn("text", text_bytes()).withColumn("rank", F.xxhash64(F.lit(str(key)), "doc_id", "text"))
+    ranked = plain_texts(valid, "doc_id").withColumn("rank", F.xxhash64(F.lit(str(key)), "doc_id", "text"))
     length = F.expr(f"octet_length(ids) div {tokenizer.dtype.itemsize}")
     return ranked.mapInArrow(encode_all, schema).withColumn("length", length)
 
