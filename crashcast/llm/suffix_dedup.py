@@ -20,13 +20,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashcast.llm.arrays import as_lists, offsets_of, owners, unroll
 from crashcast.llm.rows import digest, stage
-from crashcast.llm.suffix_sort import TOKEN_BYTES, Anchoring, most_in_common, multikey_quicksort, tokens_of
-from crashcast.llm.texts import Texts, chunks, text_bytes, with_fields
+from crashcast.llm.suffix_sort import TOKEN_BYTES, Anchoring, Pieces, most_in_common, multikey_quicksort, tokens_of
+from crashcast.llm.texts import Texts, chunks, plain_texts, text_bytes, with_fields
 from crashcast.operators.joins import lookup
 from crashcast.session import ship_with_tasks
 
@@ -51,7 +51,7 @@ def with_repeats_removed(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_pie
     if min_bytes < 2 * TOKEN_BYTES:
         raise ValueError(f"min_bytes must be at least {2 * TOKEN_BYTES}")
     anchoring = Anchoring(min_bytes)
-    texts = docs.select(text_bytes().alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    texts = plain_texts(docs).withColumn("text_hash", F.xxhash64("text"))
     pieces = stage(_pieces(texts, stage(_shared_leads(texts, anchoring)), anchoring))
     spans = stage(_repeated_spans(pieces, anchoring, bucket_pieces))
 
@@ -69,17 +69,20 @@ def _shared_leads(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
             tokens = tokens_of(chunk.data)
             pieces = anchoring.pieces(chunk, tokens)
             leads = anchoring.lead_hashes(tokens, pieces.anchor)
-            _, firsts, lead_no, counts = np.unique(leads, return_index=True, return_inverse=True, return_counts=True)
+            _, lead_no, counts = np.unique(leads, return_inverse=True, return_counts=True)
             _, sent = np.unique(lead_no * len(chunk) + pieces.text, return_index=True)
-            columns = {"lead": leads[sent], "text_hash": rows["text_hash"].take(pieces.text[sent])}
-            marks = {"shared": counts[lead_no[sent]] > 1, "first": firsts[lead_no[sent]] == sent}
-            yield pa.record_batch(columns | marks)
+            columns = [leads[sent], rows["text_hash"].take(pieces.text[sent]), counts[lead_no[sent]] > 1]
+            yield pa.record_batch(columns, ["lead", "text_hash", "shared"])
 
-    leads = texts.mapInArrow(list_leads, "lead BIGINT, text_hash BIGINT, shared BOOLEAN, first BOOLEAN")
-    # Only a lead's first row in each chunk has to meet the others, so a frequent lead crowds no task.
-    meeting = Window.partitionBy(F.when(F.col("first"), F.col("lead")).otherwise(F.xxhash64("lead", "text_hash")))
-    shared = leads.withColumn("shared", F.col("shared") | (F.count("*").over(meeting) > 1)).where("shared")
-    return shared.groupBy("text_hash").agg(F.collect_set("lead").alias("leads"))
+    # A frequent lead is seen to be shared within each chunk, and so stays out of the join.
+    leads = stage(texts.mapInArrow(list_leads, "lead BIGINT, text_hash BIGINT, shared BOOLEAN"))
+    elsewhere = lookup(leads.where(~F.col("shared")), _seen_twice(leads, "lead"), ["lead"], "left_semi")
+    return leads.where("shared").union(elsewhere).groupBy("text_hash").agg(F.collect_set("lead").alias("leads"))
+
+
+def _seen_twice(rows: DataFrame, column: str) -> DataFrame:
+    """The values that several rows have. Tasks count their own rows first, so a hot value crowds none of them."""
+    return rows.groupBy(column).count().where(F.col("count") > 1).select(column)
 
 
 def _pieces(texts: DataFrame, shared_leads: DataFrame, anchoring: Anchoring) -> DataFrame:
@@ -90,14 +93,10 @@ def _pieces(texts: DataFrame, shared_leads: DataFrame, anchoring: Anchoring) ->
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, chunk in chunks(batches):
-            tokens, data = tokens_of(chunk.data), chunk.data.tobytes()
+            tokens = tokens_of(chunk.data)
             pieces = anchoring.pieces(chunk, tokens)
             wanted = np.isin(anchoring.lead_hashes(tokens, pieces.anchor), rows["leads"].flatten().to_numpy())
-            keys, origins = rows["key"].to_pylist(), chunk.offsets.tolist()
-            places = defaultdict(list)
-            for text, start, anchor, end in zip(*(column[wanted].tolist() for column in pieces)):
-                places[keys[text], data[start:anchor], data[anchor:end]].append(start - origins[text])
-            if places:
+            if places := _places(chunk, rows["key"].to_pylist(), Pieces(*(column[wanted] for column in pieces))):
                 starts = places.values()
                 columns = [*map(pa.array, zip(*places)), pa.array(map(set, starts)), pa.array(map(len, starts))]
                 yield pa.record_batch(columns, ["key", "before", "suffix", "starts", "count"])
@@ -106,6 +105,21 @@ def _pieces(texts: DataFrame, shared_leads: DataFrame, anchoring: Anchoring) ->
     return marked.mapInArrow(cut, "key BINARY, before BINARY, suffix BINARY, starts ARRAY<BIGINT>, count BIGINT")
 
 
+def _places(texts: Texts, keys: list[bytes], pieces: Pieces) -> dict[tuple[bytes, bytes, bytes], list[int]]:
+    """Where each distinct piece of each distinct text starts.
+
+    Equal pieces are removed whole. One that its two neighbours cover is therefore left out, and so
+    a text that repeats one word, or one letter, lists no more places than any other.
+    """
+    data, origins, places = texts.data.tobytes(), texts.offsets.tolist(), defaultdict(list)
+    for text, start, anchor, end in zip(*map(memoryview, pieces)):
+        known, place = places[keys[text], data[start:anchor], data[anchor:end]], start - origins[text]
+        if len(known) > 1 and known[-2] < known[-1] < place <= known[-2] + end - start:
+            known.pop()
+        known.append(place)
+    return places
+
+
 def _repeated_spans(pieces: DataFrame, anchoring: Anchoring, bucket_pieces: int) -> DataFrame:
     """For each text's key, spans that cover its repeated windows. They may overlap."""
 
@@ -120,8 +134,8 @@ def _repeated_spans(pieces: DataFrame, anchoring: Anchoring, bucket_pieces: int)
     found = stage(ranges.select("key", "starts", "count", *whole).mapInArrow(sort_buckets, columns))
 
     # A bucket sends each of its boundary windows once, so a second row comes from another bucket.
-    met = found.where(F.isnotnull("window")).withColumn("buckets", F.count("*").over(Window.partitionBy("window")))
-    repeated = found.where(F.isnull("window")).union(met.where(F.col("buckets") > 1).drop("buckets"))
+    across = lookup(found, _seen_twice(found, "window"), ["window"], "left_semi")
+    repeated = found.where(F.isnull("window")).union(across.where(F.isnotnull("window")))
 
     def span(origin: Column) -> Column:
         return F.struct((origin + F.col("start")).alias("start"), (origin + F.col("end")).alias("end"))
