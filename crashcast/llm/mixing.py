@@ -15,14 +15,15 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashcast.llm.arrays import offsets_of
 from crashcast.llm.rows import repeat_rows, row_key, stage, take_copies
 from crashcast.llm.texts import Texts, with_text_columns
 from crashcast.llm.words import blank_separated
 from crashcast.operators.joins import lookup
-from crashcast.session import ship_with_tasks
+from crashcast.session import literal_rows, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -31,8 +32,7 @@ FAN_IN = 1024
 
 def cycling_weights(weights: Sequence[float]) -> Column:
     """Deal weights to the sources in turn, by code point and with the null source last."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return F.lit(list(weights))[place % len(weights)]
+    return F.lit(list(weights))[F.col("source_no") % len(weights)]
 
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Column:
@@ -46,9 +46,10 @@ def plan_mix(
     """Decide how many copies of each document the mix takes.
 
     Sizes are in words, the runs without ASCII white space. The sources share `budget` times the size
-    of the corpus by `weight`, an expression over their source and source_size. No target exceeds
-    `max_repeats` times its source; the excess goes to the others by weight. What is taken from a source
-    misses its target by at most half of one document, and no document is taken over `max_repeats` times.
+    of the corpus by `weight`, an expression over their source, source_size and source_no, which counts
+    them by code point from 0. No target exceeds `max_repeats` times its source; the excess goes to the
+    others by weight. What is taken from a source misses its target by at most half of one document, and
+    no document is taken over `max_repeats` times.
 
     Returns row_key, doc_id, source, size, source_size, target and copies for each row of `docs`, the
     same for any partitioning. Null is a source like any other. A null or blank text has size 0 and no
@@ -87,7 +88,7 @@ def _targets(units: DataFrame, weight: Column, budget: float, max_repeats: int)
     """Each source's size, target and number of distinct rows (as nodes), and the largest such number."""
     totals = [F.sum(F.col("size") * F.col("rows")).alias("source_size"), F.count("*").alias("nodes")]
     positive = F.greatest(F.nanvl(weight.cast("double"), F.lit(0.0)), F.lit(0.0))
-    sources = stage(units.groupBy("source").agg(*totals).withColumn("weight", positive))
+    sources = stage(_numbered(units.groupBy("source").agg(*totals)).withColumn("weight", positive).drop("source_no"))
     words, free_weight, most_units = sources.agg(F.sum("source_size"), F.sum("weight"), F.max("nodes")).first()
 
     # Words per unit of weight. It rises each time that more sources turn out to be capped.
@@ -101,6 +102,18 @@ def _targets(units: DataFrame, weight: Column, budget: float, max_repeats: int)
     return sources.withColumn("target", F.least(cap, F.col("weight") * level)).drop("weight"), most_units or 0
 
 
+def _numbered(sources: DataFrame) -> DataFrame:
+    """Add source_no. Sources may be as many as web hosts, so ranges of them are numbered side by side."""
+    places = {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    ordered = stage(sources.orderBy(F.col("source").asc_nulls_last()).withColumns(places))
+    # One row per partition.
+    ranges = ordered.groupBy("range").agg(F.count("*"), F.min("serial")).toArrow().sort_by("range")
+    shifts = offsets_of(ranges[1].to_numpy())[:-1] - ranges[2].to_numpy()
+    table = literal_rows(sources.sparkSession, zip(ranges[0].to_pylist(), shifts.tolist()), "range INT, shift BIGINT")
+    source_no = (F.col("serial") + F.col("shift")).alias("source_no")
+    return ordered.join(F.broadcast(table), "range").select(*sources.columns, source_no)
+
+
 def _reduce(undecided: DataFrame, widest: int, seed: int, fan_in: int) -> DataFrame:
     """Turn every chance into 0 or 1 further copies, going up each source's tree a level at a time."""
 

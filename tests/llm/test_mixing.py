@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from crashcast.llm.mixing import cycling_weights, mix_sources, named_weights, pivot, plan_mix
+from crashcast.session import session_settings
 from tests.llm.corpus import ODD_DOCS, Doc, assert_columns_survive, counted, documents, prose, with_clashing_columns
 
 _CHANCE = random.Random(1)
@@ -73,7 +74,8 @@ def test_each_source_gets_its_target_to_within_half_a_document(plan):
 
 
 def test_the_plan_does_not_depend_on_order_or_partitioning(spark, plan):
-    again = plan_mix(documents(spark, DOCS[::-1], 3), cycling_weights((5, 2, 1)), budget=1.5, fan_in=8)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        again = plan_mix(documents(spark, DOCS[::-1], 3), cycling_weights((5, 2, 1)), budget=1.5, fan_in=8)
     assert sorted(map(repr, again.collect())) == sorted(map(repr, plan))
 
 
