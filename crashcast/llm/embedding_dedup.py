@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ ship_with_tasks(__name__)
 
 MIN_COSINE = 0.95
 
+# A vector is shuffled once per leaf. Leaves are compared in so many waves, of which only one is on disk at a time.
+_WAVES = 6
 _LEAVES_AT_ONCE = 1024
 
 
@@ -67,12 +70,16 @@ def with_near_copies(
     merged = usable.groupBy("embedding").agg(F.count("*").alias("rows"), F.min("vec_id").alias("first"))
     points = stage(merged.withColumns({"key": _vector_key(), "node": F.monotonically_increasing_id()}))
     placed = stage(_place(points, min_cosine, shape))
+    tiled = _in_tiles(placed, shape.tile_points)
 
     def compare(tile_pair: pa.Table) -> pa.Table:
         return _compare(tile_pair.combine_chunks().to_batches()[0], min_cosine)
 
-    groups = _in_tiles(placed, shape.tile_points).groupBy("leaf", "low", "high")
-    results = stage(_unite(placed, stage(groups.applyInArrow(compare, "node BIGINT, root BIGINT, links BIGINT"))))
+    def compare_wave(wave: int) -> DataFrame:
+        groups = tiled.where(F.pmod("leaf", F.lit(_WAVES)) == wave).groupBy("leaf", "low", "high")
+        return stage(groups.applyInArrow(compare, "node BIGINT, root BIGINT, links BIGINT"))
+
+    results = stage(_unite(placed, reduce(DataFrame.union, map(compare_wave, range(_WAVES)))))
 
     own = F.struct(embeddings.drop("n_links", "component_id", "kept")["*"]).alias("own")
     joined = lookup(embeddings.select(own, _vector_key().alias("key")), results, ["key"])
