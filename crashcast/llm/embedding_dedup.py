@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from crashcast.llm.arrays import as_lists, mix, unroll
 from crashcast.llm.forest import NO_HUB, Forest, Hubs, unit_vectors
@@ -30,8 +31,11 @@ ship_with_tasks(__name__)
 
 MIN_COSINE = 0.95
 
-# A vector is shuffled once per leaf. Leaves are compared in so many waves, of which only one is on disk at a time.
-_WAVES = 6
+# A vector is shuffled once per leaf, and deeper trees give it more leaves. So leaves are compared in waves, of which
+# only one is on disk at a time. A wave shuffles as many bytes as the distinct vectors have, but at least so many.
+MIN_WAVE_BYTES = 2**25
+
+_ROW_BYTES = 64
 _LEAVES_AT_ONCE = 1024
 
 
@@ -70,16 +74,16 @@ def with_near_copies(
     merged = usable.groupBy("embedding").agg(F.count("*").alias("rows"), F.min("vec_id").alias("first"))
     points = stage(merged.withColumns({"key": _vector_key(), "node": F.monotonically_increasing_id()}))
     placed = stage(_place(points, min_cosine, shape))
-    tiled = _in_tiles(placed, shape.tile_points)
+    tiled, waves = _in_tiles(placed, shape.tile_points), _count_waves(placed)
 
     def compare(tile_pair: pa.Table) -> pa.Table:
         return _compare(tile_pair.combine_chunks().to_batches()[0], min_cosine)
 
     def compare_wave(wave: int) -> DataFrame:
-        groups = tiled.where(F.pmod("leaf", F.lit(_WAVES)) == wave).groupBy("leaf", "low", "high")
+        groups = tiled.where(F.pmod("leaf", F.lit(waves)) == wave).groupBy("leaf", "low", "high")
         return stage(groups.applyInArrow(compare, "node BIGINT, root BIGINT, links BIGINT"))
 
-    results = stage(_unite(placed, reduce(DataFrame.union, map(compare_wave, range(_WAVES)))))
+    results = stage(_unite(placed, reduce(DataFrame.union, map(compare_wave, range(waves)))))
 
     own = F.struct(embeddings.drop("n_links", "component_id", "kept")["*"]).alias("own")
     joined = lookup(embeddings.select(own, _vector_key().alias("key")), results, ["key"])
@@ -105,7 +109,7 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def _place(points: DataFrame, min_cosine: float, shape: ForestShape) -> DataFrame:
-    """Add each point's hub and its leaves."""
+    """Add each point's hub and its leaves, in ascending order."""
     count, dimensions = points.agg(F.count("*"), F.mode(F.size("embedding"), deterministic=True)).first()
     typical = points.select("embedding").where(F.size("embedding") == dimensions)
     drawn = bounded_sample(typical, shape.sample_points).toArrow()["embedding"].combine_chunks()
@@ -128,19 +132,29 @@ def _place(points: DataFrame, min_cosine: float, shape: ForestShape) -> DataFram
             if length == dimensions:
                 hub[chosen] = hubs.nearest(fitting)
         rows, leaves = np.hstack(found)
-        order = np.argsort(rows, kind="stable")
+        order = np.lexsort((leaves, rows))
         lists = as_lists(leaves[order], np.searchsorted(rows[order], np.arange(len(vectors) + 1)))
         return pa.StructArray.from_arrays([pa.array(hub), lists], ["hub", "leaves"])
 
     return with_fields(points, F.arrow_udf(place, "hub BIGINT, leaves ARRAY<BIGINT>")("embedding"), [])
 
 
+def _count_waves(placed: DataFrame) -> int:
+    """A row in a leaf holds its vector and, on average, half of the point's leaves of 8 bytes each."""
+    width = 4 if placed.schema["embedding"].dataType.elementType == FloatType() else 8
+    vector_bytes, leaves = F.size("embedding").cast("long") * width, F.size("leaves")
+    stored, shuffled = placed.agg(F.sum(vector_bytes), F.sum(leaves * (vector_bytes + 4 * leaves + _ROW_BYTES))).first()
+    return math.ceil(shuffled / max(stored, MIN_WAVE_BYTES)) if stored else 1
+
+
 def _in_tiles(placed: DataFrame, tile_points: int) -> DataFrame:
     """A row for each point in each pair of tiles (low, high) of each leaf. Most leaves are a single tile.
 
     The members of a crowded leaf's largest hub get tiles of their own, which meet only the other tiles.
+    Of a point's other leaves, a row lists only the earlier ones.
     """
-    members = placed.select("node", "rows", "hub", "embedding", "leaves", F.explode("leaves").alias("leaf"))
+    numbered = placed.select("*", F.posexplode("leaves").alias("nth", "leaf"))
+    members = numbered.select("node", "rows", "hub", "embedding", "leaf", F.slice("leaves", 1, "nth").alias("earlier"))
     largest = F.max(F.struct(F.when(F.col("hub") != NO_HUB, F.col("count")).otherwise(0).alias("count"), "hub"))
     shares = members.groupBy("leaf", "hub").count()
     leaves = shares.groupBy("leaf").agg(F.sum("count").alias("count"), largest.alias("main"))
@@ -162,13 +176,13 @@ def _compare(points: pa.RecordBatch, min_cosine: float) -> pa.Table:
     vectors = unit_vectors(_matrix(points["embedding"]))
     close = np.triu(vectors @ vectors.T >= min_cosine, 1)
     linked = np.flatnonzero(close.any(axis=0) | close.any(axis=1))
-    leaf, low, high = (points[name][0].as_py() for name in ("leaf", "low", "high"))
+    low, high = (points[name][0].as_py() for name in ("low", "high"))
     node, rows, hub, tile = (points[name].to_numpy()[linked] for name in ("node", "rows", "hub", "tile"))
 
     new = close[np.ix_(linked, linked)] & ((hub[:, None] != hub) | (hub == NO_HUB))
     if low != high:
         new &= tile[:, None] != tile
-    for together in _met_before(points["leaves"].take(linked), leaf):
+    for together in _met_before(points["earlier"].take(linked)):
         new &= ~together
     left, right = np.nonzero(new)
     links = np.bincount(np.append(left, right), rows[np.append(right, left)], len(linked)).astype(np.int64)
@@ -176,12 +190,10 @@ def _compare(points: pa.RecordBatch, min_cosine: float) -> pa.Table:
     return pa.table({"node": node[ends], "root": node[roots], "links": links[ends]})
 
 
-def _met_before(leaves: pa.Array, leaf: int) -> Iterator[np.ndarray]:
-    """Matrices that say which points share a leaf with a smaller number, for some of those leaves at a time."""
+def _met_before(leaves: pa.Array) -> Iterator[np.ndarray]:
+    """Matrices that say which points share one of their earlier leaves, for some of those leaves at a time."""
     point, _ = unroll(leaves.value_lengths().to_numpy())
-    numbers = leaves.flatten().to_numpy()
-    distinct, column = np.unique(numbers[numbers < leaf], return_inverse=True)
-    point = point[numbers < leaf]
+    distinct, column = np.unique(leaves.flatten().to_numpy(), return_inverse=True)
     for first in range(0, len(distinct), _LEAVES_AT_ONCE):
         membership = np.zeros((len(leaves), min(len(distinct) - first, _LEAVES_AT_ONCE)), np.float32)
         here = (column >= first) & (column < first + _LEAVES_AT_ONCE)

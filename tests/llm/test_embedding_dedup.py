@@ -6,8 +6,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from crashcast.llm import embedding_dedup
 from crashcast.llm.embedding_dedup import ForestShape, with_near_copies
 from crashcast.llm.forest import Forest, unit_vectors
+from crashcast.llm.rows import stage
 from crashcast.session import literal_rows
 from tests.comparison import rows_of
 from tests.llm.corpus import assert_columns_survive, with_clashing_columns
@@ -67,6 +69,19 @@ def test_links_and_groups_are_those_of_all_pairs(spark, shape):
     assert_columns_survive(result, replaced=RESULT)
 
 
+def test_leaves_that_outgrow_the_table_are_compared_in_waves_with_the_same_links(spark, monkeypatch):
+    def noting_stage(step):
+        staged.append(step.columns)
+        return stage(step)
+
+    staged, rows = [], _awkward_rows()
+    monkeypatch.setattr(embedding_dedup, "stage", noting_stage)
+    monkeypatch.setattr(embedding_dedup, "MIN_WAVE_BYTES", 2**18)
+    result = with_near_copies(literal_rows(spark, rows, SCHEMA), shape=ForestShape(leaf_points=32))
+    assert Counter(rows_of(result.select(RESULT))) == by_all_pairs(rows)
+    assert staged.count(["node", "root", "links"]) > 2
+
+
 @pytest.mark.parametrize(("depth", "least_recall"), [(8, 0.99), (28, 0.9)])
 def test_pairs_at_the_very_threshold_share_a_leaf(depth, least_recall):
     random = np.random.default_rng(depth)
