@@ -162,10 +162,11 @@ def json_member_texts(object_text: Column, keys: Sequence[str]) -> Column:
     return F.from_json(text, _texts_of(keys), _OPTIONS)
 
 
-def json_elements_with_members(array_text: Column, keys: Sequence[str]) -> Column:
+def json_elements_with_members(array_text: Column, keys: Sequence[str], with_text: bool = True) -> Column:
     """Each of the `json_elements` paired with its `json_member_texts`, which are null unless it is an object.
 
     An ordinary array of objects is parsed at once, which is three times faster than one by one.
+    Its elements cost a second parse, so they are left null unless `with_text`.
     """
 
     def with_members(element: Column) -> Column:
@@ -174,7 +175,7 @@ def json_elements_with_members(array_text: Column, keys: Sequence[str]) -> Colum
 
     def paired(members: Column) -> Column:
         ordinary = F.forall(members, F.isnotnull) & ~array_text.rlike(_RESPELLED_NUMBER)
-        elements = F.from_json(array_text, "array<string>", _OPTIONS)
+        elements = F.from_json(array_text, "array<string>", _OPTIONS) if with_text else F.array().cast("array<string>")
         at_once = F.arrays_zip(elements.alias("element"), members.alias("members"))
         return F.when(ordinary, at_once).otherwise(F.transform(_exact_elements(array_text), with_members))
 

@@ -77,7 +77,8 @@ def add_feed_columns(warehouse: Warehouse, pages: DataFrame, table: str, columns
     Ledger(warehouse, table).roll_back()
     kept = target.read().drop(*columns.names).schema
 
-    records = feed.conform(feed.good_pages(pages.where(F.col("feed") == feed_name)), StructType([*kept, *columns]))
+    good = feed.good_pages(pages.where(F.col("feed") == feed_name))
+    records = feed.conform(good, StructType([*kept, *columns]), with_text=False)
     recency = F.struct("fetched_at", "response_id", "position").alias("_recency")
     sent = feed.accepted(records.select("*", recency), "_recency").select(key, *columns.names, "_recency")
     values = latest_rows(sent, [key], ["_recency"])

@@ -26,7 +26,7 @@ def audit_pages(pages: DataFrame, start: DayLike, end: DayLike) -> DataFrame:
     days = as_literal(feed.fetched_days(pages))
     schemas = {name: StructType.fromDDL(SCHEMAS[name]) for name in FEEDS}
     expected = day_spine(pages.sparkSession, start, end, "slice_date").withColumn("feed", F.explode(F.lit(list(FEEDS))))
-    return audit(expected, days, feed.check(feed.slice_pages(pages, days), schemas))
+    return audit(expected, days, feed.check(feed.slice_pages(pages, days), schemas, with_text=False))
 
 
 def audit(expected: DataFrame, days: DataFrame, checked: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def schema_drift(records: DataFrame, schemas: Mapping[str, StructType]) -> DataF
 def table_differences(pages: DataFrame, crashes: DataFrame) -> DataFrame:
     """On the days that have a slice, the collisions that the feed and the table disagree about."""
     days = as_literal(feed.fetched_days(pages).where(F.col("fetched_at").isNotNull()))
-    conformed = feed.conform(feed.slice_pages(pages, days), crashes.schema)
+    conformed = feed.conform(feed.slice_pages(pages, days), crashes.schema, with_text=False)
     from_feed = materialize(feed.accepted(feed.refuse_other_days(conformed))).dropna(subset="collision_id")
     in_slice = is_on_days("crash_date", distinct_days(days, "slice_date"))
     # A row of another day matters only in that it may supersede, which its first columns decide.
@@ -101,7 +101,7 @@ def fetch_changes(pages: DataFrame, schema: StructType, key: str) -> DataFrame:
     good = materialize(feed.fetches(pages).where("good").drop("good"))
     pairs = materialize(over_timelines(good, feed.DAY, "fetched_at", with_previous).dropna())
     refetched = lookup(good, pairs.select(*feed.DAY).distinct(), feed.DAY, "left_semi")
-    conformed = feed.conform(lookup(pages, materialize(refetched), feed.FETCH, "left_semi"), schema)
+    conformed = feed.conform(lookup(pages, materialize(refetched), feed.FETCH, "left_semi"), schema, with_text=False)
     rows = materialize(feed.accepted(conformed, *feed.FETCH).drop(LOADED_AT).dropna(subset=key))
 
     earlier = rows.withColumnRenamed("fetched_at", "previous_fetched_at")

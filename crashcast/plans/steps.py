@@ -41,7 +41,7 @@ def uploaded_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_crash_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the crashes feed's slices in the table's shape, refused or not."""
     pages = feed.slice_pages(received_pages(spark, data_dir).where(F.col("feed") == "crashes"))
-    conformed = feed.conform(pages, stored_schema(spark, data_dir, "crashes"))
+    conformed = feed.conform(pages, stored_schema(spark, data_dir, "crashes"), with_text=False)
     return conformed.select("response_id", "position", "row.*", "bad_columns")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from crashcast.functions.dates import is_on_days
-from crashcast.functions.json_text import is_json_array, is_json_object, json_elements, json_elements_with_members
+from crashcast.functions.json_text import is_json_array, json_elements, json_elements_with_members
 from crashcast.functions.wire import is_refused, wire_value
 from crashcast.operators.joins import lookup
 from crashcast.operators.latest import LOADED_AT
@@ -91,24 +91,25 @@ def wire_fields(schema: StructType) -> list[StructField]:
     return [field for field in schema if field.name != LOADED_AT]
 
 
-def conform(pages: DataFrame, schema: StructType) -> DataFrame:
+def conform(pages: DataFrame, schema: StructType, with_text: bool = True) -> DataFrame:
     """The `records` of good pages with their typed values as the struct `row`, and bad_columns, null if valid.
 
-    The destination decides the shape: unknown keys are dropped and absent ones are null.
+    The destination decides the shape: unknown keys are dropped and absent ones are null. A caller that
+    stores no rejects can turn off `with_text`, which drops the column record and saves a parse of each page.
     """
     fields = wire_fields(schema)
     values = _values(fields)
     row = F.struct(*[values.get(name, F.col("fetched_at")).alias(name) for name in schema.names])
-    typed = with_column_once(_records_with_texts(pages, fields), "row", row)
+    typed = with_column_once(_records_with_texts(pages, fields, with_text), "row", row)
     return _with_bad_columns(typed, _blame(fields, F.col("row")))
 
 
-def check(pages: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
+def check(pages: DataFrame, schemas: Mapping[str, StructType], with_text: bool = True) -> DataFrame:
     """Like `conform` without the typed values, for the pages of several feeds and each one's destination."""
     fields = {feed: _refusable(wire_fields(schema)) for feed, schema in schemas.items()}
     blames = [F.when(F.col("feed") == feed, _blame(own, _values(own))) for feed, own in fields.items()]
     all_fields = [field for own in fields.values() for field in own]
-    texts = _records_with_texts(pages.where(F.col("feed").isin(*schemas)), all_fields)
+    texts = _records_with_texts(pages.where(F.col("feed").isin(*schemas)), all_fields, with_text)
     return _with_bad_columns(texts, F.coalesce(*blames))
 
 
@@ -143,10 +144,11 @@ def _numbered(pages: DataFrame, elements: Column, name: str) -> DataFrame:
     return exploded.withColumn("position", F.col("position") + 1)
 
 
-def _records_with_texts(pages: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+def _records_with_texts(pages: DataFrame, fields: Sequence[StructField], with_text: bool) -> DataFrame:
     names = list(dict.fromkeys(field.name for field in fields))
-    pairs = _numbered(pages, json_elements_with_members(F.col("body"), names), "pair")
-    return pairs.withColumns({"record": F.col("pair.element"), "texts": F.col("pair.members")}).drop("pair")
+    pairs = _numbered(pages, json_elements_with_members(F.col("body"), names, with_text), "pair")
+    record = {"record": F.col("pair.element")} if with_text else {}
+    return pairs.withColumns({**record, "texts": F.col("pair.members")}).drop("pair")
 
 
 def _values(fields: Sequence[StructField]) -> dict[str, Column]:
@@ -165,5 +167,5 @@ def _blame(fields: Sequence[StructField], values: Column | Mapping[str, Column])
 
 
 def _with_bad_columns(texts: DataFrame, blame: Column) -> DataFrame:
-    blamed = with_column_once(texts, "blamed", F.when(is_json_object(F.col("record")), blame).otherwise(NOT_AN_OBJECT))
+    blamed = with_column_once(texts, "blamed", F.when(F.col("texts").isNotNull(), blame).otherwise(NOT_AN_OBJECT))
     return blamed.withColumn("bad_columns", F.nullif("blamed", F.lit(""))).drop("texts", "blamed")

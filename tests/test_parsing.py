@@ -27,7 +27,9 @@ def applied(spark, function, texts: list) -> list:
 
 def conformed(spark, schema: str, records: list[str]) -> list:
     pages = frame(spark, "feed_responses", [page("crashes", "2024-01-05", f"[{','.join(records)}]")])
-    rows = feed.conform(pages, schema_of(schema)).orderBy("position").collect()
+    with_text, without = (feed.conform(pages, schema_of(schema), wanted) for wanted in (True, False))
+    rows = sorted(with_text.drop("record").collect())
+    assert sorted(without.collect()) == rows
     return [row.bad_columns or tuple(row.row) for row in rows]
 
 
@@ -134,6 +136,8 @@ def test_random_pages_are_read_as_pythons_parser_reads_them(spark):
     rows = feed.conform(pages, schema_of("id BIGINT, name STRING")).orderBy("response_id", "position").collect()
     sent = [one for body in bodies for one in json.loads(body, parse_int=str, parse_float=str)]
     assert [row.bad_columns or tuple(row.row) for row in rows] == [expected(one) for one in sent]
+    bare = sorted(feed.conform(pages, schema_of("id BIGINT, name STRING"), with_text=False).collect())
+    assert [row.bad_columns or tuple(row.row) for row in bare] == [expected(one) for one in sent]
     for read in (rows, feed.records(pages).orderBy("response_id", "position").collect()):
         assert [json.loads(row.record) for row in read] == [one for body in bodies for one in json.loads(body)]
 
