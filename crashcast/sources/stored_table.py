@@ -6,6 +6,8 @@ only those of the periods concerned:
 
 * An append fills the partitions of its load number. Repeating it replaces them and adds nothing.
   Now and then it folds a period's earlier loads into one partition, so their number stays bounded.
+* A merge that takes no row from a large period leaves its files alone. What it adds there goes into one
+  of a few partitions with negative load numbers, which the period's next rewrite frees again.
 * A partition that is replaced and gets no rows is overwritten by a file without any.
 * A change that is computed from the table's own rows is first staged in full. If the application
   stops while the partitions are being swapped, readers take those periods from the staged rows,
@@ -19,8 +21,8 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Sequence
-from datetime import date
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from datetime import date, datetime
 from functools import partial
 from itertools import batched
 from typing import NamedTuple
@@ -46,15 +48,20 @@ FOLD_EVERY = 32
 MAX_LOADS = 1024
 _FOLD_SHARE = 1 / 8
 
+# A smaller period is rewritten by every merge, which costs less than finding out whether that is needed.
+SPARED_BYTES = 2**25
+ADDITION_LOADS = range(-1, -17, -1)
+
 # Marks the staged rows that only name a period to be swapped, which may end up without rows.
 _MARKER = "is_marker"
+_EMPTY_FLAG = "_EMPTY"
 _KEY_RANGES = 32
 _FEW_PERIODS = 4
 _JOBS_AT_ONCE = 8
 
 # Spark's folder name for a null partition value.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
-_PARTITION_PATH = re.compile(rf"/by_(\w+)=(?:([\d-]+)|{_UNDATED})/{LOAD}=(\d+)\Z")
+_PARTITION_PATH = re.compile(rf"/by_(\w+)=(?:([\d-]+)|{_UNDATED})/{LOAD}=(-?\d+)\Z")
 
 # A period is named by its first day. Rows without a date lie in the period None.
 Period = date | None
@@ -184,7 +191,7 @@ class StoredTable:
         order: Sequence[str | Column] = (),
         days: Collection[date | None] | None = None,
     ) -> None:
-        """Merge rows in by their non-null keys, rewriting only the periods that hold one of them.
+        """Merge rows in by their non-null keys, rewriting a large period only if it loses a row.
 
         With `order`, one row of each of those keys remains: the greatest in that order, and the new one on
         a tie. Without it, the new rows of a key replace all of its stored ones. A caller who knows the
@@ -224,13 +231,52 @@ class StoredTable:
             periods = _distinct(rows.union(self.read_keys(rows, keys)), self._period_of_row())
         if not periods:
             return
-        stored, wanted = self._scan(self._partitions(periods)).select(*self.schema.names), rows.select(*keys).distinct()
-        if order:
-            rivals = lookup(stored, wanted, keys, "left_semi").withColumn("is_new", F.lit(False))
-            rows = latest_rows(rivals.union(rows.withColumn("is_new", F.lit(True))), keys, [*order, "is_new"])
-        # The keys of a small batch are broadcast, so the rows that stay are copied without a shuffle.
-        staying = self._laid_out(lookup(stored, wanted, keys, "left_anti"))
-        self._rewrite(periods, staying.union(self._by_period(self._laid_out(rows))))
+        partitions = self._partitions(periods)
+        stored, wanted = self._scan(partitions).select(*self.schema.names), rows.select(*keys).distinct()
+        if free_loads := self._free_loads(partitions):
+            before = materialize(lookup(stored.where(_near(rows, keys[0])), wanted, keys, "left_semi"))
+            after = materialize(_remaining(before, rows, keys, order))
+            spared = self._add_beside(before, after, keys, free_loads)
+            periods, after = periods - spared.keys(), after.where(self._load_of_period(spared).isNull())
+            stored = self._scan([partition for partition in partitions if partition.period in periods])
+        else:
+            after = _remaining(lookup(stored, wanted, keys, "left_semi"), rows, keys, order)
+        if periods:
+            # The keys of a small batch are broadcast, so the rows that stay are copied without a shuffle.
+            staying = self._laid_out(lookup(stored, wanted, keys, "left_anti"))
+            self._rewrite(periods, staying.union(self._by_period(self._laid_out(after))))
+
+    def _free_loads(self, partitions: Sequence[Partition]) -> dict[Period, int]:
+        """For each large period of these partitions, one of the ADDITION_LOADS that holds no rows, if any is left."""
+        taken = {
+            (partition.period, partition.load)
+            for partition in partitions
+            if partition.load < BASE_LOAD and not any(folders.matching(self.spark, partition.path, f"{_EMPTY_FLAG}_*"))
+        }
+        periods = {partition.period for partition in partitions}
+        large = [one for one in periods if folders.size_in_bytes(self.spark, self._folder_of(one)) >= SPARED_BYTES]
+        return {period: load for period in large for load in reversed(ADDITION_LOADS) if (period, load) not in taken}
+
+    def _add_beside(
+        self, before: DataFrame, after: DataFrame, keys: Sequence[str], free_loads: Mapping[Period, int]
+    ) -> dict[Period, int]:
+        """Given some keys' rows before and after a merge, settle the periods that only gain rows, and return those.
+
+        The successor of a row is left to the rewrite that removes it, so that no reader sees both.
+        """
+        removed = materialize(before.exceptAll(after))
+        successors = lookup(after, removed.select(*keys).distinct(), keys, "left_semi")
+        changed = _distinct(removed.union(successors), self._period_of_row())
+        spared = {period: load for period, load in free_loads.items() if period not in changed}
+        added = self._laid_out(after.exceptAll(before)).withColumn(LOAD, self._load_of_period(spared))
+        self._write(self._by_period(added.dropna(subset=LOAD)), [])
+        return spared
+
+    def _load_of_period(self, loads: Mapping[Period, int]) -> Column:
+        """The load that is listed for a row's period, or null."""
+        entries = ", ".join(f"'{period or _UNDATED}', {load}" for period, load in loads.items())
+        name = F.coalesce(self._period_of_row().cast("string"), F.lit(_UNDATED))
+        return F.try_element_at(F.expr(f"map({entries})").cast("map<string, bigint>"), name)
 
     def _crowded_periods(self) -> list[Period]:
         def is_worth_folding(period: Period) -> bool:
@@ -333,7 +379,7 @@ class StoredTable:
 
     def _empty(self, path: str) -> None:
         """Leave only the schema in a folder. A flag beside it spares doing so again."""
-        flag = f"{path}/_EMPTY_{zlib.crc32(self.schema.simpleString().encode())}"
+        flag = f"{path}/{_EMPTY_FLAG}_{zlib.crc32(self.schema.simpleString().encode())}"
         if not folders.exists(self.spark, flag):
             literal_rows(self.spark, [], self.schema).write.parquet(path, "overwrite")
             folders.touch(self.spark, flag)
@@ -367,9 +413,20 @@ class StoredTable:
         self._empty(self._staged_rows)
 
 
+def _remaining(stored: DataFrame, new: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """What a merge keeps of the stored and the new rows of some keys."""
+    if not order:
+        return new
+    versions = stored.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+    return latest_rows(versions, keys, [*order, "is_new"]).select(*new.columns)
+
+
 def _near(wanted: DataFrame, key: str) -> Column:
     """A few ranges that hold all values of a column. One far-off number does not widen that of the others."""
     low, high = wanted.agg(F.min(key), F.max(key)).first()
+    if isinstance(low, datetime):
+        # On its way back into a plan it would be read in Python's time zone, which need not be the session's.
+        return F.col(key).isNotNull()
     if low is None or not isinstance(wanted.schema[key].dataType, IntegralType):
         return F.col(key).between(low, high)
     stretch = F.expr(f"`{key}` div {(high - low) // _KEY_RANGES + 1}")

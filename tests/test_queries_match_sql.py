@@ -32,7 +32,7 @@ from crashcast.plans import (
     workspace,
 )
 from crashcast.session import session_settings
-from crashcast.sources import tables
+from crashcast.sources import stored_table, tables
 from tests.awkward_tables import write_awkward_tables
 from tests.comparison import assert_matches_sql
 
@@ -183,6 +183,7 @@ def large_table_results(request, spark, awkward_dir) -> dict:
     with pytest.MonkeyPatch.context() as patch, session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         patch.setattr(workspace, "DAILY_PARTITIONS_FROM_BYTES", 0)
         patch.setattr(tables, "MICRO_BATCH_BYTES", 1)
+        patch.setattr(stored_table, "SPARED_BYTES", 1)
         return run_selected(request, spark, awkward_dir)
 
 

@@ -89,6 +89,33 @@ def test_a_small_upsert_leaves_other_periods_files_alone(spark, table):
     holds(table, [*ROWS[:2], ROWS[3], (3, JUNE_1, 2), (2**62, JUNE_1, 1), (-(2**63), JUNE_1, 1)])
 
 
+def test_a_large_period_is_rewritten_only_if_it_loses_a_row(spark, table, monkeypatch):
+    monkeypatch.setattr(stored_table, "SPARED_BYTES", 1)
+    files = set(Path(table.path).glob("by_*/*/*.parquet"))
+    new, repeated, outdated = [(5, JUNE_1, 1), (6, None, 1)], ROWS[2], (1, MAY_1, 0)
+    for _ in range(2):
+        table.upsert(frame(spark, SCHEMA, [*new, repeated, outdated]), ["id"], ["version"])
+        holds(table, ROWS + new)
+    assert all(file.exists() for file in files) and table.last_load() == 0
+
+    moved = frame(spark, SCHEMA, [(5, MAY_1, 2), (7, None, 1), (7, None, 1)])
+    with mock.patch.object(StoredTable, "_stage", side_effect=OSError), pytest.raises(OSError):
+        table.upsert(moved, ["id"])
+    assert [row.version for row in table.read().where("id = 5").collect()] == [1]
+    table.upsert(moved, ["id"])
+    holds(table, [*ROWS, new[1], *rows_of(moved)])
+
+
+def test_what_merges_add_to_a_large_period_takes_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "SPARED_BYTES", 1)
+    monkeypatch.setattr(stored_table, "ADDITION_LOADS", (-1, -2))
+    table, rows = StoredTable(spark, str(tmp_path), "ds"), [(number, MAY_1, 1) for number in range(6)]
+    for row in rows:
+        table.upsert(frame(spark, SCHEMA, [row]), ["id"])
+    holds(table, rows)
+    assert len(list(tmp_path.glob("by_*/load_no=*"))) == 3 and rows_of(table.read(load=-2)) == rows[-1:]
+
+
 def test_many_loads_leave_few_folders_even_if_a_fold_is_stopped(spark, table, monkeypatch):
     def append(load: int) -> None:
         table.append(frame(spark, SCHEMA, [(10 + load, JUNE_1, 1)]), load)
