@@ -30,6 +30,13 @@ REJECT_COLUMNS = ["response_id", "position", *DAY, "bad_columns", "record"]
 NOT_AN_OBJECT = "*"
 HTTP_OK = 200
 
+# A body may take many megabytes, so stored pages get row groups that are small enough for any task.
+PAGE_WRITE_OPTIONS = {
+    "parquet.block.size": 16 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
+
 # Gives the pages of one feed for some days. Reading its result twice must give the same pages.
 PageSource = Callable[[str, Sequence[date]], DataFrame]
 
@@ -44,9 +51,8 @@ def recorded_pages(responses: DataFrame) -> PageSource:
 
 
 def stored_pages(pages: DataFrame) -> DataFrame:
-    """Materialize pages. A body may take many megabytes, so row groups are kept small enough for any task."""
-    checks = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
-    return materialize(pages, {"parquet.block.size": 16 * 2**20, **checks})
+    """Materialize pages."""
+    return materialize(pages, PAGE_WRITE_OPTIONS)
 
 
 def fetches(pages: DataFrame) -> DataFrame:

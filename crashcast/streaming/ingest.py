@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from datetime import date
 from functools import partial
 from itertools import batched
@@ -16,7 +19,7 @@ from crashcast.operators.days import distinct_days, up_to
 from crashcast.operators.partitioning import spread_small_scan
 from crashcast.schedule import DayLike, load_day
 from crashcast.session import as_literal, scratch_space, side_by_side
-from crashcast.sources import feed
+from crashcast.sources import feed, folders
 from crashcast.sources.tables import SCHEMAS
 from crashcast.sources.warehouse import Warehouse
 from crashcast.streaming.runner import start_stream
@@ -26,6 +29,8 @@ PERSON_TABLE = "person_slices"
 # A backlog is committed in groups of this many days, so a stop loses no more work than that.
 DAYS_PER_COMMIT = 100
 
+_FETCHED_FLAG = "_FETCHED"
+
 
 def start_person_slices(
     warehouse: Warehouse, pages: DataFrame, person: DataFrame, every: str | None = None, run_date: DayLike | None = None
@@ -55,11 +60,12 @@ class FeedIngest:
         """Follow a stream of pages, and load each held-back day in the first micro-batch after it comes of age.
 
         A micro-batch is read several times. Unless its pages are `recorded` in files, each read
-        would fetch them anew, so they are stored first.
+        would fetch them anew, so they are stored first. A restart goes on with those pages and fetches none again.
         """
 
         def apply(batch: DataFrame, load: int) -> None:
-            self._apply(spread_small_scan(batch if recorded else feed.stored_pages(batch)), load)
+            with nullcontext(batch) if recorded else self._fetched_once(batch, load) as stored:
+                self._apply(spread_small_scan(stored), load)
 
         self.target.create(self.target.schema)
         self.loaded.recover()
@@ -69,6 +75,23 @@ class FeedIngest:
         own = pages.where(F.col("feed") == self.feed_name).unionByName(ticks.select(), allowMissingColumns=True)
         return start_stream(self.warehouse, self.name, own, apply, every)
 
+    @contextmanager
+    def _fetched_once(self, batch: DataFrame, load: int) -> Iterator[DataFrame]:
+        """Keep a micro-batch's pages beside the stream's progress while they are loaded. A stop leaves them there."""
+        spark, folder = batch.sparkSession, f"{self.warehouse.progress(self.name)}/pages"
+        reader = spark.read.schema(batch.schema)
+        if flag := next(folders.matching(spark, folder, f"load-{load}-*/{_FETCHED_FLAG}"), None):
+            yield reader.parquet(flag.removesuffix(_FETCHED_FLAG))
+            return
+        own = f"{folder}/load-{load}-{uuid.uuid4().hex}"
+        batch.write.options(**feed.PAGE_WRITE_OPTIONS).parquet(own)
+        folders.touch(spark, f"{own}/{_FETCHED_FLAG}")
+        yield reader.parquet(own)
+        # The flag goes first, so that a folder that is half removed is never taken for whole.
+        for path in (f"{own}/{_FETCHED_FLAG}", own):
+            file_system, location = folders.resolve(spark, path)
+            file_system.delete(location, True)
+
     def _newest_day(self) -> date:
         return load_day(self.run_date or date.today())
 

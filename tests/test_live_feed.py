@@ -8,6 +8,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections import Counter
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -19,6 +20,7 @@ from crashcast.sources.live_feed import FeedService, LiveFeed, live_pages
 from crashcast.streaming.ingest import FeedIngest
 from crashcast.streaming.runner import await_all
 from tests.builders import day, schema_of
+from tests.stops import stopped_at_write
 
 ship_with_tasks(__name__)
 
@@ -116,7 +118,7 @@ def test_backfill_from_the_service_skips_only_the_failed_day(spark, warehouse):
     assert table.read().count() == 2 + 4 + 5
 
 
-def test_the_stream_fetches_each_day_once_it_is_old_enough(spark, warehouse, tmp_path):
+def test_the_stream_fetches_each_day_when_it_is_old_enough_and_not_again_after_a_stop(spark, warehouse, tmp_path):
     request_log = tmp_path / "requests"
 
     class Logging(StandIn):
@@ -130,8 +132,12 @@ def test_the_stream_fetches_each_day_once_it_is_old_enough(spark, warehouse, tmp
     for run_date, rows in (("2025-05-11", 4 + 5), ("2025-05-13", 4 + 5 + 6 + 7)):
         pages = spark.readStream.format(StandIn.name()).load(start="2025-05-04", run_date=run_date, **OPTIONS)
         ingest = FeedIngest(warehouse, "person", "slices", schema_of("person"), run_date)
+        if run_date == "2025-05-11":
+            with stopped_at_write("slices"):
+                await_all(ingest.start(pages))
         await_all(ingest.start(pages))
         assert ingest.target.read().count() == rows
+    assert len(list(Path(warehouse.progress("slices")).glob("pages/*"))) == 1
     assert ingest.target.read().select("loaded_at").distinct().count() == 2
     assert set(Counter(request_log.read_text().split()).values()) == {1}
 
