@@ -29,19 +29,26 @@ def align(items: np.ndarray, passages: np.ndarray) -> Alignments:
 
     Pad the two with different values, since padding that never matches cannot raise a score. The table
     is filled a row at a time; with a gap cost per word, gaps along a row come down to a running maximum.
+    Neighbouring pairs with the same passage share one table for as long as their items begin alike.
     """
     pairs, width = passages.shape
     fresh = np.arange(width + 1)
     gaps = fresh * GAP * _POINT
-    row = np.tile(fresh, (pairs, 1))
+    has_table = np.ones(pairs, bool)
+    has_table[1:] = (passages[1:] != passages[:-1]).any(axis=1)
+    table, against = np.cumsum(has_table) - 1, passages[has_table]
+    row = np.tile(fresh, (len(against), 1))
     best = row.copy()
     for words in items.T:
-        paired = row[:, :-1] + np.where(passages == words[:, None], MATCH * _POINT, MISMATCH * _POINT)
+        has_table[1:] |= words[1:] != words[:-1]
+        if len(parents := table[has_table]) > len(row):
+            table, against, row, best = np.cumsum(has_table) - 1, against[parents], row[parents], best[parents]
+        paired = row[:, :-1] + np.where(against == words[has_table, None], MATCH * _POINT, MISMATCH * _POINT)
         row[:, 1:] = np.maximum(np.maximum(paired, row[:, 1:] + GAP * _POINT), fresh[1:])
         row = np.maximum.accumulate(row - gaps, axis=1) + gaps
         np.maximum(best, row, out=best)
-    ends = (best // _POINT).argmax(axis=1)
-    return Alignments(*np.divmod(best[np.arange(pairs), ends], _POINT), ends)
+    ends = (best // _POINT).argmax(axis=1)[table]
+    return Alignments(*np.divmod(best[table, ends], _POINT), ends)
 
 
 def padded_rows(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, padding: int) -> np.ndarray:

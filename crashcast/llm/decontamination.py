@@ -73,7 +73,7 @@ def with_leaks(
     blocks = -(-(sections.agg(F.sum(F.size("words"))).first()[0] or 1) // block_words)
 
     def search(rows: DataFrame, block: int) -> DataFrame:
-        own = sections.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block).toArrow()
+        own = sections.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block).orderBy("words").toArrow()
         return with_text_columns(rows, _Search(own, word_bits, rule), _LEAKS)
 
     rows = docs.select(F.struct(docs.drop("leaks")["*"]).alias("doc"), "text", digest(text_bytes()).alias("key"))
@@ -126,39 +126,51 @@ def _sections(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
 
 class _Search:
-    """Finds the leaks of one block of sections in chunks of texts."""
+    """Finds the leaks of one block of sections in chunks of texts.
+
+    In sections ordered by their words, those that open with the same passage are neighbours and share its alignment.
+    """
 
     def __init__(self, sections: pa.Table, word_bits: np.ndarray, rule: LeakRule) -> None:
         lists = sections["words"].combine_chunks()
         hashes, lengths = lists.flatten().to_numpy().view(np.uint64), lists.value_lengths().to_numpy()
-        self._index = SeedIndex(hashes, offsets_of(lengths), word_bits[_counters(hashes)], rule.seed_words)
+        leak_words = np.ceil(rule.words_needed(lengths)).astype(np.int64)
+        self._index = SeedIndex(hashes, offsets_of(lengths), word_bits[_counters(hashes)], rule.seed_words, leak_words)
         self._item_ids, self._lengths, self._rule = sections["item_id"].combine_chunks(), lengths, rule
 
     def __call__(self, texts: Texts) -> dict[str, pa.Array]:
         words = Words.of(texts)
         hashes = words.hashes()
-        pairs = self._index.candidates(hashes, words.offsets)
-        score, first, after = self._align(pairs, hashes)
-        worth, lengths = score / MATCH, self._lengths[pairs.section]
-
-        leaks = np.flatnonzero(worth >= self._rule.words_needed(lengths))
-        leaks = leaks[np.argsort(-worth[leaks], kind="stable")]
-        best = leaks[np.unique(pairs.text[leaks] * len(self._lengths) + pairs.section[leaks], return_index=True)[1]]
-        text = pairs.text[best]
+        leaks = np.zeros((5, 0), np.int64)
+        for pairs in self._index.candidates(hashes, words.offsets):
+            leaks = self._best(np.hstack((leaks, self._leaks(pairs, hashes))))
+        text, section, score, first, after = leaks
         fields = {
-            "similarity": worth[best] / lengths[best],
-            "aligned_words": worth[best],
-            "item_id": self._item_ids.take(pairs.section[best]),
-            "start": words.starts[pairs.start[best] + first[best]] - words.text_starts[text],
-            "end": words.ends[pairs.start[best] + after[best] - 1] - words.text_starts[text],
+            "similarity": score / MATCH / self._lengths[section],
+            "aligned_words": score / MATCH,
+            "item_id": self._item_ids.take(section),
+            "start": words.starts[first] - words.text_starts[text],
+            "end": words.ends[after - 1] - words.text_starts[text],
         }
         found = pa.StructArray.from_arrays(list(fields.values()), list(fields))
         return {"leaks": as_lists(found, np.searchsorted(text, np.arange(len(texts) + 1)))}
 
+    def _leaks(self, pairs: Candidates, hashes: np.ndarray) -> np.ndarray:
+        """The rows text, section, score, first word and end, with a column for each pair that is a leak."""
+        score, first, after = self._align(pairs, hashes)
+        is_leak = score / MATCH >= self._rule.words_needed(self._lengths[pairs.section])
+        return np.stack((pairs.text, pairs.section, score, pairs.start + first, pairs.start + after))[:, is_leak]
+
+    def _best(self, leaks: np.ndarray) -> np.ndarray:
+        """The best leak of each section in each text, the earliest on a tie, in the order of the texts."""
+        text, section, score, _, after = leaks
+        order = np.lexsort((after, -score))
+        return leaks[:, order[np.unique((text * len(self._lengths) + section)[order], return_index=True)[1]]]
+
     def _align(self, pairs: Candidates, hashes: np.ndarray) -> np.ndarray:
         """The rows score, start and end, with a column for each pair."""
         index, results = self._index, np.zeros((3, len(pairs.text)), np.int64)
-        by_length = np.argsort(self._lengths[pairs.section])
+        by_length = np.argsort(index.rounded_lengths[pairs.section], kind="stable")
         for start in range(0, len(by_length), _ALIGNED_AT_ONCE):
             some = by_length[start : start + _ALIGNED_AT_ONCE]
             section = pairs.section[some]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,12 +12,15 @@ from crashcast.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# An n-gram is rare if its words would meet by chance less than once in 2 ** RARE_BITS, and few sections have it.
+# An n-gram is rare if its words would meet by chance less than once in 2 ** RARE_BITS.
 RARE_BITS = 22
-RARE_SECTIONS = 8
 # Whether rare or not, so many n-grams of each section are seeds. Else an item could hide by leaking very often.
 RAREST_SEEDS = 16
 
+# Passages are cut for lengths rounded up to so many words, so that sections of similar length get the same ones.
+_LENGTH_STEP = 16
+_HITS_AT_ONCE = 2**19
+
 
 class Candidates(NamedTuple):
     """Pairs of a benchmark section and a passage of a text, which is given by word numbers."""
@@ -35,21 +39,39 @@ def gram_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
+def _rarest_of_runs(bits: np.ndarray, counts: np.ndarray, run_lengths: np.ndarray) -> np.ndarray:
+    """The rarest of every so many consecutive n-grams. Each section has its own count of them and length of run."""
+    section, place = unroll(counts - run_lengths + 1)
+    firsts, last_skip = offsets_of(counts)[section] + place, run_lengths[section] - 1
+    rarest = firsts
+    for skip in range(1, run_lengths.max(initial=0)):
+        other = firsts + np.minimum(skip, last_skip)
+        rarest = np.where(bits[other] > bits[rarest], other, rarest)
+    return rarest
+
+
 class SeedIndex:
     """The build side of a hash join from n-grams to the benchmark sections that have them as seeds."""
 
-    def __init__(self, words: np.ndarray, offsets: np.ndarray, word_bits: np.ndarray, seed_words: int) -> None:
-        """`offsets` parts the word hashes into sections, and `word_bits` is each word's surprisal in the corpus."""
+    def __init__(
+        self, words: np.ndarray, offsets: np.ndarray, word_bits: np.ndarray, seed_words: int, leak_words: np.ndarray
+    ) -> None:
+        """`offsets` parts the word hashes into sections, and `word_bits` is each word's surprisal in the corpus.
+
+        Every run of a section's `leak_words` holds a seed, however common its words are and however many
+        sections have it. So no verbatim copy of that length is missed.
+        """
         self.words, self.offsets, self._seed_words = words, offsets, seed_words
-        section, place = unroll(np.diff(offsets) - seed_words + 1)
+        self.rounded_lengths = -(-np.diff(offsets) // _LENGTH_STEP) * _LENGTH_STEP
+        counts = np.diff(offsets) - seed_words + 1
+        section, place = unroll(counts)
         firsts = offsets[section] + place
         grams = gram_hashes(words, seed_words)[firsts]
         bits = sum(word_bits[firsts + skip] for skip in range(seed_words))
-        _, gram_no, holders = np.unique(grams, return_inverse=True, return_counts=True)
-        crowding = np.maximum(holders[gram_no] - RARE_SECTIONS, 0)
 
-        is_seed = (bits >= RARE_BITS) & (crowding == 0)
-        is_seed[np.lexsort((-bits, crowding, section))[place < RAREST_SEEDS]] = True
+        is_seed = bits >= RARE_BITS
+        is_seed[np.lexsort((-bits, section))[place < RAREST_SEEDS]] = True
+        is_seed[_rarest_of_runs(bits, counts, np.clip(leak_words - seed_words + 1, 1, counts))] = True
         seeds = np.flatnonzero(is_seed)[np.argsort(grams[is_seed])]
         self._grams = grams[seeds]
         self._section, self._place = section[seeds].astype(np.int32), place[seeds].astype(np.int16)
@@ -59,25 +81,34 @@ class SeedIndex:
         possible[self._grams >> self._shift] = True
         self._possible = np.packbits(possible, bitorder="little")
 
-    def candidates(self, words: np.ndarray, offsets: np.ndarray) -> Candidates:
+    def candidates(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[Candidates]:
         """The passages around all seeds in the texts into which `offsets` parts `words`.
 
-        Seeds that put a section's start within the same stretch of its own length share a passage.
-        That has half the section's length to spare on either side, for words that were inserted.
+        They come in one or more batches, since a seed can belong to any number of sections.
         """
         grams = gram_hashes(words, self._seed_words)
         leading = (grams >> self._shift).view(np.int64)
         probes = np.flatnonzero(self._possible.take(leading >> 3) >> (leading & 7) & 1)
+        probes = probes[probes + self._seed_words <= offsets[owners(offsets, probes) + 1]]
         first, after = (np.searchsorted(self._grams, grams[probes], side) for side in ("left", "right"))
-        probe, nth = unroll(after - first)
-        seed, found_at = first[probe] + nth, probes[probe]
-        text, section = owners(offsets, found_at), self._section[seed]
-        lengths = np.diff(self.offsets)
-        stretch = (found_at - offsets[text] - self._place[seed]) // lengths[section]
+        batch = offsets_of(after - first)[:-1] // _HITS_AT_ONCE
+        for some in np.split(np.arange(len(probes)), np.flatnonzero(np.diff(batch)) + 1):
+            probe, nth = unroll(after[some] - first[some])
+            yield self._passages(first[some][probe] + nth, probes[some][probe], offsets)
+
+    def _passages(self, seed: np.ndarray, found_at: np.ndarray, offsets: np.ndarray) -> Candidates:
+        """The distinct passages around these hits, ordered by text, stretch and section.
 
-        within_text = found_at + self._seed_words <= offsets[text + 1]
-        section, text, stretch = np.unique(np.stack((section, text, stretch))[:, within_text], axis=1)
-        length = lengths[section]
+        Seeds that put a section's start within the same stretch of its rounded length share a passage.
+        That has half that length to spare on either side, for words that were inserted.
+        """
+        text, section = owners(offsets, found_at), self._section[seed]
+        stretch = (found_at - offsets[text] - self._place[seed]) // self.rounded_lengths[section]
+        # A section that starts before its text lies in stretch -1.
+        shape = len(offsets), stretch.max(initial=0) + 2, len(self.offsets)
+        distinct = np.unique(np.ravel_multi_index((text, stretch + 1, section), shape))
+        text, shifted, section = np.unravel_index(distinct, shape)
+        stretch, length = shifted - 1, self.rounded_lengths[section]
         start = offsets[text] + stretch * length - length // 2
         return Candidates(section, text, *np.clip((start, start + 3 * length), offsets[text], offsets[text + 1]))
 

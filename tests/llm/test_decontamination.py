@@ -7,7 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from crashcast.llm import seed_index
 from crashcast.llm.alignment import GAP, MATCH, MISMATCH, align
+from crashcast.llm.arrays import mix
 from crashcast.llm.decontamination import drop_contaminated, with_leaks
 from crashcast.session import literal_rows
 from tests.llm.corpus import (
@@ -76,6 +78,25 @@ def test_alignment_finds_the_best_score_and_a_span_that_has_it(item, passage):
     assert end <= len(passage)
 
 
+def test_items_that_begin_alike_align_as_they_do_alone():
+    random = np.random.default_rng(0)
+    items = np.tile(sorted(random.integers(2, 5, (60, 6)).tolist()), (3, 1))
+    passages = np.repeat(random.integers(2, 6, (4, 20)), 45, axis=0)
+    alone = [align(item[None], passage[None]) for item, passage in zip(items, passages)]
+    assert np.array_equal(align(items, passages), np.hstack(alone))
+
+
+def test_batches_of_hits_leave_out_no_candidate(monkeypatch):
+    def batches() -> list[set]:
+        return [set(zip(*pairs)) for pairs in index.candidates(np.tile(passage, 6), np.arange(4) * 60)]
+
+    passage = mix(np.arange(30, dtype=np.uint64))
+    index = seed_index.SeedIndex(np.tile(passage, 20), np.arange(21) * 30, np.full(600, 10.0), 3, np.full(20, 12))
+    (whole,) = batches()
+    monkeypatch.setattr(seed_index, "_HITS_AT_ONCE", 50)
+    assert len(batches()) > 1 and set().union(*batches()) == whole
+
+
 @pytest.mark.parametrize("block_words", [1_000_000, 600])
 def test_verbatim_edited_and_partial_copies_are_found_and_nothing_else(spark, block_words):
     result = with_leaks(documents(spark, [*LEAKED, *CLEAN]), _benchmark(spark), block_words=block_words).collect()
@@ -87,6 +108,21 @@ def test_verbatim_edited_and_partial_copies_are_found_and_nothing_else(spark, bl
     assert reworded.leaks[0].aligned_words == 30 - 9 / 2
 
 
+@pytest.mark.parametrize(("items", "copies"), [(9, 1), (300, 1), (9, 300)])
+def test_a_passage_is_found_for_all_items_that_share_it(spark, items, copies):
+    # With many copies in the corpus, no n-gram of the passage is rare.
+    passage, questions = prose(600, 100), [prose(700 + item, 20 + item % 5, "ru") for item in range(items)]
+    texts = [f"{passage} {own}" if item % 3 else f"{own} {passage}" for item, own in enumerate(questions)]
+    leaked = [Doc(1, _within(" ".join([passage] * copies), 70)), Doc(2, edited(passage, every=20))]
+    clean = Doc(3, prose(80, 5000, "de"))
+    docs, benchmark = documents(spark, [*leaked, clean]), _benchmark(spark, list(enumerate(texts)))
+    found = dict(with_leaks(docs, benchmark).select("doc_id", "leaks").collect())
+    for doc_id, worth in ((1, 100), (2, 95 - 4 / 2)):
+        assert sorted((one.item_id, one.aligned_words) for one in found[doc_id]) == [(n, worth) for n in range(items)]
+    assert {leaked[0].text[leak.start : leak.end] for leak in found[1]} == {passage}
+    assert counted(drop_contaminated(docs, benchmark)) == Counter([clean])
+
+
 def test_the_filter_leaves_clean_rows_as_they_are(spark):
     docs = with_clashing_columns(documents(spark, [*LEAKED, *CLEAN]))
     kept = drop_contaminated(docs, with_clashing_columns(_benchmark(spark)))
