@@ -65,7 +65,7 @@ def _setting(name: str, value: str) -> str:
 
 # What stands between a setting's name and its value, and the parts of an address.
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
-_USER, _PASSWORD, _HOST = r"[^\s:/@]{1,64}", r"[^\s/@]{1,128}", r"[\w-]+(?:\.[\w-]+)*(?::\d+)?"
+_USER, _PASSWORD, _HOST = r"[^\s:/@]+", r"[^\s/@]+", r"[\w-]+(?:\.[\w-]+)*(?::\d+)?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _ACCOUNT_SETTINGS = "login|uid|(?:user|account)(?:_?name)?|(?:user|account|client|app|key)_?s?id"
 # Any value but a placeholder such as <yours>, ${NAME} or ****.

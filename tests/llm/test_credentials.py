@@ -32,6 +32,16 @@ CASES = {
     f"192.0.2.7:8080 token: {HEX}": [
         ("endpoint", "192.0.2.7:8080", True), ("assign", f"token: {HEX}", True), ("hex", HEX, True)
     ],
+    **{
+        f"https://reader:{token}@example.org": [("account", "reader", True), ("key", token, True)]
+        for token in ((KEY.replace("/", "-") * 200)[:length] for length in (128, 129, 5000))
+    },
+    **{
+        f"https://{user}:{password}@example.org": [
+            ("account", user, True), ("password", password, True), ("endpoint", "example.org", True)
+        ]
+        for user, password in (("reader", "s3cr!t" * 100), ("reader" * 11, "s3cr!t"))
+    },
     KEY: [],
     f"see https://example.org/?v={KEY}": [],
     "user: reader, host: db.example.org": [],
