@@ -43,9 +43,9 @@ _LEAVES_AT_ONCE = 1024
 class ForestShape:
     """The size of the search.
 
-    Trees grow until a leaf has about `leaf_points` before spill. One tree keeps a pair at the threshold
-    together with a chance of about 0.96 per level, so 8 trees find over 0.95 of such pairs down to 28
-    levels, and more of the closer ones. The splits are fitted to `sample_points` vectors. A leaf with
+    Trees grow until a leaf has about `leaf_points` before spill. There are at least `trees` of them, and
+    more until they find 0.99 of trial pairs at the very threshold; closer pairs are found more often.
+    The splits are fitted to `sample_points` vectors, from which the trial pairs are made too. A leaf with
     more than `tile_points` is compared in tiles by several tasks, so that none of its pairs is lost.
     """
 

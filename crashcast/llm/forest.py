@@ -22,7 +22,10 @@ NO_HUB = -1
 SPILL = 1 / 3
 # A path spills at most so often, so a vector lies in at most 2 ** MAX_SPILLS leaves of a tree.
 MAX_SPILLS = 4
+# Trees are added until this share of trial pairs at the greatest linked distance meets in a leaf.
+MIN_RECALL = 0.99
 
+_TRIAL_PAIRS = 4096
 _DIRECTIONS = 1024
 _FITTED_LEVELS = 9
 _FEWEST_TO_FIT = 8
@@ -36,6 +39,19 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)
 
 
+def _trial_pairs(sample: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
+    """Vectors of the sample, and for each a partner at this cosine that lies about as far from the sample's mean."""
+    if not len(sample):
+        return np.stack((sample, sample))
+    own, other = unit_vectors(sample)[random.integers(len(sample), size=(2, _TRIAL_PAIRS))]
+    mean = own.mean(axis=0)
+    alike = max(1 - (1 - cosine) / max(1 - mean @ mean, 1e-9), 0)
+    # The noise gives a direction also where the sample is a single vector.
+    aim = random.normal(mean + alike * (own - mean) + math.sqrt(1 - alike**2) * (other - mean), 1e-6)
+    aside = unit_vectors(aim - (aim * own).sum(axis=1, keepdims=True) * own)
+    return np.stack((own, unit_vectors(cosine * own + math.sqrt(1 - cosine**2) * aside))).astype(np.float32)
+
+
 @dataclass(frozen=True)
 class Forest:
     """Trees whose nodes are numbered as in a heap. A node splits along a random direction, through its centre.
@@ -45,46 +61,64 @@ class Forest:
     """
 
     directions: np.ndarray
-    centres: np.ndarray
+    centres: list[np.ndarray]
     depth: int
     margin: float
 
     @classmethod
     def grow(cls, sample: np.ndarray, trees: int, depth: int, min_cosine: float, seed: int) -> Forest:
-        """Fit the centres to a sample of unit vectors."""
-        sample = sample.astype(np.float32)
-        directions = np.random.default_rng(seed).standard_normal((_DIRECTIONS, sample.shape[1]), np.float32)
-        levels = min(max(depth, 1), _FITTED_LEVELS)
-        centres = np.zeros((trees, 2**levels, sample.shape[1]), np.float32)
-        forest = cls(directions, centres, depth, SPILL * math.sqrt(2 - 2 * min_cosine))
-        for tree, own in enumerate(centres):
-            nodes = np.ones(len(sample), np.int64)
-            for level in range(levels):
-                for node in range(2**level, 2 ** (level + 1)):
-                    members = sample[nodes == node]
-                    own[node] = members.mean(axis=0) if len(members) >= _FEWEST_TO_FIT else own[node // 2]
-                nodes = 2 * nodes + (forest._heights(sample, tree, nodes, level) > 0)
+        """Fit at least so many trees to a sample of unit vectors, and as many more as MIN_RECALL takes.
+
+        A tree parts more pairs the deeper it is and the closer together all vectors lie.
+        """
+        sample, random = sample.astype(np.float32), np.random.default_rng(seed)
+        directions = random.standard_normal((_DIRECTIONS, sample.shape[1]), np.float32)
+        forest = cls(directions, [], depth, SPILL * math.sqrt(2 - 2 * min_cosine))
+        parted = _trial_pairs(sample, min_cosine, random)
+        while (tree := len(forest.centres)) < trees or parted.shape[1] > (1 - MIN_RECALL) * _TRIAL_PAIRS:
+            forest._add_tree(sample)
+            parted = np.delete(parted, forest._meeting(parted, tree), axis=1)
         return forest
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a row of `vectors`, which have length 1, and a leaf in which it lies."""
         vectors, found = vectors.astype(np.float32), []
         for tree in range(len(self.centres)):
-            rows = np.arange(len(vectors))
-            nodes, spills = np.ones_like(rows), np.zeros_like(rows)
-            for level in range(self.depth):
-                heights = self._heights(vectors[rows], tree, nodes, level)
-                both = (np.abs(heights) < self.margin) & (spills < MAX_SPILLS)
-                nodes, spills = 2 * nodes + (heights > 0), spills + both
-                nodes = np.append(nodes, nodes[both] ^ 1)
-                rows, spills = np.append(rows, rows[both]), np.append(spills, spills[both])
+            rows, nodes = self._descend(vectors, tree)
             found.append((rows, tree << _TREE_SHIFT | nodes))
         return tuple(np.concatenate(part) for part in zip(*found))
 
+    def _add_tree(self, sample: np.ndarray) -> None:
+        tree, levels = len(self.centres), min(max(self.depth, 1), _FITTED_LEVELS)
+        own, nodes = np.zeros((2**levels, sample.shape[1]), np.float32), np.ones(len(sample), np.int64)
+        self.centres.append(own)
+        for level in range(levels):
+            for node in range(2**level, 2 ** (level + 1)):
+                members = sample[nodes == node]
+                own[node] = members.mean(axis=0) if len(members) >= _FEWEST_TO_FIT else own[node // 2]
+            nodes = 2 * nodes + (self._heights(sample, tree, nodes, level) > 0)
+
+    def _descend(self, vectors: np.ndarray, tree: int) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a row of `vectors` and a node of this tree's last level in which it lies."""
+        rows = np.arange(len(vectors))
+        nodes, spills = np.ones_like(rows), np.zeros_like(rows)
+        for level in range(self.depth):
+            heights = self._heights(vectors[rows], tree, nodes, level)
+            both = (np.abs(heights) < self.margin) & (spills < MAX_SPILLS)
+            nodes, spills = 2 * nodes + (heights > 0), spills + both
+            nodes = np.append(nodes, nodes[both] ^ 1)
+            rows, spills = np.append(rows, rows[both]), np.append(spills, spills[both])
+        return rows, nodes
+
+    def _meeting(self, pairs: np.ndarray, tree: int) -> np.ndarray:
+        """The numbers of the pairs whose two vectors share a leaf of this tree."""
+        sides = (self._descend(side, tree) for side in pairs)
+        return np.intersect1d(*(rows << _TREE_SHIFT | nodes for rows, nodes in sides)) >> _TREE_SHIFT
+
     def _heights(self, vectors: np.ndarray, tree: int, nodes: np.ndarray, level: int) -> np.ndarray:
         """How far each vector lies above the split of its node."""
         direction = mix((tree << _TREE_SHIFT | nodes).view(np.uint64)) % _DIRECTIONS
-        centres = self.centres[tree, nodes >> max(level - _FITTED_LEVELS + 1, 0)]
+        centres = self.centres[tree][nodes >> max(level - _FITTED_LEVELS + 1, 0)]
         return np.einsum("ij,ij->i", vectors - centres, self.directions[direction])
 
 

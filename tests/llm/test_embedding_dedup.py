@@ -94,5 +94,19 @@ def test_pairs_at_the_very_threshold_share_a_leaf(depth, least_recall):
     assert max(Counter(leaf for _, leaf in own).values()) < 60
 
 
+@pytest.mark.parametrize(("background", "depth"), [(0.8, 19), (0.9, 19), (0.8, 24)])
+def test_deep_trees_keep_pairs_together_among_vectors_with_a_common_direction(background, depth):
+    def leaning(rest: np.ndarray) -> np.ndarray:
+        return np.column_stack((np.full(len(rest), math.sqrt(background)), math.sqrt(1 - background) * rest))
+
+    random = np.random.default_rng(depth)
+    sample, rest = (unit_vectors(random.normal(size=(count, 63))) for count in (ForestShape.sample_points, 1000))
+    sides = leaning(rest), leaning(_at_cosine(rest, (0.95 - background) / (1 - background), random))
+    assert np.allclose(np.einsum("ij,ij->i", *sides), 0.95)
+    forest = Forest.grow(leaning(sample), ForestShape.trees, depth, 0.95, seed=0)
+    own, others = (set(zip(*map(np.ndarray.tolist, forest.leaves(side)))) for side in sides)
+    assert len({row for row, _ in own & others}) >= 0.97 * len(rest)
+
+
 def test_no_vectors_give_no_rows(spark):
     assert with_near_copies(literal_rows(spark, [], SCHEMA)).isEmpty()
