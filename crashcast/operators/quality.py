@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crashcast.functions.collisions import INJURED, KILLED, has_valid_position, is_located, lacks_zip_code
 from crashcast.functions.dates import is_clock_time
+from crashcast.operators.copies import count_copies
 from crashcast.operators.latest import LOADED_AT, current_collisions, current_people, latest_rows
 from crashcast.operators.timelines import Timeline, over_timelines
 from crashcast.schedule import REPORT_LAG_DAYS
@@ -42,7 +43,7 @@ def monthly_faults(crashes: DataFrame) -> DataFrame:
 
 def repeats_per_day(rows: DataFrame) -> DataFrame:
     """The days that have rows which differ from another one in nothing but loaded_at, and how many."""
-    copies = rows.where(F.col("crash_date").isNotNull()).groupBy(*rows.drop(LOADED_AT).columns).count()
+    copies = count_copies(rows.where(F.col("crash_date").isNotNull()).drop(LOADED_AT))
     return (
         copies.groupBy("crash_date")
         .agg(F.sum("count").alias("total_rows"), F.sum(F.col("count") - 1).alias("repeated_rows"))
